@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from graphlib import TopologicalSorter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -316,19 +315,6 @@ TABLES = {
 }
 
 
-def generations() -> list[list[Table]]:
-    """The tables in groups, each of which refers only to earlier groups."""
-    order = TopologicalSorter(
-        {table: [link.parent for link in table.foreign_keys] for table in TABLES.values()}
-    )
-    order.prepare()
-    groups = []
-    while order.is_active():
-        groups.append(list(order.get_ready()))
-        order.done(*groups[-1])
-    return groups
-
-
 def children_of(parent: Table) -> list[tuple[Table, ForeignKey]]:
     """Every table that refers to ``parent``, with the foreign key through which it does."""
     return [

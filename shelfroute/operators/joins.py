@@ -41,12 +41,9 @@ def lookup(
     return rows.withColumn(_MATCH, derived).join(table, on, how).drop(_MATCH)
 
 
-def flag_matches(
-    rows: DataFrame, keys: DataFrame, flag: str, *, nulls_match: bool = False
-) -> DataFrame:
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a never-null ``flag`` telling whether ``keys``, a table of distinct keys, has the row."""
-    marked = keys.withColumn(flag, F.lit(True))
-    joined = lookup(rows, marked, keys.columns, nulls_match=nulls_match)
+    joined = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -14,7 +14,8 @@ from shelfroute.sources.scratch import materialize
 PIECE_ROWS_SETTING = "spark.shelfroute.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
 
-PIECE = "_piece"
+PIECE = "piece"
+_OWN_PIECE = "_piece"
 _CARRIED = "_carried"
 
 # An aggregate function and its input. Aggregating the results of consecutive runs of rows must
@@ -33,11 +34,11 @@ def piece_rows(spark: SparkSession) -> int:
 
 
 def split_hot_keys(
-    rows: DataFrame, key: Key, order: Sequence[Column | str]
+    rows: DataFrame, key: Key, order: Sequence[Column | str], piece: str = PIECE
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary keys from those of hot ones, if there are any.
 
-    Hot rows gain the column ``PIECE``, which rises with ``order`` and cuts each key into runs of
+    Hot rows gain the column ``piece``, which rises with ``order`` and cuts each key into runs of
     about :func:`piece_rows` rows. They are materialized, because the cuts come from a sample and
     must not move when a task is retried.
     """
@@ -50,7 +51,7 @@ def split_hot_keys(
     hot = (
         lookup(rows, hot_keys, columns, "left_semi", nulls_match=True)
         .repartitionByRange(math.ceil(n_hot_rows / limit), *columns, *order)
-        .withColumn(PIECE, F.spark_partition_id())
+        .withColumn(piece, F.spark_partition_id())
     )
     return lookup(rows, hot_keys, columns, "left_anti", nulls_match=True), materialize(hot)
 
@@ -81,26 +82,28 @@ def running(
         return window if inclusive else _strictly_before(window)
 
     inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-    ordinary, hot = split_hot_keys(inputs, columns, order) if may_be_hot else (inputs, None)
+    ordinary, hot = inputs, None
+    if may_be_hot:
+        ordinary, hot = split_hot_keys(inputs, columns, order, _OWN_PIECE)
     if hot is None:
         return ordinary.withColumns(over(so_far(Window.partitionBy(*columns).orderBy(*order))))
 
-    in_piece = Window.partitionBy(*columns, PIECE)
+    in_piece = Window.partitionBy(*columns, _OWN_PIECE)
     whole_piece = in_piece.orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     carried = (
         hot.withColumns(over(whole_piece))
-        .select(*columns, PIECE, *aggregates)
+        .select(*columns, _OWN_PIECE, *aggregates)
         .distinct()
-        .withColumns(over(_strictly_before(Window.partitionBy(*columns).orderBy(PIECE))))
+        .withColumns(over(_strictly_before(Window.partitionBy(*columns).orderBy(_OWN_PIECE))))
         .withColumn(_CARRIED, F.lit(True))
     )
     return (
         union_all([ordinary, hot, carried])
         .withColumns(over(so_far(in_piece.orderBy(F.desc_nulls_last(_CARRIED), *order))))
         .where(F.col(_CARRIED).isNull())
-        .drop(PIECE, _CARRIED)
+        .drop(_OWN_PIECE, _CARRIED)
     )
 
 

@@ -7,13 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.model import TABLES, generations
+from shelfroute.model import TABLES
 from shelfroute.operators.constraints import BROKEN_RULES, annotate, with_broken_rules
 from shelfroute.operators.joins import lookup, union_all
-from shelfroute.plans.loading.normalise import stage_all
+from shelfroute.plans.loading.normalise import staging
 from shelfroute.plans.quality.feeds import invalid_values
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.parallel import for_each
+from shelfroute.sources.parallel import InProgress
 from shelfroute.sources.publishing import publishing
 
 
@@ -31,17 +31,13 @@ def load_library(
     read are listed in ``invalid_feed_values``. Either everything is published or nothing.
     """
     feeds = Database(spark, data_dir)
-    with publishing(spark, output_dir) as version:
-        valid, quarantined = enforce_rules(spark, stage_all(feeds), version.write)
+    with publishing(spark, output_dir) as version, InProgress(spark) as audit:
+        audit.start(["invalid_feed_values"], lambda name: version.write(name, invalid_values(feeds)))
+        with staging(feeds) as staged:
+            valid, quarantined = enforce_rules(spark, staged, version.write)
         if strict:
             _refuse_any(quarantined)
-        written = version.write_all(
-            {
-                "invalid_feed_values": invalid_values(feeds),
-                "load_report": _row_counts(spark, valid, quarantined),
-            }
-        )
-    return written["load_report"]
+        return version.write("load_report", _row_counts(spark, valid, quarantined))
 
 
 def enforce_rules(
@@ -54,20 +50,20 @@ def enforce_rules(
     Parents go first and children are checked against their valid rows only, so the valid tables
     break no rule between them.
     """
-    valid, quarantined = {}, {}
+    quarantined = {}
 
-    def split(name: str) -> None:
+    def split(name: str) -> DataFrame:
         table = TABLES[name]
         judged = with_broken_rules(staged[name], table, valid)
         quarantined[name] = store(f"quarantined_{name}", judged.where(F.size(BROKEN_RULES) > 0))
         # All the rows of a key stand or fall together, so the keys are enough to tell them apart.
         fallen = quarantined[name].select(*table.key).distinct()
         kept = lookup(staged[name].dropna(subset=table.key), fallen, table.key, "left_anti")
-        valid[name] = store(name, annotate(kept, table))
+        return store(name, annotate(kept, table))
 
-    for tables in generations():
-        for_each(spark, [table.name for table in tables], split)
-    return valid, quarantined
+    with InProgress(spark) as valid:
+        valid.start(TABLES, split)
+    return dict(valid), quarantined
 
 
 def _refuse_any(quarantined: Mapping[str, DataFrame]) -> None:

@@ -7,7 +7,8 @@ is left to validation to object.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shelfroute.operators.ranking import first_per_key
 from shelfroute.policy import INSTITUTION, LOAN, PERSON
 from shelfroute.sources.database import Database
 from shelfroute.sources.feeds import CATALOG_FEED, LOAN_FEED, STOP_FEED
-from shelfroute.sources.parallel import for_each
+from shelfroute.sources.parallel import InProgress
 from shelfroute.sources.scratch import materialize
 
 # The attributes of a book and of an edition, each with the catalogue column that it comes from.
@@ -185,35 +186,35 @@ def users(loan_feed: DataFrame, busstops: DataFrame) -> DataFrame:
     return conform(earliest, USERS)
 
 
-def trace_loans(rows: DataFrame, loaded_users: DataFrame, feeds: Database) -> DataFrame:
+def trace_loans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Place rows of the loan feed in their user's town, wherever the loan was made.
 
     Adds ``town`` and ``province``, and the flags ``user_loaded``, ``served`` (a bus came to that
     town on the day) and ``catalogued`` (the copy exists).
     """
-    homes = loaded_users.select("user_id", "town", "province")
-    signatures = CATALOG_FEED.clean(feeds["raw_catalog"], "signature").distinct()
-    placed = lookup(rows, homes, "user_id").withColumn("user_loaded", F.col("town").isNotNull())
-    served = flag_matches(placed, visits(feeds["raw_busstops"]), "served")
-    return flag_matches(served, signatures, "catalogued")
+    homes = parents["users"].select("user_id", "town", "province")
+    timetable = parents["services"].select("town", "province", F.col("taskdate").alias("stopdate"))
+    return (
+        lookup(rows, homes, "user_id")
+        .withColumn("user_loaded", F.col("town").isNotNull())
+        .transform(flag_matches, timetable.distinct(), "served")
+        .transform(flag_matches, parents["copies"].select("signature").distinct(), "catalogued")
+    )
 
 
-def loans(feeds: Database, loaded_users: DataFrame) -> DataFrame:
-    rows = LOAN_FEED.clean(feeds["raw_loans"], *LOANS.key, "loan_minute", "returned_at")
-    kept = _loadable(rows, loaded_users, feeds).withColumn("loan_type", F.lit(LOAN))
-    return conform(kept, LOANS).distinct()
+def loans(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    rows = LOAN_FEED.clean(loan_feed, *LOANS.key, "loan_minute", "returned_at")
+    return conform(_loadable(rows, parents).withColumn("loan_type", F.lit(LOAN)), LOANS).distinct()
 
 
-def posts(feeds: Database, loaded_users: DataFrame) -> DataFrame:
+def posts(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """A post rides on the row of its loan, so it passes exactly when that loan does."""
-    rows = LOAN_FEED.clean(
-        feeds["raw_loans"], *POSTS.key, "post_date", "likes", "dislikes", post_text="post"
-    ).dropna(subset="post_text")
-    return conform(_loadable(rows, loaded_users, feeds), POSTS).distinct()
+    rows = LOAN_FEED.clean(loan_feed, *POSTS.key, "post_date", "likes", "dislikes", post_text="post")
+    return conform(_loadable(rows.dropna(subset="post_text"), parents), POSTS).distinct()
 
 
-def _loadable(rows: DataFrame, loaded_users: DataFrame, feeds: Database) -> DataFrame:
-    traced = trace_loans(rows, loaded_users, feeds)
+def _loadable(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    traced = trace_loans(rows, parents)
     return traced.where(F.col("user_loaded") & F.col("served") & F.col("catalogued"))
 
 
@@ -233,30 +234,42 @@ _FROM_BUSSTOPS = {
     "stops": stops,
     "services": services,
 }
-_FROM_USERS = {"loans": loans, "posts": posts}
+_FROM_LOAN_FEED = {"loans": loans, "posts": posts}
+
 
+def candidates(feeds: Database, name: str, ready: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The rows that the feeds offer for one table, before any rule is checked.
 
-def candidates(feeds: Database, name: str) -> DataFrame:
-    """The rows that the feeds offer for one table, before any rule is checked."""
+    ``ready`` may hold the candidates of other tables, which then need not be extracted again.
+    """
     if name in _FROM_CATALOG:
         return _FROM_CATALOG[name](feeds["raw_catalog"])
     if name in _FROM_BUSSTOPS:
         return _FROM_BUSSTOPS[name](feeds["raw_busstops"])
-    loaded_users = users(feeds["raw_loans"], feeds["raw_busstops"])
-    return loaded_users if name == "users" else _FROM_USERS[name](feeds, loaded_users)
+    if name == "users":
+        return users(feeds["raw_loans"], feeds["raw_busstops"])
+    return _FROM_LOAN_FEED[name](feeds["raw_loans"], loan_parents(feeds, ready or {}))
 
 
-def stage(feeds: Database, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Materialize the candidates of several tables side by side."""
-    return for_each(feeds.spark, names, lambda name: materialize(candidates(feeds, name)))
+def loan_parents(feeds: Database, ready: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The candidates of the three tables that a loan refers to."""
+    names = [link.parent.name for link in LOANS.foreign_keys]
+    return {name: ready[name] if name in ready else candidates(feeds, name) for name in names}
 
 
-def stage_all(feeds: Database) -> dict[str, DataFrame]:
-    """Materialize the candidates of all fifteen tables, resolving the users only once."""
-    staged = stage(feeds, [name for name in reversed(TABLES) if name not in _FROM_USERS])
-    staged |= for_each(
-        feeds.spark,
-        _FROM_USERS,
-        lambda name: materialize(_FROM_USERS[name](feeds, staged["users"])),
-    )
-    return {name: staged[name] for name in TABLES}
+def all_candidates(feeds: Database) -> dict[str, DataFrame]:
+    """The candidates of every table, for reading once.
+
+    Only the users, whom three tables need, are materialized. Spark can thus prune the others down
+    to the columns and rows that the reader turns out to want.
+    """
+    ready = {"users": materialize(candidates(feeds, "users"))}
+    return {name: candidates(feeds, name, ready) for name in TABLES if name not in ready} | ready
+
+
+@contextmanager
+def staging(feeds: Database, names: Iterable[str] = TABLES) -> Iterator[Mapping[str, DataFrame]]:
+    """Materialize the candidates of several tables in the background, for reading many times."""
+    with InProgress(feeds.spark) as staged:
+        staged.start(names, lambda name: materialize(candidates(feeds, name, staged)))
+        yield staged

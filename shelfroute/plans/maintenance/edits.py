@@ -14,7 +14,7 @@ from shelfroute.operators import cascades
 from shelfroute.operators.constraints import BROKEN_RULES
 from shelfroute.operators.joins import union_all
 from shelfroute.plans.loading.library import enforce_rules
-from shelfroute.plans.loading.normalise import stage_all
+from shelfroute.plans.loading.normalise import staging
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.parallel import for_each
 from shelfroute.sources.publishing import Version, publishing
@@ -98,8 +98,8 @@ def load_and_edit_tables(
 ) -> DataFrame:
     """Like :func:`edit_tables`, but load the valid rows of the feeds first and publish all tables."""
     with publishing(spark, output_dir) as version:
-        staged = stage_all(Database(spark, data_dir))
-        valid, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))
+        with staging(Database(spark, data_dir)) as staged:
+            valid, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))
         return _edit_and_write(ChainMap(valid), edits, version)
 
 

@@ -21,9 +21,11 @@ from shelfroute.sources.publishing import publishing
 from shelfroute.sources.scratch import materialize
 
 # How many places apart two books may be in a user's history and still count as read together.
-CONTEXT_BOOKS = 6
+CONTEXT_BOOKS = 5
+# Two books are related once this many people have read them together.
+MIN_READ_TOGETHER = 2
 # The k of this k-nearest-neighbour model: the related books that each book votes for.
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 
 
 def recommend_books(
@@ -96,9 +98,10 @@ def _votes(own: DataFrame, readers: DataFrame) -> DataFrame:
         lookup(own, readers, "user_id")
         .select("book", F.collect_list("book").over(following).alias("others"))
         .select("book", F.explode("others").alias("other"))
-        .select(F.inline(F.array(F.struct("book", "other"), mirrored)))
-        .groupBy("book", "other")
+        .groupBy(F.least("book", "other").alias("book"), F.greatest("book", "other").alias("other"))
         .count()
+        .where(F.col("count") >= MIN_READ_TOGETHER)
+        .select(F.inline(F.array(F.struct("book", "other"), mirrored)), "count")
     )
     neighbours = top_per_key(together, "book", [F.desc("count"), "other"], NEIGHBOURS)
     return (

@@ -125,7 +125,7 @@ def loan_feed_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         },
         otherwise="loaded",
     )
-    fates = normalise.trace_loans(rows, normalise.candidates(feeds, "users"), feeds).select(
+    fates = normalise.trace_loans(rows, normalise.loan_parents(feeds, {})).select(
         month_start("stopdate").alias("month_start"), fate.alias("fate")
     )
     return count_by(fates, ["month_start", "fate"])

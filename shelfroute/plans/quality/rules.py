@@ -11,10 +11,11 @@ from shelfroute.functions.choices import all_fitting, any_null, any_of, first_fi
 from shelfroute.model import TABLES, Table
 from shelfroute.operators import constraints
 from shelfroute.operators.joins import union_all
-from shelfroute.plans.loading.normalise import candidates, stage_all, visits
+from shelfroute.plans.loading.normalise import all_candidates, candidates, visits
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.feeds import STOP_FEED
 from shelfroute.sources.publishing import publish, publishing
+from shelfroute.sources.scratch import materialize
 
 LONGEST_KEY = max(len(table.key) for table in TABLES.values())
 LONGEST_UNIQUE_VALUE = max(len(table.unique) for table in TABLES.values())
@@ -37,7 +38,7 @@ def check_primary_keys(
         )
 
     with publishing(spark, output_dir) as version:
-        staged = stage_all(Database(spark, data_dir))
+        staged = all_candidates(Database(spark, data_dir))
         found = union_all(bad_keys(TABLES[name], rows) for name, rows in staged.items())
         return version.write("primary_key_violations", found)
 
@@ -75,7 +76,7 @@ def check_staged_foreign_keys(
 ) -> DataFrame:
     """Find staged rows whose parent the feeds do not offer at all, for every foreign key."""
     with publishing(spark, output_dir) as version:
-        staged = stage_all(Database(spark, data_dir))
+        staged = all_candidates(Database(spark, data_dir))
         return version.write("foreign_key_violations", _orphans(TABLES, staged))
 
 
@@ -83,38 +84,39 @@ def check_required_values(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Count the nulls in each required column of the staged tables, and write whose they are."""
+    required = {
+        table.name: columns
+        for table in TABLES.values()
+        if (columns := [field.name for field in table.fields if field.required])
+    }
 
-    def offenders(table: Table, rows: DataFrame, required: list[str]) -> DataFrame:
-        empty = all_fitting({name: F.col(name).isNull() for name in required})
-        return rows.where(any_null(required)).select(
-            _name_of(table), F.explode(empty).alias("column_name"), *_as_text(table.key)
-        )
-
-    def counts(table: Table, rows: DataFrame, required: list[str]) -> DataFrame:
-        per_column = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                (F.count("*") - F.count(name)).alias("n_null"),
-            )
-            for name in required
-        ]
-        totals = rows.agg(F.array(*per_column).alias("columns"))
-        return totals.select(_name_of(table), F.inline("columns"))
-
+    def tally(table: Table, rows: DataFrame) -> DataFrame:
+        """One pass gives the offenders and the total: all complete rows collapse into one."""
+        columns = required[table.name]
+        empty = all_fitting({name: F.col(name).isNull() for name in columns})
+        key = F.when(any_null(columns), F.struct(*_as_text(table.key)))
+        return rows.select(_name_of(table), empty.alias("empty"), key.alias("key"))
+
+    declared = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(columns).alias("required"))
+        for table, columns in required.items()
+    ]
+    is_empty = F.array_contains("empty", F.col("column_name"))
     with publishing(spark, output_dir) as version:
-        staged = stage_all(Database(spark, data_dir))
-        audited = [
-            (table, staged[table.name], required)
-            for table in TABLES.values()
-            if (required := [field.name for field in table.fields if field.required])
-        ]
-        written = version.write_all(
-            {
-                "missing_values": union_all(offenders(*audit) for audit in audited),
-                "missing_value_counts": union_all(counts(*audit) for audit in audited),
-            }
+        staged = all_candidates(Database(spark, data_dir))
+        rows = union_all(tally(TABLES[name], staged[name]) for name in required)
+        tallies = materialize(constraints.count_by(rows, rows.columns))
+        counts = (
+            spark.range(1)
+            .select(F.inline(F.array(*declared)))
+            .join(tallies.groupBy("table_name", "empty").agg(_total()), "table_name", "left")
+            .withColumn("column_name", F.explode("required"))
+            .groupBy("table_name", "column_name")
+            .agg(_total(), F.sum(F.when(is_empty, F.col("n_rows"))).alias("n_null"))
+            .fillna(0)
         )
+        offenders = tallies.select("table_name", F.explode("empty").alias("column_name"), "key.*")
+        written = version.write_all({"missing_values": offenders, "missing_value_counts": counts})
     return written["missing_value_counts"]
 
 
@@ -138,7 +140,7 @@ def check_widths(spark: SparkSession, data_dir: DataDir, output_dir: str | None
         )
 
     with publishing(spark, output_dir) as version:
-        staged = stage_all(Database(spark, data_dir))
+        staged = all_candidates(Database(spark, data_dir))
         found = version.write(
             "oversized_values",
             union_all(offenders(TABLES[name], rows) for name, rows in staged.items()),
@@ -185,6 +187,10 @@ def _orphans(children: Iterable[str], tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def _total() -> Column:
+    return F.sum("n_rows").alias("n_rows")
+
+
 def _name_of(table: Table) -> Column:
     return F.lit(table.name).alias("table_name")
 

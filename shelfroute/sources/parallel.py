@@ -1,27 +1,58 @@
-"""Independent Spark actions submitted together, so that small ones do not idle the cluster."""
+"""Spark actions submitted together, so that small ones do not leave the cluster idle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
-Result = TypeVar("Result")
+
+class InProgress(Mapping[str, DataFrame]):
+    """Tables that are being written side by side. Asking for one waits until it is there.
+
+    An action may ask for any table that was started before it. Leaving the ``with`` block waits for
+    all of them and raises the first failure.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+        self._futures: dict[str, Future] = {}
+
+    def start(self, names: Iterable[str], action: Callable[[str], DataFrame]) -> None:
+        """Run ``action`` for every name, within the caller's job group and scratch scope."""
+        for name in names:
+            target = inheritable_thread_target(self._spark)(action)
+            self._futures[name] = self._pool.submit(copy_context().run, target, name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._futures[name].result()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._futures)
+
+    def __len__(self) -> int:
+        return len(self._futures)
+
+    def __enter__(self) -> InProgress:
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        self._pool.shutdown()
+        if error_type is None:
+            for future in self._futures.values():
+                future.result()
 
 
 def for_each(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run ``action`` for every name, within the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        started = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
-            for name in names
-        }
-    return {name: future.result() for name, future in started.items()}
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Run independent actions side by side and wait for them."""
+    with InProgress(spark) as results:
+        results.start(names, action)
+    return dict(results)
