@@ -93,9 +93,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def _read_edits(path: str) -> list[edits.Delete | edits.Rekey]:
+def _read_edits(path: str) -> list[edits.Edit]:
+    actions = {"insert": edits.Insert, "update": edits.Update, "delete": edits.Delete}
     listed = json.loads(Path(path).read_text(encoding="utf-8"))
-    return [(edits.Rekey if "to" in edit else edits.Delete)(**edit) for edit in listed]
+    return [actions[edit.pop("action")](**edit) for edit in listed]
 
 
 def _defaults(job: Callable) -> dict[str, object]:

@@ -47,6 +47,15 @@ def minute_of_day(value: Column, hour_at: int, minute_at: int) -> Column:
     )
 
 
+def once(value: Column) -> Column:
+    """For use in ``select``: the same value, computed a single time per row.
+
+    Spark copies an expression into every filter on it, including those that it infers from joins,
+    but it moves no filter through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def _day_month_year(separator: str) -> str:
     return re.escape(separator).join(["([0-9]{1,2})", "([0-9]{1,2})", "(?!0000)([0-9]{4})"])
 

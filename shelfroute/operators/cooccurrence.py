@@ -90,11 +90,15 @@ def _numbered(
 
 def _shared_baskets(members: DataFrame, block_items: int) -> DataFrame:
     """``n_shared`` for the items ``id`` < ``other`` that meet in these baskets."""
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / block_items)).alias("block")
-    blocks = members.groupBy("basket", block).agg(F.collect_list("id").alias("ids"))
+    n_blocks = F.ceil(F.col("size") / block_items)
+    blocks = members.groupBy("basket", "size", F.pmod(F.xxhash64("id"), n_blocks).alias("block")).agg(
+        F.collect_list("id").alias("ids")
+    )
+    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block")
     return (
-        blocks.join(blocks.toDF("basket", "other_block", "others"), "basket")
-        .repartition("basket", "block", "other_block")
+        blocks.select("basket", every_block, F.col("ids").alias("others"))
+        .repartition("basket", "block")
+        .join(blocks, ["basket", "block"])
         .select(F.explode("ids").alias("id"), "others")
         .select("id", F.explode("others").alias("other"))
         .where(F.col("id") < F.col("other"))

@@ -21,9 +21,7 @@ def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: Key, how: str = "left", *, nulls_match: bool = False
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a table with few rows per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
@@ -32,13 +30,9 @@ def lookup(
     from the key gives the join shuffles of its own, so it can always be split.
     """
     columns = key_columns(key)
-    if nulls_match:
-        derived, on = F.struct(*columns), [_MATCH]
-        table = table.withColumn(_MATCH, derived).drop(*columns)
-    else:
-        derived, on = F.hash(*columns), [_MATCH, *columns]
-        table = table.withColumn(_MATCH, derived)
-    return rows.withColumn(_MATCH, derived).join(table, on, how).drop(_MATCH)
+    derived = F.hash(*columns)
+    left, right = rows.withColumn(_MATCH, derived), table.withColumn(_MATCH, derived)
+    return left.join(right, [_MATCH, *columns], how).drop(_MATCH)
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -8,11 +8,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfroute.operators.joins import Key, key_columns, lookup, union_all
+from shelfroute.operators.joins import Key, key_columns, union_all
 from shelfroute.sources.scratch import materialize
 
 PIECE_ROWS_SETTING = "spark.shelfroute.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
+# This many of the largest keys are cut. Any other holds less than that fraction of the rows.
+MAX_HOT_KEYS = 100_000
 
 PIECE = "piece"
 _OWN_PIECE = "_piece"
@@ -43,17 +45,17 @@ def split_hot_keys(
     must not move when a task is retried.
     """
     columns, limit = key_columns(key), piece_rows(rows.sparkSession)
-    sizes = rows.groupBy(*columns).count().where(F.col("count") > limit)
-    n_hot_rows = sizes.agg(F.sum("count")).first()[0]
-    if not n_hot_rows:
+    # An ordinary key that shares its hash with a hot one is cut too, which does no harm.
+    key_hash = F.xxhash64(*columns)
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") > limit)
+    hot_keys = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    if not hot_keys:
         return rows, None
-    hot_keys = materialize(sizes.drop("count"))
-    hot = (
-        lookup(rows, hot_keys, columns, "left_semi", nulls_match=True)
-        .repartitionByRange(math.ceil(n_hot_rows / limit), *columns, *order)
-        .withColumn(piece, F.spark_partition_id())
+    is_hot = key_hash.isin(list(hot_keys))
+    pieces = rows.where(is_hot).repartitionByRange(
+        math.ceil(sum(hot_keys.values()) / limit), *columns, *order
     )
-    return lookup(rows, hot_keys, columns, "left_anti", nulls_match=True), materialize(hot)
+    return rows.where(~is_hot), materialize(pieces.withColumn(piece, F.spark_partition_id()))
 
 
 def running(

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfroute.model import BOOKS
 from shelfroute.plans.catalog import BOOK, loans_per_book
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import publish
 
-COUNTED_BOOKS_SCHEMA = BOOKS.schema.add("read_count", T.LongType())
-
 
 def book_read_counts(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None

@@ -10,7 +10,8 @@ from shelfroute.functions.dates import day_of
 from shelfroute.functions.lending import due_day, is_open, is_reservation
 from shelfroute.model import LOANS
 from shelfroute.operators.constraints import conform
-from shelfroute.operators.joins import flag_matches, lookup, upsert
+from shelfroute.operators.joins import flag_matches, lookup
+from shelfroute.plans.desk.outcomes import LoanChanges
 from shelfroute.plans.desk.requests import CHECKOUT
 from shelfroute.plans.loading.normalise import visits
 from shelfroute.policy import LOAN, STANDARD_TERMS, Terms
@@ -68,5 +69,5 @@ def convert_reservations(
         converted = verdicts.where(F.col("outcome") == "converted")
         new_rows = conform(converted.withColumn("loan_type", F.lit(LOAN)), LOANS)
         old_keys = converted.withColumn("stopdate", F.col("reserved_for"))
-        version.write("loans", upsert(loans, new_rows, key, old_keys))
+        version.write("loans", LoanChanges(new_rows, old_keys).applied_to(loans))
     return verdicts.drop("loan_minute")

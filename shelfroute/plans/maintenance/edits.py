@@ -1,20 +1,32 @@
-"""One-off deletes and key changes on any of the fifteen tables."""
+"""One-off inserts, updates and deletes on any of the fifteen tables.
+
+Every chosen row is accepted or refused on its own, and the tables keep all their rules throughout.
+"""
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.model import TABLES
-from shelfroute.operators import cascades
-from shelfroute.operators.constraints import BROKEN_RULES
+from shelfroute.functions.dates import midnight
+from shelfroute.model import COPIES, LOANS, POSTS, TABLES, Table
+from shelfroute.operators.cascades import delete_cascading, judge_deletes
+from shelfroute.operators.constraints import BROKEN_RULES, conform
 from shelfroute.operators.joins import union_all
+from shelfroute.operators.writes import OLD_KEY, apply_writes, judge_writes
+from shelfroute.plans.catalog import loans_per_book
+from shelfroute.plans.changes.copies import deteriorates
+from shelfroute.plans.changes.posts import gate
+from shelfroute.plans.changes.read_counts import raise_counters, with_counter
 from shelfroute.plans.loading.library import enforce_rules
 from shelfroute.plans.loading.normalise import staging
+from shelfroute.policy import EXPORT_DAY
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.parallel import for_each
 from shelfroute.sources.publishing import Version, publishing
@@ -23,6 +35,67 @@ from shelfroute.sources.scratch import materialize
 Tables = Mapping[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Insert:
+    """Insert the result of an SQL query, in which ``{copies}`` and so on name the tables.
+
+    Omitted columns take their defaults. Posts must pass the gate, and loans raise the books' read
+    counters if there are any.
+    """
+
+    table: str
+    query: str
+
+    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
+        target, stored = TABLES[self.table], tables[self.table]
+        named = {name: tables[name] for _, name, _, _ in Formatter().parse(self.query) if name}
+        given = stored.sparkSession.sql(self.query, **named)
+        _require_columns(target, given.columns)
+        rows = with_counter(conform(given, target)).select(*_typed_like(stored))
+        no_key = F.when(F.lit(False), F.struct(*target.key))
+        verdicts = judge_writes(tables, target, rows.withColumn(OLD_KEY, no_key))
+        if target is POSTS:
+            gated = gate(verdicts.withColumnRenamed("outcome", "by_rules"), tables["users"])
+            refusal = F.nullif(F.col("outcome"), F.lit("passed"))
+            verdicts = gated.withColumn("outcome", F.coalesce(refusal, "by_rules"))
+        verdicts = materialize(verdicts)
+
+        changed = {self.table: apply_writes(stored, target, verdicts)}
+        if target is LOANS and "read_count" in tables["books"].columns:
+            inserted = verdicts.where(F.col("outcome") == "inserted")
+            reads = loans_per_book(tables["editions"], tables["copies"], inserted)
+            changed["books"] = raise_counters(tables["books"], reads)
+        return _report_writes(verdicts, target), changed
+
+
+@dataclass(frozen=True)
+class Update:
+    """Set columns, key columns included, on the rows for which ``where`` is true.
+
+    The condition and the values are SQL and see the old row. A copy that becomes deteriorated is
+    deregistered as of today.
+    """
+
+    table: str
+    where: str
+    set: Mapping[str, str]
+
+    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
+        target, stored = TABLES[self.table], tables[self.table]
+        _require_columns(target, self.set)
+        before = {OLD_KEY: F.struct(*target.key), "old": F.struct(*stored.columns)}
+        values = {name: F.expr(value) for name, value in self.set.items()}
+        rows = stored.where(self.where).withColumns(before).withColumns(values)
+        if target is COPIES:
+            stamp = F.when(deteriorates("old.copy_condition"), midnight(F.lit(today)))
+            rows = rows.withColumn("deregistered", F.coalesce(stamp, "deregistered"))
+        rows = rows.select(*_typed_like(stored), OLD_KEY)
+        may_rekey = any(name in target.key for name in self.set)
+        verdicts = materialize(judge_writes(tables, target, rows, may_rekey=may_rekey))
+        changed = {self.table: apply_writes(stored, target, verdicts)}
+        return _report_writes(verdicts, target), changed
+
+
 @dataclass(frozen=True)
 class Delete:
     """Delete the rows for which the SQL condition ``where`` is true, following cascades."""
@@ -30,48 +103,24 @@ class Delete:
     table: str
     where: str
 
-    def apply(self, tables: Tables) -> tuple[DataFrame, Tables]:
+    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
         target = TABLES[self.table]
         chosen = tables[self.table].where(self.where).select(*target.key)
-        verdicts = materialize(cascades.judge_deletes(tables, target, chosen))
+        verdicts = materialize(judge_deletes(tables, target, chosen))
         reached = [
             F.when(F.col(name) > 0, F.format_string(f"{name}=%d", name))
             for name in verdicts.drop(*target.key, "blocked").columns
         ]
         report = verdicts.select(
-            _as_json(*target.key).alias("row_key"),
+            F.to_json(F.struct(*target.key)).alias(OLD_KEY),
             F.lit(None).cast("string").alias("new_key"),
             F.when(F.col("blocked"), "blocked").otherwise("deleted").alias("outcome"),
             F.concat_ws(", ", *reached).alias("detail"),
         )
-        return report, cascades.delete_cascading(tables, target, verdicts.where(~F.col("blocked")))
+        return report, delete_cascading(tables, target, verdicts.where(~F.col("blocked")))
 
 
-@dataclass(frozen=True)
-class Rekey:
-    """Give the rows for which ``where`` is true new key values, each an SQL expression."""
-
-    table: str
-    where: str
-    to: Mapping[str, str]
-
-    def apply(self, tables: Tables) -> tuple[DataFrame, Tables]:
-        target, rows = TABLES[self.table], tables[self.table]
-        if strangers := set(self.to) - set(target.key):
-            raise ValueError(f"not in the key of {self.table}: {', '.join(sorted(strangers))}")
-        new_key = {
-            f"new_{name}": F.expr(self.to.get(name, name)).cast(target.schema[name].dataType)
-            for name in target.key
-        }
-        changes = rows.where(self.where).withColumns(new_key)
-        verdicts = materialize(cascades.judge_rekeys(tables, target, changes))
-        report = verdicts.select(
-            _as_json("old_key.*").alias("row_key"),
-            _as_json(*target.key).alias("new_key"),
-            "outcome",
-            F.array_join(BROKEN_RULES, ", ").alias("detail"),
-        )
-        return report, {self.table: cascades.apply_rekeys(rows, target, verdicts)}
+Edit = Insert | Update | Delete
 
 
 def edit_tables(
@@ -79,14 +128,15 @@ def edit_tables(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    edits: Sequence[Delete | Rekey],
+    edits: Sequence[Edit],
+    today: date = EXPORT_DAY,
 ) -> DataFrame:
-    """Apply edits, in order, to loaded tables, refusing whatever would orphan a row.
+    """Apply edits in order, refusing whatever would break a rule or orphan a row.
 
     Publishes the tables that were touched, and returns the outcome for every chosen row.
     """
     with publishing(spark, output_dir) as version:
-        return _edit_and_write(ChainMap({}, Database(spark, data_dir)), edits, version)
+        return _edit_and_write(ChainMap({}, Database(spark, data_dir)), edits, today, version)
 
 
 def load_and_edit_tables(
@@ -94,29 +144,49 @@ def load_and_edit_tables(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    edits: Sequence[Delete | Rekey],
+    edits: Sequence[Edit],
+    today: date = EXPORT_DAY,
 ) -> DataFrame:
-    """Like :func:`edit_tables`, but load the valid rows of the feeds first and publish all tables."""
+    """Load the valid rows of the feeds, apply edits to them, and publish all fifteen tables."""
     with publishing(spark, output_dir) as version:
         with staging(Database(spark, data_dir)) as staged:
             valid, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))
-        return _edit_and_write(ChainMap(valid), edits, version)
+        return _edit_and_write(ChainMap(valid), edits, today, version)
 
 
 def _edit_and_write(
-    tables: ChainMap, edits: Sequence[Delete | Rekey], version: Version
+    tables: ChainMap, edits: Sequence[Edit], today: date, version: Version
 ) -> DataFrame:
+    """Changed tables go into the first mapping of ``tables``, all of which is then written."""
     if not edits:
         raise ValueError("no edits were given")
     reports = []
     for step, edit in enumerate(edits, 1):
-        report, changed = edit.apply(tables)
-        tables.update(for_each(version.spark, changed, lambda name: materialize(changed[name])))
+        report, changed = edit.apply(tables, today)
+        tables.update(changed if step == len(edits) else _materialize_all(version.spark, changed))
         labels = F.lit(step).alias("step_number"), F.lit(edit.table).alias("table_name")
         reports.append(report.select(*labels, "*"))
     outputs = {**tables.maps[0], "edit_outcomes": union_all(reports)}
     return version.write_all(outputs)["edit_outcomes"]
 
 
-def _as_json(*columns: str) -> Column:
-    return F.to_json(F.struct(*columns))
+def _materialize_all(spark: SparkSession, tables: Tables) -> Tables:
+    return for_each(spark, tables, lambda name: materialize(tables[name]))
+
+
+def _require_columns(table: Table, names: Sequence[str] | Mapping[str, str]) -> None:
+    if unknown := sorted(set(names) - set(table.columns)):
+        raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
+
+
+def _typed_like(stored: DataFrame) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in stored.schema]
+
+
+def _report_writes(verdicts: DataFrame, target: Table) -> DataFrame:
+    return verdicts.select(
+        F.to_json(OLD_KEY).alias(OLD_KEY),
+        F.to_json(F.struct(*target.key)).alias("new_key"),
+        "outcome",
+        F.array_join(BROKEN_RULES, ", ").alias("detail"),
+    )

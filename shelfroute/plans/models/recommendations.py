@@ -53,7 +53,7 @@ def recommend_books(
 
         related = materialize(_best_unread(_votes(own, readers), own, n))
         short = readers.join(related.where(F.col("place") == n), "user_id", "left_anti")
-        fillers = _popular(short, n).join(related, ["user_id", "book"], "left_anti")
+        fillers = _popular(short, own, n).join(related, ["user_id", "book"], "left_anti")
         chosen = union_all([related, _best_unread(fillers, own, n)]).drop("place")
         suggestions = version.write(
             "suggestions",
@@ -63,7 +63,7 @@ def recommend_books(
         )
 
         later = reads.where(~is_past).select("user_id", *BOOK).distinct()
-        baseline = lookup(_best_unread(_popular(readers, n), own, n), books, "book", "inner")
+        baseline = lookup(_best_unread(_popular(readers, own, n), own, n), books, "book", "inner")
         counted = {
             "n_users": readers,
             "n_hits": suggestions.join(later, later.columns, "left_semi"),
@@ -111,10 +111,15 @@ def _votes(own: DataFrame, readers: DataFrame) -> DataFrame:
     )
 
 
-def _popular(readers: DataFrame, n: int) -> DataFrame:
-    """Enough of the most borrowed books that each reader is sure to find ``n`` unread ones."""
-    ranks = F.sequence(F.lit(1).cast("long"), F.col("n_own") + n)
-    return readers.select("user_id", F.explode(ranks).alias("book"), F.lit(0).alias("score"))
+def _popular(readers: DataFrame, own: DataFrame, n: int) -> DataFrame:
+    """Enough of the most borrowed books that each reader is sure to find the best ``n`` unread.
+
+    Each of those ranks within ``n`` places of the top or of a top book that the reader has had.
+    """
+    top_own = lookup(own, readers, "user_id", "inner").where(F.col("book") < F.col("n_own") + n)
+    anchors = union_all([top_own, readers.withColumn("book", F.lit(0))])
+    next_places = F.explode(F.sequence(F.col("book") + 1, F.col("book") + n))
+    return anchors.select("user_id", next_places.alias("book"), F.lit(0).alias("score")).distinct()
 
 
 def _best_unread(candidates: DataFrame, own: DataFrame, n: int) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfroute.model import DATE, POSTS, TABLES, TEXT, TIMESTAMP
+from shelfroute.model import BOOKS, DATE, POSTS, TABLES, TEXT, TIMESTAMP
 from shelfroute.sources import files
 from shelfroute.sources.changesets import changes_name, with_changes
 from shelfroute.sources.feeds import FEEDS
@@ -51,6 +51,9 @@ SCHEMAS = {
     "decided_requests": _schema(request_id=T.LongType()),
 }
 
+# Books may have gained a read counter, which the jobs that rewrite them must not lose.
+COUNTED_BOOKS_SCHEMA = BOOKS.schema.add("read_count", T.LongType())
+
 # The live database exports the users table under another name than the load gives it.
 EXPORTED_USERS = "library_users"
 _FILE_NAMES = {"users": (EXPORTED_USERS, "users")}
@@ -73,7 +76,8 @@ class Database:
         return self._locate(name)[0] is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, SCHEMAS[name])
+        has_counter = name == "books" and "read_count" in self.read(name).columns
+        return self.read(name, COUNTED_BOOKS_SCHEMA if has_counter else SCHEMAS[name])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read any table, with the changes that streaming jobs have published since it was whole."""

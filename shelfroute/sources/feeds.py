@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfroute.functions.parsing import date, minute_of_day, number, text, timestamp
+from shelfroute.functions.parsing import date, minute_of_day, number, once, text, timestamp
 
 Reader = Callable[[Column], Column]
 
@@ -63,7 +63,11 @@ class Feed:
     def clean(self, raw: DataFrame, *kept: str, **renamed: str) -> DataFrame:
         """Select cleaned values, under their own names or as ``new_name="feed_name"``."""
         sources = {**{name: name for name in kept}, **renamed}
-        return raw.select(*[self.value(source).alias(name) for name, source in sources.items()])
+        values = {source: self.value(source) for source in sources.values()}
+        # The only parsed value that jobs join on.
+        if "stopdate" in values:
+            values["stopdate"] = once(values["stopdate"])
+        return raw.select(*[values[source].alias(name) for name, source in sources.items()])
 
 
 CATALOG_FEED = Feed(

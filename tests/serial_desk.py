@@ -23,9 +23,9 @@ class SerialDesk:
             self.store(row)
         actions = {"checkout": self.check_out, "reserve": self.reserve, "return": self.give_back}
         self.decisions = [
-            {"request_id": asked["request_id"], **actions[asked["kind"]](asked)}
+            {"request_id": asked["request_id"], "kind": kind, **actions[kind](asked)}
             for asked in table("SELECT DISTINCT * FROM desk_requests ORDER BY request_id")
-            if asked["kind"] in kinds
+            if (kind := asked["kind"]) in kinds
         ]
 
     def report(self, *columns):

@@ -28,7 +28,7 @@ def test_a_report_takes_terms_and_dates_and_can_be_published(spark, library, out
 
 def test_edits_are_read_from_a_file(spark, library, output_dir, tmp_path):
     edits = tmp_path / "edits.json"
-    edits.write_text(json.dumps([{"table": "copies", "where": "isbn = 'I1'"}]))
+    edits.write_text(json.dumps([{"action": "delete", "table": "copies", "where": "isbn = 'I1'"}]))
     data_dir = library(copies=[copy("C1"), copy("C2")], loans=[loan("C1")])
     main(["edit_tables", "--data", data_dir, "--output", output_dir, "--edits", str(edits)], spark)
     assert rows(published(spark, output_dir, "copies"), "signature") == [("C1",)]

@@ -1,16 +1,24 @@
-"""Deletes and key changes, checked against following the foreign keys one row at a time."""
-
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfroute.model import TABLES, children_of
+from shelfroute.plans.changes.read_counts import book_read_counts
 from shelfroute.plans.loading.sql import VALID_TABLES
-from shelfroute.plans.maintenance.edits import Delete, Rekey, edit_tables, load_and_edit_tables
+from shelfroute.plans.loading.staging import load_services
+from shelfroute.plans.maintenance.edits import (
+    Delete,
+    Insert,
+    Update,
+    edit_tables,
+    load_and_edit_tables,
+)
 from shelfroute.sources.database import Database
 from tests.support import (
     assert_same_rows,
+    at,
+    book,
     copy,
     day,
     edition,
@@ -19,6 +27,7 @@ from tests.support import (
     query,
     records,
     rows,
+    user,
     visit,
 )
 
@@ -33,6 +42,8 @@ def loaded_dir(sample_dir, tmp_path_factory):
 
 
 class RowByRow:
+    """Follows the foreign keys one row at a time."""
+
     def __init__(self, folder):
         self.tables = {name: records(pq.read_table(folder / f"{name}.parquet")) for name in TABLES}
         self.children = {}
@@ -59,9 +70,8 @@ def key_of(table, row):
 
 
 def outcomes(report):
-    return {
-        tuple(json.loads(row["row_key"]).values()): row["outcome"] for row in records(report)
-    }
+    keyed = rows(report, "old_key", "outcome")
+    return {tuple(json.loads(key).values()): outcome for key, outcome in keyed}
 
 
 @pytest.mark.parametrize("name", TABLES)
@@ -77,7 +87,7 @@ def test_deleting_from_any_table_follows_its_foreign_keys(spark, loaded_dir, out
         tuple(map(str, key)): "deleted" if effect else "blocked" for key, effect in effects.items()
     }
     changed = Database(spark, output_dir)
-    assert all(table in changed for table, _ in {(table, None) for table, _ in gone})
+    assert all(table in changed for table, _ in gone)
     for table in (table for table in TABLES.values() if table.name in changed):
         left = [row for row in model.tables[table.name] if (table.name, key_of(table, row)) not in gone]
         assert_same_rows(rows(changed[table.name]), [tuple(row.values()) for row in left])
@@ -89,9 +99,9 @@ def test_a_key_changes_only_if_nothing_refers_to_it_and_the_new_one_is_sound(
     moves = {"A": "Z", "B": "Y", "C": "B", "D": "X", "E": "X", "F": "too long", "G": "G", "H": None}
     data_dir = library(editions=[edition()], copies=map(copy, [*moves, "I"]), loans=[loan("B")])
     branches = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in moves.items() if new)
-    edit = Rekey("copies", "signature <> 'I'", {"signature": f"CASE signature {branches} END"})
+    edit = Update("copies", "signature <> 'I'", {"signature": f"CASE signature {branches} END"})
     assert outcomes(edit_tables(spark, data_dir, output_dir, edits=[edit])) == {
-        **{("A",): "rekeyed", ("B",): "blocked", ("C",): "duplicate_key", ("G",): "unchanged"},
+        **{("A",): "rekeyed", ("B",): "blocked", ("C",): "duplicate_key", ("G",): "updated"},
         **{(old,): "breaks_rule" for old in "DEFH"},
     }
     assert rows(Database(spark, output_dir)["copies"], "signature") == [(s,) for s in "BCDEFGHIZ"]
@@ -101,13 +111,65 @@ def test_a_rekeyed_row_must_find_its_own_parent(spark, library):
     data_dir = library(
         loans=[loan("C1"), loan("C1", stopdate=day(-1)), loan("C2")], posts=[post("C1"), post("C2")]
     )
-    edit = Rekey("posts", "true", {"stopdate": "date_sub(stopdate, 1)"})
+    edit = Update("posts", "true", {"stopdate": "date_sub(stopdate, 1)"})
     assert rows(edit_tables(spark, data_dir, edits=[edit]), "outcome", "detail") == [
         ("breaks_rule", "no_parent:loans"),
         ("rekeyed", ""),
     ]
-    with pytest.raises(ValueError, match="not in the key of posts: likes"):
-        edit_tables(spark, data_dir, edits=[Rekey("posts", "true", {"likes": "0"})])
+    with pytest.raises(ValueError, match="posts has no column stars"):
+        edit_tables(spark, data_dir, edits=[Update("posts", "true", {"stars": "5"})])
+
+
+def test_an_update_sees_the_old_row_and_skips_a_null_condition(spark, library, output_dir):
+    data_dir = library(books=[book("1", topic="sea", country="Peru"), book("2", country="Chad")])
+    swap = Update("books", "topic <> 'land'", {"topic": "country", "country": "topic"})
+    edit_tables(spark, data_dir, output_dir, edits=[swap])
+    books = Database(spark, output_dir)["books"]
+    assert rows(books, "title", "topic", "country") == [("1", "Peru", "sea"), ("2", None, "Chad")]
+
+
+def test_an_update_may_not_take_the_unique_value_of_another_row(spark, library):
+    data_dir = library(books=[book()], editions=map(edition, ["I1", "I2", "I3"]))
+    edit = Update("editions", "isbn < 'I3'", {"national_lib_id": "if(isbn = 'I1', 'N-I3', 'free')"})
+    assert outcomes(edit_tables(spark, data_dir, edits=[edit])) == {
+        ("I1",): "duplicate_key",
+        ("I2",): "updated",
+    }
+
+
+def test_edits_count_reads_gate_posts_and_deregister_copies(spark, library, output_dir):
+    feeds = library(
+        raw_busstops=[visit()],
+        books=[book()],
+        editions=[edition()],
+        copies=[copy("C1"), copy("C2", copy_condition="D")],
+        users=[user(), user("LIB", user_type="L")],
+    )
+    load_services(spark, feeds, output_dir)
+    book_read_counts(spark, feeds, output_dir)
+    lend = f"""
+        SELECT explode(array('C1', 'C9')) AS signature, user_id, DATE '{day()}' AS stopdate,
+               town, province, 'L' AS loan_type FROM {{users}}"""
+    praise = """
+        SELECT signature, user_id, stopdate, stopdate + 9 AS post_date, 'Good.' AS post_text
+        FROM {loans}"""
+    edits = [
+        Insert("loans", lend),
+        Insert("posts", praise),
+        Insert("books", "VALUES ('Dust', 'Bo'), ('Tides', 'Ann') AS new(title, author)"),
+        Update("copies", "true", {"copy_condition": "'D'"}),
+    ]
+    report = edit_tables(spark, [output_dir, feeds], output_dir, edits=edits, today=day(5))
+    refused = report.where("outcome NOT IN ('inserted', 'updated')")
+    assert rows(refused, "table_name", "outcome", "detail") == [
+        ("books", "duplicate_key", ""),
+        *[("loans", "breaks_rule", "no_parent:copies")] * 2,
+        ("posts", "institutional", ""),
+    ]
+    db = Database(spark, output_dir)
+    assert rows(db["books"], "title", "read_count") == [("Dust", 0), ("Tides", 2)]
+    assert rows(db["posts"], "user_id", "likes") == [("U1", 0)]
+    assert rows(db["copies"], "signature", "deregistered") == [("C1", at(5, 0)), ("C2", None)]
 
 
 def test_each_edit_sees_the_ones_before_it(spark, library, output_dir):

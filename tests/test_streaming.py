@@ -26,7 +26,11 @@ SOURCES = {
     desk.stream_desk_traffic: "desk_requests",
     desk.stream_reservation_pickups: "desk_requests",
 }
-DECIDING_JOBS = {"checkout": desk.stream_checkouts, "return": desk.stream_returns}
+DECIDED_KINDS = {
+    desk.stream_checkouts: ["checkout"],
+    desk.stream_returns: ["return"],
+    desk.stream_desk_log: ["checkout", "reserve", "return"],
+}
 FILE_BY_FILE = Pacing(files_per_batch=1)
 
 
@@ -63,13 +67,13 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, crowded_dir, tmp_p
     assert_matches_sql(result, crowded_dir, sql_for(job, sql))
 
 
-@pytest.mark.parametrize("kind", DECIDING_JOBS)
-def test_decisions_carry_over_from_batch_to_batch(spark, crowded_dir, tmp_path, output_dir, kind):
+@pytest.mark.parametrize("job", DECIDED_KINDS)
+def test_decisions_carry_over_from_batch_to_batch(spark, crowded_dir, tmp_path, output_dir, job):
     inbox = Inbox(tmp_path, "desk_requests", order="request_id")
     for part in range(3):
         inbox.deliver(part, repeating=40)
-        decisions = DECIDING_JOBS[kind](spark, [tmp_path, crowded_dir], output_dir)
-    expected = SerialDesk(crowded_dir, [kind])
+        decisions = job(spark, [tmp_path, crowded_dir], output_dir)
+    expected = SerialDesk(crowded_dir, DECIDED_KINDS[job])
     assert_same_rows(rows(decisions), expected.report(*decisions.columns))
     assert_same_rows(rows(Database(spark, output_dir)["loans"]), expected.loan_rows())
 
