@@ -25,10 +25,33 @@ from shelfroute.streaming import desk as streaming_desk
 from shelfroute.streaming import rules as streaming_rules
 
 JOB_MODULES = (
-    *(library, staging, feeds, rules, merges, bans, deletes, edits),
-    *(jobs, conversions, availability, standing, copies, posts, read_counts),
-    *(collection, circulation, audits, fleet, links, estimates),
-    *(late_returns, recommendations, topics, demand, streaming_desk, streaming_rules),
+    library,
+    staging,
+    feeds,
+    rules,
+    merges,
+    bans,
+    deletes,
+    edits,
+    jobs,
+    conversions,
+    availability,
+    standing,
+    copies,
+    posts,
+    read_counts,
+    collection,
+    circulation,
+    audits,
+    fleet,
+    links,
+    estimates,
+    late_returns,
+    recommendations,
+    topics,
+    demand,
+    streaming_desk,
+    streaming_rules,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -76,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="a Spark master, unless spark-submit names one")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         for option, default in _defaults(job).items():
-            for field, value in (asdict(default) if is_dataclass(default) else {option: default}).items():
+            fields = asdict(default) if is_dataclass(default) else {option: default}
+            for field, value in fields.items():
                 _add_option(command, field, value)
     return parser
 

@@ -23,7 +23,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def annotate(rows: DataFrame, table: Table) -> DataFrame:
-    """Attach keys, widths and defaults to the columns, so that written files describe themselves."""
+    """Attach keys, widths and defaults to the columns, so that the files describe themselves."""
     columns = []
     for field in table.fields:
         declared = {

@@ -91,9 +91,8 @@ def _numbered(
 def _shared_baskets(members: DataFrame, block_items: int) -> DataFrame:
     """``n_shared`` for the items ``id`` < ``other`` that meet in these baskets."""
     n_blocks = F.ceil(F.col("size") / block_items)
-    blocks = members.groupBy("basket", "size", F.pmod(F.xxhash64("id"), n_blocks).alias("block")).agg(
-        F.collect_list("id").alias("ids")
-    )
+    block = F.pmod(F.xxhash64("id"), n_blocks).alias("block")
+    blocks = members.groupBy("basket", "size", block).agg(F.collect_list("id").alias("ids"))
     every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block")
     return (
         blocks.select("basket", every_block, F.col("ids").alias("others"))

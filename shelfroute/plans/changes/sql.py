@@ -58,7 +58,8 @@ SELECT signature, isbn,
        coalesce((SELECT last(remarks ORDER BY changed_at, change_id) FROM accepted
                  WHERE signature = c.signature AND remarks IS NOT NULL), remarks) AS remarks,
        coalesce((SELECT max(changed_at) FROM moves
-                 WHERE signature = c.signature AND copy_condition = 'D'), deregistered) AS deregistered
+                 WHERE signature = c.signature AND copy_condition = 'D'),
+                deregistered) AS deregistered
 FROM copies c
 """
 

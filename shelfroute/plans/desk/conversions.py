@@ -60,8 +60,15 @@ def convert_reservations(
         .transform(flag_matches, recent_keys.select(*key), "taken")
         .transform(flag_matches, visits(db["raw_busstops"]), "served")
         .select(
-            *("signature", "user_id", "reserved_for", "request_id", "stopdate"),
-            *("town", "province", outcome.alias("outcome"), "loan_minute"),
+            "signature",
+            "user_id",
+            "reserved_for",
+            "request_id",
+            "stopdate",
+            "town",
+            "province",
+            outcome.alias("outcome"),
+            "loan_minute",
         )
     )
     with publishing(spark, output_dir) as version:

@@ -12,6 +12,13 @@ requests AS (
     FROM loans WHERE returned_at IS NULL AND loan_type IN ('L', 'R')
 )"""
 
+REQUEST_USERS = f"""
+WITH {_REQUESTS}
+SELECT request_id, user_id, user_type IS NOT NULL AS user_known, town, province,
+       (ban_up2 >= today) IS TRUE AS banned
+FROM requests LEFT JOIN library_users USING (user_id)
+"""
+
 CHECKOUT_PRECHECK = f"""
 WITH {_REQUESTS}
 SELECT *,
@@ -39,7 +46,8 @@ WITH {_REQUESTS}, offers AS (
     FROM requests r LEFT JOIN (FROM copies WHERE deregistered IS NULL) c USING (isbn)
     WHERE kind = 'reserve'
 )
-SELECT request_id, count(signature) AS n_in_service, count(signature) FILTER (is_free) AS n_available,
+SELECT request_id, count(signature) AS n_in_service,
+       count(signature) FILTER (is_free) AS n_available,
        min(signature) FILTER (is_free) AS first_signature
 FROM offers GROUP BY request_id
 """
@@ -99,7 +107,8 @@ WITH {CLEAN_FEEDS}, {_REQUESTS}, picked_up AS (
     WHERE loan_type = 'R' AND kind = 'checkout' AND today = h.stopdate GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN (signature, user_id, stopdate) IN (SELECT (signature, user_id, stopdate) FROM loans)
+       CASE WHEN EXISTS (FROM loans WHERE signature = p.signature AND user_id = p.user_id
+                                      AND stopdate = p.stopdate)
                 THEN 'duplicate_key'
             WHEN (town, province, stopdate) NOT IN (SELECT (town, province, stopdate) FROM visits)
                 THEN 'no_service'

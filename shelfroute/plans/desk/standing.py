@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.functions.choices import first_fitting
+from shelfroute.functions.dates import day_of
 from shelfroute.functions.lending import (
     in_service,
     is_banned,
@@ -23,6 +24,16 @@ from shelfroute.policy import EXPORT_DAY, STANDARD_TERMS, Terms
 from shelfroute.sources.database import Database, DataDir
 
 
+def request_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Resolve who made each desk request: whether they exist, where they live, and any ban."""
+    db = Database(spark, data_dir)
+    day = day_of("requested_at").alias("day")
+    requests = db["desk_requests"].select("request_id", "user_id", day).distinct()
+    return with_user(requests, db["users"]).select(
+        "request_id", "user_id", "user_known", "town", "province", "banned"
+    )
+
+
 def checkout_precheck(
     spark: SparkSession, data_dir: DataDir, *, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
@@ -56,8 +67,13 @@ def checkout_precheck(
         .transform(lookup, lent_days, "signature")
         .withColumn("copy_blocked", F.coalesce(blocked, F.lit(False)))
         .select(
-            *("request_id", "user_known", "has_reservation", "copy_blocked"),
-            *("at_quota", "banned", "in_service"),
+            "request_id",
+            "user_known",
+            "has_reservation",
+            "copy_blocked",
+            "at_quota",
+            "banned",
+            "in_service",
             error_code(refusal).alias("error_code"),
         )
     )

@@ -32,7 +32,8 @@ def load_library(
     """
     feeds = Database(spark, data_dir)
     with publishing(spark, output_dir) as version, InProgress(spark) as audit:
-        audit.start(["invalid_feed_values"], lambda name: version.write(name, invalid_values(feeds)))
+        unreadable = invalid_values(feeds)
+        audit.start(["invalid_feed_values"], lambda name: version.write(name, unreadable))
         with staging(feeds) as staged:
             valid, quarantined = enforce_rules(spark, staged, version.write)
         if strict:

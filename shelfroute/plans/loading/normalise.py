@@ -165,7 +165,7 @@ def users(loan_feed: DataFrame, busstops: DataFrame) -> DataFrame:
     typed_stops = library_flag.withColumn(
         "user_type", decode(F.col("has_library"), USER_TYPE_BY_LIBRARY_FLAG)
     )
-    # Only the best of the stops that share a town name and a day can win, so the join never fans out.
+    # Of the stops that share a town name and a day only one can win, so the join need not fan out.
     best_stops = first_per_key(
         typed_stops,
         ["town", "stopdate"],
@@ -173,8 +173,16 @@ def users(loan_feed: DataFrame, busstops: DataFrame) -> DataFrame:
     )
     borrowers = LOAN_FEED.clean(
         loan_feed,
-        *("user_id", "first_name", "surname1", "surname2", "birthdate"),
-        *("town", "address", "email", "phone", "stopdate"),
+        "user_id",
+        "first_name",
+        "surname1",
+        "surname2",
+        "birthdate",
+        "town",
+        "address",
+        "email",
+        "phone",
+        "stopdate",
         id_card="passport",
     )
     details = [name for name in USERS.columns if name not in ("user_id", "ban_up2")]
@@ -209,7 +217,9 @@ def loans(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 
 def posts(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """A post rides on the row of its loan, so it passes exactly when that loan does."""
-    rows = LOAN_FEED.clean(loan_feed, *POSTS.key, "post_date", "likes", "dislikes", post_text="post")
+    rows = LOAN_FEED.clean(
+        loan_feed, *POSTS.key, "post_date", "likes", "dislikes", post_text="post"
+    )
     return conform(_loadable(rows.dropna(subset="post_text"), parents), POSTS).distinct()
 
 
@@ -237,7 +247,9 @@ _FROM_BUSSTOPS = {
 _FROM_LOAN_FEED = {"loans": loans, "posts": posts}
 
 
-def candidates(feeds: Database, name: str, ready: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def candidates(
+    feeds: Database, name: str, ready: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The rows that the feeds offer for one table, before any rule is checked.
 
     ``ready`` may hold the candidates of other tables, which then need not be extracted again.

@@ -17,7 +17,8 @@ def day(value: str, separator: str) -> str:
     pattern = f"[{separator}]".join(["[0-9]{1,2}", "[0-9]{1,2}", "[0-9]{4}"])
     form = separator.join(["%d", "%m", "%Y"])
     return (
-        f"CASE WHEN regexp_full_match({text(value)}, '{pattern}') AND {text(value)} NOT LIKE '%0000'"
+        f"CASE WHEN regexp_full_match({text(value)}, '{pattern}')"
+        f" AND {text(value)} NOT LIKE '%0000'"
         f" THEN try_strptime({text(value)}, '{form}')::DATE END"
     )
 

@@ -11,8 +11,10 @@ WITH {STAGED_TABLES}, accepted AS (
     SELECT * FROM staged_editions i
     WHERE NOT {any_null("isbn title author national_lib_id")} AND {_EDITION_FITS}
       AND NOT EXISTS (FROM staged_editions o
-                      WHERE o.national_lib_id = i.national_lib_id AND o.isbn IS DISTINCT FROM i.isbn)
-      AND NOT EXISTS (FROM editions o WHERE o.national_lib_id = i.national_lib_id AND o.isbn <> i.isbn)
+                      WHERE o.national_lib_id = i.national_lib_id
+                        AND o.isbn IS DISTINCT FROM i.isbn)
+      AND NOT EXISTS (FROM editions o
+                      WHERE o.national_lib_id = i.national_lib_id AND o.isbn <> i.isbn)
 )
 SELECT *, if(isbn IN (SELECT isbn FROM editions), 'updated', 'inserted') AS outcome
 FROM (FROM accepted EXCEPT FROM editions)
@@ -43,7 +45,8 @@ WITH {CLEAN_FEEDS}, reported AS (
 SELECT r.*,
        CASE WHEN l.town IS NOT NULL
                 THEN if(l.returned_at IS NULL AND r.returned_at IS NOT NULL, 'closed', 'unchanged')
-            WHEN r.signature IN (SELECT signature FROM copies) AND v.town IS NOT NULL THEN 'inserted'
+            WHEN r.signature IN (SELECT signature FROM copies) AND v.town IS NOT NULL
+                THEN 'inserted'
             ELSE 'rejected' END AS outcome
 FROM reported r LEFT JOIN loans l USING (signature, user_id, stopdate)
 LEFT JOIN library_users u ON u.user_id = r.user_id
@@ -70,7 +73,8 @@ UNION ALL SELECT 'posts', * FROM expired SEMI JOIN posts USING (signature, user_
 
 DELETE_DEREGISTERED_COPIES = """
 SELECT signature, isbn, count(user_id) AS n_loans, if(n_loans > 0, 'blocked', 'deleted') AS outcome
-FROM copies LEFT JOIN loans USING (signature) WHERE deregistered IS NOT NULL GROUP BY signature, isbn
+FROM copies LEFT JOIN loans USING (signature)
+WHERE deregistered IS NOT NULL GROUP BY signature, isbn
 """
 
 CLOSE_SMALL_MUNICIPALITIES = f"""

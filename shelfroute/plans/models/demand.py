@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.functions.lending import due_day, is_loan
@@ -49,8 +49,8 @@ def forecast_stop_demand(
             .withColumn("baseline", past.agg(F.avg("demand")).scalar())
             .agg(
                 F.count("*").alias("n_visits"),
-                F.avg(F.abs(F.col("demand") - F.col("expected_loans"))).alias("mean_absolute_error"),
-                F.avg(F.abs(F.col("demand") - F.col("baseline"))).alias("baseline_error"),
+                _mean_error("expected_loans").alias("mean_absolute_error"),
+                _mean_error("baseline").alias("baseline_error"),
             )
         )
         version.write("quality", quality)
@@ -73,8 +73,13 @@ def expected_demand(past: DataFrame, coming: DataFrame) -> DataFrame:
         seasoned = rows.withColumn("month", month).join(F.broadcast(seasons), "month", "left")
         return seasoned.fillna(1.0, "season")
 
-    levels = with_season(past).groupBy(*TOWN).agg((F.sum("demand") / F.sum("season")).alias("level"))
+    level = F.sum("demand") / F.sum("season")
+    levels = with_season(past).groupBy(*TOWN).agg(level.alias("level"))
     expected = F.coalesce("level", average, F.lit(0.0)) * F.col("season")
     return lookup(with_season(coming), levels, TOWN).select(
         *TOWN, F.col("stopdate").alias("taskdate"), expected.alias("expected_loans")
     )
+
+
+def _mean_error(estimate: str) -> Column:
+    return F.avg(F.abs(F.col("demand") - F.col(estimate)))

@@ -111,7 +111,8 @@ def _is_late(terms: Terms) -> Column:
 
 
 def _pulled_towards(prior: Column) -> Column:
-    return ((F.col("n_late") + PRIOR_LOANS * prior) / (F.col("n_loans") + PRIOR_LOANS)).alias("risk")
+    risk = (F.col("n_late") + PRIOR_LOANS * prior) / (F.col("n_loans") + PRIOR_LOANS)
+    return risk.alias("risk")
 
 
 def _with_prior(rows: DataFrame, type_risks: DataFrame) -> DataFrame:

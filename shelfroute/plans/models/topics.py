@@ -46,7 +46,8 @@ class TopicModel(NamedTuple):
             .select("word", "topic", F.log1p(TOPIC_BLEND * lift).alias("weight"))
         )
         share = F.col("count") / books.agg(F.count("*")).scalar()
-        return cls(word_weights, books.groupBy("topic").count().select("topic", share.alias("share")))
+        topic_shares = books.groupBy("topic").count().select("topic", share.alias("share"))
+        return cls(word_weights, topic_shares)
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> TopicModel:
@@ -96,7 +97,7 @@ def predict_book_topics(
 ) -> DataFrame:
     """Learn topics from the older books, and propose one for recent books and those without any.
 
-    Publishes the model, ``predicted_topics``, and ``quality`` on the scored books that have a topic.
+    Publishes the model, ``predicted_topics``, and ``quality`` on the scored books with a topic.
     """
     books = Database(spark, data_dir)["books"].dropna(subset="content_notes")
     is_older = F.col("pub_date").isNull() | (F.col("pub_date") < recent_from)

@@ -120,7 +120,9 @@ def check_required_values(
     return written["missing_value_counts"]
 
 
-def check_widths(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+def check_widths(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Find the staged columns with values wider than declared, and write whose they are."""
 
     def offenders(table: Table, rows: DataFrame) -> DataFrame:

@@ -177,7 +177,8 @@ SELECT month_start, fate, count(*) AS n_rows FROM fates GROUP BY ALL
 
 EXACT_FEED_PROFILE = " UNION ALL ".join(
     f"""
-    SELECT '{feed}' AS feed, column_name, count(*) AS n_rows, count(*) FILTER (cell = '') AS n_blank,
+    SELECT '{feed}' AS feed, column_name, count(*) AS n_rows,
+           count(*) FILTER (cell = '') AS n_blank,
            max(length(cell)) AS longest, count(DISTINCT nullif(cell, '')) AS n_values
     FROM (UNPIVOT (SELECT coalesce(trim(COLUMNS(*), ' '), '') FROM {feed})
           ON COLUMNS(*) INTO NAME column_name VALUE cell)

@@ -54,7 +54,13 @@ def driver_workload(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """
     shifts = STOP_FEED.clean(
         Database(spark, data_dir)["raw_busstops"],
-        *("stopdate", "town", "province", "route_id", "cont_start", "cont_end", "next_itv"),
+        "stopdate",
+        "town",
+        "province",
+        "route_id",
+        "cont_start",
+        "cont_end",
+        "next_itv",
         passport="lib_passport",
     ).dropna(subset=["passport", "stopdate"])
     day = F.col("stopdate")

@@ -22,7 +22,8 @@ FROM ({EDITION_LANGUAGES}) GROUP BY ALL HAVING language_count >= 3
 """
 
 LENT_BOOKS = """
-SELECT loans.*, isbn, title, author FROM loans JOIN copies USING (signature) JOIN editions USING (isbn)
+SELECT loans.*, isbn, title, author
+FROM loans JOIN copies USING (signature) JOIN editions USING (isbn)
 """
 
 UNLENT_MULTILINGUAL_BOOKS = f"""
@@ -38,7 +39,8 @@ GROUP BY ALL
 """
 
 LANGUAGE_DEMAND = f"""
-SELECT language_code, count(DISTINCT isbn) AS n_editions, count(DISTINCT (title, author)) AS n_books,
+SELECT language_code, count(DISTINCT isbn) AS n_editions,
+       count(DISTINCT (title, author)) AS n_books,
        count(DISTINCT signature) AS n_copies, count(user_id) AS n_loans,
        count(DISTINCT isbn) - count(DISTINCT isbn) FILTER (user_id IS NOT NULL) AS n_unlent_editions
 FROM ({EDITION_LANGUAGES}) LEFT JOIN copies USING (isbn) LEFT JOIN loans USING (signature)
@@ -69,8 +71,8 @@ WITH lent AS (
     FROM loans WHERE loan_type = 'L' AND (back >= stopdate) IS NOT FALSE
 ), calendar AS (
     SELECT province,
-           unnest(generate_series(min(stopdate), max(coalesce(back, stopdate)), INTERVAL 1 DAY))::DATE
-               AS calendar_day
+           unnest(generate_series(
+               min(stopdate), max(coalesce(back, stopdate)), INTERVAL 1 DAY))::DATE AS calendar_day
     FROM lent GROUP BY province
 )
 SELECT province, calendar_day, count(*) FILTER (stopdate = calendar_day) AS n_lent,
@@ -81,7 +83,8 @@ FROM calendar JOIN lent USING (province) GROUP BY ALL
 
 TOP_BOOKS_BY_PROVINCE = f"""
 SELECT province,
-       (row_number() OVER (PARTITION BY province ORDER BY count(*) DESC, title, author))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY province ORDER BY count(*) DESC, title, author))::INT AS place,
        title, author, count(*) AS n_loans, count(DISTINCT user_id) AS n_readers
 FROM ({LENT_BOOKS}) WHERE loan_type = 'L' GROUP BY province, title, author QUALIFY place <= 10
 """
@@ -135,8 +138,9 @@ FROM starts GROUP BY user_id HAVING n_breaches > 0
 """
 
 OLDEST_OVERDUE_LOANS = """
-SELECT (row_number() OVER (ORDER BY stopdate, signature, user_id))::INT AS place, signature, user_id,
-       stopdate, (DATE '2025-03-03' - (stopdate + 14))::INT AS days_overdue, title, email
+SELECT (row_number() OVER (ORDER BY stopdate, signature, user_id))::INT AS place,
+       signature, user_id, stopdate,
+       (DATE '2025-03-03' - (stopdate + 14))::INT AS days_overdue, title, email
 FROM loans LEFT JOIN copies USING (signature) LEFT JOIN editions USING (isbn)
 LEFT JOIN library_users USING (user_id)
 WHERE loan_type = 'L' AND returned_at IS NULL AND days_overdue > 0 QUALIFY place <= 100
@@ -144,7 +148,8 @@ WHERE loan_type = 'L' AND returned_at IS NULL AND days_overdue > 0 QUALIFY place
 
 ROUTE_COUNT = f"""
 WITH {CLEAN_FEEDS}
-SELECT count(DISTINCT route_id) AS n_routes, 'NÚMERO DE RUTAS: ' || n_routes AS message FROM busstops
+SELECT count(DISTINCT route_id) AS n_routes, 'NÚMERO DE RUTAS: ' || n_routes AS message
+FROM busstops
 """
 
 SERVICE_USAGE = f"""

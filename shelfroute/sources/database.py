@@ -80,11 +80,13 @@ class Database:
         return self.read(name, COUNTED_BOOKS_SCHEMA if has_counter else SCHEMAS[name])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read any table, with the changes that streaming jobs have published since it was whole."""
+        """Read any table, with the changes that streams have published since it was last whole."""
         path, change_paths = self._locate(name, required=True)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         whole = reader.parquet(path)
-        return with_changes(whole, self.spark.read.parquet(*change_paths)) if change_paths else whole
+        if not change_paths:
+            return whole
+        return with_changes(whole, self.spark.read.parquet(*change_paths))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that appear in its folder."""

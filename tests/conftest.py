@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # Far from UTC and off the whole hour, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Australia/Adelaide",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -11,6 +11,8 @@ from tests.support import at, book, copy, day, edition, loan, post, request, use
 # The last two sort one way by code point and the other way by UTF-16 unit.
 WORDS = ["sol", "Sol", "sol\t", "só l", "ñu", "Ã±u", "ｚ", "\U0001f4da"]
 TOWNS = [("Alba", "Norte"), ("Alba", "Sur"), ("Brea", "Norte"), ("Cea", "Sur"), ("cea", "Este")]
+DAYS_OUT = [-1, 0, 1, 14, 15, 200]
+RETURN_HOURS = ["00", " 11", "24"]
 SPOILED = [None, "", "   ", "\t", "x" * 201, "12\n", "+5", "١٢", "1234567890", "31/02/2024"]
 
 
@@ -54,7 +56,8 @@ class _Maker:
         return None if self.chance(missing) else value
 
     def moment(self, offset):
-        return self.pick([at(offset, 0), at(offset, 0, microsecond=1), at(offset, 10), at(offset, 23)])
+        midnight, just_after = at(offset, 0), at(offset, 0, microsecond=1)
+        return self.pick([midnight, just_after, at(offset, 10), at(offset, 23)])
 
     def log(self, entries):
         delivered = entries + self.rng.sample(entries, len(entries) // 10)
@@ -124,7 +127,7 @@ class _Maker:
             province=province,
             loan_type=self.pick("LLRRRX" if is_open else "LLLLLRX"),
             loan_minute=self.pick([0, 600, 601, 3000, -5]),
-            returned_at=None if is_open else self.moment(offset + self.pick([-1, 0, 1, 14, 15, 200])),
+            returned_at=None if is_open else self.moment(offset + self.pick(DAYS_OUT)),
         )
 
     def post(self, loans):
@@ -169,7 +172,7 @@ class _Maker:
                 wanted = self.pick(pickups)
                 signature, user_id = wanted["signature"], wanted["user_id"]
                 offset = (wanted["stopdate"] - day()).days
-            values = {"user_id": user_id, "signature": signature, "isbn": isbn, "pickup_date": pickup}
+            values = dict(user_id=user_id, signature=signature, isbn=isbn, pickup_date=pickup)
             values = {name: self.maybe(value, 0.04) for name, value in values.items()}
             made.append(request(2**53 + 3 * n, kind, requested_at=self.moment(offset), **values))
         return made
@@ -234,7 +237,7 @@ class _Maker:
             "signature": lent["signature"],
             "date_time": self.pick([f"{stopdate:%d/%m/%Y}"] * 9 + [_unpadded(stopdate, "/")])
             + self.pick(["  10:00:00"] * 8 + [" 10:00:00", "  99:99", ""]),
-            "returned_at": self.maybe(f"{back:%d/%m/%Y} {self.pick(['00', ' 11', '24'])}:00:00", 0.2),
+            "returned_at": self.maybe(f"{back:%d/%m/%Y} {self.pick(RETURN_HOURS)}:00:00", 0.2),
             "post": self.pick([None, " ", "Good."]),
             "post_date": f"{back:%d/%m/%Y}  00:00:00",
             "likes": self.pick(["1", "-0", "007", "12345678"]),

@@ -42,7 +42,8 @@ class SerialDesk:
             (
                 row
                 for row in self.open_rows(signature)
-                if (row["user_id"], row["loan_type"], row["stopdate"]) == (user["user_id"], "R", today)
+                if (row["user_id"], row["stopdate"]) == (user["user_id"], today)
+                and row["loan_type"] == "R"
             ),
             None,
         )

@@ -19,9 +19,18 @@ from shelfroute.sources.publishing import Version, latest
 FILE_NAMES = {
     name: "library_users" if name == "users" else name
     for name in (
-        *("raw_catalog", "raw_busstops", "raw_loans"),
-        *("books", "editions", "copies", "users", "loans", "posts"),
-        *("desk_requests", "new_posts", "copy_changes"),
+        "raw_catalog",
+        "raw_busstops",
+        "raw_loans",
+        "books",
+        "editions",
+        "copies",
+        "users",
+        "loans",
+        "posts",
+        "desk_requests",
+        "new_posts",
+        "copy_changes",
     )
 }
 
@@ -50,7 +59,7 @@ def copy(signature="C1", isbn="I1", **values):
 
 
 def user(user_id="U1", **values):
-    details = {"id_card": f"ID-{user_id}", "first_name": "Eva", "surname1": "Paz", "address": "Here"}
+    details = {"id_card": f"ID-{user_id}", "first_name": "Eva", "surname1": "Paz", "address": "-"}
     required = {"birthdate": date(1980, 1, 1), "phone": 600000000, "user_type": "P"}
     return {"user_id": user_id, **HOME, **details, **required, **values}
 
@@ -69,11 +78,21 @@ def visit(stopdate=TODAY, **values):
     """A faultless row of the bus stop feed."""
     return {
         **HOME,
-        **{"population": "900", "address": "Plaza 1", "has_library": "N", "route_id": "R1"},
-        **{"stopdate": f"{stopdate:%d-%m-%Y}", "stoptime": "10:00", "plate": "BUS1"},
-        **{"last_itv": "01.01.2024 // 09:00:00", "next_itv": "01.01.2026"},
-        **{"lib_passport": "P1", "lib_email": "p1@fleet.example", "lib_fullname": "Gil Sol"},
-        **{"lib_birthdate": "02-03-1971", "lib_phone": "600000001", "lib_address": "Calle 2"},
+        "population": "900",
+        "address": "Plaza 1",
+        "has_library": "N",
+        "route_id": "R1",
+        "stopdate": f"{stopdate:%d-%m-%Y}",
+        "stoptime": "10:00",
+        "plate": "BUS1",
+        "last_itv": "01.01.2024 // 09:00:00",
+        "next_itv": "01.01.2026",
+        "lib_passport": "P1",
+        "lib_email": "p1@fleet.example",
+        "lib_fullname": "Gil Sol",
+        "lib_birthdate": "02-03-1971",
+        "lib_phone": "600000001",
+        "lib_address": "Calle 2",
         "cont_start": "01.01.2020",
         **values,
     }

@@ -36,7 +36,8 @@ from tests.support import (
 def loaded_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("loaded")
     for name in TABLES:
-        valid = query(sample_dir, f"WITH {VALID_TABLES} SELECT * EXCLUDE (sound) FROM published_{name}")
+        statement = f"WITH {VALID_TABLES} SELECT * EXCLUDE (sound) FROM published_{name}"
+        valid = query(sample_dir, statement)
         pq.write_table(valid, folder / f"{name}.parquet")
     return folder
 
@@ -51,7 +52,8 @@ class RowByRow:
             for link in table.foreign_keys:
                 for row in self.tables[table.name]:
                     parent_key = tuple(row[name] for name in link.columns)
-                    self.children.setdefault((table, link, parent_key), []).append(key_of(table, row))
+                    siblings = self.children.setdefault((table, link, parent_key), [])
+                    siblings.append(key_of(table, row))
 
     def casualties(self, table, key):
         """The rows that a delete removes, or None if it is blocked."""
@@ -89,7 +91,8 @@ def test_deleting_from_any_table_follows_its_foreign_keys(spark, loaded_dir, out
     changed = Database(spark, output_dir)
     assert all(table in changed for table, _ in gone)
     for table in (table for table in TABLES.values() if table.name in changed):
-        left = [row for row in model.tables[table.name] if (table.name, key_of(table, row)) not in gone]
+        stored = model.tables[table.name]
+        left = [row for row in stored if (table.name, key_of(table, row)) not in gone]
         assert_same_rows(rows(changed[table.name]), [tuple(row.values()) for row in left])
 
 
@@ -101,7 +104,10 @@ def test_a_key_changes_only_if_nothing_refers_to_it_and_the_new_one_is_sound(
     branches = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in moves.items() if new)
     edit = Update("copies", "signature <> 'I'", {"signature": f"CASE signature {branches} END"})
     assert outcomes(edit_tables(spark, data_dir, output_dir, edits=[edit])) == {
-        **{("A",): "rekeyed", ("B",): "blocked", ("C",): "duplicate_key", ("G",): "updated"},
+        ("A",): "rekeyed",
+        ("B",): "blocked",
+        ("C",): "duplicate_key",
+        ("G",): "updated",
         **{(old,): "breaks_rule" for old in "DEFH"},
     }
     assert rows(Database(spark, output_dir)["copies"], "signature") == [(s,) for s in "BCDEFGHIZ"]
@@ -175,6 +181,7 @@ def test_edits_count_reads_gate_posts_and_deregister_copies(spark, library, outp
 def test_each_edit_sees_the_ones_before_it(spark, library, output_dir):
     edits = [Delete("routes", "true"), Delete("municipalities", "true"), Delete("routes", "true")]
     report = load_and_edit_tables(spark, library(raw_busstops=[visit()]), output_dir, edits=edits)
-    assert rows(report, "step_number", "outcome") == [(1, "blocked"), (2, "deleted"), (3, "deleted")]
+    steps = rows(report, "step_number", "outcome")
+    assert steps == [(1, "blocked"), (2, "deleted"), (3, "deleted")]
     db = Database(spark, output_dir)
     assert {name for name in TABLES if not db[name].isEmpty()} == {"drivers", "bibuses"}

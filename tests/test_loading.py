@@ -19,15 +19,29 @@ from tests.support import (
 )
 
 CATALOG_ROW = {
-    **{"title": "Tides", "main_author": "Ann", "other_authors": "Bo"},
-    **{"isbn": "I1", "national_lib_id": "N1", "signature": "C1"},
+    "title": "Tides",
+    "main_author": "Ann",
+    "other_authors": "Bo",
+    "isbn": "I1",
+    "national_lib_id": "N1",
+    "signature": "C1",
 }
 # A borrower made up for the tests.
 LOAN_ROW = {
-    **{"user_id": "U1", "passport": "ID1", "first_name": "Eva", "surname1": "Paz"},
-    **{"birthdate": "1/2/1990", "town": "Alba", "address": "Here", "phone": "600000000"},
-    **{"signature": "C1", "date_time": "03/03/2025  10:05:00"},
-    **{"post": "Good.", "post_date": "09/03/2025  08:00:00", "likes": "1", "dislikes": "0"},
+    "user_id": "U1",
+    "passport": "ID1",
+    "first_name": "Eva",
+    "surname1": "Paz",
+    "birthdate": "1/2/1990",
+    "town": "Alba",
+    "address": "Here",
+    "phone": "600000000",
+    "signature": "C1",
+    "date_time": "03/03/2025  10:05:00",
+    "post": "Good.",
+    "post_date": "09/03/2025  08:00:00",
+    "likes": "1",
+    "dislikes": "0",
 }
 
 
@@ -76,7 +90,9 @@ def test_a_strict_load_fails_and_publishes_nothing(spark, library, output_dir):
 
 def test_a_load_that_stopped_can_be_run_again(spark, library, output_dir):
     unread = CATALOG_ROW | {"title": "Dust", "isbn": "I2", "national_lib_id": "N2", "signature": ""}
-    data_dir = library(raw_catalog=[CATALOG_ROW, unread], raw_busstops=[visit()], raw_loans=[LOAN_ROW])
+    data_dir = library(
+        raw_catalog=[CATALOG_ROW, unread], raw_busstops=[visit()], raw_loans=[LOAN_ROW]
+    )
     with failing_write("services"):
         load_library(spark, data_dir, output_dir)
     assert not versions(spark, output_dir)
@@ -85,5 +101,6 @@ def test_a_load_that_stopped_can_be_run_again(spark, library, output_dir):
     assert rows(published(spark, output_dir, "loans")) == [
         ("C1", "U1", day(), "Alba", "Norte", "L", 605, None)
     ]
-    assert published(spark, output_dir, "copies").schema["copy_condition"].metadata["default"] == "G"
+    condition = published(spark, output_dir, "copies").schema["copy_condition"]
+    assert condition.metadata == {"key": False, "required": True, "width": 1, "default": "G"}
     assert rows(never_lent_books(spark, output_dir)) == [("Dust", "Ann", 1, 0)]

@@ -45,7 +45,8 @@ NEXT_TABLES = {
     },
     bans.ban_overdue_users: {
         "library_users": """
-            SELECT u.* REPLACE (r.ban_up2 AS ban_up2) FROM library_users u JOIN report r USING (user_id)"""
+            SELECT u.* REPLACE (r.ban_up2 AS ban_up2)
+            FROM library_users u JOIN report r USING (user_id)"""
     },
     deletes.purge_returned_loans: {
         name: f"FROM {name} ANTI JOIN report USING ({LOAN_KEY})" for name in ("loans", "posts")
@@ -78,7 +79,8 @@ def test_job_reports_and_publishes_what_its_sql_says(spark, data_dir, output_dir
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, sql_for(job, sql))
     for name, statement in NEXT_TABLES[job].items():
         expected = f"WITH {STAGED_TABLES}, report AS ({sql_for(job, sql)}) {statement}"
-        assert_matches_sql(published(spark, output_dir, name), data_dir, expected, may_be_empty=True)
+        table = published(spark, output_dir, name)
+        assert_matches_sql(table, data_dir, expected, may_be_empty=True)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +92,7 @@ def test_job_reports_and_publishes_what_its_sql_says(spark, data_dir, output_dir
         (bans.ban_overdue_users, "users"),
     ],
 )
-def test_running_again_on_its_own_output_changes_nothing(spark, crowded_dir, output_dir, job, table):
+def test_a_rerun_on_its_own_output_changes_nothing(spark, crowded_dir, output_dir, job, table):
     states = [rows(Database(spark, crowded_dir)[table])]
     for _ in range(2):
         job(spark, [output_dir, crowded_dir], output_dir)

@@ -43,7 +43,8 @@ def test_late_loans_get_higher_risks(spark, sample_dir, output_dir):
 def test_risk_ignores_the_scored_loans_and_a_saved_model_scores_alike(spark, library, output_dir):
     history = [loan(f"C{n}", "SLOW", day(-300)) for n in range(5)]
     history += [loan(f"C{n}", "FAST", day(-300), returned_at=at(-286, 23)) for n in range(9)]
-    scored = [loan(user_id="SLOW", returned_at=at(1)), *(loan(user_id=u) for u in ("FAST", "NEW", "?"))]
+    scored = [loan(user_id=user_id) for user_id in ("FAST", "NEW", "?")]
+    scored += [loan(user_id="SLOW", returned_at=at(1))]
     data_dir = library(loans=history + scored, users=map(user, ["SLOW", "FAST", "NEW"]))
     risks = dict(rows(late_return_risk(spark, data_dir, output_dir), "user_id", "risk"))
     assert risks["FAST"] < risks["NEW"] < risks["?"] < risks["SLOW"]
@@ -93,7 +94,8 @@ def test_no_topic_is_proposed_without_training_books(spark, library):
 
 
 def test_forecast_halves_the_error_of_the_overall_mean(spark, sample_dir, output_dir):
-    forecast = {row[:3]: row[3] for row in rows(forecast_stop_demand(spark, sample_dir, output_dir))}
+    result = forecast_stop_demand(spark, sample_dir, output_dir)
+    forecast = {row[:3]: row[3] for row in rows(result)}
     counted = f"""
         WITH {CLEAN_FEEDS} SELECT town, province, stopdate, count(*) FILTER (loan_type = 'L')
         FROM visits LEFT JOIN loans USING (town, province, stopdate) GROUP BY ALL"""
@@ -114,7 +116,10 @@ def test_forecast_halves_the_error_of_the_overall_mean(spark, sample_dir, output
 def test_a_new_town_is_expected_to_be_average(spark, library, n_past_loans):
     data_dir = library(
         raw_busstops=[visit(town="Nova"), *[visit(day(-300))] * n_past_loans],
-        loans=[loan(town="Nova"), *(loan(f"C{n}", stopdate=day(-300)) for n in range(n_past_loans))],
+        loans=[
+            loan(town="Nova"),
+            *(loan(f"C{n}", stopdate=day(-300)) for n in range(n_past_loans)),
+        ],
     )
     assert rows(forecast_stop_demand(spark, data_dir)) == [("Nova", "Norte", day(), n_past_loans)]
 

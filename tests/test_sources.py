@@ -28,7 +28,8 @@ def test_parents_are_declared_before_their_children():
 def test_a_failed_run_publishes_nothing_and_leaves_the_last_version(spark, output_dir):
     publish("numbers", spark.range(2), output_dir)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), publishing(spark, output_dir) as version:
-        version.write_all({"numbers": spark.range(9), "bad": spark.range(1).selectExpr("1 / id AS x")})
+        doomed = spark.range(1).selectExpr("1 / id AS x")
+        version.write_all({"numbers": spark.range(9), "doomed": doomed})
     assert rows(latest(spark, output_dir).read("numbers")) == [(0,), (1,)]
 
     publish("numbers", spark.range(1), output_dir)
@@ -69,6 +70,7 @@ def test_change_sets_are_merged_newest_first(spark, output_dir):
         return spark.createDataFrame(values, "k string, v int")
 
     publish("t", table(("a", 0), ("b", 0), ("c", 0), (None, 0)), output_dir)
-    publish(changes_name("t"), as_changes(table(("a", 1), (None, 1)), table(("b", 0)), ["k"], 1), output_dir)
+    first = as_changes(table(("a", 1), (None, 1)), table(("b", 0)), ["k"], 1)
+    publish(changes_name("t"), first, output_dir)
     publish(changes_name("t"), as_changes(table(("b", 2)), table(("a", 0)), ["k"], 2), output_dir)
     assert rows(Database(spark, output_dir).read("t")) == [("b", 2), ("c", 0), (None, 1)]

@@ -57,7 +57,7 @@ def test_stream_over_a_single_file_matches_its_sql(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_shuffled_batches_and_a_restart_change_nothing(spark, crowded_dir, tmp_path, output_dir, job):
+def test_batch_order_and_restarts_change_nothing(spark, crowded_dir, tmp_path, output_dir, job):
     inbox = Inbox(tmp_path, SOURCES[job])
     inbox.deliver(2)
     job(spark, [tmp_path, crowded_dir], output_dir, pacing=FILE_BY_FILE)
@@ -91,7 +91,8 @@ def test_a_batch_that_failed_half_way_is_taken_again(spark, crowded_dir, tmp_pat
     rewritten = versions(spark, output_dir)[2].read("copies")
     assert_matches_sql(rewritten, crowded_dir, sql.STREAM_COPY_CHANGES)
     output = StreamOutput(spark, output_dir)
-    kept = [rows(output.appended(f"{fate}_changes", "change_id long")) for fate in ("accepted", "refused")]
+    logs = ("accepted_changes", "refused_changes")
+    kept = [rows(output.appended(name, "change_id long")) for name in logs]
     delivered = query(crowded_dir, "SELECT DISTINCT change_id FROM copy_changes")
     assert_same_rows(sum(kept, []), rows(delivered))
 
@@ -105,7 +106,8 @@ def test_a_published_batch_is_not_counted_again(spark, crowded_dir, tmp_path, ou
     for note in Path(output_dir, "_checkpoint", "commits").iterdir():
         note.unlink()
     inbox.deliver(1, 2)
-    assert_matches_sql(job(spark, [tmp_path, crowded_dir], output_dir), crowded_dir, sql_for(job, sql))
+    result = job(spark, [tmp_path, crowded_dir], output_dir)
+    assert_matches_sql(result, crowded_dir, sql_for(job, sql))
 
 
 @pytest.mark.parametrize("job", [rules.stream_gate_posts, desk.stream_desk_traffic])
