@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfroute.operators.joins import Key, key_columns, union_all
@@ -20,16 +20,10 @@ PIECE = "piece"
 _OWN_PIECE = "_piece"
 _CARRIED = "_carried"
 
-# An aggregate function and its input. Aggregating the results of consecutive runs of rows must
-# equal aggregating the rows, as it does for sum, min, max and ``last_value``.
+# A function and its input. The function must be able to merge its own results: sum, min or max.
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
-def last_value(column: str) -> Column:
-    """The most recent value that is not null."""
-    return F.last(column, ignorenulls=True)
-
-
 def piece_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given before the key is cut into pieces."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
@@ -77,37 +71,24 @@ def running(
     """
     columns = key_columns(key)
 
-    def over(window) -> dict[str, Column]:
-        return {name: function(name).over(window) for name, (function, _) in aggregates.items()}
+    def accumulated(table: DataFrame, window: WindowSpec, inclusive: bool) -> DataFrame:
+        frame = window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
+        return table.withColumns(
+            {name: function(name).over(frame) for name, (function, _) in aggregates.items()}
+        )
 
-    def so_far(window):
-        return window if inclusive else _strictly_before(window)
-
-    inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-    ordinary, hot = inputs, None
+    ordinary, hot = rows.withColumns({name: value for name, (_, value) in aggregates.items()}), None
     if may_be_hot:
-        ordinary, hot = split_hot_keys(inputs, columns, order, _OWN_PIECE)
+        ordinary, hot = split_hot_keys(ordinary, columns, order, _OWN_PIECE)
+    result = accumulated(ordinary, Window.partitionBy(*columns).orderBy(*order), inclusive)
     if hot is None:
-        return ordinary.withColumns(over(so_far(Window.partitionBy(*columns).orderBy(*order))))
+        return result
 
-    in_piece = Window.partitionBy(*columns, _OWN_PIECE)
-    whole_piece = in_piece.orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    carried = (
-        hot.withColumns(over(whole_piece))
-        .select(*columns, _OWN_PIECE, *aggregates)
-        .distinct()
-        .withColumns(over(_strictly_before(Window.partitionBy(*columns).orderBy(_OWN_PIECE))))
-        .withColumn(_CARRIED, F.lit(True))
+    totals = hot.groupBy(*columns, _OWN_PIECE).agg(
+        *[function(name).alias(name) for name, (function, _) in aggregates.items()]
     )
-    return (
-        union_all([ordinary, hot, carried])
-        .withColumns(over(so_far(in_piece.orderBy(F.desc_nulls_last(_CARRIED), *order))))
-        .where(F.col(_CARRIED).isNull())
-        .drop(_OWN_PIECE, _CARRIED)
-    )
-
-
-def _strictly_before(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = accumulated(totals, Window.partitionBy(*columns).orderBy(_OWN_PIECE), inclusive=False)
+    pieces = union_all([hot, carried.withColumn(_CARRIED, F.lit(True))])
+    in_piece = Window.partitionBy(*columns, _OWN_PIECE).orderBy(F.desc_nulls_last(_CARRIED), *order)
+    hot_result = accumulated(pieces, in_piece, inclusive).where(F.col(_CARRIED).isNull())
+    return result.unionByName(hot_result.drop(_OWN_PIECE, _CARRIED))
