@@ -15,6 +15,8 @@ PIECE_ROWS_SETTING = "spark.shelfroute.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
 # This many of the largest keys are cut. Any other holds less than that fraction of the rows.
 MAX_HOT_KEYS = 100_000
+# Each piece is a task and a file, so beyond this number the pieces grow instead.
+MAX_PIECES = 200_000
 
 PIECE = "piece"
 _OWN_PIECE = "_piece"
@@ -46,9 +48,8 @@ def split_hot_keys(
     if not hot_keys:
         return rows, None
     is_hot = key_hash.isin(list(hot_keys))
-    pieces = rows.where(is_hot).repartitionByRange(
-        math.ceil(sum(hot_keys.values()) / limit), *columns, *order
-    )
+    n_pieces = min(math.ceil(sum(hot_keys.values()) / limit), MAX_PIECES)
+    pieces = rows.where(is_hot).repartitionByRange(n_pieces, *columns, *order)
     return rows.where(~is_hot), materialize(pieces.withColumn(piece, F.spark_partition_id()))
 
 

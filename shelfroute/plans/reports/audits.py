@@ -60,7 +60,8 @@ def oldest_overdue_loans(
     db = Database(spark, data_dir)
     oldest_first = ["stopdate", "signature", "user_id"]
     overdue = db["loans"].where(is_overdue(today, terms)).select(*oldest_first)
-    oldest = materialize(overdue.orderBy(*oldest_first).limit(n))
+    place = F.row_number().over(Window.orderBy(*oldest_first))
+    oldest = materialize(overdue.orderBy(*oldest_first).limit(n).withColumn("place", place))
 
     # Every broadcast below has at most n rows, since each table is narrowed by its own key.
     def narrowed(table: str, key: str, column: str, wanted: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def oldest_overdue_loans(
         .join(F.broadcast(narrowed("editions", "isbn", "title", copies)), "isbn", "left")
         .join(F.broadcast(narrowed("users", "user_id", "email", oldest)), "user_id", "left")
         .select(
-            F.row_number().over(Window.orderBy(*oldest_first)).alias("place"),
+            "place",
             *LOANS.key,
             F.datediff(F.lit(today), due_day(terms)).alias("days_overdue"),
             "title",
