@@ -26,7 +26,9 @@ def judge_writes(
     counts as taken. Keys never cascade on update: a row that anything refers to keeps its key.
     """
     key, old_key = F.struct(*target.key), F.col(OLD_KEY)
-    judged = with_broken_rules(rows, target, tables)
+    parents = [link.parent for link in target.foreign_keys]
+    keys = {table.name: tables[table.name].select(*table.key).distinct() for table in parents}
+    judged = with_broken_rules(rows, target, keys)
 
     taken = []
     for owner, value in {"_key_owner": target.key, "_value_owner": target.unique}.items():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.model import TABLES
-from shelfroute.operators.constraints import BROKEN_RULES, annotate, with_broken_rules
+from shelfroute.operators.constraints import BROKEN_RULES, annotate, conform, with_broken_rules
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.plans.loading.normalise import staging
 from shelfroute.plans.quality.feeds import invalid_values
@@ -41,6 +41,15 @@ def load_library(
         return version.write("load_report", _row_counts(spark, valid, quarantined))
 
 
+def create_empty_tables(spark: SparkSession, output_dir: str) -> None:
+    """Publish the fifteen tables without any rows, for a library that starts from nothing."""
+    no_rows = spark.range(0).select()
+    with publishing(spark, output_dir) as version:
+        version.write_all(
+            {name: annotate(conform(no_rows, table), table) for name, table in TABLES.items()}
+        )
+
+
 def enforce_rules(
     spark: SparkSession,
     staged: Mapping[str, DataFrame],

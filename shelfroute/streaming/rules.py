@@ -12,11 +12,11 @@ from shelfroute.plans.changes.copies import changed_copies, with_refusal
 from shelfroute.plans.changes.posts import GATE_REPORT, gate
 from shelfroute.plans.changes.read_counts import raise_counters, with_counter
 from shelfroute.plans.loading.normalise import book_readings, heal_books
-from shelfroute.sources.database import Database, DataDir
+from shelfroute.sources.database import DataDir
 from shelfroute.sources.feeds import CATALOG_FEED
 from shelfroute.sources.publishing import Version
 from shelfroute.sources.scratch import materialize
-from shelfroute.streaming.runner import ALL_AT_ONCE, Pacing, StreamOutput
+from shelfroute.streaming.runner import ALL_AT_ONCE, Pacing, open_stream
 
 
 def stream_read_counts(
@@ -27,7 +27,7 @@ def stream_read_counts(
     pacing: Pacing = ALL_AT_ONCE,
 ) -> DataFrame:
     """Keep every book's counter in ``read_counts`` current as loans rows arrive."""
-    db, output = Database(spark, data_dir), StreamOutput(spark, output_dir, pacing)
+    db, output = open_stream(spark, data_dir, output_dir, pacing)
     unread = with_counter(db["books"].select(*BOOK))
 
     def count(loans: DataFrame, version: Version) -> None:
@@ -48,7 +48,7 @@ def stream_gate_posts(
     pacing: Pacing = ALL_AT_ONCE,
 ) -> DataFrame:
     """Sort arriving posts into ``passed_posts`` and ``refused_posts`` by who sent them."""
-    db, output = Database(spark, data_dir), StreamOutput(spark, output_dir, pacing)
+    db, output = open_stream(spark, data_dir, output_dir, pacing)
     passed = F.col("outcome") == "passed"
     folders = {"passed_posts": passed, "refused_posts": ~passed}
 
@@ -74,7 +74,7 @@ def stream_copy_changes(
     changes are therefore kept, and a copy that a batch touches is worked out again from all of its
     own. The others go to ``refused_changes``.
     """
-    db, output = Database(spark, data_dir), StreamOutput(spark, output_dir, pacing)
+    db, output = open_stream(spark, data_dir, output_dir, pacing)
 
     def apply(changes: DataFrame, version: Version) -> None:
         touched = narrow_to(db["copies"], changes, "signature")
@@ -108,7 +108,7 @@ def stream_catalog_books(
     A stored book counts as one more reading of itself, so the order of arrival does not matter.
     Rows without a title or an author go to ``quarantined_rows``.
     """
-    db, output = Database(spark, data_dir), StreamOutput(spark, output_dir, pacing)
+    db, output = open_stream(spark, data_dir, output_dir, pacing)
     no_books = book_readings(db["raw_catalog"]).limit(0)
 
     def heal(catalog: DataFrame, version: Version) -> None:

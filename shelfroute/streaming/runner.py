@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfroute.sources import files
 from shelfroute.sources.changesets import as_changes, changes_name, with_changes
-from shelfroute.sources.database import Database
+from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import Version, publishing, table_path, versions
 from shelfroute.sources.scratch import materialize, new_folder, scratch_scope
 
@@ -35,6 +36,7 @@ class StreamOutput:
     def __init__(self, spark: SparkSession, output_dir: str | None, pacing: Pacing = ALL_AT_ONCE):
         self.spark = spark
         self.folder = output_dir or new_folder(spark, "output")
+        self.checkpoint = f"{self.folder}/_checkpoint"
         self.pacing = pacing
 
     def run(
@@ -64,7 +66,7 @@ class StreamOutput:
         query = (
             (stream.dropDuplicates([once_by]) if once_by else stream)
             .writeStream.foreachBatch(take)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
@@ -100,3 +102,15 @@ class StreamOutput:
         if version.number % self.pacing.batches_per_rewrite:
             return {changes_name(name): changes}
         return {name: with_changes(current, materialize(changes))}
+
+
+def open_stream(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None, pacing: Pacing
+) -> tuple[Database, StreamOutput]:
+    """A stream's input and output, refusing folders with which it would lose or repeat rows."""
+    db, output = Database(spark, data_dir), StreamOutput(spark, output_dir, pacing)
+    if output.folder in db.data_dirs:
+        raise ValueError("a stream resumes by itself; leave its output out of the data folders")
+    if versions(spark, output.folder) and not files.exists(spark, output.checkpoint):
+        raise ValueError(f"{output.folder} has published versions but no stream checkpoint")
+    return db, output

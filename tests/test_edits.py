@@ -5,6 +5,7 @@ import pytest
 
 from shelfroute.model import TABLES, children_of
 from shelfroute.plans.changes.read_counts import book_read_counts
+from shelfroute.plans.loading.library import create_empty_tables
 from shelfroute.plans.loading.sql import VALID_TABLES
 from shelfroute.plans.loading.staging import load_services
 from shelfroute.plans.maintenance.edits import (
@@ -14,6 +15,7 @@ from shelfroute.plans.maintenance.edits import (
     edit_tables,
     load_and_edit_tables,
 )
+from shelfroute.plans.reports.collection import unlent_multilingual_books
 from shelfroute.sources.database import Database
 from tests.support import (
     assert_same_rows,
@@ -178,6 +180,20 @@ def test_edits_count_reads_gate_posts_and_deregister_copies(spark, library, outp
     assert rows(db["copies"], "signature", "deregistered") == [("C1", at(5, 0)), ("C2", None)]
 
 
+def test_a_library_can_be_built_up_from_empty_tables(spark, output_dir):
+    create_empty_tables(spark, output_dir)
+    edition_of_each_book = """
+        SELECT 'I1' AS isbn, title, author, 'engfreger' AS alt_languages, 'N1' AS national_lib_id
+        FROM {books}"""
+    edits = [
+        Insert("books", "SELECT 'Tides' AS title, 'Ann' AS author"),
+        Insert("editions", edition_of_each_book),
+    ]
+    edit_tables(spark, output_dir, output_dir, edits=edits)
+    assert rows(Database(spark, output_dir)["editions"], "main_language") == [("Spanish",)]
+    assert rows(unlent_multilingual_books(spark, output_dir)) == [("Tides", "Ann", 4)]
+
+
 def test_each_edit_sees_the_ones_before_it(spark, library, output_dir):
     edits = [Delete("routes", "true"), Delete("municipalities", "true"), Delete("routes", "true")]
     report = load_and_edit_tables(spark, library(raw_busstops=[visit()]), output_dir, edits=edits)

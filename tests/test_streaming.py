@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from shelfroute.sources.database import Database
-from shelfroute.sources.publishing import versions
+from shelfroute.sources.publishing import publish, versions
 from shelfroute.streaming import desk, rules, sql
 from shelfroute.streaming.runner import Pacing, StreamOutput
 from tests.crowded_library import crowded_tables
@@ -116,6 +116,14 @@ def test_a_stream_to_which_nothing_has_come_yet(spark, crowded_dir, tmp_path, jo
     assert rows(job(spark, [tmp_path, crowded_dir])) == []
 
 
+def test_a_stream_refuses_folders_that_would_mislead_it(spark, crowded_dir, output_dir):
+    with pytest.raises(ValueError, match="resumes by itself"):
+        rules.stream_copy_changes(spark, [output_dir, crowded_dir], output_dir)
+    publish("numbers", spark.range(1), output_dir)
+    with pytest.raises(ValueError, match="no stream checkpoint"):
+        rules.stream_copy_changes(spark, crowded_dir, output_dir)
+
+
 def test_catalogue_rows_without_a_book_are_quarantined(spark, library, output_dir):
     catalog = [{"title": "Tides", "main_author": "Ann"}, {"title": " ", "main_author": "Ann"}]
     books = rules.stream_catalog_books(spark, library(raw_catalog=catalog), output_dir)
