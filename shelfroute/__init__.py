@@ -1,3 +1,10 @@
 """Catalogue, fleet and lending jobs for a mobile library, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little code that runs inside tasks travels with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

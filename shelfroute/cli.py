@@ -18,7 +18,15 @@ from shelfroute.plans.loading import library, staging
 from shelfroute.plans.maintenance import bans, deletes, edits, merges
 from shelfroute.plans.models import demand, late_returns, recommendations, topics
 from shelfroute.plans.quality import feeds, rules
-from shelfroute.plans.reports import audits, circulation, collection, estimates, fleet, links
+from shelfroute.plans.reports import (
+    ad_hoc,
+    audits,
+    circulation,
+    collection,
+    estimates,
+    fleet,
+    links,
+)
 from shelfroute.session import build_session
 from shelfroute.sources.publishing import publishing
 from shelfroute.streaming import desk as streaming_desk
@@ -46,6 +54,7 @@ JOB_MODULES = (
     fleet,
     links,
     estimates,
+    ad_hoc,
     late_returns,
     recommendations,
     topics,
@@ -109,6 +118,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag = "--" + name.replace("_", "-")
     if name == "edits":
         command.add_argument(flag, type=_read_edits, required=True, help="a JSON file of edits")
+    elif default is inspect.Parameter.empty:
+        command.add_argument(flag, required=True)
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:

@@ -1,27 +1,36 @@
 """For each item, the items that share the most baskets with it. The result is exact.
 
-A basket of k items takes part in k * k pairs, so a few giant baskets would cost more than all the
-others together. Giants are therefore never paired. Each item records the giants that hold it in a
-bit mask, and their share of any pair's count is the number of bits common to the two masks.
+No row is made for the pairs within a basket. Instead every item is sent the contents of its
+baskets, as arrays, and a task tallies them and hands back the best few partners. An item with more
+to tally than one task should hold is split, and Spark adds up the tallies of its parts.
 
-That leaves the pairs that meet in giants only. Items with the same mask are alike in that respect,
-so just the first few of each mask, in tie-break order, can rank anywhere and need to be tried.
+A basket of k items is still read k times, so a few giant baskets would cost more than all the
+others together. Giants are therefore never sent. Each item records the giants that hold it in a bit
+mask, and their share of a partner's count is the number of bits common to the two masks.
+
+That leaves the partners that are met in giants only. Items with the same mask are alike in that
+respect, so just the first few of each mask, in tie-break order, can rank anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfroute.operators.joins import lookup
+from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
 from shelfroute.sources.scratch import materialize
 
-# Larger baskets are paired block by block, which spreads them over many tasks.
+# A larger basket travels in blocks of about this many items, which spreads it over many tasks.
 BLOCK_ITEMS = 256
-# The bits of a long. Any further large baskets are paired like the ordinary ones.
+# About how many array entries a task tallies at a time.
+TALLY_ENTRIES = 2_000_000
+# The bits of a long. Any further large baskets are sent and tallied like the ordinary ones.
 MASK_BITS = 64
 
 
@@ -33,38 +42,48 @@ def top_partners(
     n: int,
     min_shared: int,
     block_items: int = BLOCK_ITEMS,
+    tally_entries: int = TALLY_ENTRIES,
 ) -> DataFrame:
     """The ``n`` best partners of each item among those sharing ``min_shared`` baskets or more.
 
     Returns the ``item`` columns, ``place``, the partner as ``other_<column>``, and ``n_shared``.
     Ties go to the lowest partner.
     """
-    members, items = _numbered(memberships, basket, item, min_shared)
+    members = materialize(
+        memberships.select(F.col(basket).alias("basket"), F.struct(*item).alias("item")).distinct()
+    )
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    giants = materialize(
-        sizes.where(F.col("size") > block_items)
-        .orderBy(F.desc("size"), "basket")
-        .limit(MASK_BITS)
-        .agg(F.collect_list("basket").alias("baskets"))
-        .select(F.posexplode("baskets").alias("bit", "basket"))
+    largest = sizes.where(F.col("size") > block_items).orderBy(F.desc("size"), "basket")
+    giants = [row.basket for row in largest.take(MASK_BITS)]
+    giant = F.array_position(F.lit(giants), F.col("basket")) if giants else F.lit(0)
+    members = lookup(members, sizes.withColumn("giant", giant.cast("int")), "basket", "inner")
+
+    items = materialize(_describe_items(members, min_shared))
+    ordinary = lookup(members.where(F.col("giant") == 0), items, "item", "inner")
+    n_shards = F.greatest(
+        F.ceil(items.agg(F.sum("load")).scalar() / tally_entries),
+        F.lit(memberships.sparkSession.sparkContext.defaultParallelism),
     )
-    ordinary = sizes.join(F.broadcast(giants), "basket", "left_anti")
-    shared = _shared_baskets(lookup(members, ordinary, "basket", "inner"), block_items)
-    if giants.isEmpty():
-        pairs = _both_ways(shared)
-    else:
-        masks = materialize(
-            members.join(F.broadcast(giants), "basket")
-            .groupBy("id")
-            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-            .join(items, "id")
+    found = (
+        _deliver_baskets(ordinary, block_items, tally_entries)
+        .withColumn("shard", F.pmod("shard", n_shards))
+        .groupBy("shard")
+        .applyInArrow(
+            lambda shard: _tally(shard, n, min_shared),
+            "id long, other long, in_ordinary long, in_giants long",
         )
-        pairs = _with_giants(_both_ways(shared), masks, n, min_shared)
+    )
+    if giants:
+        found = union_all([found, _best_within_giants(items, n, min_shared)])
 
-    partners = items.toDF("other", "other_item")
-    named = lookup(pairs.where(F.col("n_shared") >= min_shared), partners, "other", "inner")
-    best = top_per_key(named, "id", [F.desc("n_shared"), "other_item"], n)
-    return best.join(items, "id").select(
+    counted = (
+        found.groupBy("id", "other")
+        .agg((F.sum("in_ordinary") + F.max("in_giants")).alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
+    )
+    names = items.select("id", "item")
+    best = top_per_key(counted, "id", [F.desc("n_shared"), "other"], n).join(names, "id")
+    return lookup(best, names.toDF("other", "other_item"), "other", "inner").select(
         "item.*",
         "place",
         *[F.col("other_item")[name].alias(f"other_{name}") for name in item],
@@ -72,77 +91,104 @@ def top_partners(
     )
 
 
-def _numbered(
-    memberships: DataFrame, basket: str, item: Sequence[str], min_shared: int
-) -> tuple[DataFrame, DataFrame]:
-    """Swap items for numbers, which are far cheaper to pair, dropping those too rare to qualify."""
-    distinct = materialize(
-        memberships.select(F.col(basket).alias("basket"), F.struct(*item).alias("item")).distinct()
-    )
-    items = materialize(
-        distinct.groupBy("item")
-        .count()
-        .where(F.col("count") >= min_shared)
-        .select(F.monotonically_increasing_id().alias("id"), "item")
+def _describe_items(members: DataFrame, min_shared: int) -> DataFrame:
+    """The items common enough to qualify, each with an ``id`` that sorts as the item does.
+
+    ``mask`` marks the item's giants, and ``load`` is the total size of its other baskets.
+    """
+    in_giant = F.col("giant") > 0
+    return (
+        members.groupBy("item")
+        .agg(
+            F.count("*").alias("n_baskets"),
+            F.bit_or(F.when(in_giant, F.expr("1L << (giant - 1)")).otherwise(0)).alias("mask"),
+            F.sum(F.when(in_giant, 0).otherwise(F.col("size"))).alias("load"),
+        )
+        .where(F.col("n_baskets") >= min_shared)
+        .orderBy("item")
+        .select(F.monotonically_increasing_id().alias("id"), "item", "mask", "load")
     )
-    return materialize(lookup(distinct, items, "item", "inner").drop("item")), items
 
 
-def _shared_baskets(members: DataFrame, block_items: int) -> DataFrame:
-    """``n_shared`` for the items ``id`` < ``other`` that meet in these baskets."""
+def _deliver_baskets(members: DataFrame, block_items: int, tally_entries: int) -> DataFrame:
+    """A row per item and block of a basket that it is in. A part's rows share their ``shard``."""
     n_blocks = F.ceil(F.col("size") / block_items)
     block = F.pmod(F.xxhash64("id"), n_blocks).alias("block")
-    blocks = members.groupBy("basket", "size", block).agg(F.collect_list("id").alias("ids"))
-    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block")
+    n_parts = F.ceil(F.col("load") / tally_entries).alias("n_parts")
+    blocks = members.groupBy("basket", "size", block).agg(
+        F.collect_list(F.struct("id", "mask", n_parts)).alias("contents")
+    )
+    copies_for_every_block = blocks.select(
+        "basket",
+        F.xxhash64("basket", "block").alias("origin"),
+        F.col("contents.id").alias("others"),
+        F.col("contents.mask").alias("other_masks"),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
+    )
     return (
-        blocks.select("basket", every_block, F.col("ids").alias("others"))
-        .repartition("basket", "block")
+        copies_for_every_block.repartition("basket", "block")
         .join(blocks, ["basket", "block"])
-        .select(F.explode("ids").alias("id"), "others")
-        .select("id", F.explode("others").alias("other"))
-        .where(F.col("id") < F.col("other"))
-        .groupBy("id", "other")
-        .agg(F.count("*").alias("n_shared"))
+        .select(F.inline("contents"), "origin", "others", "other_masks")
+        .select(
+            F.xxhash64("id", F.pmod("origin", "n_parts")).alias("shard"),
+            "id",
+            "mask",
+            (F.col("n_parts") > 1).alias("is_split"),
+            "others",
+            "other_masks",
+        )
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    mirrored = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("id", "other"), mirrored)), "n_shared")
-
-
-def _with_giants(pairs: DataFrame, masks: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """Add the giants' share to the counts, and the best pairs that meet in giants only."""
-    candidates = (
-        pairs.unionByName(_best_within_giants(masks, n, min_shared))
-        .groupBy("id", "other")
-        .agg(F.sum("n_shared").alias("n_shared"))
+def _tally(shard: pa.Table, n: int, min_shared: int) -> pa.Table:
+    """The best partners of the items that are here whole, and all the counts of split ones."""
+    others, other_masks = (shard[name].combine_chunks() for name in ("others", "other_masks"))
+    ids, rows, id_codes = np.unique(shard["id"], return_index=True, return_inverse=True)
+    other_codes, other_ids = pd.factorize(others.flatten().to_numpy())
+    mask_of_other = np.empty_like(other_ids)
+    mask_of_other[other_codes] = other_masks.flatten()
+
+    cells = id_codes.repeat(others.value_lengths()) * len(other_ids) + other_codes
+    cells, counts = np.unique(cells, return_counts=True)
+    own, other = np.divmod(cells, len(other_ids))
+    common_giants = shard["mask"].to_numpy()[rows[own]] & mask_of_other[other]
+    met = pd.DataFrame(
+        {
+            "id": ids[own],
+            "other": other_ids[other],
+            "in_ordinary": counts,
+            "in_giants": np.bitwise_count(common_giants.view(np.uint64)).astype(np.int64),
+        }
     )
-    own = masks.select("id", "mask")
-    masked = lookup(lookup(candidates, own, "id"), own.toDF("other", "other_mask"), "other")
-    in_giants = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
-    return masked.select("id", "other", (F.col("n_shared") + in_giants).alias("n_shared"))
+    total = met["in_ordinary"] + met["in_giants"]
+    is_partner, is_split = met["id"] != met["other"], shard["is_split"].to_numpy()[rows[own]]
+    qualified = met.assign(total=total)[is_partner & ~is_split & (total >= min_shared)]
+    best = qualified.sort_values(["total", "other"], ascending=[False, True]).groupby("id").head(n)
+    kept = pd.concat([best[met.columns], met[is_partner & is_split]])
+    return pa.Table.from_pandas(kept, preserve_index=False)
 
 
-def _best_within_giants(masks: DataFrame, n: int, min_shared: int) -> DataFrame:
-    eligible = masks.where(F.bit_count("mask") >= min_shared)
+def _best_within_giants(items: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """The partners that would be best if there were no baskets but the giants."""
+    eligible = items.where(F.bit_count("mask") >= min_shared).select("id", "mask")
 
     def per_giant(rows: DataFrame) -> DataFrame:
         bits = rows.withColumn("bit", F.explode(F.lit(list(range(MASK_BITS)))))
         return bits.where(F.getbit("mask", "bit") == 1)
 
     # One more than n is kept throughout, because an item is not its own partner.
-    leaders = per_giant(top_per_key(eligible, "mask", ["item"], n + 1).drop("place"))
+    leaders = per_giant(top_per_key(eligible, "mask", ["id"], n + 1).drop("place"))
     common = F.col("mask").bitwiseAND(F.col("other_mask"))
     is_lowest_common_bit = common.bitwiseAND(F.expr("~shiftleft(-1L, bit)")) == 0
     met = (
         per_giant(eligible.select("mask").distinct())
         .join(leaders.withColumnsRenamed({"id": "other", "mask": "other_mask"}), "bit")
-        .where(is_lowest_common_bit & (F.bit_count(common) >= min_shared))
+        .withColumn("in_giants", F.bit_count(common))
+        .where(is_lowest_common_bit & (F.col("in_giants") >= min_shared))
     )
-    best = top_per_key(met, "mask", [F.desc(F.bit_count(common)), "item"], n + 1)
+    best = top_per_key(met, "mask", [F.desc("in_giants"), "other"], n + 1)
     return (
-        lookup(eligible, best.select("mask", "other"), "mask", "inner")
+        lookup(eligible, best.select("mask", "other", "in_giants"), "mask", "inner")
         .where(F.col("id") != F.col("other"))
-        .select("id", "other", F.lit(0).alias("n_shared"))
+        .select("id", "other", F.lit(0).alias("in_ordinary"), "in_giants")
     )

@@ -93,3 +93,8 @@ def running(
     in_piece = Window.partitionBy(*columns, _OWN_PIECE).orderBy(F.desc_nulls_last(_CARRIED), *order)
     hot_result = accumulated(pieces, in_piece, inclusive).where(F.col(_CARRIED).isNull())
     return result.unionByName(hot_result.drop(_OWN_PIECE, _CARRIED))
+
+
+def with_places(rows: DataFrame, key: Key, order: Sequence[Column | str]) -> DataFrame:
+    """Number all the rows of each key from 1 in ``place``. ``order`` must leave no ties."""
+    return running(rows, key, order, {"place": (F.sum, F.lit(1))}, inclusive=True)

@@ -9,11 +9,10 @@ from shelfroute.functions.choices import first_fitting
 from shelfroute.functions.dates import day_of
 from shelfroute.functions.lending import due_day, is_open, is_reservation
 from shelfroute.model import LOANS
-from shelfroute.operators.constraints import conform
 from shelfroute.operators.joins import flag_matches, lookup
-from shelfroute.plans.desk.outcomes import LoanChanges
 from shelfroute.plans.desk.requests import CHECKOUT
 from shelfroute.plans.loading.normalise import visits
+from shelfroute.plans.loan_changes import LoanChanges
 from shelfroute.policy import LOAN, STANDARD_TERMS, Terms
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import publishing
@@ -74,7 +73,7 @@ def convert_reservations(
     with publishing(spark, output_dir) as version:
         verdicts = version.write("conversions", judged)
         converted = verdicts.where(F.col("outcome") == "converted")
-        new_rows = conform(converted.withColumn("loan_type", F.lit(LOAN)), LOANS)
-        old_keys = converted.withColumn("stopdate", F.col("reserved_for"))
+        new_rows = converted.withColumn("loan_type", F.lit(LOAN))
+        old_keys = converted.withColumn("stopdate", F.col("reserved_for")).select(*key)
         version.write("loans", LoanChanges(new_rows, old_keys).applied_to(loans))
     return verdicts.drop("loan_minute")

@@ -1,19 +1,20 @@
 """Books to suggest: those that other people borrowed around the same time as the user's own.
 
-Two books count as read together when they lie close in someone's borrowing order. The work
-therefore grows in proportion to the history, even for a user who has borrowed everything.
+Two books count as read together when they lie close in someone's borrowing order, so the work grows
+in proportion to the history, even for a user who has borrowed everything. A book's score is its
+strongest link from any of the user's books, and the best unread ones are found exactly.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
-from shelfroute.operators.running import piece_rows, running
+from shelfroute.operators.running import piece_rows, with_places
 from shelfroute.plans.catalog import BOOK, personal_reads
 from shelfroute.plans.models import CUTOFF
 from shelfroute.sources.database import Database, DataDir
@@ -22,10 +23,12 @@ from shelfroute.sources.scratch import materialize
 
 # How many places apart two books may be in a user's history and still count as read together.
 CONTEXT_BOOKS = 5
-# Two books are related once this many people have read them together.
+# Two books are linked once this many people have read them together.
 MIN_READ_TOGETHER = 2
-# The k of this k-nearest-neighbour model: the related books that each book votes for.
-NEIGHBOURS = 10
+# Added to a book's readers, so that the links of a rarely read book count for less.
+PRIOR_READERS = 30
+# Stands among every user's books and links to all books, with no strength, in order of popularity.
+ANY_BOOK = 0
 
 
 def recommend_books(
@@ -43,88 +46,115 @@ def recommend_books(
     """
     with publishing(spark, output_dir) as version:
         reads = materialize(personal_reads(Database(spark, data_dir)))
-        is_past = F.col("stopdate") < cutoff
-        books = materialize(_by_popularity(reads.where(is_past)))
-        numbered = lookup(reads, books, BOOK, "inner")
-        own = materialize(
-            numbered.where(is_past).groupBy("user_id", "book").agg(F.min("stopdate").alias("since"))
+        books = materialize(_by_popularity(reads.where(F.col("stopdate") < cutoff)))
+        history = materialize(
+            lookup(reads, books, BOOK, "inner")
+            .groupBy("user_id", "book")
+            .agg(F.min("stopdate").alias("since"))
         )
-        readers = own.groupBy("user_id").agg(F.count("*").alias("n_own"))
-
-        related = materialize(_best_unread(_votes(own, readers), own, n))
-        short = readers.join(related.where(F.col("place") == n), "user_id", "left_anti")
-        fillers = _popular(short, own, n).join(related, ["user_id", "book"], "left_anti")
-        chosen = union_all([related, _best_unread(fillers, own, n)]).drop("place")
-        suggestions = version.write(
-            "suggestions",
-            lookup(_ranked(chosen, n), books, "book", "inner").select(
-                "user_id", "place", *BOOK, F.col("score").cast("double")
-            ),
+        own, later = history.where(F.col("since") < cutoff), history.where(F.col("since") >= cutoff)
+        chosen = best_unread(own, materialize(_links(own, books)), n)
+        suggestions = lookup(chosen, books, "book", "inner")
+        written = version.write_all(
+            {
+                "suggestions": suggestions.select("user_id", "place", *BOOK, "score"),
+                "quality": _quality(chosen, own, later, n),
+            }
         )
+    return written["suggestions"]
 
-        later = reads.where(~is_past).select("user_id", *BOOK).distinct()
-        baseline = lookup(_best_unread(_popular(readers, own, n), own, n), books, "book", "inner")
-        counted = {
-            "n_users": readers,
-            "n_hits": suggestions.join(later, later.columns, "left_semi"),
-            "n_baseline_hits": baseline.join(later, later.columns, "left_semi"),
-        }
-        tallies = union_all(
-            rows.select("user_id", F.lit(name).alias("tally")) for name, rows in counted.items()
+
+def best_unread(own: DataFrame, links: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` unread books with the strongest link from a book of their ``own``.
+
+    ``links`` lead from ``book`` to ``other`` with a ``score``, and ``place`` ranks those of a book.
+    They are followed best first, and further only while the next one could still make the user's
+    list (Fagin, Lotem and Naor's threshold algorithm). A bestseller's long list of links is thus
+    not copied to each of its readers, and yet no link that matters is missed.
+    """
+    own = own.select("user_id", "book")
+    sources = own.union(own.withColumn("book", F.lit(ANY_BOOK)).distinct())
+    settled, unsettled, followed, depth = [], [], 0, 2 * n
+    while True:
+        stretch = links.where(F.col("place").between(followed + 1, depth))
+        offered = lookup(sources, stretch, "book", "inner").withColumn("book", F.col("other"))
+        unread = (
+            union_all([offered, *unsettled, own.withColumn("read", F.lit(True))])
+            .groupBy("user_id", "book")
+            .agg(F.max("score").alias("score"), F.count("read").alias("times_read"))
+            .where(F.col("times_read") == 0)
+            .drop("times_read")
         )
-        counts = [F.count_if(F.col("tally") == name).alias(name) for name in counted]
-        version.write("quality", tallies.distinct().agg(*counts))
-    return suggestions
+        lists = materialize(top_per_key(unread, "user_id", [F.desc("score"), "book"], n))
+
+        upcoming = links.where(F.col("place") == depth + 1).select("book", _rank("other", "next"))
+        last = lists.where(F.col("place") == n).select("user_id", _rank("book", "last"))
+        sources = materialize(
+            lookup(lookup(sources, upcoming, "book", "inner"), last, "user_id")
+            .where(F.col("last").isNull() | (F.col("next") < F.col("last")))
+            .select("user_id", "book")
+        )
+        if sources.isEmpty():
+            return union_all([*settled, lists])
+        pending = sources.select("user_id").distinct()
+        settled.append(lookup(lists, pending, "user_id", "left_anti"))
+        unsettled = [lookup(lists, pending, "user_id", "left_semi")]
+        own = materialize(lookup(own, pending, "user_id", "left_semi"))
+        followed, depth = depth, 8 * depth
+
+
+def _rank(book: str, name: str) -> Column:
+    """Lower is better, in the order of both a book's links and a user's list."""
+    return F.struct((0 - F.col("score")).alias("score"), F.col(book).alias("book")).alias(name)
 
 
 def _by_popularity(reads: DataFrame) -> DataFrame:
     """Number the books from 1 in ``book``, the most borrowed first."""
     counts = materialize(reads.groupBy(*BOOK).count().withColumn("all_books", F.lit(True)))
-    ranked = running(
-        counts, "all_books", [F.desc("count"), *BOOK], {"book": (F.sum, F.lit(1))}, inclusive=True
-    )
-    return ranked.select("book", *BOOK)
+    ranked = with_places(counts, "all_books", [F.desc("count"), *BOOK])
+    return ranked.select(F.col("place").alias("book"), *BOOK)
 
 
-def _votes(own: DataFrame, readers: DataFrame) -> DataFrame:
-    """``score`` per user and book: how often it was read together with one of the user's."""
+def _links(own: DataFrame, books: DataFrame) -> DataFrame:
+    """A link's ``score`` is the share of a book's readers who read the ``other`` along with it."""
+    histories = own.groupBy("user_id").agg(F.count("*").alias("n_own"))
     # A history too long for one task is dealt out into several.
     hand = F.col("book") % F.ceil(F.col("n_own") / piece_rows(own.sparkSession))
     following = (
         Window.partitionBy("user_id", hand).orderBy("since", "book").rowsBetween(1, CONTEXT_BOOKS)
     )
     mirrored = F.struct(F.col("other").alias("book"), F.col("book").alias("other"))
-    together = (
-        lookup(own, readers, "user_id")
+    score = F.col("count") / (F.col("n_readers") + PRIOR_READERS)
+    together = materialize(
+        lookup(own, histories, "user_id")
         .select("book", F.collect_list("book").over(following).alias("others"))
         .select("book", F.explode("others").alias("other"))
         .groupBy(F.least("book", "other").alias("book"), F.greatest("book", "other").alias("other"))
         .count()
         .where(F.col("count") >= MIN_READ_TOGETHER)
         .select(F.inline(F.array(F.struct("book", "other"), mirrored)), "count")
+        .transform(lookup, own.groupBy("book").agg(F.count("*").alias("n_readers")), "book")
+        .select("book", "other", score.alias("score"))
     )
-    neighbours = top_per_key(together, "book", [F.desc("count"), "other"], NEIGHBOURS)
-    return (
-        lookup(own, neighbours, "book", "inner")
-        .groupBy("user_id", F.col("other").alias("book"))
-        .agg(F.sum("count").alias("score"))
+    popular = books.select(F.col("book").alias("other"), F.col("book").alias("place"))
+    return with_places(together, "book", [F.desc("score"), "other"]).unionByName(
+        popular.withColumns({"book": F.lit(ANY_BOOK), "score": F.lit(0.0)})
     )
 
 
-def _popular(readers: DataFrame, own: DataFrame, n: int) -> DataFrame:
-    """Enough of the most borrowed books that each reader is sure to find the best ``n`` unread.
+def _quality(chosen: DataFrame, own: DataFrame, later: DataFrame, n: int) -> DataFrame:
+    """Count the users, those who later borrowed a suggestion, and the same for popularity alone.
 
-    Each of those ranks within ``n`` places of the top or of a top book that the reader has had.
+    Popularity scores a hit if fewer than ``n`` unread books outrank the user's best later one.
     """
-    top_own = lookup(own, readers, "user_id", "inner").where(F.col("book") < F.col("n_own") + n)
-    anchors = union_all([top_own, readers.withColumn("book", F.lit(0))])
-    next_places = F.explode(F.sequence(F.col("book") + 1, F.col("book") + n))
-    return anchors.select("user_id", next_places.alias("book"), F.lit(0).alias("score")).distinct()
-
-
-def _best_unread(candidates: DataFrame, own: DataFrame, n: int) -> DataFrame:
-    return _ranked(candidates.join(own, ["user_id", "book"], "left_anti"), n)
-
-
-def _ranked(candidates: DataFrame, n: int) -> DataFrame:
-    return top_per_key(candidates, "user_id", [F.desc("score"), "book"], n)
+    best_later = later.groupBy("user_id").agg(F.min("book").alias("best_later"))
+    by_popularity = (
+        lookup(own, best_later, "user_id")
+        .groupBy("user_id", "best_later")
+        .agg(F.count_if(F.col("book") < F.col("best_later")).alias("n_read_above"))
+    )
+    hits = chosen.join(later, ["user_id", "book"], "left_semi").agg(F.count_distinct("user_id"))
+    return by_popularity.agg(
+        F.count("*").alias("n_users"),
+        F.count_if(F.col("best_later") - F.col("n_read_above") <= n).alias("n_baseline_hits"),
+    ).select("n_users", hits.scalar().alias("n_hits"), "n_baseline_hits")

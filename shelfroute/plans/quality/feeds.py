@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.functions.choices import first_fitting
+from shelfroute.functions.choices import all_fitting, decode, first_fitting
 from shelfroute.functions.dates import month_start
 from shelfroute.functions.parsing import text
 from shelfroute.functions.sketches import distinct_sketch
@@ -67,13 +67,8 @@ def catalog_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     catalog = Database(spark, data_dir)["raw_catalog"]
 
     def statements(entity: str, attributes: Iterable[str], **key: str) -> DataFrame:
-        values = [F.col(name).cast("string") for name in attributes]
-        return (
-            CATALOG_FEED.clean(catalog, *attributes, **key)
-            .select(F.lit(entity).alias("entity"), *key, *values)
-            .unpivot(["entity", *key], None, "column_name", "value")
-            .dropna(subset="value")
-        )
+        readings = CATALOG_FEED.clean(catalog, *attributes, **key)
+        return _disputed_values(readings, key, attributes).withColumn("entity", F.lit(entity))
 
     books = statements("book", normalise.BOOK_ATTRIBUTES.values(), key1="title", key2="main_author")
     editions = statements("edition", normalise.EDITION_ATTRIBUTES.values(), key1="isbn")
@@ -91,6 +86,24 @@ def catalog_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def _disputed_values(rows: DataFrame, key: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Each row's ``value`` for every ``column_name`` on which the rows of its key disagree.
+
+    Few do, so they are found from hashes first, and only their texts are unpivoted.
+    """
+    keyed = rows.withColumn("key", F.struct(*key))
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
+    disputed = all_fitting({name: F.min(value) != F.max(value) for name, value in hashes.items()})
+    disputes = keyed.groupBy("key").agg(disputed.alias("disputed")).where(F.size("disputed") > 0)
+    value = decode(F.col("column_name"), {name: F.col(name).cast("string") for name in columns})
+    return (
+        lookup(keyed, disputes, "key", "inner")
+        .withColumn("column_name", F.explode("disputed"))
+        .select("key.*", "column_name", value.alias("value"))
+        .dropna(subset="value")
+    )
+
+
 def users_in_several_towns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each town, and the days spent there, of the borrowers who appear in more than one."""
     loan_feed = Database(spark, data_dir)["raw_loans"]

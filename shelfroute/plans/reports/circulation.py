@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfroute.functions.choices import first_fitting
 from shelfroute.functions.dates import day_of, month_start
 from shelfroute.functions.lending import is_loan, is_open, is_reservation
 from shelfroute.model import POSTS
@@ -14,34 +13,29 @@ from shelfroute.operators.ranking import top_per_key
 from shelfroute.plans.catalog import BOOK, with_book
 from shelfroute.sources.database import Database, DataDir
 
+# From the finest to the coarsest.
+GRAINS = {
+    "month": ["province", "town", "month_start"],
+    "town": ["province", "town"],
+    "province": ["province"],
+    "total": [],
+}
+
 
 def circulation_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count loans, reservations and users by town and month, by town, by province and overall."""
     flags = {"n_loans": is_loan(), "n_reservations": is_reservation(), "n_open": is_open()}
-    loans = Database(spark, data_dir)["loans"].withColumns(
+    sums = [F.coalesce(F.sum(F.col(name).cast("long")), F.lit(0)).alias(name) for name in flags]
+    per_user = Database(spark, data_dir)["loans"].withColumns(
         {"month_start": month_start("stopdate"), **flags}
     )
-    # A rollup of nothing has no total; one row that counts for nothing guarantees it.
-    blank = spark.range(1).select()
-    grain = first_fitting(
-        {
-            "total": F.grouping("province") == 1,
-            "province": F.grouping("town") == 1,
-            "town": F.grouping("month_start") == 1,
-        },
-        otherwise="month",
-    )
-    return (
-        union_all([loans, blank])
-        .rollup("province", "town", "month_start")
-        .agg(
-            grain.alias("grain"),
-            *[F.count_if(name).alias(name) for name in flags],
-            F.count_distinct("user_id").alias("n_users"),
-        )
-        .where((F.col("n_users") > 0) | (F.col("grain") == "total"))
-        .select("grain", "province", "town", "month_start", *flags, "n_users")
-    )
+    # Each grain builds on the one before. A rollup would shuffle every loan once for each of them.
+    totals = []
+    for grain, key in GRAINS.items():
+        per_user = per_user.groupBy(*key, "user_id").agg(*sums)
+        counted = per_user.groupBy(*key).agg(*sums, F.count("user_id").alias("n_users"))
+        totals.append(counted.select(F.lit(grain).alias("grain"), "*"))
+    return union_all(totals)
 
 
 def daily_open_loans(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +30,16 @@ def create_empty(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    file_system, target = _resolve(spark, path)
-    file_system.delete(target, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder alone on leaving the block."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, target = _resolve(spark, folder)
+    file_system.mkdirs(target)
+    try:
+        yield folder
+    finally:
+        file_system.delete(target, True)
 
 
 def _resolve(spark: SparkSession, path: str):

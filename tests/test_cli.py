@@ -26,6 +26,12 @@ def test_a_report_takes_terms_and_dates_and_can_be_published(spark, library, out
     assert rows(standing, "at_quota", "banned") == [(True, False)]
 
 
+def test_a_query_of_ones_own_is_run(spark, library, capsys):
+    question = "SELECT concat(count(*), ' open') FROM loans WHERE returned_at IS NULL"
+    main(["run_sql", "--data", library(loans=[loan()]), "--query", question], spark)
+    assert "1 open" in capsys.readouterr().out
+
+
 def test_edits_are_read_from_a_file(spark, library, output_dir, tmp_path):
     edits = tmp_path / "edits.json"
     edits.write_text(json.dumps([{"action": "delete", "table": "copies", "where": "isbn = 'I1'"}]))

@@ -1,5 +1,6 @@
 """The models are judged on held-out data, with every figure recomputed outside Spark."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -9,7 +10,7 @@ from shelfroute.plans.loading.sql import CLEAN_FEEDS
 from shelfroute.plans.models import CUTOFF
 from shelfroute.plans.models.demand import forecast_stop_demand
 from shelfroute.plans.models.late_returns import LatenessModel, late_return_risk
-from shelfroute.plans.models.recommendations import recommend_books
+from shelfroute.plans.models.recommendations import ANY_BOOK, best_unread, recommend_books
 from shelfroute.plans.models.topics import TopicModel, predict_book_topics
 from shelfroute.plans.reports.sql import PERSONAL_READS
 from shelfroute.sources.database import Database
@@ -157,3 +158,33 @@ def test_suggestions_beat_popularity(spark, sample_dir, output_dir):
 
 def test_suggestions_when_few_books_are_left_to_read(spark, crowded_dir, output_dir):
     check_suggestions(spark, crowded_dir, output_dir)
+
+
+def test_following_links_best_first_finds_what_following_all_of_them_does(spark):
+    rng, books = random.Random(7), range(1, 121)
+    own = {f"U{size}": rng.sample(books, size) for size in (1, 2, 9, 60, 110, 117, 119, 120)}
+    ranked = {ANY_BOOK: [(0.0, other) for other in books]} | {
+        source: sorted((-rng.randrange(1, 5) / 4, other) for other in rng.sample(books, length))
+        for source in books
+        for length in [rng.choice([0, 3, 100])]
+    }
+    links = [
+        (source, other, abs(score), place)
+        for source, found in ranked.items()
+        for place, (score, other) in enumerate(found, 1)
+    ]
+    expected = []
+    for user_id, read in own.items():
+        scores = {}
+        for score, other in sorted(link for source in (*read, ANY_BOOK) for link in ranked[source]):
+            scores.setdefault(other, abs(score))
+        unread = [other for other in scores if other not in read][:3]
+        expected += [(user_id, n, other, scores[other]) for n, other in enumerate(unread, 1)]
+
+    reads = [(user_id, source) for user_id, read in own.items() for source in read]
+    found = best_unread(
+        spark.createDataFrame(reads, "user_id string, book long"),
+        spark.createDataFrame(links, "book long, other long, score double, place long"),
+        n=3,
+    )
+    assert rows(found, "user_id", "place", "book", "score") == sorted(expected)

@@ -3,6 +3,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from shelfroute.plans.reports import audits, circulation, collection, estimates, fleet, links, sql
+from shelfroute.plans.reports.ad_hoc import run_sql
 from shelfroute.sources.database import Database
 from tests.support import (
     assert_matches_sql,
@@ -106,6 +107,17 @@ def test_any_table_of_awards_can_be_looked_up(spark, library):
     ]
 
 
+def test_the_lookups_answer_alike_when_called_from_sql(spark, data_dir):
+    awards = "SELECT DISTINCT nullif(trim(awards), '') AS awards FROM raw_catalog"
+    answers = run_sql(spark, data_dir, query=f"SELECT awards, award_lookup(awards) FROM ({awards})")
+    assert rows(answers) == rows(query(data_dir, sql.AWARD_LOOKUP), "award", "answer")
+    assert "NestedLoop" not in executed_plan(answers)
+
+    ((n_routes, message),) = rows(query(data_dir, sql.ROUTE_COUNT))
+    counts = spark.sql("SELECT route_count(?), route_count(NULL)", [fleet.ROUTE_PROMPT])
+    assert rows(counts) == [(message, str(n_routes))]
+
+
 def test_monthly_readers_are_close(spark, data_dir):
     found = rows(estimates.approx_monthly_readers(spark, data_dir))
     exact = rows(query(data_dir, sql.EXACT_MONTHLY_READERS))
