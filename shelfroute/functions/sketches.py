@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 LOG2_REGISTERS = 14
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """An aggregate from which ``hll_sketch_estimate`` tells the distinct non-empty values."""
-    return F.hll_sketch_agg(value, LOG2_REGISTERS)
+def distinct_sketch(column: str) -> Column:
+    """An aggregate from which ``hll_sketch_estimate`` tells the distinct non-null values."""
+    # The sketch would otherwise decode every text in order to hash it.
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_agg(hashed, LOG2_REGISTERS)

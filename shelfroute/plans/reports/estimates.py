@@ -22,7 +22,7 @@ def approx_monthly_readers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         Database(spark, data_dir)["loans"]
         .where(is_loan())
         .groupBy("province", month_start("stopdate").alias("month_start"))
-        .agg(F.count("*").alias("n_loans"), distinct_sketch(F.xxhash64("user_id")).alias("readers"))
+        .agg(F.count("*").alias("n_loans"), distinct_sketch("user_id").alias("readers"))
         .groupingSets([["province", "month_start"], ["province"]], "province", "month_start")
         .agg(
             F.sum("n_loans").alias("n_loans"),
