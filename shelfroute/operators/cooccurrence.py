@@ -36,8 +36,6 @@ MASK_BITS = 64
 
 def top_partners(
     memberships: DataFrame,
-    basket: str,
-    item: Sequence[str],
     *,
     n: int,
     min_shared: int,
@@ -46,20 +44,19 @@ def top_partners(
 ) -> DataFrame:
     """The ``n`` best partners of each item among those sharing ``min_shared`` baskets or more.
 
-    Returns the ``item`` columns, ``place``, the partner as ``other_<column>``, and ``n_shared``.
-    Ties go to the lowest partner.
+    ``memberships`` has two columns: a basket and the number, a long, of an item in it. Returns the
+    item's ``id``, ``place``, the partner as ``other``, and ``n_shared``. Ties go to the lowest.
     """
-    members = materialize(
-        memberships.select(F.col(basket).alias("basket"), F.struct(*item).alias("item")).distinct()
-    )
+    members = memberships.toDF("basket", "id").dropna().distinct()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > block_items).orderBy(F.desc("size"), "basket")
-    giants = [row.basket for row in largest.take(MASK_BITS)]
+    members = materialize(lookup(members, sizes, "basket", "inner"))
+    large = members.where(F.col("size") > block_items).select("basket", "size").distinct()
+    giants = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
     giant = F.array_position(F.lit(giants), F.col("basket")) if giants else F.lit(0)
-    members = lookup(members, sizes.withColumn("giant", giant.cast("int")), "basket", "inner")
+    members = members.withColumn("giant", giant.cast("int"))
 
     items = materialize(_describe_items(members, min_shared))
-    ordinary = lookup(members.where(F.col("giant") == 0), items, "item", "inner")
+    ordinary = lookup(members.where(F.col("giant") == 0), items, "id", "inner")
     n_shards = F.greatest(
         F.ceil(items.agg(F.sum("load")).scalar() / tally_entries),
         F.lit(memberships.sparkSession.sparkContext.defaultParallelism),
@@ -81,93 +78,88 @@ def top_partners(
         .agg((F.sum("in_ordinary") + F.max("in_giants")).alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
-    names = items.select("id", "item")
-    best = top_per_key(counted, "id", [F.desc("n_shared"), "other"], n).join(names, "id")
-    return lookup(best, names.toDF("other", "other_item"), "other", "inner").select(
-        "item.*",
-        "place",
-        *[F.col("other_item")[name].alias(f"other_{name}") for name in item],
-        "n_shared",
-    )
+    best = top_per_key(counted, "id", [F.desc("n_shared"), "other"], n)
+    return best.select("id", "place", "other", "n_shared")
 
 
 def _describe_items(members: DataFrame, min_shared: int) -> DataFrame:
-    """The items common enough to qualify, each with an ``id`` that sorts as the item does.
+    """The items common enough to qualify.
 
     ``mask`` marks the item's giants, and ``load`` is the total size of its other baskets.
     """
     in_giant = F.col("giant") > 0
     return (
-        members.groupBy("item")
+        members.groupBy("id")
         .agg(
             F.count("*").alias("n_baskets"),
             F.bit_or(F.when(in_giant, F.expr("1L << (giant - 1)")).otherwise(0)).alias("mask"),
             F.sum(F.when(in_giant, 0).otherwise(F.col("size"))).alias("load"),
         )
         .where(F.col("n_baskets") >= min_shared)
-        .orderBy("item")
-        .select(F.monotonically_increasing_id().alias("id"), "item", "mask", "load")
+        .drop("n_baskets")
     )
 
 
 def _deliver_baskets(members: DataFrame, block_items: int, tally_entries: int) -> DataFrame:
     """A row per item and block of a basket that it is in. A part's rows share their ``shard``."""
     n_blocks = F.ceil(F.col("size") / block_items)
-    block = F.pmod(F.xxhash64("id"), n_blocks).alias("block")
-    n_parts = F.ceil(F.col("load") / tally_entries).alias("n_parts")
-    blocks = members.groupBy("basket", "size", block).agg(
-        F.collect_list(F.struct("id", "mask", n_parts)).alias("contents")
-    )
-    copies_for_every_block = blocks.select(
-        "basket",
-        F.xxhash64("basket", "block").alias("origin"),
-        F.col("contents.id").alias("others"),
-        F.col("contents.mask").alias("other_masks"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
-    )
+    block, any_block = F.pmod(F.xxhash64("id"), n_blocks), F.col("any_block")
+    # An item takes part in the parcels from its block and in those to it. Most baskets make one.
+    parcels = F.array_distinct(F.array(block * n_blocks + any_block, any_block * n_blocks + block))
+    is_sent = F.floor(F.col("parcel") / n_blocks) == block
+    receives = F.col("parcel") % n_blocks == block
+    n_parts = F.ceil(F.col("load") / tally_entries)
+    shard = F.xxhash64("id", F.pmod(F.xxhash64("basket", "parcel"), n_parts))
+    address = F.struct(shard.alias("shard"), "id", "mask", (n_parts > 1).alias("is_split"))
     return (
-        copies_for_every_block.repartition("basket", "block")
-        .join(blocks, ["basket", "block"])
-        .select(F.inline("contents"), "origin", "others", "other_masks")
-        .select(
-            F.xxhash64("id", F.pmod("origin", "n_parts")).alias("shard"),
-            "id",
-            "mask",
-            (F.col("n_parts") > 1).alias("is_split"),
-            "others",
-            "other_masks",
+        members.withColumn("any_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("parcel", F.explode(parcels))
+        .withColumns(
+            {"sent": F.when(is_sent, F.struct("id", "mask")), "address": F.when(receives, address)}
         )
+        # Lists do not shrink by being built before the shuffle.
+        .repartition("basket", "parcel")
+        .groupBy("basket", "parcel")
+        .agg(F.collect_list("sent").alias("sent"), F.collect_list("address").alias("addresses"))
+        .withColumns({"others": F.col("sent.id"), "other_masks": F.col("sent.mask")})
+        .select(F.inline("addresses"), "others", "other_masks")
     )
 
 
 def _tally(shard: pa.Table, n: int, min_shared: int) -> pa.Table:
     """The best partners of the items that are here whole, and all the counts of split ones."""
-    others, other_masks = (shard[name].combine_chunks() for name in ("others", "other_masks"))
     ids, rows, id_codes = np.unique(shard["id"], return_index=True, return_inverse=True)
+    masks, is_split = (shard[name].to_numpy()[rows] for name in ("mask", "is_split"))
+    others = shard["others"].combine_chunks()
     other_codes, other_ids = pd.factorize(others.flatten().to_numpy())
-    mask_of_other = np.empty_like(other_ids)
-    mask_of_other[other_codes] = other_masks.flatten()
+    other_masks = np.empty_like(other_ids)
+    other_masks[other_codes] = shard["other_masks"].combine_chunks().flatten()
 
     cells = id_codes.repeat(others.value_lengths()) * len(other_ids) + other_codes
     cells, counts = np.unique(cells, return_counts=True)
-    own, other = np.divmod(cells, len(other_ids))
-    common_giants = shard["mask"].to_numpy()[rows[own]] & mask_of_other[other]
+    # Most partners are met once, which is too little unless giants or other parts make up for it.
+    least = np.where(is_split, 1, min_shared - _count_bits(masks))
+    hopeful = counts >= least[cells // len(other_ids)]
+    own, other = np.divmod(cells[hopeful], len(other_ids))
     met = pd.DataFrame(
         {
             "id": ids[own],
             "other": other_ids[other],
-            "in_ordinary": counts,
-            "in_giants": np.bitwise_count(common_giants.view(np.uint64)).astype(np.int64),
+            "in_ordinary": counts[hopeful],
+            "in_giants": _count_bits(masks[own] & other_masks[other]),
         }
     )
-    total = met["in_ordinary"] + met["in_giants"]
-    is_partner, is_split = met["id"] != met["other"], shard["is_split"].to_numpy()[rows[own]]
-    qualified = met.assign(total=total)[is_partner & ~is_split & (total >= min_shared)]
+    total, is_partner = met["in_ordinary"] + met["in_giants"], met["id"] != met["other"]
+    qualified = met.assign(total=total)[is_partner & ~is_split[own] & (total >= min_shared)]
     best = qualified.sort_values(["total", "other"], ascending=[False, True]).groupby("id").head(n)
-    kept = pd.concat([best[met.columns], met[is_partner & is_split]])
+    kept = pd.concat([best[met.columns], met[is_partner & is_split[own]]])
     return pa.Table.from_pandas(kept, preserve_index=False)
 
 
+def _count_bits(masks: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(masks.view(np.uint64)).astype(np.int64)
+
+
 def _best_within_giants(items: DataFrame, n: int, min_shared: int) -> DataFrame:
     """The partners that would be best if there were no baskets but the giants."""
     eligible = items.where(F.bit_count("mask") >= min_shared).select("id", "mask")

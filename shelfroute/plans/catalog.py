@@ -10,16 +10,29 @@ from shelfroute.model import BOOKS
 from shelfroute.operators.joins import lookup
 from shelfroute.policy import PERSON
 from shelfroute.sources.database import Database
+from shelfroute.sources.scratch import materialize
 
 BOOK = list(BOOKS.key)
 
 
 def with_book(rows: DataFrame, copies: DataFrame, editions: DataFrame) -> DataFrame:
     """Add ``title`` and ``author`` to rows with a ``signature``, dropping those without a book."""
-    titled = lookup(
-        copies.select("signature", "isbn"), editions.select("isbn", *BOOK), "isbn", "inner"
-    )
-    return lookup(rows, titled.drop("isbn"), "signature", "inner")
+    return _through_copies(rows, copies, editions.select("isbn", *BOOK))
+
+
+def number_books(editions: DataFrame) -> DataFrame:
+    """Give each book a ``book_id`` that sorts as its title and author do.
+
+    Loans can then be shuffled with this number in place of the two texts. It holds for one run.
+    """
+    books = editions.select(*BOOK).distinct().orderBy(*BOOK)
+    return materialize(books.withColumn("book_id", F.monotonically_increasing_id()))
+
+
+def with_book_id(rows: DataFrame, db: Database, numbered: DataFrame) -> DataFrame:
+    """Like :func:`with_book`, but adding the ``book_id`` from :func:`number_books`."""
+    editions = lookup(db["editions"], numbered, BOOK, "inner")
+    return _through_copies(rows, db["copies"], editions.select("isbn", "book_id"))
 
 
 def edition_use(editions: DataFrame, copies: DataFrame, loans: DataFrame) -> DataFrame:
@@ -45,9 +58,14 @@ def loans_per_book(editions: DataFrame, copies: DataFrame, loans: DataFrame) ->
     return editions.join(per_edition, "isbn").groupBy(*BOOK).agg(F.sum("n_loans").alias("n_loans"))
 
 
-def personal_reads(db: Database) -> DataFrame:
-    """``user_id``, ``stopdate``, ``title`` and ``author`` of every loan made to a person."""
+def personal_reads(db: Database, numbered: DataFrame) -> DataFrame:
+    """``user_id``, ``stopdate`` and ``book_id`` of every loan made to a person."""
     people = db["users"].where(F.col("user_type") == PERSON).select("user_id")
     loans = db["loans"].where(is_loan()).select("signature", "user_id", "stopdate")
     by_people = lookup(loans, people, "user_id", "left_semi")
-    return with_book(by_people, db["copies"], db["editions"]).drop("signature")
+    return with_book_id(by_people, db, numbered).drop("signature")
+
+
+def _through_copies(rows: DataFrame, copies: DataFrame, per_isbn: DataFrame) -> DataFrame:
+    per_copy = lookup(copies.select("signature", "isbn"), per_isbn, "isbn", "inner")
+    return lookup(rows, per_copy.drop("isbn"), "signature", "inner")

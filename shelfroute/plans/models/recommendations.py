@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
 from shelfroute.operators.running import piece_rows, with_places
-from shelfroute.plans.catalog import BOOK, personal_reads
+from shelfroute.plans.catalog import BOOK, number_books, personal_reads
 from shelfroute.plans.models import CUTOFF
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import publishing
@@ -44,17 +44,19 @@ def recommend_books(
     Popular books fill a list that related ones leave short. Publishes ``suggestions``, and in
     ``quality`` how many users later borrowed one of theirs, beside the same for popularity alone.
     """
+    db = Database(spark, data_dir)
     with publishing(spark, output_dir) as version:
-        reads = materialize(personal_reads(Database(spark, data_dir)))
+        titles = number_books(db["editions"])
+        reads = materialize(personal_reads(db, titles))
         books = materialize(_by_popularity(reads.where(F.col("stopdate") < cutoff)))
         history = materialize(
-            lookup(reads, books, BOOK, "inner")
+            lookup(reads, books, "book_id", "inner")
             .groupBy("user_id", "book")
             .agg(F.min("stopdate").alias("since"))
         )
         own, later = history.where(F.col("since") < cutoff), history.where(F.col("since") >= cutoff)
         chosen = best_unread(own, materialize(_links(own, books)), n)
-        suggestions = lookup(chosen, books, "book", "inner")
+        suggestions = lookup(chosen, books.join(titles, "book_id"), "book", "inner")
         written = version.write_all(
             {
                 "suggestions": suggestions.select("user_id", "place", *BOOK, "score"),
@@ -110,9 +112,9 @@ def _rank(book: str, name: str) -> Column:
 
 def _by_popularity(reads: DataFrame) -> DataFrame:
     """Number the books from 1 in ``book``, the most borrowed first."""
-    counts = materialize(reads.groupBy(*BOOK).count().withColumn("all_books", F.lit(True)))
-    ranked = with_places(counts, "all_books", [F.desc("count"), *BOOK])
-    return ranked.select(F.col("place").alias("book"), *BOOK)
+    counts = materialize(reads.groupBy("book_id").count().withColumn("all_books", F.lit(True)))
+    ranked = with_places(counts, "all_books", [F.desc("count"), "book_id"])
+    return ranked.select(F.col("place").alias("book"), "book_id")
 
 
 def _links(own: DataFrame, books: DataFrame) -> DataFrame:

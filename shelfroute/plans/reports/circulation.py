@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfroute.functions.dates import day_of, month_start
 from shelfroute.functions.lending import is_loan, is_open, is_reservation
 from shelfroute.model import POSTS
-from shelfroute.operators.joins import union_all
+from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
-from shelfroute.plans.catalog import BOOK, with_book
+from shelfroute.plans.catalog import BOOK, number_books, with_book, with_book_id
 from shelfroute.sources.database import Database, DataDir
 
 # From the finest to the coarsest.
@@ -79,12 +79,14 @@ def daily_open_loans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def top_books_by_province(spark: SparkSession, data_dir: DataDir, *, n: int = 10) -> DataFrame:
     """Rank the ten most borrowed books of each province."""
     db = Database(spark, data_dir)
+    books = number_books(db["editions"])
     demand = (
-        with_book(db["loans"].where(is_loan()), db["copies"], db["editions"])
-        .groupBy("province", *BOOK)
+        with_book_id(db["loans"].where(is_loan()), db, books)
+        .groupBy("province", "book_id")
         .agg(F.count("*").alias("n_loans"), F.count_distinct("user_id").alias("n_readers"))
     )
-    return top_per_key(demand, "province", [F.desc("n_loans"), *BOOK], n).select(
+    best = top_per_key(demand, "province", [F.desc("n_loans"), "book_id"], n)
+    return lookup(best, books, "book_id", "inner").select(
         "province", "place", *BOOK, "n_loans", "n_readers"
     )
 

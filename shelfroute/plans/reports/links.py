@@ -11,7 +11,7 @@ from shelfroute.functions.lending import is_held
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.cooccurrence import top_partners
 from shelfroute.operators.joins import lookup
-from shelfroute.plans.catalog import BOOK, personal_reads
+from shelfroute.plans.catalog import BOOK, number_books, personal_reads
 from shelfroute.sources.database import Database, DataDir
 
 
@@ -83,5 +83,12 @@ def co_borrowed_books(
     spark: SparkSession, data_dir: DataDir, *, n: int = 5, min_shared: int = 2
 ) -> DataFrame:
     """Find, for each book, the five others most often borrowed by the same people."""
-    reads = personal_reads(Database(spark, data_dir))
-    return top_partners(reads, "user_id", BOOK, n=n, min_shared=min_shared)
+    db = Database(spark, data_dir)
+    books = number_books(db["editions"])
+    reads = personal_reads(db, books).select("user_id", "book_id")
+    return (
+        top_partners(reads, n=n, min_shared=min_shared)
+        .join(books.withColumnRenamed("book_id", "id"), "id")
+        .transform(lookup, books.toDF("other_title", "other_author", "other"), "other", "inner")
+        .select(*BOOK, "place", "other_title", "other_author", "n_shared")
+    )

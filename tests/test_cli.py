@@ -13,6 +13,10 @@ def test_every_job_explains_itself(name, capsys):
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_a_helper_that_jobs_import_is_not_offered_as_a_job():
+    assert "open_stream" not in JOBS
+
+
 def test_a_report_is_printed(spark, library, capsys):
     main(["route_count", "--data", library(raw_busstops=[visit()]), "--prompt", "Routes: "], spark)
     assert "Routes: 1" in capsys.readouterr().out

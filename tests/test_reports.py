@@ -2,6 +2,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from shelfroute.plans.catalog import number_books
 from shelfroute.plans.reports import audits, circulation, collection, estimates, fleet, links, sql
 from shelfroute.plans.reports.ad_hoc import run_sql
 from shelfroute.sources.database import Database
@@ -15,6 +16,7 @@ from tests.support import (
     query,
     records,
     rows,
+    settings,
     sql_for,
     visit,
 )
@@ -63,6 +65,15 @@ def test_cutting_up_a_hot_key_changes_no_audit(spark, crowded_dir, small_pieces,
     assert_matches_sql(job(spark, crowded_dir), crowded_dir, sql_for(job, sql))
 
 
+def test_book_numbers_keep_the_order_of_titles_across_partitions(spark, crowded_dir):
+    editions = Database(spark, crowded_dir)["editions"]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_books(editions)
+    assert len(numbered.inputFiles()) > 1
+    by_number = [row[1:] for row in rows(numbered, "book_id", "title", "author")]
+    assert by_number == sorted(set(rows(editions, "title", "author")))
+
+
 def test_unlent_multilingual_books_case_by_case(spark, library):
     data_dir = library(
         editions=[
