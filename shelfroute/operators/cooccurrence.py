@@ -14,8 +14,6 @@ respect, so just the first few of each mask, in tie-break order, can rank anywhe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
