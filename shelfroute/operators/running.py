@@ -8,19 +8,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfroute.operators.joins import Key, key_columns, union_all
+from shelfroute.operators.joins import Key, key_columns, lookup, union_all
 from shelfroute.sources.scratch import materialize
 
 PIECE_ROWS_SETTING = "spark.shelfroute.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
-# This many of the largest keys are cut. Any other holds less than that fraction of the rows.
-MAX_HOT_KEYS = 100_000
-# Each piece is a task and a file, so beyond this number the pieces grow instead.
-MAX_PIECES = 200_000
 
 PIECE = "piece"
 _OWN_PIECE = "_piece"
 _CARRIED = "_carried"
+_KEY_HASH = "_key_hash"
 
 # A function and its input. The function must be able to merge its own results: sum, min or max.
 Aggregate = tuple[Callable[[str], Column], Column]
@@ -42,15 +39,17 @@ def split_hot_keys(
     """
     columns, limit = key_columns(key), piece_rows(rows.sparkSession)
     # An ordinary key that shares its hash with a hot one is cut too, which does no harm.
-    key_hash = F.xxhash64(*columns)
-    sizes = rows.groupBy(key_hash).count().where(F.col("count") > limit)
-    hot_keys = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    if not hot_keys:
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*columns))
+    sizes = hashed.groupBy(_KEY_HASH).count().where(F.col("count") > limit)
+    n_hot_rows = sizes.agg(F.sum("count")).first()[0]
+    if not n_hot_rows:
         return rows, None
-    is_hot = key_hash.isin(list(hot_keys))
-    n_pieces = min(math.ceil(sum(hot_keys.values()) / limit), MAX_PIECES)
-    pieces = rows.where(is_hot).repartitionByRange(n_pieces, *columns, *order)
-    return rows.where(~is_hot), materialize(pieces.withColumn(piece, F.spark_partition_id()))
+    hot_keys = materialize(sizes.select(_KEY_HASH))
+    ordinary, hot = (
+        lookup(hashed, hot_keys, _KEY_HASH, how).drop(_KEY_HASH) for how in ("anti", "semi")
+    )
+    pieces = hot.repartitionByRange(math.ceil(n_hot_rows / limit), *columns, *order)
+    return ordinary, materialize(pieces.withColumn(piece, F.spark_partition_id()))
 
 
 def running(
