@@ -1,34 +1,32 @@
-"""Books to suggest: those that other people borrowed around the same time as the user's own.
+"""Books to suggest: those that people of the same taste borrow most.
 
-Two books count as read together when they lie close in someone's borrowing order, so the work grows
-in proportion to the history, even for a user who has borrowed everything. A book's score is its
-strongest link from any of the user's books, and the best unread ones are found exactly.
+Tastes are found by label propagation between users and books. Each pass reads every user's books
+once and forms no pairs, so the work grows in proportion to the loans, even if one user has borrowed
+everything. The best unread books of a user's taste are then found exactly.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
-from shelfroute.operators.running import piece_rows, with_places
+from shelfroute.operators.running import with_places
 from shelfroute.plans.catalog import BOOK, number_books, personal_reads
 from shelfroute.plans.models import CUTOFF
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import publishing
 from shelfroute.sources.scratch import materialize
 
-# How many places apart two books may be in a user's history and still count as read together.
-CONTEXT_BOOKS = 5
-# Two books are linked once this many people have read them together.
-MIN_READ_TOGETHER = 2
-# Added to a book's readers, so that the links of a rarely read book count for less.
-PRIOR_READERS = 30
-# Stands among every user's books and links to all books, with no strength, in order of popularity.
-ANY_BOOK = 0
+PASSES = 4
+# Added to a book's readers, so that the vote of a rarely read book counts for less.
+PRIOR_READERS = 5
+# Everybody also has this taste, which links to all books, with no strength, in order of popularity.
+ANY_TASTE = 0
 
 
 def recommend_books(
@@ -41,7 +39,7 @@ def recommend_books(
 ) -> DataFrame:
     """Learn from the loans before the cutoff which ten unread books to suggest to each person.
 
-    Popular books fill a list that related ones leave short. Publishes ``suggestions``, and in
+    Popular books fill a list that a taste leaves short. Publishes ``suggestions``, and in
     ``quality`` how many users later borrowed one of theirs, beside the same for popularity alone.
     """
     db = Database(spark, data_dir)
@@ -55,7 +53,8 @@ def recommend_books(
             .agg(F.min("stopdate").alias("since"))
         )
         own, later = history.where(F.col("since") < cutoff), history.where(F.col("since") >= cutoff)
-        chosen = best_unread(own, materialize(_links(own, books)), n)
+        tastes = materialize(_tastes(own))
+        chosen = best_unread(own, tastes, materialize(_links(own, tastes, books)), n)
         suggestions = lookup(chosen, books.join(titles, "book_id"), "book", "inner")
         written = version.write_all(
             {
@@ -66,20 +65,20 @@ def recommend_books(
     return written["suggestions"]
 
 
-def best_unread(own: DataFrame, links: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n`` unread books with the strongest link from a book of their ``own``.
+def best_unread(own: DataFrame, tastes: DataFrame, links: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` books, not among their ``own``, with the strongest link from their tastes.
 
-    ``links`` lead from ``book`` to ``other`` with a ``score``, and ``place`` ranks those of a book.
-    They are followed best first, and further only while the next one could still make the user's
-    list (Fagin, Lotem and Naor's threshold algorithm). A bestseller's long list of links is thus
-    not copied to each of its readers, and yet no link that matters is missed.
+    ``links`` lead from a ``taste`` to a ``book`` with a ``score``, and ``place`` ranks those of a
+    taste. They are followed best first, and further only while the next one could still make the
+    user's list (Fagin, Lotem and Naor's threshold algorithm). A long list of links is thus not
+    copied to everybody who has the taste, and yet no link that matters is missed.
     """
-    own = own.select("user_id", "book")
-    sources = own.union(own.withColumn("book", F.lit(ANY_BOOK)).distinct())
+    own, tastes = own.select("user_id", "book"), tastes.select("user_id", "taste")
+    sources = tastes.union(tastes.withColumn("taste", F.lit(ANY_TASTE)).distinct())
     settled, unsettled, followed, depth = [], [], 0, 2 * n
     while True:
         stretch = links.where(F.col("place").between(followed + 1, depth))
-        offered = lookup(sources, stretch, "book", "inner").withColumn("book", F.col("other"))
+        offered = lookup(sources, stretch, "taste", "inner")
         unread = (
             union_all([offered, *unsettled, own.withColumn("read", F.lit(True))])
             .groupBy("user_id", "book")
@@ -89,12 +88,12 @@ def best_unread(own: DataFrame, links: DataFrame, n: int) -> DataFrame:
         )
         lists = materialize(top_per_key(unread, "user_id", [F.desc("score"), "book"], n))
 
-        upcoming = links.where(F.col("place") == depth + 1).select("book", _rank("other", "next"))
-        last = lists.where(F.col("place") == n).select("user_id", _rank("book", "last"))
+        upcoming = links.where(F.col("place") == depth + 1).select("taste", _rank("next"))
+        last = lists.where(F.col("place") == n).select("user_id", _rank("last"))
         sources = materialize(
-            lookup(lookup(sources, upcoming, "book", "inner"), last, "user_id")
+            lookup(lookup(sources, upcoming, "taste", "inner"), last, "user_id")
             .where(F.col("last").isNull() | (F.col("next") < F.col("last")))
-            .select("user_id", "book")
+            .select("user_id", "taste")
         )
         if sources.isEmpty():
             return union_all([*settled, lists])
@@ -105,9 +104,9 @@ def best_unread(own: DataFrame, links: DataFrame, n: int) -> DataFrame:
         followed, depth = depth, 8 * depth
 
 
-def _rank(book: str, name: str) -> Column:
-    """Lower is better, in the order of both a book's links and a user's list."""
-    return F.struct((0 - F.col("score")).alias("score"), F.col(book).alias("book")).alias(name)
+def _rank(name: str) -> Column:
+    """Lower is better, in the order of both a taste's links and a user's list."""
+    return F.struct((0 - F.col("score")).alias("score"), "book").alias(name)
 
 
 def _by_popularity(reads: DataFrame) -> DataFrame:
@@ -117,30 +116,55 @@ def _by_popularity(reads: DataFrame) -> DataFrame:
     return ranked.select(F.col("place").alias("book"), "book_id")
 
 
-def _links(own: DataFrame, books: DataFrame) -> DataFrame:
-    """A link's ``score`` is the share of a book's readers who read the ``other`` along with it."""
-    histories = own.groupBy("user_id").agg(F.count("*").alias("n_own"))
-    # A history too long for one task is dealt out into several.
-    hand = F.col("book") % F.ceil(F.col("n_own") / piece_rows(own.sparkSession))
-    following = (
-        Window.partitionBy("user_id", hand).orderBy("since", "book").rowsBetween(1, CONTEXT_BOOKS)
-    )
-    mirrored = F.struct(F.col("other").alias("book"), F.col("book").alias("other"))
-    score = F.col("count") / (F.col("n_readers") + PRIOR_READERS)
-    together = materialize(
-        lookup(own, histories, "user_id")
-        .select("book", F.collect_list("book").over(following).alias("others"))
-        .select("book", F.explode("others").alias("other"))
-        .groupBy(F.least("book", "other").alias("book"), F.greatest("book", "other").alias("other"))
-        .count()
-        .where(F.col("count") >= MIN_READ_TOGETHER)
-        .select(F.inline(F.array(F.struct("book", "other"), mirrored)), "count")
-        .transform(lookup, own.groupBy("book").agg(F.count("*").alias("n_readers")), "book")
-        .select("book", "other", score.alias("score"))
+def _tastes(own: DataFrame) -> DataFrame:
+    """One ``taste`` per user.
+
+    The most popular books each found a taste, and a user starts with the rarest of them that they
+    read. Then, in turns, each book votes for the taste that reads it most above expectation, and
+    each user adopts the taste with the most votes from their books.
+    """
+    n_users, n_reads = own.agg(F.count_distinct("user_id"), F.count("*")).first()
+    n_founders = 2 * math.isqrt(n_users)
+    rarest_founder = F.max(F.when(F.col("book") <= n_founders, F.col("book")))
+    first_taste = F.coalesce(rarest_founder, F.lit(n_founders + 1))
+    tastes = own.groupBy("user_id").agg(first_taste.alias("taste"))
+
+    surplus = F.col("count") - F.col("of_book") * (F.col("of_taste") / n_reads)
+    # In millionths, because sums of whole numbers do not depend on the order of addition.
+    vote = F.round(1e6 * surplus / (F.col("of_book") + PRIOR_READERS)).cast("long")
+    for _ in range(PASSES):
+        readers = _readers(own, tastes)
+        votes = (
+            _with_total(_with_total(readers, "taste"), "book")
+            .groupBy("book")
+            .agg(F.max(F.struct(vote.alias("vote"), "taste")).alias("best"))
+        )
+        tastes = (
+            lookup(own, votes.select("book", "best.*"), "book")
+            .groupBy("user_id", "taste")
+            .agg(F.sum("vote").alias("votes"))
+            .groupBy("user_id")
+            .agg(F.max_by("taste", F.struct("votes", "taste")).alias("taste"))
+        )
+    return tastes
+
+
+def _readers(own: DataFrame, tastes: DataFrame) -> DataFrame:
+    return materialize(lookup(own, tastes, "user_id").groupBy("taste", "book").count())
+
+
+def _with_total(readers: DataFrame, key: str) -> DataFrame:
+    return lookup(readers, readers.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)
+
+
+def _links(own: DataFrame, tastes: DataFrame, books: DataFrame) -> DataFrame:
+    """A link's ``score`` is the book's share of all that the people of a taste have read."""
+    scored = _with_total(_readers(own, tastes), "taste").select(
+        "taste", "book", (F.col("count") / F.col("of_taste")).alias("score")
     )
-    popular = books.select(F.col("book").alias("other"), F.col("book").alias("place"))
-    return with_places(together, "book", [F.desc("score"), "other"]).unionByName(
-        popular.withColumns({"book": F.lit(ANY_BOOK), "score": F.lit(0.0)})
+    popular = books.select("book", F.col("book").alias("place"))
+    return with_places(scored, "taste", [F.desc("score"), "book"]).unionByName(
+        popular.withColumns({"taste": F.lit(ANY_TASTE), "score": F.lit(0.0)})
     )
 
 

@@ -21,8 +21,6 @@ from shelfroute.sources.scratch import materialize
 RECENT_FROM_YEAR = 2020
 # The weight of a topic's own word frequencies, relative to the overall ones.
 TOPIC_BLEND = 0.5
-# A word speaks for a topic only if the topic has at least this share of the word's uses.
-MIN_SHARE_OF_WORD = 0.02
 
 
 class TopicModel(NamedTuple):
@@ -41,7 +39,6 @@ class TopicModel(NamedTuple):
         lift = share_of_word * total("all_uses").scalar() / F.col("topic_uses")
         word_weights = (
             lookup(uses, total("word_uses", "word"), "word")
-            .where(share_of_word >= MIN_SHARE_OF_WORD)
             .transform(lookup, total("topic_uses", "topic"), "topic")
             .select("word", "topic", F.log1p(TOPIC_BLEND * lift).alias("weight"))
         )
@@ -61,30 +58,27 @@ class TopicModel(NamedTuple):
     def predict(self, books: DataFrame) -> DataFrame:
         """``predicted_topic`` and ``confidence`` per book, from its ``content_notes`` alone.
 
-        A book without any known word gets the commonest topic.
+        A topic that has none of a book's words still has its prior share. Of such topics only the
+        commonest can win, and the others count towards the doubt.
         """
+        commonest = self.commonest()["topic"].alias("topic")
         scores = (
             lookup(books.select(*BOOK, _words()), self.word_weights, "word", "inner")
+            .drop("word")
+            .unionByName(books.select(*BOOK, commonest, F.lit(0.0).alias("weight")))
             .groupBy(*BOOK, "topic")
             .agg(F.sum("weight").alias("evidence"))
             .transform(lookup, self.topic_shares, "topic")
             .withColumn("score", F.col("evidence") + F.log("share"))
         )
         best = scores.groupBy(*BOOK).agg(F.max(F.struct("score", "topic")).alias("best"))
-        relative_odds = F.exp(F.col("score") - F.col("best.score"))
-        guesses = (
-            lookup(scores, best, BOOK)
-            .groupBy(*BOOK, F.col("best.topic").alias("topic"))
-            .agg(F.least(1 / F.sum(relative_odds), F.lit(1.0)).alias("share"))
-        )
+        scored_odds = F.sum(F.exp(F.col("score") - F.col("best.score")))
+        unscored_odds = (1 - F.sum("share")) * F.exp(-F.max("best.score"))
+        confidence = 1 / (scored_odds + F.greatest(unscored_odds, F.lit(0.0)))
         return (
-            books.select(*BOOK, self.commonest().alias("commonest"))
-            .join(guesses, BOOK, "left")
-            .select(
-                *BOOK,
-                F.coalesce("topic", "commonest.topic").alias("predicted_topic"),
-                F.coalesce("share", "commonest.share").alias("confidence"),
-            )
+            lookup(scores, best, BOOK)
+            .groupBy(*BOOK, F.col("best.topic").alias("predicted_topic"))
+            .agg(confidence.alias("confidence"))
         )
 
 

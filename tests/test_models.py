@@ -6,15 +6,28 @@ from statistics import mean
 
 import pytest
 
+from shelfroute.operators.running import PIECE_ROWS_SETTING
 from shelfroute.plans.loading.sql import CLEAN_FEEDS
 from shelfroute.plans.models import CUTOFF
 from shelfroute.plans.models.demand import forecast_stop_demand
 from shelfroute.plans.models.late_returns import LatenessModel, late_return_risk
-from shelfroute.plans.models.recommendations import ANY_BOOK, best_unread, recommend_books
+from shelfroute.plans.models.recommendations import ANY_TASTE, best_unread, recommend_books
 from shelfroute.plans.models.topics import TopicModel, predict_book_topics
 from shelfroute.plans.reports.sql import PERSONAL_READS
 from shelfroute.sources.database import Database
-from tests.support import at, book, day, loan, published, query, records, rows, user, visit
+from tests.support import (
+    at,
+    book,
+    day,
+    loan,
+    published,
+    query,
+    records,
+    rows,
+    settings,
+    user,
+    visit,
+)
 
 
 def quality(spark, output_dir):
@@ -89,6 +102,20 @@ def test_topics_come_from_the_whole_text_and_never_from_the_label(spark, library
     assert rows(TopicModel.load(spark, output_dir).predict(later), "predicted_topic") == [("land",)]
 
 
+def test_a_word_speaks_for_any_number_of_topics(spark, library):
+    notes = {"sea": "sea salt", "farm": "hay barn"}
+    known = [
+        book(f"{kind}{n}", topic=f"{kind}{n}", content_notes=notes[kind])
+        for kind in notes
+        for n in range(60)
+    ]
+    data_dir = library(books=[*known, *(book(kind, content_notes=notes[kind]) for kind in notes)])
+    # Each of the two words doubles the odds of sixty topics; the other sixty keep theirs.
+    for title, _, topic, confidence in rows(predict_book_topics(spark, data_dir)):
+        assert topic.startswith(title)
+        assert confidence == pytest.approx(4 / (60 * 4 + 60))
+
+
 def test_no_topic_is_proposed_without_training_books(spark, library):
     data_dir = library(books=[book(content_notes="waves")])
     assert rows(predict_book_topics(spark, data_dir)) == [("Tides", "Ann", None, None)]
@@ -151,9 +178,12 @@ def check_suggestions(spark, data_dir, output_dir):
     return hits, baseline_hits
 
 
-def test_suggestions_beat_popularity(spark, sample_dir, output_dir):
+def test_suggestions_beat_popularity_whatever_the_size_of_pieces(spark, sample_dir, output_dir):
     hits, baseline_hits = check_suggestions(spark, sample_dir, output_dir)
-    assert hits > 1.25 * baseline_hits
+    assert hits > 1.5 * baseline_hits
+    with settings(spark, {PIECE_ROWS_SETTING: "20"}):
+        in_pieces = recommend_books(spark, sample_dir)
+    assert rows(in_pieces) == rows(published(spark, output_dir, "suggestions"))
 
 
 def test_suggestions_when_few_books_are_left_to_read(spark, crowded_dir, output_dir):
@@ -163,7 +193,7 @@ def test_suggestions_when_few_books_are_left_to_read(spark, crowded_dir, output_
 def test_following_links_best_first_finds_what_following_all_of_them_does(spark):
     rng, books = random.Random(7), range(1, 121)
     own = {f"U{size}": rng.sample(books, size) for size in (1, 2, 9, 60, 110, 117, 119, 120)}
-    ranked = {ANY_BOOK: [(0.0, other) for other in books]} | {
+    ranked = {ANY_TASTE: [(0.0, other) for other in books]} | {
         source: sorted((-rng.randrange(1, 5) / 4, other) for other in rng.sample(books, length))
         for source in books
         for length in [rng.choice([0, 3, 100])]
@@ -176,7 +206,7 @@ def test_following_links_best_first_finds_what_following_all_of_them_does(spark)
     expected = []
     for user_id, read in own.items():
         scores = {}
-        for score, other in sorted(link for source in (*read, ANY_BOOK) for link in ranked[source]):
+        for score, other in sorted(link for taste in (*read, ANY_TASTE) for link in ranked[taste]):
             scores.setdefault(other, abs(score))
         unread = [other for other in scores if other not in read][:3]
         expected += [(user_id, n, other, scores[other]) for n, other in enumerate(unread, 1)]
@@ -184,7 +214,8 @@ def test_following_links_best_first_finds_what_following_all_of_them_does(spark)
     reads = [(user_id, source) for user_id, read in own.items() for source in read]
     found = best_unread(
         spark.createDataFrame(reads, "user_id string, book long"),
-        spark.createDataFrame(links, "book long, other long, score double, place long"),
+        spark.createDataFrame(reads, "user_id string, taste long"),
+        spark.createDataFrame(links, "taste long, book long, score double, place long"),
         n=3,
     )
     assert rows(found, "user_id", "place", "book", "score") == sorted(expected)
