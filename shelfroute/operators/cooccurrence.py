@@ -9,7 +9,8 @@ others together. Giants are therefore never sent. Each item records the giants t
 mask, and their share of a partner's count is the number of bits common to the two masks.
 
 That leaves the partners that are met in giants only. Items with the same mask are alike in that
-respect, so just the first few of each mask, in tie-break order, can rank anywhere.
+respect, so just the first few of each mask, in tie-break order, can rank anywhere. Masks are
+compared block by block inside tasks, and only for items whose list such a partner could enter.
 """
 
 from __future__ import annotations
@@ -17,19 +18,24 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.ranking import top_per_key
+from shelfroute.operators.running import with_places
 from shelfroute.sources.scratch import materialize
 
 # A larger basket travels in blocks of about this many items, which spreads it over many tasks.
 BLOCK_ITEMS = 256
 # About how many array entries a task tallies at a time.
 TALLY_ENTRIES = 2_000_000
-# The bits of a long. Any further large baskets are sent and tallied like the ordinary ones.
-MASK_BITS = 64
+# How many masks of either side one task compares.
+BLOCK_MASKS = 8192
+
+_WORD_BITS = 64
+_MASKS_AT_ONCE = 64
 
 
 def top_partners(
@@ -39,6 +45,7 @@ def top_partners(
     min_shared: int,
     block_items: int = BLOCK_ITEMS,
     tally_entries: int = TALLY_ENTRIES,
+    block_masks: int = BLOCK_MASKS,
 ) -> DataFrame:
     """The ``n`` best partners of each item among those sharing ``min_shared`` baskets or more.
 
@@ -48,13 +55,12 @@ def top_partners(
     members = memberships.toDF("basket", "id").dropna().distinct()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     members = materialize(lookup(members, sizes, "basket", "inner"))
-    large = members.where(F.col("size") > block_items).select("basket", "size").distinct()
-    giants = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
-    giant = F.array_position(F.lit(giants), F.col("basket")) if giants else F.lit(0)
-    members = members.withColumn("giant", giant.cast("int"))
+    giants = materialize(_number_giants(members, block_items))
+    n_giants = giants.count()
+    members = lookup(members, giants, "basket")
 
-    items = materialize(_describe_items(members, min_shared))
-    ordinary = lookup(members.where(F.col("giant") == 0), items, "id", "inner")
+    items = materialize(_describe_items(members, n_giants, min_shared))
+    ordinary = lookup(members.where(F.col("giant").isNull()), items, "id", "inner")
     n_shards = F.greatest(
         F.ceil(items.agg(F.sum("load")).scalar() / tally_entries),
         F.lit(memberships.sparkSession.sparkContext.defaultParallelism),
@@ -68,30 +74,52 @@ def top_partners(
             "id long, other long, in_ordinary long, in_giants long",
         )
     )
-    if giants:
-        found = union_all([found, _best_within_giants(items, n, min_shared)])
+    best = _best(found, n, min_shared)
+    if n_giants >= min_shared:
+        best = materialize(best)
+        further = _best_within_giants(items, best, n, min_shared, block_masks)
+        best = _best(union_all([best, further]), n, min_shared)
+    return best.select("id", "place", "other", "n_shared")
 
+
+def _best(found: DataFrame, n: int, min_shared: int) -> DataFrame:
     counted = (
         found.groupBy("id", "other")
-        .agg((F.sum("in_ordinary") + F.max("in_giants")).alias("n_shared"))
+        .agg(F.sum("in_ordinary").alias("in_ordinary"), F.max("in_giants").alias("in_giants"))
+        .withColumn("n_shared", F.col("in_ordinary") + F.col("in_giants"))
         .where(F.col("n_shared") >= min_shared)
     )
-    best = top_per_key(counted, "id", [F.desc("n_shared"), "other"], n)
-    return best.select("id", "place", "other", "n_shared")
+    return top_per_key(counted, "id", [F.desc("n_shared"), "other"], n)
+
 
+def _number_giants(members: DataFrame, block_items: int) -> DataFrame:
+    """Number from 0, in ``giant``, the baskets that cost less as a bit than as an array.
 
-def _describe_items(members: DataFrame, min_shared: int) -> DataFrame:
+    That holds for any number of baskets that have one item in 64 or more. It also holds for the
+    very largest, for as long as their bits can form fewer masks than they have items.
+    """
+    large = members.where(F.col("size") > block_items).select("basket", "size").distinct()
+    ranked = with_places(large.withColumn("all", F.lit(True)), "all", [F.desc("size"), "basket"])
+    is_dense = F.col("size") * _WORD_BITS >= members.agg(F.count_distinct("id")).scalar()
+    giants = ranked.where(is_dense | (F.col("place") <= F.log2("size")))
+    return giants.select("basket", (F.col("place") - 1).cast("int").alias("giant"))
+
+
+def _describe_items(members: DataFrame, n_giants: int, min_shared: int) -> DataFrame:
     """The items common enough to qualify.
 
-    ``mask`` marks the item's giants, and ``load`` is the total size of its other baskets.
+    ``mask``, an array of longs, marks the item's giants, and ``load`` is the total size of its
+    other baskets.
     """
-    in_giant = F.col("giant") > 0
+    bit, word = F.expr("1L << giant"), F.floor(F.col("giant") / _WORD_BITS)
+    words = range(max(n_giants - 1, 0) // _WORD_BITS + 1)
     return (
         members.groupBy("id")
         .agg(
             F.count("*").alias("n_baskets"),
-            F.bit_or(F.when(in_giant, F.expr("1L << (giant - 1)")).otherwise(0)).alias("mask"),
-            F.sum(F.when(in_giant, 0).otherwise(F.col("size"))).alias("load"),
+            F.count("giant").alias("n_giants"),
+            F.array(*(F.bit_or(F.when(word == w, bit).otherwise(0)) for w in words)).alias("mask"),
+            F.sum(F.when(word.isNull(), F.col("size"))).alias("load"),
         )
         .where(F.col("n_baskets") >= min_shared)
         .drop("n_baskets")
@@ -127,11 +155,11 @@ def _deliver_baskets(members: DataFrame, block_items: int, tally_entries: int) -
 def _tally(shard: pa.Table, n: int, min_shared: int) -> pa.Table:
     """The best partners of the items that are here whole, and all the counts of split ones."""
     ids, rows, id_codes = np.unique(shard["id"], return_index=True, return_inverse=True)
-    masks, is_split = (shard[name].to_numpy()[rows] for name in ("mask", "is_split"))
+    masks, is_split = _as_matrix(shard["mask"])[rows], shard["is_split"].to_numpy()[rows]
     others = shard["others"].combine_chunks()
     other_codes, other_ids = pd.factorize(others.flatten().to_numpy())
-    other_masks = np.empty_like(other_ids)
-    other_masks[other_codes] = shard["other_masks"].combine_chunks().flatten()
+    other_masks = np.empty((len(other_ids), masks.shape[1]), np.uint64)
+    other_masks[other_codes] = _as_matrix(pc.list_flatten(shard["other_masks"]))
 
     cells = id_codes.repeat(others.value_lengths()) * len(other_ids) + other_codes
     cells, counts = np.unique(cells, return_counts=True)
@@ -154,31 +182,68 @@ def _tally(shard: pa.Table, n: int, min_shared: int) -> pa.Table:
     return pa.Table.from_pandas(kept, preserve_index=False)
 
 
+def _as_matrix(masks: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(masks).to_numpy().view(np.uint64).reshape(len(masks), -1)
+
+
 def _count_bits(masks: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(masks.view(np.uint64)).astype(np.int64)
+    return np.bitwise_count(masks).sum(axis=-1, dtype=np.int64)
 
 
-def _best_within_giants(items: DataFrame, n: int, min_shared: int) -> DataFrame:
+def _best_within_giants(
+    items: DataFrame, best: DataFrame, n: int, min_shared: int, block_masks: int
+) -> DataFrame:
     """The partners that would be best if there were no baskets but the giants."""
-    eligible = items.where(F.bit_count("mask") >= min_shared).select("id", "mask")
+    eligible = items.where(F.col("n_giants") >= min_shared)
+    last = best.where(F.col("place") == n).select("id", "n_shared")
+    hopeful = eligible.join(last, "id", "left").where("(n_shared > n_giants) IS NOT TRUE")
+    masks = materialize(hopeful.select("mask").distinct())
+    # One more than n is kept throughout, because an item is not its own partner.
+    leaders = materialize(top_per_key(eligible, "mask", ["id"], n + 1).select("id", "mask"))
+    n_rows, n_columns = (table.count() // block_masks + 1 for table in (masks, leaders))
 
-    def per_giant(rows: DataFrame) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.lit(list(range(MASK_BITS)))))
-        return bits.where(F.getbit("mask", "bit") == 1)
+    def own_block(key: str, n_blocks: int) -> Column:
+        return F.pmod(F.hash(key), F.lit(n_blocks))
 
-    # One more than n is kept throughout, because an item is not its own partner.
-    leaders = per_giant(top_per_key(eligible, "mask", ["id"], n + 1).drop("place"))
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    is_lowest_common_bit = common.bitwiseAND(F.expr("~shiftleft(-1L, bit)")) == 0
+    def every_block(n_blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+    by_row = masks.withColumn("row", own_block("mask", n_rows))
+    by_column = leaders.withColumn("column", own_block("id", n_columns))
     met = (
-        per_giant(eligible.select("mask").distinct())
-        .join(leaders.withColumnsRenamed({"id": "other", "mask": "other_mask"}), "bit")
-        .withColumn("in_giants", F.bit_count(common))
-        .where(is_lowest_common_bit & (F.col("in_giants") >= min_shared))
+        by_row.withColumn("column", every_block(n_columns))
+        .groupBy("row", "column")
+        .cogroup(by_column.withColumn("row", every_block(n_rows)).groupBy("row", "column"))
+        .applyInArrow(
+            lambda left, right: _compare_masks(left, right, n + 1),
+            "mask array<long>, other long, in_giants long",
+        )
     )
-    best = top_per_key(met, "mask", [F.desc("in_giants"), "other"], n + 1)
+    partners = top_per_key(met, "mask", [F.desc("in_giants"), "other"], n + 1)
     return (
-        lookup(eligible, best.select("mask", "other", "in_giants"), "mask", "inner")
+        lookup(hopeful, partners, "mask", "inner")
         .where(F.col("id") != F.col("other"))
         .select("id", "other", F.lit(0).alias("in_ordinary"), "in_giants")
     )
+
+
+def _compare_masks(masks: pa.Table, leaders: pa.Table, n: int) -> pa.Table:
+    """For each mask of a block, the ``n`` leaders of another that have most bits in common."""
+    leaders, n = leaders.sort_by("id"), min(n, len(leaders))
+    # A rank holds both the count and the position of a leader, and lower is better.
+    ranks = np.zeros((len(masks), n), np.int64)
+    if ranks.size:
+        own, others = _as_matrix(masks["mask"]), _as_matrix(leaders["mask"]).T.copy()
+        for start in range(0, len(own), _MASKS_AT_ONCE):
+            rows = slice(start, start + _MASKS_AT_ONCE)
+            common = np.bitwise_count(own[rows, :, None] & others).sum(axis=1, dtype=np.int64)
+            all_ranks = np.arange(len(leaders)) - common * len(leaders)
+            ranks[rows] = np.partition(all_ranks, n - 1)[:, :n]
+    negated_counts, positions = np.divmod(ranks.ravel(), max(len(leaders), 1))
+    return pa.table(
+        {
+            "mask": masks["mask"].take(np.arange(len(masks)).repeat(n)),
+            "other": leaders["id"].take(positions),
+            "in_giants": -negated_counts,
+        }
+    )
