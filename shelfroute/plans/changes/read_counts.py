@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,32 @@ def book_read_counts(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Publish ``books`` with a ``read_count`` column, counted afresh from all loans."""
-    db = Database(spark, data_dir)
-    reads = loans_per_book(db["editions"], db["copies"], db["loans"])
-    counted = raise_counters(with_counter(db["books"]), reads)
+    counted = counted_afresh(Database(spark, data_dir))
     return publish("books", counted, output_dir).select(*BOOK, "read_count")
 
 
+def counted_afresh(tables: Mapping[str, DataFrame]) -> DataFrame:
+    reads = loans_per_book(tables["editions"], tables["copies"], tables["loans"])
+    return raise_counters(with_counter(tables["books"]), reads)
+
+
+def has_counters(tables: Mapping[str, DataFrame]) -> bool:
+    return "books" in tables and "read_count" in tables["books"].columns
+
+
+def counted_books(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``books`` with the counters that they have, or else with new ones for all loans so far."""
+    return tables["books"] if has_counters(tables) else counted_afresh(tables)
+
+
+def counters_after(tables: Mapping[str, DataFrame], added: DataFrame) -> dict[str, DataFrame]:
+    """What a job that has ``added`` loans must also write: ``books``, if they have counters."""
+    if not has_counters(tables):
+        return {}
+    reads = loans_per_book(tables["editions"], tables["copies"], added)
+    return {"books": raise_counters(tables["books"], reads)}
+
+
 def with_counter(books: DataFrame) -> DataFrame:
     """Add ``read_count`` with its default of 0."""
     return books.withColumn("read_count", F.lit(0).cast("long"))

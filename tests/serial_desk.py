@@ -22,6 +22,7 @@ class SerialDesk:
         for row in table("FROM loans"):
             self.store(row)
         actions = {"checkout": self.check_out, "reserve": self.reserve, "return": self.give_back}
+        self.actions = actions
         self.decisions = [
             {"request_id": asked["request_id"], "kind": kind, **actions[kind](asked)}
             for asked in table("SELECT DISTINCT * FROM desk_requests ORDER BY request_id")
