@@ -1,15 +1,16 @@
 """What the maintenance jobs report, stated in DuckDB SQL. The tests hold the jobs to it."""
 
-from shelfroute.plans.loading.sql import CLEAN_FEEDS, STAGED_TABLES, any_null, widths
+from shelfroute.plans.loading.sql import CLEAN_FEEDS, REQUIRED, STAGED_TABLES, any_null, widths
+
+
+def _fits(table: str) -> str:
+    return " AND ".join(f"({size} <= {width}) IS NOT FALSE" for _, width, size in widths(table))
 
-_EDITION_FITS = " AND ".join(
-    f"({measure} <= {width}) IS NOT FALSE" for _, width, measure in widths("editions")
-)
 
 UPSERT_EDITIONS = f"""
 WITH {STAGED_TABLES}, accepted AS (
     SELECT * FROM staged_editions i
-    WHERE NOT {any_null("isbn title author national_lib_id")} AND {_EDITION_FITS}
+    WHERE NOT {any_null("isbn title author national_lib_id")} AND {_fits("editions")}
       AND NOT EXISTS (FROM staged_editions o
                       WHERE o.national_lib_id = i.national_lib_id
                         AND o.isbn IS DISTINCT FROM i.isbn)
@@ -22,6 +23,20 @@ UNION ALL SELECT *, 'unchanged' FROM (FROM accepted INTERSECT FROM editions)
 UNION ALL SELECT *, 'kept' FROM editions ANTI JOIN accepted USING (isbn)
 """
 
+UPSERT_USERS = f"""
+WITH {STAGED_TABLES}, accepted AS (
+    SELECT i.* REPLACE (coalesce(s.user_type, i.user_type) AS user_type, s.ban_up2 AS ban_up2)
+    FROM (FROM staged_users
+          WHERE NOT {any_null("user_id " + REQUIRED["users"])} AND {_fits("users")}
+            AND phone > 99999999) i
+    LEFT JOIN library_users s USING (user_id)
+)
+SELECT *, if(user_id IN (SELECT user_id FROM library_users), 'updated', 'inserted') AS outcome
+FROM (FROM accepted EXCEPT FROM library_users)
+UNION ALL SELECT *, 'unchanged' FROM (FROM accepted INTERSECT FROM library_users)
+UNION ALL SELECT *, 'kept' FROM library_users ANTI JOIN accepted USING (user_id)
+"""
+
 APPEND_NEW_COPIES = f"""
 WITH {STAGED_TABLES}
 SELECT *, if(outcome = 'inserted', 'G', NULL) AS copy_condition FROM (

@@ -1,6 +1,8 @@
 import pytest
 
 from shelfroute.plans.changes import copies, posts, read_counts, sql
+from shelfroute.plans.desk import jobs
+from shelfroute.plans.maintenance import merges
 from tests.support import (
     assert_matches_sql,
     at,
@@ -59,6 +61,32 @@ def test_only_a_move_into_the_deteriorated_condition_stamps_a_copy(spark, librar
     ]
 
 
+def test_a_rerun_applies_only_new_changes_each_at_its_place_in_time(spark, library, output_dir):
+    def change(n, signature, condition):
+        return dict(change_id=n, changed_at=at(n), signature=signature, copy_condition=condition)
+
+    def run(*log):
+        data_dir = library(copies=[copy("A", copy_condition="D"), copy("B")], copy_changes=log)
+        result = copies.apply_copy_changes(spark, [output_dir, data_dir], output_dir)
+        return rows(result, "signature", "copy_condition", "deregistered")
+
+    log = [change(2, "A", "D"), change(4, "A", "G")]
+    assert run(*log) == run(*log) == [("A", "G", None), ("B", "G", None)]
+    late = [change(1, "A", "W"), change(3, "B", "D")]
+    assert run(*late) == run(*log, *late) == [("A", "G", at(2)), ("B", "D", at(3))]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.process_checkouts, jobs.process_reservations, merges.merge_loan_feed]
+)
+def test_jobs_that_add_loans_keep_the_read_counters_current(spark, crowded_dir, output_dir, job):
+    folders = [output_dir, crowded_dir]
+    before = rows(read_counts.book_read_counts(spark, folders, output_dir))
+    job(spark, folders, output_dir)
+    after = rows(published(spark, output_dir, "books"), "title", "author", "read_count")
+    assert before != after == rows(read_counts.book_read_counts(spark, folders))
+
+
 def test_people_post_once_per_loan_and_libraries_never(spark, library, output_dir):
     sent = [
         post(post_text=""),

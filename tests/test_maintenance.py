@@ -31,6 +31,7 @@ NEXT_TABLES = {
             SELECT DISTINCT title, author FROM report ANTI JOIN books USING (title, author)
             WHERE outcome <> 'kept'""",
     },
+    merges.upsert_users: {"library_users": "SELECT * EXCLUDE (outcome) FROM report"},
     merges.append_new_copies: {
         "copies": """
             FROM copies UNION ALL
@@ -87,6 +88,7 @@ def test_job_reports_and_publishes_what_its_sql_says(spark, data_dir, output_dir
     "job, table",
     [
         (merges.upsert_editions, "editions"),
+        (merges.upsert_users, "users"),
         (merges.append_new_copies, "copies"),
         (merges.merge_loan_feed, "loans"),
         (bans.ban_overdue_users, "users"),
