@@ -13,9 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfroute.plans.changes import copies, posts, read_counts
-from shelfroute.plans.desk import availability, conversions, jobs, standing
+from shelfroute.plans.desk import availability, conversions, jobs, standing, timeline
 from shelfroute.plans.loading import library, staging
-from shelfroute.plans.maintenance import bans, deletes, edits, merges
+from shelfroute.plans.maintenance import bans, deletes, edits, key_edits, merges
 from shelfroute.plans.models import demand, late_returns, recommendations, topics
 from shelfroute.plans.quality import feeds, rules
 from shelfroute.plans.reports import (
@@ -41,7 +41,9 @@ JOB_MODULES = (
     bans,
     deletes,
     edits,
+    key_edits,
     jobs,
+    timeline,
     conversions,
     availability,
     standing,
@@ -63,13 +65,15 @@ JOB_MODULES = (
     streaming_rules,
 )
 
+_JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "output_dir"])
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in JOB_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] in _JOB_SIGNATURES
 }
 
 
@@ -84,7 +88,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     }
     spark = spark or build_session(given["master"])
     if _writes_tables(job):
-        result = job(spark, given["data"], given["output"], **options)
+        folders = [given[name] for name in ("data", "output") if name in given]
+        result = job(spark, *folders, **options)
     elif given["output"]:
         with publishing(spark, given["output"]) as version:
             result = version.write(given["job"], job(spark, given["data"], **options))
@@ -99,12 +104,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument(
-            "--data",
-            action="append",
-            required=True,
-            help="a folder of input tables; if given several times, the first to have a table wins",
-        )
+        if "data_dir" in inspect.signature(job).parameters:
+            command.add_argument(
+                "--data",
+                action="append",
+                required=True,
+                help="a folder of input tables; of several, the first to have a table wins",
+            )
         command.add_argument("--output", required=_writes_tables(job), help="where to publish")
         command.add_argument("--master", help="a Spark master, unless spark-submit names one")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")

@@ -95,14 +95,31 @@ def with_broken_rules(rows: DataFrame, table: Table, parents: Mapping[str, DataF
     Every row that shares a key or a unique value is marked, since none has a better claim to it.
     ``parents`` holds the tables that this one refers to; their keys must be unique.
     """
-    columns, faults = rows.columns, row_faults(table)
-    flagged = rows
+    flagged, shared = flag_shared(rows, table, rows)
+    flagged, orphaned = flag_orphans(flagged, table, parents)
+    faults = row_faults(table) | shared | orphaned
+    return flagged.select(*rows.columns, all_fitting(faults).alias(BROKEN_RULES))
+
+
+def flag_shared(
+    rows: DataFrame, table: Table, claimants: DataFrame
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``rows`` with flags, and the rules broken by a key or value that several claimants have."""
+    faults = {}
     for rule, value in {"shared_key": table.key, "shared_unique_value": table.unique}.items():
         if value:
-            flagged = flag_matches(flagged, shared_values(rows, value).select(*value), rule)
+            rows = flag_matches(rows, shared_values(claimants, value).select(*value), rule)
             faults[rule] = F.col(rule)
+    return rows, faults
+
+
+def flag_orphans(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """``rows`` with flags, and the rules broken by a reference that ``parents`` do not meet."""
+    faults = {}
     for link in table.foreign_keys:
         found = f"_in_{link.parent.name}"
-        flagged = flag_matches(flagged, as_child_columns(parents[link.parent.name], link), found)
+        rows = flag_matches(rows, as_child_columns(parents[link.parent.name], link), found)
         faults[f"no_parent:{link.parent.name}"] = ~F.col(found) & ~any_null(link.columns)
-    return flagged.select(*columns, all_fitting(faults).alias(BROKEN_RULES))
+    return rows, faults

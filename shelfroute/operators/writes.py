@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfroute.functions.choices import any_of, first_fitting
+from shelfroute.functions.choices import all_fitting, any_of, first_fitting
 from shelfroute.model import Table, children_of
-from shelfroute.operators.constraints import BROKEN_RULES, with_broken_rules
+from shelfroute.operators.constraints import BROKEN_RULES, flag_orphans, flag_shared, row_faults
 from shelfroute.operators.joins import flag_matches, lookup, union_all, upsert
+from shelfroute.sources.scratch import materialize
 
 OLD_KEY = "old_key"
 ACCEPTED = ("inserted", "updated", "rekeyed")
@@ -19,16 +20,18 @@ ACCEPTED = ("inserted", "updated", "rekeyed")
 def judge_writes(
     tables: Mapping[str, DataFrame], target: Table, rows: DataFrame, *, may_rekey: bool = False
 ) -> DataFrame:
-    """Add ``broken_rules`` and an ``outcome`` to rows that are meant for ``target``.
+    """Add to the ``broken_rules`` of rows that are meant for ``target``, and give an ``outcome``.
 
     Each row has in ``old_key`` the key of the stored row that it replaces, or null if it is new. It
     is judged against the table as it stands, so a key that another row is about to give up still
     counts as taken. Keys never cascade on update: a row that anything refers to keeps its key.
+    Rows that are sound but claim the same key are all refused; an unsound row claims nothing.
     """
     key, old_key = F.struct(*target.key), F.col(OLD_KEY)
     parents = [link.parent for link in target.foreign_keys]
     keys = {table.name: tables[table.name].select(*table.key).distinct() for table in parents}
-    judged = with_broken_rules(rows, target, keys)
+    judged, orphaned = flag_orphans(rows, target, keys)
+    judged = _breaking(judged, row_faults(target) | orphaned)
 
     taken = []
     for owner, value in {"_key_owner": target.key, "_value_owner": target.unique}.items():
@@ -56,7 +59,17 @@ def judge_writes(
         },
         otherwise="rekeyed",
     )
-    return judged.select(*rows.columns, BROKEN_RULES, outcome.alias("outcome"))
+    alone = materialize(judged.select(*rows.columns, outcome.alias("outcome")))
+
+    is_sound = F.col("outcome").isin(*ACCEPTED)
+    flagged, shared = flag_shared(alone, target, alone.where(is_sound))
+    clashes = {rule: is_sound & condition for rule, condition in shared.items()}
+    outcome = first_fitting({"breaks_rule": any_of(clashes.values())}, F.col("outcome"))
+    return _breaking(flagged, clashes).select(*rows.columns, outcome.alias("outcome"))
+
+
+def _breaking(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumn(BROKEN_RULES, F.array_union(BROKEN_RULES, all_fitting(faults)))
 
 
 def apply_writes(stored: DataFrame, target: Table, verdicts: DataFrame) -> DataFrame:

@@ -41,13 +41,14 @@ def load_library(
         return version.write("load_report", _row_counts(spark, valid, quarantined))
 
 
-def create_empty_tables(spark: SparkSession, output_dir: str) -> None:
+def create_empty_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     """Publish the fifteen tables without any rows, for a library that starts from nothing."""
     no_rows = spark.range(0).select()
     with publishing(spark, output_dir) as version:
-        version.write_all(
+        written = version.write_all(
             {name: annotate(conform(no_rows, table), table) for name, table in TABLES.items()}
         )
+    return _row_counts(spark, written, {})
 
 
 def enforce_rules(

@@ -155,6 +155,14 @@ def visits(busstops: DataFrame) -> DataFrame:
     return STOP_FEED.clean(busstops, "town", "province", "stopdate").dropna().distinct()
 
 
+def timetable_parents(busstops: DataFrame) -> dict[str, DataFrame]:
+    """The keys of the two parents of users and loans that the live database does not export."""
+    return {
+        "municipalities": STOP_FEED.clean(busstops, "town", "province").distinct(),
+        "services": visits(busstops).withColumnRenamed("stopdate", "taskdate"),
+    }
+
+
 def users(loan_feed: DataFrame, busstops: DataFrame) -> DataFrame:
     """Each borrower as described by their earliest loan that can be matched to a bus stop.
 

@@ -11,21 +11,21 @@ from dataclasses import dataclass
 from datetime import date
 from string import Formatter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfroute.functions.choices import all_fitting
 from shelfroute.functions.dates import midnight
 from shelfroute.model import COPIES, LOANS, POSTS, TABLES, Table
 from shelfroute.operators.cascades import delete_cascading, judge_deletes
 from shelfroute.operators.constraints import BROKEN_RULES, conform
 from shelfroute.operators.joins import union_all
 from shelfroute.operators.writes import OLD_KEY, apply_writes, judge_writes
-from shelfroute.plans.catalog import loans_per_book
 from shelfroute.plans.changes.copies import deteriorates
-from shelfroute.plans.changes.posts import gate
-from shelfroute.plans.changes.read_counts import raise_counters, with_counter
+from shelfroute.plans.changes.posts import gate, lacks_text
+from shelfroute.plans.changes.read_counts import counters_after, with_counter
 from shelfroute.plans.loading.library import enforce_rules
-from shelfroute.plans.loading.normalise import staging
+from shelfroute.plans.loading.normalise import staging, timetable_parents
 from shelfroute.policy import EXPORT_DAY
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.parallel import for_each
@@ -51,7 +51,7 @@ class Insert:
         named = {name: tables[name] for _, name, _, _ in Formatter().parse(self.query) if name}
         given = stored.sparkSession.sql(self.query, **named)
         _require_columns(target, given.columns)
-        rows = with_counter(conform(given, target)).select(*_typed_like(stored))
+        rows = _typed_like(stored, target, with_counter(conform(given, target)))
         no_key = F.when(F.lit(False), F.struct(*target.key))
         verdicts = judge_writes(tables, target, rows.withColumn(OLD_KEY, no_key))
         if target is POSTS:
@@ -61,10 +61,8 @@ class Insert:
         verdicts = materialize(verdicts)
 
         changed = {self.table: apply_writes(stored, target, verdicts)}
-        if target is LOANS and "read_count" in tables["books"].columns:
-            inserted = verdicts.where(F.col("outcome") == "inserted")
-            reads = loans_per_book(tables["editions"], tables["copies"], inserted)
-            changed["books"] = raise_counters(tables["books"], reads)
+        if target is LOANS:
+            changed |= counters_after(tables, verdicts.where(F.col("outcome") == "inserted"))
         return _report_writes(verdicts, target), changed
 
 
@@ -89,7 +87,7 @@ class Update:
         if target is COPIES:
             stamp = F.when(deteriorates("old.copy_condition"), midnight(F.lit(today)))
             rows = rows.withColumn("deregistered", F.coalesce(stamp, "deregistered"))
-        rows = rows.select(*_typed_like(stored), OLD_KEY)
+        rows = _typed_like(stored, target, rows, OLD_KEY)
         may_rekey = any(name in target.key for name in self.set)
         verdicts = materialize(judge_writes(tables, target, rows, may_rekey=may_rekey))
         changed = {self.table: apply_writes(stored, target, verdicts)}
@@ -133,10 +131,16 @@ def edit_tables(
 ) -> DataFrame:
     """Apply edits in order, refusing whatever would break a rule or orphan a row.
 
-    Publishes the tables that were touched, and returns the outcome for every chosen row.
+    Where ``municipalities`` and ``services`` are not stored, users and loans must find theirs in
+    the timetable. Publishes the tables that were touched, and returns every chosen row's outcome.
     """
+    db = Database(spark, data_dir)
+    if absent := [edit.table for edit in edits if edit.table not in db]:
+        raise FileNotFoundError(f"no table {absent[0]} to edit")
+    stand_ins = timetable_parents(db["raw_busstops"]) if "raw_busstops" in db else {}
+    tables = ChainMap({}, {name: rows for name, rows in stand_ins.items() if name not in db}, db)
     with publishing(spark, output_dir) as version:
-        return _edit_and_write(ChainMap({}, Database(spark, data_dir)), edits, today, version)
+        return _edit_and_write(tables, edits, today, version)
 
 
 def load_and_edit_tables(
@@ -179,8 +183,14 @@ def _require_columns(table: Table, names: Sequence[str] | Mapping[str, str]) ->
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
 
 
-def _typed_like(stored: DataFrame) -> list[Column]:
-    return [F.col(field.name).cast(field.dataType) for field in stored.schema]
+def _typed_like(stored: DataFrame, target: Table, rows: DataFrame, *extra: str) -> DataFrame:
+    """Cast rows to the stored types, noting in ``broken_rules`` the values that will not do."""
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in stored.schema}
+    faults = {f"invalid:{name}": F.isnotnull(name) & F.isnull(typed[name]) for name in typed}
+    if target is POSTS:
+        faults["missing:post_text"] = lacks_text()
+    columns = [value.alias(name) for name, value in typed.items()]
+    return rows.select(*columns, *extra, all_fitting(faults).alias(BROKEN_RULES))
 
 
 def _report_writes(verdicts: DataFrame, target: Table) -> DataFrame:

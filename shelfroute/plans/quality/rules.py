@@ -11,7 +11,7 @@ from shelfroute.functions.choices import all_fitting, any_null, any_of, first_fi
 from shelfroute.model import TABLES, Table
 from shelfroute.operators import constraints
 from shelfroute.operators.joins import union_all
-from shelfroute.plans.loading.normalise import all_candidates, candidates, visits
+from shelfroute.plans.loading.normalise import all_candidates, candidates, timetable_parents
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.feeds import STOP_FEED
 from shelfroute.sources.publishing import publish, publishing
@@ -63,11 +63,7 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Find stored rows whose parent is missing. The timetable supplies towns and services."""
     db = Database(spark, data_dir)
-    tables = {
-        **{name: db[name] for name in STORED_TABLES},
-        "municipalities": STOP_FEED.clean(db["raw_busstops"], "town", "province").distinct(),
-        "services": visits(db["raw_busstops"]).withColumnRenamed("stopdate", "taskdate"),
-    }
+    tables = {name: db[name] for name in STORED_TABLES} | timetable_parents(db["raw_busstops"])
     return publish("foreign_key_violations", _orphans(STORED_TABLES, tables), output_dir)
 
 

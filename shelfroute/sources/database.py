@@ -41,6 +41,13 @@ LOG_SCHEMAS = {
         copy_condition=TEXT,
         remarks=TEXT,
     ),
+    "key_edits": _schema(
+        edit_id=T.LongType(),
+        table_name=TEXT,
+        kind=TEXT,
+        row_key=T.ArrayType(TEXT),
+        new_key=T.ArrayType(TEXT),
+    ),
 }
 
 SCHEMAS = {

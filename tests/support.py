@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfroute.sources.database import SCHEMAS
@@ -31,6 +32,7 @@ FILE_NAMES = {
         "desk_requests",
         "new_posts",
         "copy_changes",
+        "key_edits",
     )
 }
 
@@ -173,6 +175,19 @@ def executed_plan(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def plans_of_writes():
+    """Collects the plan of every table that is written, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_note):
+        yield plans
+
+
 @contextmanager
 def failing_write(table):
     """Makes a job stop when it gets to writing ``table``, and expects it to fail."""

@@ -44,6 +44,11 @@ def test_edits_are_read_from_a_file(spark, library, output_dir, tmp_path):
     assert rows(published(spark, output_dir, "copies"), "signature") == [("C1",)]
 
 
+def test_an_empty_library_can_be_created(spark, output_dir):
+    main(["create_empty_tables", "--output", output_dir], spark)
+    assert rows(published(spark, output_dir, "services")) == []
+
+
 def test_a_job_that_writes_tables_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["load_library", "--data", "feeds"])

@@ -15,6 +15,7 @@ from shelfroute.plans.maintenance.edits import (
     edit_tables,
     load_and_edit_tables,
 )
+from shelfroute.plans.maintenance.key_edits import apply_key_edits
 from shelfroute.plans.reports.collection import unlent_multilingual_books
 from shelfroute.sources.database import Database
 from tests.support import (
@@ -180,6 +181,92 @@ def test_edits_count_reads_gate_posts_and_deregister_copies(spark, library, outp
     assert rows(db["copies"], "signature", "deregistered") == [("C1", at(5, 0)), ("C2", None)]
 
 
+def test_stored_users_and_loans_find_their_parents_in_the_timetable(spark, library, output_dir):
+    data_dir = library(
+        raw_busstops=[visit(), visit(town="Brea")],
+        users=[user(), user("U2")],
+        copies=[copy()],
+        loans=[loan(), loan(user_id="U2", stopdate=day(-1))],
+    )
+    edits = [
+        Update("users", "true", {"town": "if(user_id = 'U1', 'Brea', 'Nowhere')"}),
+        Update("loans", "true", {"loan_minute": "5"}),
+    ]
+    report = edit_tables(spark, data_dir, output_dir, edits=edits)
+    assert rows(report, "step_number", "outcome", "detail") == [
+        (1, "breaks_rule", "no_parent:municipalities"),
+        (1, "updated", ""),
+        (2, "breaks_rule", "no_parent:services"),
+        (2, "updated", ""),
+    ]
+    db = Database(spark, [output_dir, data_dir])
+    assert rows(db["users"], "user_id", "town") == [("U1", "Brea"), ("U2", "Alba")]
+    assert rows(db["loans"], "user_id", "loan_minute") == [("U1", 5), ("U2", 0)]
+
+
+def test_a_bad_row_is_refused_alone_and_blocks_no_other(spark, library, output_dir):
+    books = """
+        VALUES ('Dust', 'Bo', 'n/a'), ('Dust', 'Bo', '1999'), ('Rain', 'Cy', NULL)
+        AS new(title, author, pub_date)"""
+    posts = """
+        SELECT signature, user_id, stopdate, stopdate + 9 AS post_date,
+               explode(array('', ' ')) AS post_text FROM {loans}"""
+    edits = [Insert("books", books), Insert("posts", posts)]
+    report = edit_tables(spark, library(users=[user()], loans=[loan()]), output_dir, edits=edits)
+    assert rows(report.where("outcome <> 'inserted'"), "outcome", "detail") == [
+        ("breaks_rule", "invalid:pub_date"),
+        ("breaks_rule", "missing:post_text"),
+    ]
+    db = Database(spark, output_dir)
+    assert rows(db["books"], "title", "pub_date") == [("Dust", 1999), ("Rain", None)]
+    assert rows(db["posts"], "post_text") == [(" ",)]
+
+
+def test_a_log_of_key_edits_is_applied_children_first(spark, library, output_dir):
+    town = ["Alba", "Norte"]
+    script = [
+        ("books", "delete", ["Tides", "Ann"], None, "deleted"),
+        ("editions", "delete", ["I1"], ["ignored"], "deleted"),
+        ("copies", "delete", ["C1"], None, "deleted"),
+        ("copies", "delete", ["C1"], None, "superseded"),
+        ("copies", "rekey", ["C1"], ["C7"], "not_found"),
+        ("copies", "rekey", ["C2"], ["C1"], "rekeyed"),
+        ("copies", "rekey", ["C3"], ["C4"], "duplicate_key"),
+        ("copies", "rekey", ["C4"], ["too long"], "breaks_rule"),
+        ("editions", "delete", ["I2"], None, "blocked"),
+        ("editions", "rekey", ["I2"], ["I3"], "blocked"),
+        ("services", "delete", [*town, "2025-03-03"], None, "deleted"),
+        ("services", "delete", [*town, "2025-3-4"], None, "malformed"),
+        ("services", "delete", [*town, "2025-02-29"], None, "malformed"),
+        ("copies", "delete", [" C2"], None, "not_found"),
+        ("copies", "delete", ["C2", "C3"], None, "malformed"),
+        ("copies", "delete", [""], None, "malformed"),
+        ("copies", "delete", None, None, "malformed"),
+        ("copies", "rekey", ["C2"], ["C2"], "malformed"),
+        ("copies", "rekey", ["C2"], [None], "malformed"),
+        ("Copies", "delete", ["C2"], None, "malformed"),
+        ("copies", None, ["C2"], None, "malformed"),
+    ]
+    shelves = [("Tides", "I1", "C1"), *(("Dust", "I2", f"C{n}") for n in (2, 3, 4))]
+    data_dir = library(
+        raw_busstops=[visit(), visit(day(1))],
+        raw_catalog=[
+            dict(title=title, main_author="Ann", isbn=isbn, national_lib_id=isbn, signature=mark)
+            for title, isbn, mark in shelves
+        ],
+        key_edits=[
+            dict(edit_id=n, table_name=table, kind=kind, row_key=old, new_key=new)
+            for n, (table, kind, old, new, _) in [*enumerate(script)] * 2
+        ],
+    )
+    report = apply_key_edits(spark, data_dir, output_dir)
+    assert rows(report, "edit_id", "outcome") == [(n, edit[-1]) for n, edit in enumerate(script)]
+    db = Database(spark, output_dir)
+    assert rows(db["copies"], "signature", "isbn") == [("C1", "I2"), ("C3", "I2"), ("C4", "I2")]
+    assert rows(db["books"], "title") == [("Dust",)]
+    assert rows(db["services"], "taskdate") == [(day(1),)]
+
+
 def test_a_library_can_be_built_up_from_empty_tables(spark, output_dir):
     create_empty_tables(spark, output_dir)
     edition_of_each_book = """
