@@ -77,16 +77,14 @@ def stream_copy_changes(
     db, output = open_stream(spark, data_dir, output_dir, pacing)
 
     def apply(changes: DataFrame, version: Version) -> None:
-        touched = narrow_to(db["copies"], changes, "signature")
-        judged = materialize(with_refusal(changes, touched))
+        judged = materialize(with_refusal(changes, narrow_to(db["copies"], changes, "signature")))
         accepted = judged.where(F.col("reason").isNull()).drop("reason")
-        history = output.appended("accepted_changes", accepted.schema)
-        earlier = narrow_to(history, changes, "signature")
-        copies = changed_copies(touched, accepted.unionByName(earlier))
+        touched = narrow_to(db["copies"], accepted, "signature")
+        history = output.extend_history(version, "accepted_changes", accepted, F.hash("signature"))
+        copies = changed_copies(touched, narrow_to(history, accepted, "signature"))
         current = output.current("copies", db["copies"])
         version.write_all(
             {
-                "accepted_changes": accepted,
                 "refused_changes": judged.dropna(subset="reason"),
                 **output.updated(version, "copies", current, copies, COPIES.key),
             }

@@ -5,25 +5,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfroute.operators.joins import union_all
 from shelfroute.sources import files
 from shelfroute.sources.changesets import as_changes, changes_name, with_changes
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import Version, publishing, table_path, versions
 from shelfroute.sources.scratch import materialize, new_folder, scratch_scope
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HISTORY_PARTS = 32
+
+# Marks a version that holds all that later batches need, so that they open no older one.
+_REWRITTEN = "_REWRITTEN"
+
 
 @dataclass(frozen=True)
 class Pacing:
     """How a stream takes its input and how often it tidies its output."""
 
-    # Without a limit, one batch takes all the files that are waiting.
+    # Without a limit, one batch takes all the files that are waiting. Desk decisions always do.
     files_per_batch: int | None = None
     # With an interval such as "1 minute" the job keeps running until its query is stopped.
     interval: str | None = None
-    # A keyed table is written whole once in this many batches; the others write changed rows only.
+    # Keyed tables and histories are written whole once in this many batches, else only what is new.
     batches_per_rewrite: int = 32
 
 
@@ -38,6 +48,24 @@ class StreamOutput:
         self.folder = output_dir or new_folder(spark, "output")
         self.checkpoint = f"{self.folder}/_checkpoint"
         self.pacing = pacing
+        # The versions since the last rewrite, that one included, newest first.
+        self._recent: list[Version] = []
+        for version in reversed(versions(spark, self.folder)):
+            self._recent.append(version)
+            if files.exists(spark, f"{version.folder}/{_REWRITTEN}"):
+                break
+
+    @property
+    def last_version(self) -> Version | None:
+        return self._recent[0] if self._recent else None
+
+    @property
+    def next_batch(self) -> int:
+        return self.last_version.number + 1 if self.last_version else 0
+
+    def was_interrupted(self) -> bool:
+        """Whether Spark has already fixed the files of the next batch, in a run that stopped."""
+        return files.exists(self.spark, f"{self.checkpoint}/offsets/{self.next_batch}")
 
     def run(
         self,
@@ -58,17 +86,20 @@ class StreamOutput:
                     # Even a skipped batch must be read, or its ids would not enter the state. It
                     # then leaves the stream's own session, where adaptive execution is off.
                     batch = materialize(batch, self.spark)
-                if all(done.number != batch_id for done in versions(self.spark, self.folder)):
-                    with publishing(self.spark, self.folder, batch_id) as version:
-                        step(batch, version)
+                if batch_id < self.next_batch:
+                    return
+                with publishing(self.spark, self.folder, batch_id) as version:
+                    step(batch, version)
+                    if self._rewrites(version):
+                        files.create_empty(self.spark, f"{version.folder}/{_REWRITTEN}")
+                self._recent = [version] if self._rewrites(version) else [version, *self._recent]
 
         interval = self.pacing.interval
-        query = (
+        query = self._start(
             (stream.dropDuplicates([once_by]) if once_by else stream)
             .writeStream.foreachBatch(take)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
         try:
             query.awaitTermination()
@@ -83,9 +114,37 @@ class StreamOutput:
         paths = [table_path(done.folder, name) for done in versions(self.spark, self.folder)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.empty(schema)
 
+    def extend_history(
+        self, version: Version, name: str, rows: DataFrame, part: Column
+    ) -> DataFrame:
+        """Append ``rows`` under ``name``, and return them with the earlier rows of their parts.
+
+        ``part`` is a whole number, such as a day or a hash, that related rows have in common. Each
+        rewrite compacts the history into a folder per part, of which a batch opens only its own.
+        """
+        rows = version.write(name, rows)
+        if not self._recent:
+            return rows
+        part = F.pmod(F.coalesce(part, F.lit(0)), F.lit(HISTORY_PARTS)).cast("int")
+        appended, history = [version, *self._recent], []
+        compacted = table_path(appended[-1].folder, _history_name(name))
+        if files.exists(self.spark, compacted):
+            appended.pop()
+            schema = rows.withColumn("part", part).schema
+            history.append(self.spark.read.schema(schema).parquet(compacted))
+        paths = [table_path(done.folder, name) for done in appended]
+        history.append(self.spark.read.schema(rows.schema).parquet(*paths).withColumn("part", part))
+
+        whole = union_all(history)
+        if self._rewrites(version):
+            writer = whole.hint("rebalance", "part").write.partitionBy("part")
+            writer.parquet(table_path(version.folder, _history_name(name)))
+        touched_parts = rows.agg(F.collect_set(part)).first()[0]
+        return whole.where(F.col("part").isin(touched_parts)).drop("part")
+
     def current(self, name: str, initial: DataFrame) -> DataFrame:
         """A keyed table as it stands, which is ``initial`` until the first batch is published."""
-        published = Database(self.spark, self.folder)
+        published = self._published()
         return published.read(name, initial.schema) if name in published else initial
 
     def updated(
@@ -99,10 +158,30 @@ class StreamOutput:
     ) -> dict[str, DataFrame]:
         """What ``version`` must write for a keyed table to gain ``rows`` and lose ``removed``."""
         changes = as_changes(rows.select(*current.columns), removed, key, version.number)
-        if version.number % self.pacing.batches_per_rewrite:
+        if not self._rewrites(version) and name in self._published():
             return {changes_name(name): changes}
         return {name: with_changes(current, materialize(changes))}
 
+    def _published(self) -> Database:
+        return Database(self.spark, [version.folder for version in self._recent])
+
+    def _rewrites(self, version: Version) -> bool:
+        return version.number % self.pacing.batches_per_rewrite == 0
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """All the ids ever seen are too much for the heap, unless the session insists on it."""
+        if self.spark.conf.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(STATE_STORE_SETTING)
+
+
+def _history_name(name: str) -> str:
+    return f"{name}.history"
+
 
 def open_stream(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None, pacing: Pacing

@@ -1,7 +1,11 @@
+import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfroute.plans.changes.read_counts import book_read_counts
 from shelfroute.sources.database import Database
 from shelfroute.sources.publishing import publish, versions
 from shelfroute.streaming import desk, rules, sql
@@ -11,10 +15,15 @@ from tests.serial_desk import SerialDesk
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    at,
+    copy,
     failing_write,
+    loan,
     query,
+    request,
     rows,
     sql_for,
+    user,
     write_table,
 )
 
@@ -67,6 +76,13 @@ def test_batch_order_and_restarts_change_nothing(spark, crowded_dir, tmp_path, o
     assert_matches_sql(result, crowded_dir, sql_for(job, sql))
 
 
+@pytest.mark.parametrize("job", [desk.stream_desk_traffic, desk.stream_reservation_pickups])
+def test_compacting_the_history_changes_nothing(spark, crowded_dir, tmp_path, job):
+    Inbox(tmp_path, SOURCES[job]).deliver(2, 0, 1)
+    result = job(spark, [tmp_path, crowded_dir], pacing=Pacing(1, batches_per_rewrite=1))
+    assert_matches_sql(result, crowded_dir, sql_for(job, sql))
+
+
 @pytest.mark.parametrize("job", DECIDED_KINDS)
 def test_decisions_carry_over_from_batch_to_batch(spark, crowded_dir, tmp_path, output_dir, job):
     inbox = Inbox(tmp_path, "desk_requests", order="request_id")
@@ -78,6 +94,68 @@ def test_decisions_carry_over_from_batch_to_batch(spark, crowded_dir, tmp_path,
     assert_same_rows(rows(Database(spark, output_dir)["loans"]), expected.loan_rows())
 
 
+@pytest.mark.parametrize("job", DECIDED_KINDS)
+def test_a_backlog_in_order_of_arrival_is_decided_in_order_of_id(spark, crowded_dir, tmp_path, job):
+    inbox, output_dir = Inbox(tmp_path, "desk_requests", order="request_id"), str(tmp_path / "out")
+    book_read_counts(spark, crowded_dir, str(tmp_path / "counted"))
+    folders = [tmp_path, tmp_path / "counted", crowded_dir]
+    inbox.deliver(2)
+    with mock.patch.object(desk, "narrow_to", side_effect=OSError("simulated outage")):
+        with mock.patch.object(desk.Desk, "of", side_effect=OSError("simulated outage")):
+            with pytest.raises(Exception, match="simulated outage"):
+                job(spark, folders, output_dir, pacing=FILE_BY_FILE)
+    inbox.deliver(1, 0)
+    decisions = job(spark, folders, output_dir, pacing=FILE_BY_FILE)
+
+    expected = SerialDesk(crowded_dir, DECIDED_KINDS[job])
+    assert_same_rows(rows(decisions), expected.report(*decisions.columns))
+    marks = StreamOutput(spark, output_dir).appended("decisions", "overtaken boolean")
+    assert set(rows(marks)) == {(False,)}
+    after = [output_dir, *folders]
+    counters = rows(Database(spark, after)["books"], "title", "author", "read_count")
+    assert counters == rows(book_read_counts(spark, after))
+
+
+def test_an_overtaken_request_is_marked_and_meets_the_loans_as_they_stand(spark, library, tmp_path):
+    folders = [tmp_path, library(users=[user()], loans=[loan("C1"), loan("C2")])]
+    inbox, output_dir = tmp_path / "desk_requests.parquet", str(tmp_path / "out")
+    inbox.mkdir()
+    for number, returns in enumerate([{5: "C1"}, {1: "C1"}, {2: "C2", 5: "C1", 6: "C2"}]):
+        log = [request(n, "return", signature=signature) for n, signature in returns.items()]
+        write_table(inbox / f"{number}.parquet", "desk_requests", log)
+        desk.stream_returns(spark, folders, output_dir)
+    columns = "request_id long, outcome string, overtaken boolean"
+    assert rows(StreamOutput(spark, output_dir).appended("decisions", columns)) == [
+        (1, "nothing_open", True),
+        (2, "returned", True),
+        (5, "returned", False),
+        (6, "nothing_open", False),
+    ]
+    assert list(Path(output_dir, "_checkpoint", "state").rglob("*.zip")), "the state is in RocksDB"
+
+
+def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, library, tmp_path, output_dir):
+    folders = [tmp_path, library(copies=[copy("C1"), copy("C2")])]
+    (tmp_path / "copy_changes.parquet").mkdir()
+    for n, (signature, condition) in enumerate(zip(["C2", *["C1"] * 6], "WDGDDGV")):
+        change = dict(change_id=n, changed_at=at(n), signature=signature, copy_condition=condition)
+        write_table(tmp_path / f"copy_changes.parquet/{n}.parquet", "copy_changes", [change])
+        os.utime(tmp_path / f"copy_changes.parquet/{n}.parquet", (n + 1, n + 1))
+    opened, extend_history = [], StreamOutput.extend_history
+
+    def noting_folders(*arguments):
+        history = extend_history(*arguments)
+        paths = rows(history.select(F.input_file_name()))
+        opened.append(len({path.rpartition("/")[0] for (path,) in paths}))
+        return history
+
+    pacing = Pacing(files_per_batch=1, batches_per_rewrite=2)
+    with mock.patch.object(StreamOutput, "extend_history", noting_folders):
+        result = rules.stream_copy_changes(spark, folders, output_dir, pacing=pacing)
+    assert opened[3:] == [2, 3, 2, 3]
+    assert rows(result, "copy_condition", "deregistered") == [("V", at(3)), ("W", None)]
+
+
 def test_a_batch_that_failed_half_way_is_taken_again(spark, crowded_dir, tmp_path, output_dir):
     inbox, folders = Inbox(tmp_path, "copy_changes"), [tmp_path, crowded_dir]
     pacing = Pacing(files_per_batch=1, batches_per_rewrite=2)
