@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -13,6 +14,7 @@ from tests.support import (
     edition,
     executed_plan,
     loan,
+    plans_of_writes,
     query,
     records,
     rows,
@@ -49,9 +51,13 @@ REPORTS = [
 
 @pytest.mark.parametrize("job", REPORTS)
 def test_report_matches_its_sql(spark, data_dir, job):
-    report = job(spark, data_dir)
+    with plans_of_writes() as plans:
+        report = job(spark, data_dir)
     assert_matches_sql(report, data_dir, sql_for(job, sql))
-    assert not any(slow in executed_plan(report) for slow in ("Cartesian", "NestedLoop", "Python"))
+    slow = r"\w*(?:Cartesian|NestedLoop|Python|InArrow|InPandas)\w*"
+    tallies = {"FlatMapGroupsInArrow", "FlatMapCoGroupsInArrow"}
+    allowed = tallies if job is links.co_borrowed_books else set()
+    assert set(re.findall(slow, "".join([*plans, executed_plan(report)]))) <= allowed
 
 
 @pytest.mark.parametrize("job", REPORTS)
