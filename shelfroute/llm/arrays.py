@@ -20,7 +20,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive runs of items whose sizes sum to ``limit`` at most; a larger item stands alone."""
+    """Runs of items whose sizes sum to ``limit`` at most; a larger item stands alone."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)

@@ -1,8 +1,8 @@
 """A BM25 inverted index over a corpus, in shards of bounded size.
 
 Documents are dealt to shards by the MinHash of their terms, so two of them are routed alike with a
-probability equal to the overlap of their vocabularies. Every shard weighs terms by the statistics of
-the whole corpus.
+probability equal to the overlap of their vocabularies. Every shard weighs terms by the statistics
+of the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from shelfroute.llm.arrays import as_bytes, bounded_slices, offsets_of, ranges
 
 K1 = 1.2
 B = 0.75
-# Corpus statistics are kept per slot of a term's hash, which bounds what is collected and broadcast.
+# Statistics are kept per slot of a term's hash, which bounds what is collected and broadcast.
 SLOTS = 1 << 18
 # A document takes up at least this much of its shard, so that a shard never has too many.
 MIN_LOAD = 1024

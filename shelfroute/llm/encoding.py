@@ -1,7 +1,8 @@
 """Running a published tokenizer over Arrow arrays of text.
 
-Texts are cut where the tokenizer would cut them anyway: before a space or line break that leads into
-a word. That bounds the memory that a long text needs, and lets a batch encode each word only once.
+Texts are cut where the tokenizer would cut them anyway: before a space or line break that leads
+into a word. That bounds the memory that a long text needs, and lets a batch encode each word only
+once.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ _WORDS_PER_RUN = 256
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[list((string.ascii_letters + string.digits).encode())] = True
 _STARTS_WORD[0xC3:0xE1] = _STARTS_WORD[0xE4:] = True
-# Last bytes of a space and of U+2581, which SentencePiece writes for one. Their runs can be a token.
+# Last bytes of a space and of U+2581, SentencePiece's sign for one. Their runs can be a token.
 _ENDS_SPACE = (0x20, 0x81)
 # A tokenizer is cut only in ways that leave the ids of this text unchanged.
-_PROBE = "It's 12 345, in the  end.\nOf the\n\nthings:\n\n\n  \u00e9t\u00e9\t x \n\u6f22\u5b57 \u7684 a\r\nb ) c"
+_PROBE = "It's 12 345, in the  end.\nOf the\n\nthings:\n\n\n  été\t x \n漢字 的 a\r\nb ) c"
 
 # How byte-level BPE splits a text before merging.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -115,7 +116,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         for separator in self.separators:
             places = np.flatnonzero(data[1:-1] == separator) + 1
-            is_cut[places] = _STARTS_WORD[data[places + 1]] & ~np.isin(data[places - 1], _ENDS_SPACE)
+            before, after = data[places - 1], data[places + 1]
+            is_cut[places] = _STARTS_WORD[after] & ~np.isin(before, _ENDS_SPACE)
         # What follows the last byte of a text belongs to another one.
         is_cut[np.maximum(offsets - 1, 0)] = False
         is_cut[offsets] = True

@@ -1,8 +1,8 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
-Segmentation" (2009). Labelled pages tell the share *p* of each feature that lies in the main text. A
-word then scores -log(1 - p), which is positive, and a tag log(p), which is negative.
+Segmentation" (2009). Labelled pages tell the share *p* of each feature that lies in the main text.
+A word then scores -log(1 - p), which is positive, and a tag log(p), which is negative.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ _LEAST_SHARE = 0.001
 def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
     """Learn a weight per feature from the labelled ones among about ``sample_pages`` of ``pages``.
 
-    A page is labelled if exactly one element has the attribute ``data-main-text``, or else if it has
-    exactly one ``<article>``. There are fewer than 300 features; unseen ones keep their prior.
+    A page is labelled if exactly one element has the attribute ``data-main-text``, or else if it
+    has exactly one ``<article>``. There are fewer than 300 features; unseen ones keep their prior.
     """
     pages = pages.select("html")
     chosen = pages.where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages)
-    counts = map_texts(_count_features, "html", "array<struct<feature: string, n: long, main: long>>")
+    counts = map_texts(_count_features, "html", "array<struct<feature string, n long, main long>>")
     totals = (
         chosen.select(counts.alias("counts"))
         .select(F.inline("counts"))
@@ -45,7 +45,7 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str,
 
 
 def best_subsequence(scores: Iterable[float]) -> slice:
-    """The contiguous run with the highest sum: the first and shortest, and empty if none is above 0."""
+    """The first and shortest run with the highest sum; empty if no sum is above zero."""
     best, best_total, start, total = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if total <= 0:

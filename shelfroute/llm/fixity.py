@@ -1,8 +1,8 @@
 """Fixity audits of WARC replicas with Merkle trees.
 
-Each archive is hashed into a tree: its records, then ranges of 64 KiB, 4 MiB and 256 MiB of offsets,
-then its root. Trees are small and can be built where each replica lies. An audit compares the roots
-and opens only the branches that differ.
+Each archive is hashed into a tree: its records, then ranges of 64 KiB, 4 MiB and 256 MiB of
+offsets, then its root. Trees are small and can be built where each replica lies. An audit compares
+the roots and opens only the branches that differ.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ RANGE_BITS = (16, 22, 28, 63)
 # The tables of a tree, records first. All have ``archive``, ``offset``, ``length`` and ``digest``.
 Tree = Sequence[DataFrame]
 
+_BRANCH = ["archive", "parent"]
+
 
 def build_tree(spark: SparkSession, replica_dir: str, output_dir: str | None = None) -> Tree:
     """Hash the archives under ``replica_dir`` and publish their trees in ``output_dir``.
@@ -55,11 +57,10 @@ def suspect_records(trusted: Tree, replica: Tree) -> tuple[DataFrame, DataFrame]
     """The records of both trees in the smallest ranges that differ, found from the roots down."""
     nodes = trusted[-1], replica[-1]
     for level, bits in reversed(list(enumerate(RANGE_BITS))):
-        branches = materialize(_differing(*nodes).select("archive", F.col("offset").alias("parent")))
-        children = (tree[level].withColumn("parent", _range_start(bits)) for tree in (trusted, replica))
+        branches = materialize(_differing(*nodes).selectExpr("archive", "offset AS parent"))
         nodes = tuple(
-            lookup(rows, branches, ["archive", "parent"], "left_semi").drop("parent")
-            for rows in children
+            lookup(tree[level].withColumn("parent", _range_start(bits)), branches, _BRANCH, "semi")
+            for tree in (trusted, replica)
         )
     return nodes
 
@@ -71,9 +72,9 @@ def audit(trusted: Tree, replica: Tree) -> DataFrame:
     sound but ``moved``, for instance by a loss before it. ``offset``, ``length`` and ``digest`` are
     what the trusted tree has, and the columns ``found_...`` what the replica has.
 
-    The records of an archive that only one side has are all missing or unexpected. A record whose id
-    is damaged is both. Repeated records are paired in the order of their offsets. Two empty replicas
-    give no rows.
+    The records of an archive that only one side has are all missing or unexpected. A record whose
+    id is damaged is both. Repeated records are paired in the order of their offsets. Two empty
+    replicas give no rows.
     """
     differing = materialize(_differing(*suspect_records(trusted, replica)))
     by_content = _pair_off(differing, F.col("record.digest"))

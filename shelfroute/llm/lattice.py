@@ -57,7 +57,7 @@ class LatticeHash:
         return _on_grid(np.vstack([directions, random.uniform(0, 2, n_coordinates)]))
 
     def cells(self, units: np.ndarray, projection: np.ndarray) -> np.ndarray:
-        """A row of 64-bit keys per vector: in each table, its own cell and a neighbour per block."""
+        """64-bit keys for each vector: in every table, its own cell and a neighbour per block."""
         points = _on_grid(units) @ projection[:-1] + projection[-1]
         points = points.reshape(len(units), self.tables, self.blocks, 8)
         home = nearest_point(points)

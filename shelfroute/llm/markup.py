@@ -21,11 +21,11 @@ _BLOCKS = (_CONTAINERS | _FURNITURE | _CLOSED_BY_SIBLING).union(
 ) - {"button", "select"}
 # Words by which a class, an id or a role names something that is not the article.
 _FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs"
+    " comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar widget".split()
 )
 # A name such as ``has-sidebar`` or ``tag-social`` describes the layout or the topic.
 _DESCRIPTION = re.compile(r"(?:^|\s)(?:category|tag)[-_]\S*|(?<![a-z])(?:has|no|with|and)[-_]\S*")

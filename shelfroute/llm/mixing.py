@@ -30,7 +30,7 @@ _BAND_ROWS = 256
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix has ``volume`` times the corpus's words, and no document over ``max_copies`` times."""
+    """A mix has ``volume`` times the corpus's words, and ``max_copies`` of a document at most."""
 
     volume: float = 1.5
     max_copies: int = 2
@@ -48,9 +48,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataF
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Per row of ``docs``: how many ``copies`` of it, and so how many words, the mix has ``taken``.
 
-    ``weights`` has a ``source`` and its ``weight``. Sources share the volume by weight. A ``target``
-    stops at ``max_copies`` times its ``source_size``, and the excess is shared by the others. A source
-    without a positive weight is left out. ``inclusion`` is the document's chance of one more copy.
+    ``weights`` has a ``source`` and its ``weight``. Sources share the volume by weight. A
+    ``target`` stops at ``max_copies`` times its ``source_size``, and the excess is shared by the
+    others. A source without a positive weight is left out. ``inclusion`` is the document's chance
+    of one more copy.
 
     The null source is a source like any other. A document without words has size 0 and no copies.
     Draws depend on the seed, the id and the text alone, so reruns agree, and rows of a source that
@@ -101,7 +102,7 @@ def _odds(probability: Column) -> Column:
 
 
 def _ranked(sized: DataFrame, strata: DataFrame) -> DataFrame:
-    """Join documents to their strata, and add their ``inclusion`` probability and Pareto ``rank``."""
+    """Documents with their stratum, their ``inclusion`` probability and their Pareto ``rank``."""
     n_docs, n_drawn = F.col("n_docs"), F.col("n_drawn")
     favour = n_drawn * F.try_divide(F.col("size") * n_docs, F.col("words"))
     inclusion = F.coalesce(favour / (favour + (n_docs - n_drawn)), F.lit(0.0))
@@ -140,7 +141,7 @@ def _targets(totals: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     Assuming that the first k are full gives a level per unit of weight that is too low for every k
     but the right one, so the level is the highest of these.
     """
-    weights = weights.where(F.col("weight") > 0).groupBy(_origin()).agg(F.max("weight").alias("weight"))
+    weights = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").alias("weight"))
     sources = materialize(
         totals.groupBy("origin")
         .agg(F.sum("words").alias("source_size"))
@@ -160,7 +161,7 @@ def _targets(totals: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         F.lit(total_weight or 0) - F.col("full_weight"),
     )
     level = filling.agg(F.max(levels)).first()[0] or 0.0
-    return sources.select("origin", "source_size", F.least(capacity, level * weight).alias("target"))
+    return sources.withColumn("target", F.least(capacity, level * weight)).drop("weight")
 
 
 def _sample_sizes(totals: DataFrame, targets: DataFrame) -> DataFrame:
@@ -171,7 +172,8 @@ def _sample_sizes(totals: DataFrame, targets: DataFrame) -> DataFrame:
 
     def allot(state: Column, stratum: Column) -> Column:
         n_docs, words = stratum["n_docs"], stratum["words"].cast("double")
-        share = F.least(F.greatest(F.try_divide(state["wanted"], state["left"]), F.lit(0)), F.lit(1))
+        share = F.try_divide(state["wanted"], state["left"])
+        share = F.least(F.greatest(share, F.lit(0)), F.lit(1))
         # The sample leans to the longer documents, the less so the larger it is.
         mean = share * words / n_docs + (1 - share) * F.try_divide(stratum["squares"], words)
         n_drawn = F.coalesce(F.round(F.try_divide(share * words, mean)).cast("long"), F.lit(0))

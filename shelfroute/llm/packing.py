@@ -55,8 +55,9 @@ def pack_documents(
     32-bit numbers, the document's total in ``doc_tokens``, a ``sequence_id`` and its ``offset``
     there. Sequence ids are not consecutive.
 
-    A null or empty text is just ``end_id``. Ties go to the lower id, null first. Every row is packed,
-    repeated ones too, and a copy of a text joins that text's window only when nothing else is left.
+    A null or empty text is just ``end_id``. Ties go to the lower id, null first. Every row is
+    packed, repeated ones too, and a copy of a text joins that text's window only when nothing else
+    is left.
     """
     spark = docs.sparkSession
     load_encoder = ship_encoder(spark, tokenizer, by_ranks=True)
@@ -87,7 +88,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to the window, and the ``lengths`` of its pieces."""
+    """Each sequence with its ``ids``, padded to the window, and the ``lengths`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))

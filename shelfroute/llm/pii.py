@@ -110,7 +110,8 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
         year, month, day = (parts[2 * order.index(field)] for field in "ymd")
         names = MONTHS if month in MONTHS else [name[:3] for name in MONTHS]
         try:
-            old = date(int(year), names.index(month) + 1 if month in names else int(month), int(day))
+            month_number = names.index(month) + 1 if month in names else int(month)
+            old = date(int(year), month_number, int(day))
         except ValueError:
             continue
         if FIRST_DAY <= old <= LAST_DAY:
@@ -173,9 +174,9 @@ def pseudonymise(
     """Per row of ``docs``: ``doc_id``, the new ``text``, and a count ``n_<kind>`` for each kind.
 
     The kinds are email addresses, secrets, IBANs, payment cards, US social security numbers, IP
-    addresses, dates and phone numbers. A value has the same pseudonym however it is punctuated. Where
-    candidates overlap, the first valid one wins. ``backwards`` restores the values, except a date
-    written with the month's number first, whose pseudonym may be read with the day first.
+    addresses, dates and phone numbers. A value has the same pseudonym however it is punctuated.
+    Where candidates overlap, the first valid one wins. ``backwards`` restores the values, except a
+    date written with the month's number first, whose pseudonym may be read with the day first.
 
     ``key`` defaults to the setting ``spark.shelfroute.pseudonyms.secret``. Without either, a public
     key is used with a warning, and anyone can undo the result.

@@ -26,9 +26,10 @@ _MENU_LABEL = re.compile(
     r"|(?:next|previous) (?:page|post|article)|(?:log|sign) (?:in|out|up))\W*"
 )
 _NOTICE = re.compile(
-    r"all rights reserved|(?:privacy|cookie) policy|terms of (?:use|service)"
-    r"|(?:uses?|use of|accept(?: all)?) cookies|enable javascript|javascript is (?:disabled|required)"
-    r"|(?:subscribe to|sign up for) our newsletter|share this (?:article|page|post)|lorem ipsum"
+    r"all rights reserved|(?:privacy|cookie) policy|terms of (?:use|service)|lorem ipsum"
+    r"|(?:uses?|use of|accept(?: all)?) cookies|share this (?:article|page|post)"
+    r"|enable javascript|javascript is (?:disabled|required)"
+    r"|(?:subscribe to|sign up for) our newsletter"
 )
 # Marks that end a sentence or a clause in Latin, CJK, Arabic and Indic scripts.
 _SENTENCE_MARK = re.compile(r"[.!?:;…。！？：؟۔।]")
@@ -81,9 +82,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A line is removed if it is a menu or a link label (navigation), a stock notice or a repeat of an
     earlier line (boilerplate), or has no sentence mark, nothing but marks, or many runs such as
-    ``!!`` (punctuation). Blank lines stay. A document is ``base_failed`` if, before cleaning, it has
-    too few words or too many of them lie in five-word windows that occur twice. It is ``kept`` if it
-    is not, and the removed lines hold no more than the allowed share of its ``word_chars``.
+    ``!!`` (punctuation). Blank lines stay. A document is ``base_failed`` if, before cleaning, it
+    has too few words or too many of them lie in five-word windows that occur twice. It is ``kept``
+    if it is not, and the removed lines hold no more than the allowed share of its ``word_chars``.
 
     A value exactly at a limit passes. Null and empty texts measure zero and fail. Rows are judged
     on their own, so null ids and repeated rows make no difference.

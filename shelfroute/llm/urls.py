@@ -1,8 +1,8 @@
 """URL filtering by rules, and for the rest by trust and distrust spread over the host graph.
 
 Trust is personalised PageRank from trusted hosts along their links (Gyöngyi et al., "Combating Web
-Spam with TrustRank", 2004). Distrust runs from blocked hosts against the links, to those who link to
-them (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006). All of it is Spark SQL.
+Spam with TrustRank", 2004). Distrust runs from blocked hosts against the links, to those who link
+to them (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006). All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, and the ``rule`` that fits it with its ``verdict``.
+    """Per page: ``page_id``, ``host``, ``path``, and the fitting ``rule`` with its ``verdict``.
 
     A rule is a host and the start of a path, and also fits the host's subdomains. The longest rule
     wins; of equally long ones, one that blocks. Rules may be many, for they are joined by host.
@@ -97,9 +97,9 @@ def host_scores(
 ) -> DataFrame:
     """``trust``, ``distrust`` and ``verdict`` of every ``host`` that a seed's score reaches.
 
-    ``links`` has a ``source`` and a ``target`` host, and a repeated link weighs more. Links within a
-    host, or with a null or empty end, are ignored. ``seeds`` has a ``host``, its ``verdict`` and a
-    ``weight``, normally 1. What reaches a host that has no onward link is not handed on.
+    ``links`` has a ``source`` and a ``target`` host, and a repeated link weighs more. Links within
+    a host, or with a null or empty end, are ignored. ``seeds`` has a ``host``, its ``verdict`` and
+    a ``weight``, normally 1. What reaches a host that has no onward link is not handed on.
     """
     key = ["is_trust", "host"]
     edges = _edges(links, propagation.damping)
@@ -110,8 +110,8 @@ def host_scores(
     )
     scores = restarts
     for step in range(1, propagation.steps + 1):
-        handed_on = lookup(edges, scores, key, "inner").select(
-            "is_trust", F.col("next").alias("host"), (F.col("share") * F.col("score")).alias("score")
+        handed_on = lookup(edges, scores, key, "inner").selectExpr(
+            "is_trust", "next AS host", "share * score AS score"
         )
         scores = restarts.union(handed_on).groupBy(*key).agg(F.sum("score").alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:
@@ -142,8 +142,8 @@ def filter_urls(
     ``links`` default to the :func:`page_links`. Without ``seeds``, a host is trusted with the share
     of its pages that the rules allow, and distrusted with the share that they block.
 
-    A null URL, or one without ``://``, has an empty host and path. It is allowed, like any host that
-    no score reaches or whose scores tie. Every row is judged, whatever its id.
+    A null URL, or one without ``://``, has an empty host and path. It is allowed, like any host
+    that no score reaches or whose scores tie. Every row is judged, whatever its id.
     """
     ruled = materialize(apply_rules(pages, rules))
     if seeds is None:

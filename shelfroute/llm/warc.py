@@ -51,14 +51,14 @@ def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``archive``, ``offset``, ``length``, ``digest``, ``record_id`` and ``target_uri`` per record.
 
-    An archive is named by its path below ``folder``; the part files that Spark wrote into one folder
-    count as one, end to end. Offsets are those of the uncompressed bytes, and a compressed file ends
-    where it can no longer be read. A file without bytes has no records.
+    An archive is named by its path below ``folder``; the part files that Spark wrote into one
+    folder count as one, end to end. Offsets are those of the uncompressed bytes, and a compressed
+    file ends where it can no longer be read. A file without bytes has no records.
 
     Declared lengths may be what is damaged, so they are not trusted. A record runs from one version
-    line with a ``WARC-Record-ID`` to the next, and so every byte belongs to exactly one; bytes before
-    the first are a record without an id. The digest is the record's SHA-256, or a hash of those of
-    its parts if its payload quotes the start of a version line.
+    line with a ``WARC-Record-ID`` to the next, and so every byte belongs to exactly one; bytes
+    before the first are a record without an id. The digest is the record's SHA-256, or a hash of
+    those of its parts if its payload quotes the start of a version line.
     """
     lines = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).text(
         folder, lineSep=_MARKER

@@ -81,7 +81,8 @@ def test_lines_go_first_and_documents_that_lose_too_much_go_next(spark):
 def test_a_loss_exactly_at_the_limit_passes(spark):
     twelve_characters = "a b c d e f g h i j k."
     texts = [f"{twelve_characters}\n{'x' * n}" for n in (8, 9)]
-    assert rows(assess_quality(documents(spark, texts)), "doc_id", "kept") == [(0, True), (1, False)]
+    verdicts = assess_quality(documents(spark, texts))
+    assert rows(verdicts, "doc_id", "kept") == [(0, True), (1, False)]
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):

@@ -62,7 +62,8 @@ def test_scores_match_matrix_iteration(spark):
     found = np.zeros((n, 2))
     for host, *values in rows(scores, "host", "trust", "distrust"):
         found[int(host)] = values
-    assert found.T == pytest.approx(np.array([spread(counts, [1, 2]), spread(counts.T, [0])]), abs=1e-9)
+    expected = np.array([spread(counts, [1, 2]), spread(counts.T, [0])])
+    assert found.T == pytest.approx(expected, abs=1e-9)
 
 
 def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
