@@ -26,6 +26,7 @@ def test_totals_add_up_but_users_count_once(spark, library):
         ("province", "Norte", None, None, 2, 1, 3, 2),
         ("total", None, None, None, 2, 1, 3, 2),
         ("town", "Norte", "Alba", None, 2, 1, 2, 2),
+        ("town", "Norte", "Brea", None, 0, 0, 1, 1),
     ]
 
 
