@@ -1,11 +1,13 @@
 """Bringing together the members of hash buckets, without a row per pair or a task per hot bucket.
 
-A bucket is dealt into blocks, and every pair of its blocks becomes one *tile*: a row that holds the
-members of both. Whoever compares the members of a tile returns only enough links to connect them.
+This is an equality join of entries with themselves, on their bucket. A hot bucket is dealt into
+blocks, and every pair of its blocks becomes one *tile*. Whoever compares the members of a tile
+returns only enough links to connect them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,61 +15,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfroute.llm.arrays import offsets_of
-from shelfroute.operators.joins import lookup
 
-
-def in_shared_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
-    """The entries that are not alone in their ``bucket``, with its number of blocks."""
-    shared = (
-        entries.groupBy("bucket")
-        .count()
-        .where(F.col("count") > 1)
-        .select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("n_blocks"))
-    )
-    return lookup(entries, shared, "bucket", "inner")
-
-
-def as_tiles(entries: DataFrame, *payload: str) -> DataFrame:
-    """Join entries (``bucket``, ``n_blocks``, ``id`` and ``payload``) on equal buckets, by tiles."""
-    block, partner = F.col("block"), F.col("partner")
-    member = F.struct((block > partner).alias("is_second"), "id", *payload)
+def sorted_into_tiles(entries: DataFrame, *payload: str) -> DataFrame:
+    """Shuffle rows of ``bucket``, its ``n_blocks``, ``id`` and ``payload`` to their tiles."""
+    block, partner, n_blocks = F.col("block"), F.col("partner"), F.col("n_blocks")
+    tile = F.least(block, partner) * n_blocks + F.greatest(block, partner)
+    side = F.sign(block - partner).cast("byte")
     return (
-        entries.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .groupBy("bucket", F.least(block, partner), F.greatest(block, partner))
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.count_if(block <= partner).alias("left_stop"),
-            F.count_if(block < partner).alias("right_start"),
-        )
-        .select("members", "left_stop", "right_start")
+        entries.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .select("bucket", tile.alias("tile"), side.alias("side"), "id", *payload)
+        .repartition("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "side")
     )
 
 
 class Tiles(NamedTuple):
-    """A batch of tiles. Each compares ``members[start:left_stop]`` with ``[right_start:stop]``.
+    """Whole tiles. Each compares ``members[start:left_stop]`` with ``members[right_start:stop]``.
 
-    A block that meets itself is on both sides, so count a pair only if its right member comes later.
+    A block that meets itself is on both sides, so count a pair only if its right member comes
+    later.
     """
 
-    members: pa.StructArray
+    members: pa.RecordBatch
     starts: np.ndarray
     left_stops: np.ndarray
     right_starts: np.ndarray
     stops: np.ndarray
 
 
-def unpack_tiles(batch: pa.RecordBatch) -> Tiles:
-    offsets = offsets_of(batch["members"].value_lengths().to_numpy())
-    starts = offsets[:-1]
-    return Tiles(
-        batch["members"].flatten(),
-        starts,
-        starts + batch["left_stop"].to_numpy(),
-        starts + batch["right_start"].to_numpy(),
-        offsets[1:],
-    )
+def read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
+    """The tiles of a partition. The last one of each batch waits, as it may go on in the next."""
+    waiting = []
+    for batch in filter(len, batches):
+        members = pa.concat_batches([*waiting, batch])
+        changes = np.diff(members["bucket"].to_numpy()) | np.diff(members["tile"].to_numpy())
+        starts = np.append(0, np.flatnonzero(changes) + 1)
+        if len(starts) > 1:
+            yield _tiles(members[: starts[-1]], starts)
+        waiting = [members[starts[-1] :]]
+    yield from (_tiles(members, np.array([0, len(members)])) for members in waiting)
+
+
+def _tiles(members: pa.RecordBatch, offsets: np.ndarray) -> Tiles:
+    sides = members["side"].to_numpy()
+
+    def count(side: int) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(sides == side), offsets))
+
+    starts, stops = offsets[:-1], offsets[1:]
+    return Tiles(members, starts, stops - count(1), starts + count(-1), stops)
 
 
 def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.llm.arrays import offsets_of
-from shelfroute.llm.buckets import as_tiles, in_shared_buckets, lowest_connected, unpack_tiles
+from shelfroute.llm.buckets import Tiles, lowest_connected, read_tiles, sorted_into_tiles
 from shelfroute.llm.lattice import LatticeHash
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.joins import lookup
@@ -34,8 +34,8 @@ def embedding_groups(
 
     Two rows are linked if they share a cell, their own or a probed one, and their cosine in double
     precision is at least ``min_cosine``. The default hashing finds over 99% of the pairs at 0.95
-    and practically all closer ones. ``n_links`` counts the rows linked directly, ``component_id`` is
-    the lowest id that links lead to, and a row is ``kept`` if that is its own.
+    and practically all closer ones. ``n_links`` counts the rows linked directly, ``component_id``
+    is the lowest id that links lead to, and a row is ``kept`` if that is its own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     vectors of different lengths never link. Repeated rows are copies, which link with each other
@@ -53,7 +53,7 @@ def embedding_groups(
     )
     found = materialize(
         _tiles(points, hashing, block_rows).mapInArrow(
-            lambda batches: (_verify(batch, min_cosine) for batch in batches),
+            lambda batches: (_verify(tiles, min_cosine) for tiles in read_tiles(batches)),
             "id binary, linked binary, n_links long",
         )
     )
@@ -100,15 +100,17 @@ def _tiles(points: DataFrame, hashing: LatticeHash, block_rows: int) -> DataFram
         partial(_hash, hashing=hashing), "id binary, cells array<long>"
     )
     entries = materialize(cells).select("id", F.explode("cells").alias("bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     shared = (
-        in_shared_buckets(entries, block_rows)
+        lookup(entries, sizes, "bucket", "inner")
+        .withColumn("n_blocks", F.ceil(F.col("count") / block_rows))
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(F.struct("bucket", "n_blocks"))).alias("cells"))
     )
     placed = points.join(shared, "id").select("*", F.posexplode("cells").alias("place", "cell"))
     earlier = F.slice("cells.bucket", 1, F.col("place")).alias("earlier")
     payload = placed.select("cell.*", "id", "embedding", "copies", earlier)
-    return as_tiles(payload, "embedding", "copies", "earlier")
+    return sorted_into_tiles(payload, "embedding", "copies", "earlier")
 
 
 def _hash(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
@@ -132,15 +134,15 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _verify(batch: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
+def _verify(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
     """Count each member's links, and tie it to one member of its tile that they lead to.
 
     A pair may share many cells, and counts in the first of them only.
     """
-    members, *bounds = unpack_tiles(batch)
-    copies = members.field("copies").to_numpy()
-    values, value_offsets = _flattened(members.field("embedding"))
-    earlier, earlier_offsets = _flattened(members.field("earlier"))
+    members, *bounds = tiles
+    copies = members["copies"].to_numpy()
+    values, value_offsets = _flattened(members["embedding"])
+    earlier, earlier_offsets = _flattened(members["earlier"])
     n_links, linked = np.zeros(len(members), np.int64), np.arange(len(members))
 
     for start, left_stop, right_start, stop in zip(*(bound.tolist() for bound in bounds)):
@@ -156,7 +158,7 @@ def _verify(batch: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
             n_links[start:stop] = close @ copies[start:stop]
             linked[start:stop] = start + lowest_connected(size, *close.nonzero())
 
-    ids = members.field("id")
+    ids = members["id"]
     found = pa.record_batch({"id": ids, "linked": ids.take(linked), "n_links": n_links})
     return found.filter(n_links > 0)
 

@@ -1,14 +1,15 @@
 """Near-duplicate texts by SimHash, matched through deletion-variant signatures.
 
-Two fingerprints that differ in at most *k* bits, cut into *k* // 2 + 1 segments, have a segment that
-differs in at most one bit. They therefore agree on a variant of that segment in which one bit is a
-wildcard. Joining on the 64 variants of each fingerprint and verifying the distance finds every link.
+Two fingerprints that differ in at most *k* bits, cut into *k* // 2 + 1 segments, have a segment
+that differs in at most one bit. They therefore agree on a variant of that segment in which one bit
+is a wildcard. Joining on the 64 variants of each fingerprint and verifying the distance finds every
+link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.llm.arrays import bounded_slices, ranges
-from shelfroute.llm.buckets import as_tiles, in_shared_buckets, lowest_connected, unpack_tiles
+from shelfroute.llm.buckets import Tiles, lowest_connected, read_tiles, sorted_into_tiles
 from shelfroute.llm.texts import map_texts, whole_row
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.joins import lookup
@@ -56,12 +57,18 @@ def link_fingerprints(
     """Links that connect distinct ``fingerprint`` values just as all the close pairs would."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(batch, max_distance) for batch in batches)
-
-    entries = fingerprints.select(
-        F.col("fingerprint").alias("id"), F.inline(_variant_layout(max_distance))
-    ).select("id", F.expr("shiftleft((id >>> shift) & mask, 6) | wildcard").alias("bucket"))
-    return as_tiles(in_shared_buckets(entries, block_rows)).mapInArrow(verify, "a long, b long")
+        return (_spanning_links(tiles, max_distance) for tiles in read_tiles(batches))
+
+    # A bucket holds two values of a segment, so counting segments is enough to find the hot ones.
+    segments = _segments(fingerprints, max_distance)
+    hot_segments = segments.groupBy(segments.drop("id").columns).count()
+    hot_buckets = (
+        _variants(hot_segments.where(2 * F.col("count") > block_rows))
+        .groupBy("bucket")
+        .agg(F.ceil(F.sum("count") / block_rows).alias("n_blocks"))
+    )
+    entries = lookup(_variants(segments), materialize(hot_buckets), "bucket").fillna(1, "n_blocks")
+    return sorted_into_tiles(entries).mapInArrow(verify, "a long, b long")
 
 
 def simhash_groups(
@@ -126,22 +133,26 @@ def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _variant_layout(max_distance: int) -> Column:
-    """For each wildcard bit, the shift and the mask that give the rest of its segment."""
+def _segments(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint, as ``id``, with the ``start``, ``width`` and ``value`` of each segment."""
     n_segments = max(2, max_distance // 2 + 1)
     bounds = [BITS * segment // n_segments for segment in range(n_segments + 1)]
-    variants = [
-        f"named_struct('wildcard', {bit}L, 'shift', {start}, 'mask', {mask}L)"
-        for start, stop in zip(bounds, bounds[1:])
-        for bit in range(start, stop)
-        for mask in [(1 << stop - start) - 1 - (1 << bit - start)]
+    layout = [
+        F.struct(F.lit(start).alias("start"), F.lit(stop - start).alias("width"))
+        for start, stop in pairwise(bounds)
     ]
-    return F.expr(f"array({', '.join(variants)})")
+    segments = fingerprints.select(F.col("fingerprint").alias("id"), F.inline(F.array(*layout)))
+    return segments.withColumn("value", F.expr("(id >>> start) & ~(-1L << width)"))
+
+
+def _variants(segments: DataFrame) -> DataFrame:
+    """A row per bit of a segment; its ``bucket`` names that wildcard and holds the other bits."""
+    wildcards = segments.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+    return wildcards.withColumn("bucket", F.expr(f"(value & ~(1L << bit)) * {BITS} + start + bit"))
 
 
-def _spanning_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    tiles = unpack_tiles(batch)
-    values = tiles.members.field("id").to_numpy()
+def _spanning_links(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
+    values = tiles.members["id"].to_numpy()
     distinct, nodes = np.unique(values, return_inverse=True)
     n_left = tiles.left_stops - tiles.starts
     lefts = ranges(tiles.starts, n_left)
