@@ -10,14 +10,16 @@ from typing import NamedTuple
 # Labels the main text of a page that has no ``<article>`` element, or a misleading one.
 LABEL_ATTRIBUTE = "data-main-text"
 
+_NAME_WORDS = 4
 _CONTAINERS = set("article body center div form main section td".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select".split())
 _INVISIBLE = set("iframe noscript object script style svg template textarea title".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = set("dd dt li option td th".split())
-_BLOCKS = (_CONTAINERS | _FURNITURE | _CLOSED_BY_SIBLING).union(
-    "address blockquote caption details dl fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr ol p"
-    " pre summary table tr ul".split()
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (_CONTAINERS | _FURNITURE | _CLOSED_BY_SIBLING | _HEADINGS).union(
+    "address blockquote caption details dl fieldset figcaption figure".split(),
+    "hr ol p pre summary table tr ul".split(),
 ) - {"button", "select"}
 # Words by which a class, an id or a role names something that is not the article.
 _FURNITURE_NAMES = set(
@@ -81,6 +83,7 @@ def read_tokens(html: str) -> list[Token]:
 class _Element:
     plain_words = linked_words = words_below = n_paragraphs = prose = 0
     is_furniture = is_body = is_labelled = has_headline = False
+    opens_with_name: bool | None = None
 
     def __init__(self, name: str, attributes: dict, parent: _Element | None):
         self.name, self.attributes, self.parent = name, attributes, parent
@@ -90,8 +93,12 @@ class _Element:
 
     def is_called_furniture(self) -> bool:
         names = {self.name} & _FURNITURE
+        if self.name == "article" and self.parent.article:
+            names.add("comment")
         if self.attributes and self.name not in ("html", "body", "main", "h1"):
-            called = " ".join(self.attributes.get(key) or "" for key in ("class", "id", "role"))
+            # The id of a heading is usually made from its words.
+            keys = ("class",) if self.name in _HEADINGS else ("class", "id", "role")
+            called = " ".join(self.attributes.get(key) or "" for key in keys)
             called = _DESCRIPTION.sub(" ", re.sub("(?<=[a-z])(?=[A-Z])", "-", called).lower())
             names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", called))
             if re.search("(?:article|entry|post|story)[-_]+header", called):
@@ -115,9 +122,9 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p")
+            self._close("p")
         if tag == "a" or tag in _CLOSED_BY_SIBLING and self._current.block.name == tag:
-            self.handle_endtag(tag)
+            self._close(tag)
         element = _Element(tag, dict(attrs), self._current)
         self.elements.append(element)
         self.events.append((element, None))
@@ -127,6 +134,11 @@ class _Page(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("p", "br") and not self._open[tag]:
+            self.handle_starttag(tag, [])
+        self._close(tag)
+
+    def _close(self, tag: str) -> None:
         n_open = self._open[tag]
         while n_open and self._open[tag] == n_open:
             self.events.append((self._current, None))
@@ -138,6 +150,9 @@ class _Page(HTMLParser):
         if element.name in _INVISIBLE:
             return
         self.events.append((element, data))
+        if n_words and element.container.opens_with_name is None:
+            is_name = n_words <= _NAME_WORDS and element.block.name not in _HEADINGS
+            element.container.opens_with_name = is_name
         if self._open["a"]:
             element.block.linked_words += n_words
         elif n_words:
@@ -160,11 +175,13 @@ class _Page(HTMLParser):
                 element.is_invisible() or element.is_called_furniture() and not is_wrapper
             )
         shown = [element for element in elements if not element.is_furniture]
-        _largest_prose(root, shown).is_body = True
+        for element in _body_parts(_largest_prose(root, shown), shown):
+            element.is_body = True
         labels = [element for element in shown if LABEL_ATTRIBUTE in element.attributes]
         labels = labels or [element for element in shown if element.name == "article"]
+        replies = _replies(shown)
         for element in shown:
-            element.is_body |= element.parent.is_body
+            element.is_body |= element.parent.is_body and element not in replies
             element.is_labelled = element.parent.is_labelled or labels == [element]
 
 
@@ -182,5 +199,25 @@ def _largest_prose(root: _Element, shown: list[_Element]) -> _Element:
         is_titled = element.name != "body" and (element.has_headline or element.article)
         return element.prose * (4 if is_titled else 1)
 
-    best = max(reversed([root, *(e for e in shown if e is e.container)]), key=weight)
-    return best.article or best
+    return max(reversed([root, *(e for e in shown if e is e.container)]), key=weight)
+
+
+def _replies(shown: list[_Element]) -> set[_Element]:
+    """Sibling containers that each open with a name and go on with a text, as comments do."""
+    signed = [element for element in shown if element.opens_with_name and element.n_paragraphs > 1]
+    n_siblings = Counter(element.parent for element in signed)
+    return {element for element in signed if n_siblings[element.parent] > 1}
+
+
+def _body_parts(largest: _Element, shown: list[_Element]) -> list[_Element]:
+    """The article around a container, or else the container and those like it that continue it."""
+    style = largest.attributes.get("class")
+    if largest.article or largest.has_headline and not style:
+        return [largest.article or largest]
+    return [largest] + [
+        element
+        for element in shown
+        if (element.parent, element.name) == (largest.parent, largest.name)
+        and element.attributes.get("class") == style
+        and (style or element.n_paragraphs > 1 and 4 * element.prose > largest.prose)
+    ]

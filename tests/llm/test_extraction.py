@@ -26,6 +26,8 @@ LAYOUTS = {
     '<div id="comments">{comments}</div></div><div class="footer">{footer}</div></form>',
     "unnamed": "<div>{menu}</div><div>{notice}</div><div><h1>{title}</h1>{first}{rest}{menu}</div>"
     "<div>{advert}</div><div>{comments}</div><div>{footer}</div>",
+    "split": '<div class="a">{menu}</div><div><h1>{title}</h1><div class="b">{first}</div>'
+    '<aside>{advert}</aside><div class="b">{rest}</div><div class="c">{comments}</div></div>',
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}"
     "<tr><td>{footer}</table>",
 }
@@ -95,8 +97,10 @@ def test_labels_decide_what_is_extracted(spark):
         ("<div>" * 5000 + "Deep" + "</span>" * 5000, "Deep"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
         ("No markup", "No markup"),
+        ("Stray</p>ends</br>break", "Stray ends break"),
+        ('<article><h2 id="social">Life</h2>Is long<article>I agree</article>', "Life Is long"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_markup_details(markup, text):
     assert main_text(markup, {}) == text
