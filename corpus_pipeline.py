@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included, and an empty table passes
 through all of them.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfroute.llm.mixing import cyclic_weights, mix_documents
@@ -14,6 +18,7 @@ from shelfroute.llm.packing import pack_documents, with_checksums
 from shelfroute.llm.pii import pseudonymise_documents
 from shelfroute.llm.quality import clean_documents
 from shelfroute.llm.simhash import drop_near_duplicates
+from shelfroute.session import build_session
 from shelfroute.sources.database import Database
 from shelfroute.sources.publishing import publishing
 
@@ -39,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated ones too, and list the pieces with the checksums of their ids."""
+    """Pack every row, repeated ones too, into pieces with their ids and a checksum."""
     return with_checksums(pack_documents(docs))
 
 
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             docs = version.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where to publish the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)

@@ -104,15 +104,18 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = EN
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``ids_crc32`` in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """Add ``ids_crc32``, the unsigned CRC-32 of a piece's ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def retrieval_packing(
     spark: SparkSession, data_dir: DataDir, tokenizer: str | os.PathLike | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens and list where every piece went."""
-    return with_checksums(pack_documents(Database(spark, data_dir).read("documents"), tokenizer))
+    pieces = pack_documents(Database(spark, data_dir).read("documents"), tokenizer)
+    return with_checksums(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
