@@ -12,18 +12,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sorted_into_tiles(entries: DataFrame, *payload: str) -> DataFrame:
-    """Shuffle rows of ``bucket``, its ``n_blocks``, ``id`` and ``payload`` to their tiles."""
-    block, partner, n_blocks = F.col("block"), F.col("partner"), F.col("n_blocks")
-    tile = F.least(block, partner) * n_blocks + F.greatest(block, partner)
+def block_among(n_blocks: str) -> Column:
+    """Deals the entries of a bucket into that many blocks, numbered from 0."""
+    return F.pmod(F.xxhash64("id"), n_blocks)
+
+
+def sorted_into_tiles(
+    entries: DataFrame, block: Column, n_partners: Column, *payload: str
+) -> DataFrame:
+    """Send each entry's ``id`` and ``payload`` to meet the first ``n_partners`` blocks."""
+    partner = F.col("partner")
+    tile = F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)
     side = F.sign(block - partner).cast("byte")
     return (
-        entries.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        entries.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select("bucket", tile.alias("tile"), side.alias("side"), "id", *payload)
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "side")

@@ -1,7 +1,13 @@
-"""Near-duplicate embeddings: candidates from E8 lattice cells, verified by their cosine."""
+"""Near-duplicate embeddings: candidates from E8 lattice cells, verified by their cosine.
+
+Close vectors share many cells, and a pair counts only in the largest of them. Vectors that have met
+in a larger cell are therefore not brought together again, and most cells need no comparing at all.
+The core of a crowded cell is verified against its centre, so near copies cost no more than copies.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -11,7 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.llm.arrays import offsets_of
-from shelfroute.llm.buckets import Tiles, lowest_connected, read_tiles, sorted_into_tiles
+from shelfroute.llm.buckets import (
+    Tiles,
+    block_among,
+    lowest_connected,
+    read_tiles,
+    sorted_into_tiles,
+)
 from shelfroute.llm.lattice import LatticeHash
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.joins import lookup
@@ -22,6 +34,7 @@ MIN_COSINE = 0.95
 BLOCK_ROWS = 512
 
 _VECTORS_AT_ONCE = 512
+_ROUNDING = 1e-9
 
 
 def embedding_groups(
@@ -51,12 +64,13 @@ def embedding_groups(
             F.min("vec_id").alias("first_id"),
         )
     )
-    found = materialize(
-        _tiles(points, hashing, block_rows).mapInArrow(
-            lambda batches: (_verify(tiles, min_cosine) for tiles in read_tiles(batches)),
-            "id binary, linked binary, n_links long",
-        )
+    located = materialize(points.join(_shared_cells(points, hashing), "id"))
+    cliques = materialize(_cliques(located.where(F.col("crowd") > block_rows), min_cosine))
+    in_tiles = _tiles(located, cliques, block_rows).mapInArrow(
+        lambda batches: (_verify(tiles, min_cosine) for tiles in read_tiles(batches)),
+        "id binary, linked binary, n_links long",
     )
+    found = materialize(in_tiles.unionByName(_links_within(cliques)))
     roots = connected_components(found.select("id", "linked")).toDF("id", "root")
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = (
@@ -94,23 +108,98 @@ def _digest() -> Column:
     return F.when(is_usable, F.unhex(F.concat(*halves)))
 
 
-def _tiles(points: DataFrame, hashing: LatticeHash, block_rows: int) -> DataFrame:
-    """Send each vector to the cells that it shares, with the list of its ``earlier`` such cells."""
+def _shared_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """The ``cells`` that each vector is not alone in, largest first, and that one's ``crowd``."""
     cells = points.select("id", "embedding").mapInArrow(
         partial(_hash, hashing=hashing), "id binary, cells array<long>"
     )
     entries = materialize(cells).select("id", F.explode("cells").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = (
+    largest_first = F.sort_array(F.collect_set(F.struct("count", "bucket")), asc=False)
+    return (
         lookup(entries, sizes, "bucket", "inner")
-        .withColumn("n_blocks", F.ceil(F.col("count") / block_rows))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_set(F.struct("bucket", "n_blocks"))).alias("cells"))
+        .agg(largest_first["bucket"].alias("cells"), F.max("count").alias("crowd"))
+    )
+
+
+def _cliques(crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Vectors within half the linking angle of their crowd's centre, which all link each other.
+
+    A crowd spills over into several cells, so a cell follows the first cell of most of its members.
+    """
+    crowded = crowded.withColumn("first", F.col("cells")[0])
+    crowds = (
+        crowded.select(F.explode("cells").alias("bucket"), "first")
+        .groupBy("bucket", "first")
+        .count()
+        .groupBy("bucket")
+        .agg(F.bitwise_not(F.max_by("first", F.struct("count", "first"))))
+        .toDF("first", "clique")
+    )
+    units = lookup(crowded, crowds, "first").select(
+        "id", "copies", "clique", _unit(F.col("embedding")).alias("unit")
+    )
+    sums = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]
+    centres = (
+        units.select("clique", F.posexplode("unit"))
+        .groupBy("clique", "pos")
+        .agg(F.sum("col").alias("sum"))
+        .groupBy("clique")
+        .agg(_unit(sums).alias("centre"))
+    )
+    cosine = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    is_in_core = cosine > math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    # Sums depend on the order of addition, and a retried task must see the same centre.
+    return lookup(units, materialize(centres), "clique").where(is_in_core).drop("unit", "centre")
+
+
+def _unit(vector: Column) -> Column:
+    def divided_by(length: Column) -> Column:
+        return F.transform(vector, lambda value: F.try_divide(value, length))
+
+    return F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value), divided_by)
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("id").alias("linked"), F.sum("copies").alias("n"))
+    return lookup(cliques, totals, "clique").selectExpr("id", "linked", "n - copies AS n_links")
+
+
+def _tiles(located: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Send vectors, with their ``earlier`` cells, to the cells where they may meet new ones.
+
+    A clique counts as its members' first cell. In each cell, the largest party that has the same
+    earlier first cell is only compared with the rest.
+    """
+    members = located.join(cliques.drop("copies"), "id", "left").withColumn(
+        "cells", F.array_compact(F.array_prepend("cells", F.col("clique")))
+    )
+    visits = (
+        members.select("*", F.posexplode("cells").alias("place", "bucket"))
+        .where("bucket IS DISTINCT FROM clique")
+        .selectExpr("id", "place", "bucket", "if(place > 0, cells[0], NULL) AS party")
+    )
+    largest = F.max(F.when(F.isnotnull("party"), F.struct("count", "party")))
+    n_in_party = F.coalesce(largest["count"], F.lit(0))
+    plans = (
+        visits.groupBy("bucket", "party")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            largest["party"].alias("largest_party"),
+            F.ceil(n_in_party / block_rows).alias("party_blocks"),
+            F.ceil((F.sum("count") - n_in_party) / block_rows).alias("other_blocks"),
+        )
+        .where(F.col("other_blocks") > 0)
     )
-    placed = points.join(shared, "id").select("*", F.posexplode("cells").alias("place", "cell"))
-    earlier = F.slice("cells.bucket", 1, F.col("place")).alias("earlier")
-    payload = placed.select("cell.*", "id", "embedding", "copies", earlier)
-    return sorted_into_tiles(payload, "embedding", "copies", "earlier")
+    entries = lookup(visits, plans, "bucket", "inner").join(members, "id")
+    entries = entries.withColumn("earlier", F.slice("cells", 1, F.col("place")))
+    in_party, other_blocks = F.col("party") == F.col("largest_party"), F.col("other_blocks")
+    party_block = other_blocks + block_among("party_blocks")
+    block = F.when(in_party, party_block).otherwise(block_among("other_blocks"))
+    n_partners = other_blocks + F.when(in_party, 0).otherwise(F.col("party_blocks"))
+    return sorted_into_tiles(entries, block, n_partners, "embedding", "copies", "earlier")
 
 
 def _hash(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.llm.arrays import bounded_slices, ranges
-from shelfroute.llm.buckets import Tiles, lowest_connected, read_tiles, sorted_into_tiles
+from shelfroute.llm.buckets import (
+    Tiles,
+    block_among,
+    lowest_connected,
+    read_tiles,
+    sorted_into_tiles,
+)
 from shelfroute.llm.texts import map_texts, whole_row
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.joins import lookup
@@ -68,7 +74,8 @@ def link_fingerprints(
         .agg(F.ceil(F.sum("count") / block_rows).alias("n_blocks"))
     )
     entries = lookup(_variants(segments), materialize(hot_buckets), "bucket").fillna(1, "n_blocks")
-    return sorted_into_tiles(entries).mapInArrow(verify, "a long, b long")
+    tiles = sorted_into_tiles(entries, block_among("n_blocks"), F.col("n_blocks"))
+    return tiles.mapInArrow(verify, "a long, b long")
 
 
 def simhash_groups(
