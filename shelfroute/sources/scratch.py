@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfroute-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="shelfroute-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
