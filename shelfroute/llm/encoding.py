@@ -11,7 +11,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from shelfroute.llm.arrays import as_bytes, as_texts, bounded_slices, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
+BATCH_BYTES = 8 << 20
 
 _CALL_BYTES = 256 << 10
 _WORDS_PER_RUN = 256
@@ -96,20 +97,26 @@ class Encoder:
             if self.ids(pa.array([_PROBE]))[0].tolist() == expected:
                 break
 
-    def lengths(self, texts: pa.Array) -> np.ndarray:
+    def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text."""
         words, first_words = self._words(texts)
-        _, sizes = self._encode(words.dictionary)
-        return np.diff(offsets_of(sizes[words.indices.to_numpy()])[first_words])
+        sizes = [np.zeros(0, np.int64)]
+        for batch in _batches(words, batch_bytes):
+            sizes.append(self._encode(batch.dictionary)[1][batch.indices.to_numpy()])
+        return np.diff(offsets_of(np.concatenate(sizes))[first_words])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the offsets of the texts in them."""
         words, first_words = self._words(texts)
-        ids, sizes = self._encode(words.dictionary)
-        spelled = pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(words.indices)
+        parts = [pa.array([], pa.large_list(pa.uint32()))]
+        for batch in _batches(words, BATCH_BYTES):
+            ids, sizes = self._encode(batch.dictionary)
+            parts.append(pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(batch.indices))
+        spelled = pa.concat_arrays(parts)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[first_words]
 
-    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at every safe place, and the offsets of the texts among those words."""
         if self._prefix:
             texts = pa.array([text and self._prefix + text for text in texts.to_pylist()])
         data, offsets = as_bytes(texts)
@@ -122,7 +129,7 @@ class Encoder:
         is_cut[np.maximum(offsets - 1, 0)] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return as_texts(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+        return as_texts(data, cuts), np.searchsorted(cuts, offsets)
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each word has."""
@@ -145,6 +152,12 @@ class Encoder:
         return np.concatenate(ids), np.array(sizes, np.int64)
 
 
+def _batches(words: pa.Array, batch_bytes: int) -> Iterator[pa.DictionaryArray]:
+    """Batches of equal bytes, of which a long text spans several, each with its distinct words."""
+    for part in bounded_slices(np.diff(as_bytes(words)[1]), batch_bytes):
+        yield words[part].dictionary_encode()
+
+
 def _from_model(content: bytes) -> Encoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     # Most models lead whatever they are given with a space, which then stands for the word's own.

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.llm.arrays import bounded_slices
-from shelfroute.llm.encoding import ship_encoder
+from shelfroute.llm.encoding import BATCH_BYTES, ship_encoder
 from shelfroute.llm.texts import text_of
 from shelfroute.sources.database import Database, DataDir
 
-BATCH_BYTES = 8 << 20
 TOKEN_LIMIT = 1024
 
 
@@ -27,7 +26,8 @@ def count_tokens(
 
     ``tokenizer`` is a ``.json`` file for the tokenizers library or a ``.model`` file for
     SentencePiece. Counts equal that library's, without added special tokens, truncation or padding.
-    Nothing is shuffled: each task regroups its rows into batches of about ``batch_bytes``.
+    Nothing is shuffled: each task regroups its rows into batches of about ``batch_bytes``, and
+    spreads a longer text over several at boundaries that change no token.
 
     Null and empty texts count zero. Null ids and repeated rows are counted like any others.
     """
@@ -37,7 +37,7 @@ def count_tokens(
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
             for part in bounded_slices(sizes, batch_bytes):
-                n_tokens = load_encoder().lengths(batch["text"][part])
+                n_tokens = load_encoder().lengths(batch["text"][part], batch_bytes)
                 yield pa.record_batch(
                     {"doc_id": batch["doc_id"][part], "n_bytes": sizes[part], "n_tokens": n_tokens}
                 )

@@ -53,7 +53,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     An archive is named by its path below ``folder``; the part files that Spark wrote into one
     folder count as one, end to end. Offsets are those of the uncompressed bytes, and a compressed
-    file ends where it can no longer be read. A file without bytes has no records.
+    file ends where it can no longer be read, even if the fault is a passing one. A file without
+    bytes has no records.
 
     Declared lengths may be what is damaged, so they are not trusted. A record runs from one version
     line with a ``WARC-Record-ID`` to the next, and so every byte belongs to exactly one; bytes
