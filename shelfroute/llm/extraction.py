@@ -20,7 +20,7 @@ from shelfroute.sources.database import Database, DataDir
 
 SAMPLE_PAGES = 5000
 # The share assumed for each context, and for how many observations that assumption counts.
-PRIOR_SHARES = {"body": 0.9, "margin": 0.1, "links": 0.1}
+PRIOR_SHARES = {"body": 0.98, "margin": 0.02, "links": 0.1}
 PRIOR_STRENGTH = 4
 
 _LEAST_SHARE = 0.001

@@ -90,6 +90,7 @@ class _Element:
         self.block = self if name in _BLOCKS else parent.block
         self.container = self if name in _CONTAINERS else parent.container
         self.article = self if name == "article" else parent and parent.article
+        self.in_content = name in ("article", "main") or bool(parent and parent.in_content)
 
     def is_called_furniture(self) -> bool:
         names = {self.name} & _FURNITURE
@@ -103,7 +104,7 @@ class _Element:
             names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", called))
             if re.search("(?:article|entry|post|story)[-_]+header", called):
                 names.discard("header")
-        return bool(names - {"header"} if self.article else names)
+        return bool(names - {"header"} if self.in_content else names)
 
     def is_invisible(self) -> bool:
         style = self.attributes.get("style")

@@ -70,7 +70,8 @@ def test_weights_learned_on_one_layout_extract_held_out_pages_of_all(spark):
     assert weights["word p body"] > 100 * weights["word p margin"]
     for layout in LAYOUTS:
         held_out = [page(layout, seed) for seed in range(100, 200)]
-        assert sum(main_text(markup, weights) == text for markup, text in held_out) >= 95, layout
+        for tried in (weights, {}):
+            assert sum(main_text(markup, tried) == text for markup, text in held_out) >= 95, layout
 
 
 def test_labels_decide_what_is_extracted(spark):
