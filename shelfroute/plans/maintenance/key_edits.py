@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, MutableMapping
+from collections.abc import MutableMapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.functions.choices import any_of, first_fitting
-from shelfroute.model import DATE, TABLES, Table
+from shelfroute.model import DATE, TABLES, Table, children_of
 from shelfroute.operators.cascades import delete_cascading, judge_deletes
 from shelfroute.operators.constraints import BROKEN_RULES
 from shelfroute.operators.joins import lookup, union_all
@@ -16,7 +16,7 @@ from shelfroute.operators.writes import OLD_KEY, apply_writes, judge_writes
 from shelfroute.plans.loading.library import enforce_rules
 from shelfroute.plans.loading.normalise import staging
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.parallel import for_each
+from shelfroute.sources.parallel import InProgress, for_each
 from shelfroute.sources.publishing import publishing
 from shelfroute.sources.scratch import materialize
 
@@ -45,21 +45,43 @@ def apply_key_edits(
         with staging(db) as staged:
             tables, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))
 
-        known = edits.where(F.col("table_name").isin(*TABLES) & F.col("kind").isin(*_STEPS))
-        asked = set(map(tuple, known.select("table_name", "kind").distinct().collect()))
-        outcomes = [edits.select("edit_id", F.lit(None).cast("string").alias("outcome"))]
-        for table in reversed(TABLES.values()):
-            for kind, step in _STEPS.items():
-                if (table.name, kind) in asked:
-                    outcomes.append(_apply(step, _well_formed(edits, table, kind), table, tables))
-
-        outcome = F.coalesce(F.max("outcome"), F.lit("malformed"))
-        report = edits.select("edit_id", "table_name", "kind").join(
-            union_all(outcomes).groupBy("edit_id").agg(outcome.alias("outcome")), "edit_id"
-        )
+        report = edits.join(_apply_all(edits, tables), "edit_id", "left")
+        report = report.select("edit_id", "table_name", "kind", "outcome")
+        report = report.fillna("malformed", "outcome")
         return version.write_all({**tables, "key_edit_outcomes": report})["key_edit_outcomes"]
 
 
+def _apply_all(edits: DataFrame, tables: Tables) -> DataFrame:
+    """Edit ``tables`` children first, and side by side where they cannot affect each other."""
+    children_first = list(reversed(TABLES.values()))
+    known = edits.where(F.col("table_name").isin(*TABLES) & F.col("kind").isin(*_STEPS))
+    # At most two rows per table.
+    asked = set(map(tuple, known.select("table_name", "kind").distinct().collect()))
+    no_outcomes = edits.selectExpr("edit_id", "'' AS outcome").limit(0)
+
+    def edit(name: str) -> DataFrame:
+        table = TABLES[name]
+        for earlier in children_first[: children_first.index(table)]:
+            if _changed(earlier) & _consulted(table) or _changed(table) & _consulted(earlier):
+                outcomes.wait_for(earlier.name)
+        kinds = [kind for kind in _STEPS if (name, kind) in asked]
+        return union_all([no_outcomes, *(_apply(edits, kind, table, tables) for kind in kinds)])
+
+    with InProgress(edits.sparkSession) as outcomes:
+        outcomes.start(reversed(TABLES), edit)
+    return union_all(outcomes.values())
+
+
+def _changed(table: Table) -> set[Table]:
+    """The tables that edits to ``table`` can change."""
+    return {table}.union(*(_changed(child) for child, link in children_of(table) if link.cascades))
+
+
+def _consulted(table: Table) -> set[Table]:
+    children = {child for changed in _changed(table) for child, _ in children_of(changed)}
+    return {table, *children, *(link.parent for link in table.foreign_keys)}
+
+
 def _well_formed(edits: DataFrame, table: Table, kind: str) -> DataFrame:
     """The edits of one kind to one table whose keys can be read, with those keys typed."""
     is_readable = F.isnotnull(OLD_KEY) if kind == DELETE else F.col(OLD_KEY) != F.col("new_key")
@@ -83,20 +105,21 @@ def _as_key(column: str, table: Table) -> Column:
     return F.when(~is_malformed, F.struct(*parts))
 
 
-def _apply(step: Callable, edits: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def _apply(edits: DataFrame, kind: str, table: Table, tables: Tables) -> DataFrame:
     """Update ``tables`` by the first edit that names each row, and return all their outcomes."""
+    edits = _well_formed(edits, table, kind)
     firsts = edits.groupBy(OLD_KEY).agg(
         F.min("edit_id").alias("first_id"), F.min_by("new_key", "edit_id").alias("new_key")
     )
     rows = tables[table.name].withColumn(OLD_KEY, F.struct(*table.key)).join(firsts, OLD_KEY)
-    verdicts, changed = step(rows, table, tables)
+    verdicts, changed = _STEPS[kind](rows, table, tables)
     tables.update(for_each(edits.sparkSession, changed, lambda name: materialize(changed[name])))
     outcome = first_fitting(
         {"not_found": F.isnull("outcome"), "superseded": F.col("edit_id") != F.col("first_id")},
         otherwise=F.col("outcome"),
     )
     judged = lookup(edits, verdicts.select(OLD_KEY, "first_id", "outcome"), OLD_KEY)
-    return judged.select("edit_id", outcome.alias("outcome"))
+    return materialize(judged.select("edit_id", outcome.alias("outcome")))
 
 
 def _delete(rows: DataFrame, table: Table, tables: Tables) -> tuple[DataFrame, Tables]:
@@ -109,7 +132,7 @@ def _delete(rows: DataFrame, table: Table, tables: Tables) -> tuple[DataFrame, T
 def _rekey(rows: DataFrame, table: Table, tables: Tables) -> tuple[DataFrame, Tables]:
     moved = rows.withColumns({name: F.col("new_key")[name] for name in table.key})
     moved = moved.withColumn(BROKEN_RULES, F.array().cast("array<string>"))
-    verdicts = materialize(judge_writes(tables, table, moved, may_rekey=True))
+    verdicts = judge_writes(tables, table, moved, may_rekey=True)
     return verdicts, {table.name: apply_writes(tables[table.name], table, verdicts)}
 
 

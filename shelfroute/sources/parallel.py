@@ -30,9 +30,12 @@ class InProgress(Mapping[str, DataFrame]):
             target = inheritable_thread_target(self._spark)(action)
             self._futures[name] = self._pool.submit(copy_context().run, target, name)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def wait_for(self, name: str) -> DataFrame:
         return self._futures[name].result()
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.wait_for(name)
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._futures)
 
