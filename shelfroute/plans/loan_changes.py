@@ -25,11 +25,15 @@ class LoanChanges:
 
     def applied_to(self, loans: DataFrame) -> DataFrame:
         """The next table. Its closed rows, the bulk of it, pass by without a join."""
+        return loans.where(~is_open()).unionByName(self.applied_to_open(loans))
+
+    def applied_to_open(self, loans: DataFrame) -> DataFrame:
+        """What takes the place of the table's open rows."""
         leaves = _is_whole_row() | is_open()
         marks = self.changes.select(*KEY, "returned_at", leaves.alias("leaves"))
         staying = _unstamped(loans).join(marks, KEY, "left").where("leaves IS NOT TRUE")
         added = self.changes.where(_is_whole_row())
-        return union_all([loans.where(~is_open()), staying.drop("leaves"), added])
+        return added.unionByName(staying.drop("leaves"))
 
     def changed_rows(self, loans: DataFrame) -> DataFrame:
         """The rows that are added or closed, as they will stand."""

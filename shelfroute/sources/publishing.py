@@ -43,9 +43,9 @@ class Version:
         return self.spark.read.parquet(table_path(self.folder, name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as read back, so that using it computes nothing twice."""
+        """Write a table, or more of it, and read it back, so that nothing is computed twice."""
         path = table_path(self.folder, name)
-        rows.write.parquet(path)
+        rows.write.parquet(path, mode="append")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
