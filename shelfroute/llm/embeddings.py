@@ -54,21 +54,22 @@ def embedding_groups(
     vectors of different lengths never link. Repeated rows are copies, which link with each other
     and get the same result. A null id is the lowest of a component only if it has no other.
     """
-    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding", _digest().alias("id"))
+    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding", _digest())
     points = materialize(
-        vectors.where(F.col("id").isNotNull())
-        .groupBy("id")
+        vectors.dropna(subset="digest")
+        .groupBy("digest")
         .agg(
             F.any_value("embedding").alias("embedding"),
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first_id"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
     located = materialize(points.join(_shared_cells(points, hashing), "id"))
     cliques = materialize(_cliques(located.where(F.col("crowd") > block_rows), min_cosine))
     in_tiles = _tiles(located, cliques, block_rows).mapInArrow(
         lambda batches: (_verify(tiles, min_cosine) for tiles in read_tiles(batches)),
-        "id binary, linked binary, n_links long",
+        "id long, linked long, n_links long",
     )
     found = materialize(in_tiles.unionByName(_links_within(cliques)))
     roots = connected_components(found.select("id", "linked")).toDF("id", "root")
@@ -77,7 +78,7 @@ def embedding_groups(
         points.join(roots, "id", "left")
         .join(counts, "id", "left")
         .select(
-            "id",
+            "digest",
             "first_id",
             F.coalesce("root", "id").alias("root"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -85,7 +86,7 @@ def embedding_groups(
     )
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(vectors.drop("embedding"), lookup(linked, lowest, "root"), "id").select(
+    return lookup(vectors.drop("embedding"), lookup(linked, lowest, "root"), "digest").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -105,13 +106,13 @@ def _digest() -> Column:
     largest = F.greatest(F.array_max(values), -F.array_min(values))
     is_usable = (largest > 0) & (largest < float("inf")) & ~F.exists(values, F.isnull)
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(salt), values)), 16, "0") for salt in range(2)]
-    return F.when(is_usable, F.unhex(F.concat(*halves)))
+    return F.when(is_usable, F.unhex(F.concat(*halves))).alias("digest")
 
 
 def _shared_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
     """The ``cells`` that each vector is not alone in, largest first, and that one's ``crowd``."""
     cells = points.select("id", "embedding").mapInArrow(
-        partial(_hash, hashing=hashing), "id binary, cells array<long>"
+        partial(_hash, hashing=hashing), "id long, cells array<long>"
     )
     entries = materialize(cells).select("id", F.explode("cells").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
