@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,19 +68,28 @@ JOB_MODULES = (
 
 _JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "output_dir"])
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters)[:2] in _JOB_SIGNATURES
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    given = vars(_parser().parse_args(arguments))
-    job = JOBS[given["job"]]
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] in _JOB_SIGNATURES
+    }
+
+
+JOBS = jobs_in(JOB_MODULES)
+
+
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: Jobs = JOBS
+) -> None:
+    given = vars(_parser(offered).parse_args(arguments))
+    job = offered[given["job"]]
     options = {
         name: replace(default, **{field: given[field] for field in asdict(default)})
         if is_dataclass(default)
@@ -98,10 +108,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result.show(given["show"], truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfroute", description="Run a mobile library job.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfroute", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         if "data_dir" in inspect.signature(job).parameters:
