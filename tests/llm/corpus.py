@@ -1,11 +1,15 @@
 """Small corpora. Every text, address, number and credential in these tests is made up."""
 
 import random
+import re
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.support import plans_of_writes
+
 DOCUMENTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -63,6 +67,13 @@ def with_clashing_columns(table):
     return table.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+@contextmanager
+def staying_in_the_jvm():
+    with plans_of_writes() as plans:
+        yield
+    assert plans and not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
+
+
 def sample(sample_dir, name):
     return pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfroute.llm.mixing import Mix, cyclic_weights, mix_documents, plan_mix, source_mix
 from shelfroute.llm.texts import WORD
-from tests.llm.corpus import documents, sample, with_clashing_columns
+from shelfroute.sources.scratch import materialize
+from tests.llm.corpus import documents, sample, staying_in_the_jvm, with_clashing_columns
 from tests.support import records, rows
 
 
@@ -40,7 +41,8 @@ def assert_near_targets(plan, tolerance):
 
 
 def test_the_sample_comes_near_its_targets(spark, sample_dir):
-    plan = records(source_mix(spark, sample_dir))
+    with staying_in_the_jvm():
+        plan = records(materialize(source_mix(spark, sample_dir)))
     assert {row["doc_id"]: row["size"] for row in plan} == {
         row["doc_id"]: len(re.findall(WORD, row["text"])) for row in sample(sample_dir, "documents")
     }

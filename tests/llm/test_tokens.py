@@ -7,10 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfroute.cli import main
+from shelfroute.llm.__main__ import JOBS
 from shelfroute.llm.encoding import default_tokenizer, ship_encoder
 from shelfroute.llm.tokens import count_tokens, token_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, with_clashing_columns
-from tests.support import executed_plan, rows
+from tests.support import executed_plan, published, rows
 
 FRAGMENTS = [*" \n\t\r.'<aé1的\u00a0\u2581\u0301\u3000", "  ", "'s", " the", "<|endoftext|>"]
 
@@ -89,6 +91,12 @@ def test_counts_of_the_sample_need_no_shuffle(spark, sample_dir):
     )
 
 
+def test_counts_can_be_published_from_the_command_line(spark, sample_dir, output_dir):
+    main(["token_counts", "--data", sample_dir, "--output", output_dir], spark, JOBS)
+    n_docs = len(sample(sample_dir, "documents"))
+    assert published(spark, output_dir, "token_counts").where("n_tokens > 0").count() == n_docs
+
+
 def test_awkward_tables(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", None], ids=[1, 1, None]))
     assert rows(count_tokens(docs)) == [(1, 3, 2), (1, 3, 2), (None, 0, 0)]

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from shelfroute.llm.urls import Propagation, apply_rules, filter_urls, host_scores, rule_table
-from tests.llm.corpus import with_clashing_columns
-from tests.support import executed_plan, rows
+from shelfroute.sources.scratch import materialize
+from tests.llm.corpus import staying_in_the_jvm, with_clashing_columns
+from tests.support import rows
 
 PAGES = "page_id long, url string, html string"
 
@@ -78,12 +79,10 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     pages = [(0, f"http://{name}.test/", html) for name, html in anchors.items()]
     pages += [(None, "http://farm.test/ok", None), *[(None, None, "")] * 2]
     rules = [("allow", "good.test/"), ("block", "spam.test/"), ("allow", "farm.test/ok")]
-    judged = filter_urls(
-        with_clashing_columns(spark.createDataFrame(pages, PAGES)),
-        rule_table(spark, rules),
-        propagation=Propagation(steps=3),
-    )
-    assert "Python" not in executed_plan(judged)
+    pages = with_clashing_columns(spark.createDataFrame(pages, PAGES))
+    with staying_in_the_jvm():
+        judged = filter_urls(pages, rule_table(spark, rules), propagation=Propagation(steps=3))
+        judged = materialize(judged)
     assert rows(judged, "host", "path", "verdict") == [
         *[("", "", "allow")] * 2,
         ("cited.test", "/", "allow"),
