@@ -27,7 +27,7 @@ from shelfroute.llm.buckets import (
 )
 from shelfroute.llm.texts import map_texts, whole_row
 from shelfroute.operators.components import connected_components
-from shelfroute.operators.joins import lookup
+from shelfroute.operators.joins import lookup, union_all
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.scratch import materialize
 
@@ -104,11 +104,13 @@ def drop_near_duplicates(
     Null ids come last, a hash of the text breaks ties, and of rows equal in both any one stays.
     """
     grouped = _with_roots(_fingerprints(docs, shingle_words), max_distance)
-    survivors = grouped.groupBy("root").agg(F.min("first").alias("identity")).drop("root")
+    survivors = grouped.groupBy("root").agg(F.min("first").alias("identity"))
+    # One aggregation both joins and removes repeated rows, so the texts are shuffled only once.
     return (
-        docs.select(_identity(), whole_row())
-        .dropDuplicates(["identity"])
-        .join(survivors, "identity", "left_semi")
+        union_all([docs.select(_identity(), whole_row()), survivors])
+        .groupBy("identity")
+        .agg(F.any_value("row", ignoreNulls=True).alias("row"), F.count("root").alias("n_roots"))
+        .where(F.col("n_roots") > 0)
         .select("row.*")
     )
 
