@@ -2,7 +2,8 @@
 
 A candidate is replaced only if it validates: by its check digits, its ranges or the calendar. Its
 pseudonym validates too, and depends on nothing but the key and the value, so no table of values is
-kept and nothing is shuffled. Names and street addresses have no format and are not found.
+kept and nothing is shuffled. Names and street addresses have no format and are not found, nor are
+email addresses in scripts other than Latin, Greek, Cyrillic and Armenian.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import warnings
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase, digits
+from unicodedata import category
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +41,32 @@ _OCTETS = (range(10), range(10, 100), range(100, 256))
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 # Letters are split after F, so that a hexadecimal secret stays hexadecimal.
 _SECRET_ALPHABETS = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
+# What an address is written in: ASCII, and the Latin, Greek, Cyrillic and Armenian letters. Scripts
+# without spaces are left out, since nothing would tell an address from the prose around it.
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0587\u1e00-\u1fbc"
+_NAME = rf"{_LETTERS}0-9_\-"
+# The countries whose IBANs end with a whole group of four, by the number of groups in the account.
+# Only that number tells such an account from a currency code or a year after it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_ACCOUNT = "|".join(
+    [
+        *(rf"(?<=(?:{codes})\d\d)(?: ?[A-Z0-9]{{4}}){{{n}}}" for n, codes in _IBAN_GROUPS.items()),
+        r"(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4}",
+    ]
+)
 
 
 def _email(match: re.Match, cipher: Cipher) -> str:
+    cased = {letter for letter in match[0] if category(letter) in ("Ll", "Lu")}
+    alphabets = {digits, ascii_lowercase, *map(_alphabet_of, cased)}
     name, domain = (
-        cipher.characters("email", re.sub("[A-Z]+", _lower, part), ascii_lowercase, digits)
+        cipher.characters("email", re.sub("[A-Z]+", _lower, part), *alphabets)
         for part in match.group(1, 2)
     )
     pseudonym = f"{name}@{domain}{match[3]}"
@@ -129,6 +153,14 @@ def _lower(match: re.Match) -> str:
     return match[0].lower()
 
 
+@cache
+def _alphabet_of(letter: str) -> str:
+    """The letters of the same case in the same run of 128 code points."""
+    first = ord(letter) // 128 * 128
+    run = map(chr, range(first, first + 128))
+    return "".join(other for other in run if category(other) == category(letter))
+
+
 def _number(pattern: str) -> str:
     """A pattern that does not match inside a word, a longer number or a decimal fraction."""
     return rf"(?a:(?<![^\W_])(?<!\d\.){pattern}(?!\.?\d))"
@@ -138,7 +170,12 @@ def _number(pattern: str) -> str:
 _FORMATS = [
     (kind, re.compile(pattern), replace)
     for kind, pattern, replace in [
-        ("email", r"(?<![\w%+-])([\w.%+-]{1,64})@((?:[\w-]{1,63}\.){1,8})([^\W\d_]{2,24})", _email),
+        (
+            "email",
+            rf"(?<![{_NAME}%+])([{_NAME}.%+]{{1,64}})@"
+            rf"((?:[{_NAME}]{{1,63}}\.){{1,8}})([{_LETTERS}]{{2,24}})",
+            _email,
+        ),
         (
             "secret",
             r"((?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
@@ -147,7 +184,7 @@ _FORMATS = [
         ),
         ("secret", r"\b(AKIA|ASIA)([A-Z0-9]{16})", _secret),
         ("secret", r"\b(gh[pousr]_|xox[abp]-|[sr]k_live_)([A-Za-z0-9-]{16,})", _secret),
-        ("iban", r"\b([A-Z]{2})([0-9]{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4}))\b", _iban),
+        ("iban", rf"\b([A-Z]{{2}})([0-9]{{2}})({_ACCOUNT})\b", _iban),
         ("card", _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
         ("ssn", _number(r"(\d{3})-(\d{2})-(\d{4})"), _ssn),
         ("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
@@ -156,7 +193,8 @@ _FORMATS = [
         ("date", _number(r"(\d\d?)([-/.])(\d\d?)([-/.])(\d{4})"), _date),
         ("date", _number(rf"(\d\d?)([ -])({_MONTH})([ -])(\d{{4}})"), _date),
         ("date", _number(rf"({_MONTH})( )(\d\d?)(,? )(\d{{4}})"), _date),
-        ("phone", _number(r"(\+1[ .-]?|1[.-]|)((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})"), _phone),
+        ("phone", _number(r"(\+1[ .-]?|1[.-]|)(\(\d{3}\)[ .-]?\d{3}[ .-]\d{4})"), _phone),
+        ("phone", _number(r"(\+1[ .-]?|1[.-]|)(\d{3}[ .-]\d{3}[.-]\d{4})"), _phone),
         ("phone", _number(r"(\+1)((?:[ .()-]{0,2}\d){10})"), _phone),
         ("phone", _number(r"(\+7|\+[2-9]\d)((?:[ .()-]{0,2}\d){7,13})"), _phone),
     ]
