@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfroute.llm.texts import WORD, whole_row
@@ -204,7 +204,7 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
     """The rank of the last document drawn from each stratum that is only taken in part.
 
     No stratum is sorted. Its ranks are counted in bands of a few hundred documents, and only the
-    band in which the sample ends is put in order.
+    band in which the sample ends is put in order, with one row for all the documents that tie.
     """
     even_odds = F.col("rank") * _odds(F.col("n_drawn") / F.col("n_docs"))
     band = F.floor(even_odds / (1 + even_odds) * F.ceil(F.col("n_docs") / _BAND_ROWS))
@@ -214,11 +214,14 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
     last_bands = (
         running(bands, _STRATUM, ["band"], {"n_before": (F.sum, F.col("count"))})
         .where(place.between(1, F.col("count")))
-        .select(*_STRATUM, "band", place.cast("int").alias("place"))
+        .select(*_STRATUM, "band", place.alias("place"))
     )
     return (
         lookup(ranked, materialize(last_bands), [*_STRATUM, "band"], "inner")
-        .groupBy(*_STRATUM, "place")
-        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        .select(*_STRATUM, F.element_at("ranks", F.col("place")).alias("last_rank"))
+        .groupBy(*_STRATUM, "place", "rank")
+        .count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("rank")))
+        .where(F.col("reached") >= F.col("place"))
+        .groupBy(*_STRATUM)
+        .agg(F.min("rank").alias("last_rank"))
     )

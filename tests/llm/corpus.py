@@ -70,7 +70,7 @@ def with_clashing_columns(table):
 @contextmanager
 def staying_in_the_jvm():
     with plans_of_writes() as plans:
-        yield
+        yield plans
     assert plans and not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
 
 

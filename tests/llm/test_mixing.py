@@ -76,6 +76,17 @@ def test_each_stratum_takes_a_fixed_number_of_the_lowest_ranks(spark):
     assert Counter(doc_id for doc_id, in rows(mixed, "doc_id")) == copies
 
 
+def test_a_sample_that_ends_among_repeated_rows_takes_all_of_them(spark):
+    ids = [*range(10), *[10] * 5000]
+    docs = documents(spark, ["a b c"] * len(ids), ids)
+    with staying_in_the_jvm() as plans:
+        plan = rows(plan_mix(docs, cyclic_weights(docs)), "doc_id", "copies")
+    assert "collect_list(rank" not in "".join(plans)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12)
+    draws = dict(rows(docs.select("doc_id", bits)))
+    assert plan == [(doc_id, 1 + (draws[doc_id] <= draws[10])) for doc_id in ids]
+
+
 def test_awkward_tables(spark):
     texts = [None, " ", "a b", "a b", "w " * 100_000, "left out"]
     sources = ["empty", None, None, None, None, "unweighted"]
