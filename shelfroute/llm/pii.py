@@ -43,7 +43,7 @@ _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_00
 _SECRET_ALPHABETS = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
 # What an address is written in: ASCII, and the Latin, Greek, Cyrillic and Armenian letters. Scripts
 # without spaces are left out, since nothing would tell an address from the prose around it.
-_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0587\u1e00-\u1fbc"
+_LETTERS = r"A-Za-z\u00b5\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0588\u1e00-\u1fff"
 _NAME = rf"{_LETTERS}0-9_\-"
 # The countries whose IBANs end with a whole group of four, by the number of groups in the account.
 # Only that number tells such an account from a currency code or a year after it.
