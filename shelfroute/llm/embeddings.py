@@ -115,6 +115,9 @@ def _shared_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
         partial(_hash, hashing=hashing), "id long, cells array<long>"
     )
     entries = materialize(cells).select("id", F.explode("cells").alias("bucket"))
+    # Ranges of cell and id spread a hot cell over many tasks. Most entries go no further than this.
+    ordered = entries.repartitionByRange("bucket", "id").sortWithinPartitions("bucket")
+    entries = materialize(ordered.mapInArrow(_without_loners, "id long, bucket long"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     largest_first = F.sort_array(F.collect_set(F.struct("count", "bucket")), asc=False)
     return (
@@ -218,6 +221,13 @@ def _hash(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[p
                 yield pa.record_batch({"id": part["id"], "cells": cells.cast(pa.list_(pa.int64()))})
 
 
+def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop sorted entries that are alone in their cell. A batch's ends may have company beyond."""
+    for batch in filter(len, batches):
+        continues = np.concatenate([[True], np.diff(batch["bucket"].to_numpy()) == 0, [True]])
+        yield batch.filter(continues[:-1] | continues[1:])
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """In double precision and near length one, by powers of two, which changes no cosine."""
     vectors = vectors.astype(np.float64)
