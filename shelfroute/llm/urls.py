@@ -28,7 +28,10 @@ _STEPS_PER_CHECKPOINT = 5
 class Propagation:
     """Scores are in units of one seed, which starts with ``1 - damping`` of its own.
 
-    A host is blocked if its distrust is at least ``min_distrust`` and exceeds its trust.
+    A host is blocked if its distrust exceeds its trust and, undivided, is at least
+    ``min_distrust``. Undivided distrust is what it would have if every host handed its damped score
+    whole to each of its linkers. The floor thus spares hosts whose seeds are faint or far away, but
+    none for being one of many.
     """
 
     damping: float = 0.85
@@ -107,26 +110,37 @@ def host_scores(
         seeds.where(F.col("verdict").isin(VERDICTS) & (F.col("host") != ""))
         .groupBy((F.col("verdict") == ALLOW).alias("is_trust"), "host")
         .agg(((1 - propagation.damping) * F.max("weight")).alias("score"))
-    )
+    ).withColumn("undivided", F.col("score"))
     scores = restarts
     for step in range(1, propagation.steps + 1):
-        handed_on = lookup(edges, scores, key, "inner").selectExpr(
-            "is_trust", "next AS host", "share * score AS score"
+        handed_on = lookup(edges, scores, key, "inner").select(
+            "is_trust",
+            F.col("next").alias("host"),
+            (F.col("share") * F.col("score")).alias("score"),
+            (propagation.damping * F.col("undivided")).alias("undivided"),
         )
-        scores = restarts.union(handed_on).groupBy(*key).agg(F.sum("score").alias("score"))
+        sums = (F.sum(name).alias(name) for name in ("score", "undivided"))
+        scores = restarts.union(handed_on).groupBy(*key).agg(*sums)
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
 
-    def total(chosen: Column) -> Column:
-        # Rounding keeps the order of addition from deciding a tie.
-        return F.round(F.sum(F.when(chosen, F.col("score")).otherwise(0.0)), 10)
+    def total(chosen: Column, name: str = "score") -> Column:
+        # Rounding keeps the order of addition from deciding a tie. It is to significant digits, so
+        # that a score shared among very many hosts does not become zero.
+        exact = F.sum(F.when(chosen, F.col(name)).otherwise(0.0))
+        return F.format_string("%.9e", exact).cast("double")
 
-    distrust = F.col("distrust")
-    is_blocked = (distrust >= propagation.min_distrust) & (distrust > F.col("trust"))
+    is_trust, undivided = F.col("is_trust"), F.col("undivided")
+    is_blocked = (undivided >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
     return (
         scores.groupBy("host")
-        .agg(total(F.col("is_trust")).alias("trust"), total(~F.col("is_trust")).alias("distrust"))
+        .agg(
+            total(is_trust).alias("trust"),
+            total(~is_trust).alias("distrust"),
+            total(~is_trust, "undivided").alias("undivided"),
+        )
         .withColumn("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
+        .drop("undivided")
     )
 
 

@@ -1,6 +1,7 @@
 """All hosts here are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +96,32 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     ]
 
 
+def verdicts_by_group(spark, links, blocked, steps):
+    """Count the verdicts of hosts by the first label of their names."""
+    seeds = [(host, "block", weight) for host, weight in blocked.items()]
+    scores = host_scores(
+        spark.createDataFrame(links, "source string, target string"),
+        spark.createDataFrame(seeds, "host string, verdict string, weight double"),
+        Propagation(steps=steps),
+    )
+    return Counter((host.split(".")[0], found) for host, found in rows(scores, "host", "verdict"))
+
+
+@pytest.mark.parametrize("size", [10, 13, 10_000])
+def test_the_verdict_on_a_link_farm_does_not_depend_on_its_size(spark, size):
+    targets = {"direct": "spam", "hidden": "front", "mild": "mixed", "innocent": "faint"}
+    links = [(f"{farm}.{n}", target) for farm, target in targets.items() for n in range(size)]
+    links += [("front", "spam"), *(("front", f"decoy.{n}") for n in range(50))]
+    found = verdicts_by_group(spark, links, {"spam": 1.0, "mixed": 0.14, "faint": 0.01}, steps=2)
+    assert [found[farm, "block"] for farm in targets] == [size, size, size, 0]
+
+
+def test_distrust_that_is_shared_out_many_times_still_blocks(spark):
+    links = [(f"tier{tier + 1}.{n}", f"tier{tier}.0") for tier in range(4) for n in range(1000)]
+    found = verdicts_by_group(spark, links, {"tier0.0": 1.0}, steps=4)
+    assert found["tier4", "block"] == 1000
+
+
 def test_no_pages_and_no_rules(spark):
     pages, rules = spark.createDataFrame([], PAGES), rule_table(spark, [])
     assert rows(filter_urls(pages, rules, propagation=Propagation(steps=1))) == []
