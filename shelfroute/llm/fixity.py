@@ -21,7 +21,8 @@ from shelfroute.sources.scratch import materialize
 # From the records upwards: a node above them covers 2 ** bits bytes, and the last is the root.
 RANGE_BITS = (16, 22, 28, 63)
 
-# The tables of a tree, records first. All have ``archive``, ``offset``, ``length`` and ``digest``.
+# The tables of a tree, records first. All have ``archive``, ``offset``, ``length``, ``digest`` and
+# ``unreadable``, which is true of a node if it is of any record below.
 Tree = Sequence[DataFrame]
 
 _BRANCH = ["archive", "parent"]
@@ -40,8 +41,8 @@ def build_tree(spark: SparkSession, replica_dir: str, output_dir: str | None = N
             nodes = (
                 tree[-1]
                 .groupBy("archive", _range_start(bits))
-                .agg(F.sum("length"), hash_in_order("offset", child))
-                .toDF("archive", "offset", "length", "digest")
+                .agg(F.sum("length"), hash_in_order("offset", child), F.max("unreadable"))
+                .toDF("archive", "offset", "length", "digest", "unreadable")
             )
             tree.append(version.write(f"level_{level}", nodes))
     return tree
@@ -50,7 +51,11 @@ def build_tree(spark: SparkSession, replica_dir: str, output_dir: str | None = N
 def load_tree(spark: SparkSession, output_dir: str) -> Tree:
     """The trees that :func:`build_tree` last published in a folder."""
     version = latest(spark, output_dir)
-    return [version.read(f"level_{level}") for level in range(len(RANGE_BITS) + 1)]
+    tree = [version.read(f"level_{level}") for level in range(len(RANGE_BITS) + 1)]
+    if "unreadable" in tree[0].columns:
+        return tree
+    # A tree without the mark lists only what could be read, and can still be the trusted side.
+    return [nodes.withColumn("unreadable", F.lit(False)) for nodes in tree]
 
 
 def suspect_records(trusted: Tree, replica: Tree) -> tuple[DataFrame, DataFrame]:
@@ -72,6 +77,9 @@ def audit(trusted: Tree, replica: Tree) -> DataFrame:
     sound but ``moved``, for instance by a loss before it. ``offset``, ``length`` and ``digest`` are
     what the trusted tree has, and the columns ``found_...`` what the replica has.
 
+    A record that either side could not decompress is ``unreadable``, even if both have the same
+    damage, and its archive is never intact.
+
     The records of an archive that only one side has are all missing or unexpected. A record whose
     id is damaged is both. Repeated records are paired in the order of their offsets. Two empty
     replicas give no rows.
@@ -89,13 +97,13 @@ def audit(trusted: Tree, replica: Tree) -> DataFrame:
             by_content.where(is_pair).withColumn("status", F.lit("moved")),
             by_name.withColumn("status", status),
             _side_by_side(trusted[-1], replica[-1])
-            .where(expected["digest"] == found["digest"])
+            .where((expected["digest"] == found["digest"]) & ~_is_unreadable())
             .withColumn("status", F.lit("intact")),
         ]
     )
     return findings.select(
         "archive",
-        "status",
+        F.when(_is_unreadable(), "unreadable").otherwise(F.col("status")).alias("status"),
         *(F.coalesce(expected, found)[name].alias(name) for name in ("record_id", "target_uri")),
         *_location(expected, ""),
         *_location(found, "found_"),
@@ -119,7 +127,12 @@ def _side_by_side(expected: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _differing(expected: DataFrame, found: DataFrame) -> DataFrame:
-    return _side_by_side(expected, found).where("expected.digest IS DISTINCT FROM found.digest")
+    differs = F.expr("expected.digest IS DISTINCT FROM found.digest")
+    return _side_by_side(expected, found).where(differs | _is_unreadable())
+
+
+def _is_unreadable() -> Column:
+    return F.expr("expected.unreadable IS TRUE OR found.unreadable IS TRUE")
 
 
 def _pair_off(rows: DataFrame, key: Column) -> DataFrame:

@@ -1,0 +1,174 @@
+"""Reading gzip files member by member, so that damage to one hides none of the others."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import zlib
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import groupby, islice
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SUFFIX = ".gz"
+_MEMBER_START = b"\x1f\x8b\x08"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_CHUNK_BYTES = 1 << 14
+_SPOOL_BYTES = 1 << 25
+_BATCH_ROWS = 1000
+# Makes the text source hand over the compressed bytes, from any store and of any length.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": _SUFFIX,
+    # The same setting, as Hadoop's shaded client names it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": _SUFFIX,
+}
+_PART = "file string, position long, length long, digest binary, head binary, unreadable boolean"
+
+# The length and the SHA-256 of compressed bytes that could not be read.
+Damage = tuple[int, bytes]
+
+
+def is_gzip() -> Column:
+    """Whether a row of a file source comes from a file that :func:`read_parts` reads."""
+    return F.col("_metadata.file_name").endswith(_SUFFIX)
+
+
+def read_parts(spark: SparkSession, folder: str, marker: bytes, head_end: bytes) -> DataFrame:
+    """The content of the gzip files below ``folder``, cut before every ``marker``.
+
+    A part has its ``file``, ``position``, ``length``, ``digest`` and ``head``, which lies between
+    its marker and ``head_end``. A damaged member ends in an ``unreadable`` part, whose digest is
+    that of the compressed bytes up to the next sound one. So is its length, if it has no content.
+    """
+    lines = (
+        spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, **_AS_STORED)
+        .text(folder, lineSep="\n")
+        .where(is_gzip())
+        .select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+    )
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for file, stored in _files(batches):
+            for position, (part, damage) in enumerate(_cut(_inflate(stored), marker)):
+                body = part.removeprefix(marker)
+                n_stored, digest = damage or (0, hashlib.sha256(marker + body).digest())
+                head = body.partition(head_end)[0]
+                yield file, position, len(part) or n_stored, digest, head, damage is not None
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, names = describe(batches), _PART.split()[::2]
+        while some := list(islice(parts, _BATCH_ROWS)):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], names)
+
+    return lines.mapInArrow(in_batches, _PART)
+
+
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Join the lines of each file again, because reading has to go back after a fault."""
+    lines = (
+        line
+        for batch in batches
+        for line in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+    )
+    for (file, size), own in groupby(lines, key=lambda line: line[:2]):
+        with SpooledTemporaryFile(_SPOOL_BYTES) as stored:
+            # The text source drops a leading byte order mark; only the size tells if there was one.
+            stored.write(BOM_UTF8)
+            for _, _, line in own:
+                stored.write(line + b"\n")
+            start = len(BOM_UTF8) if stored.tell() >= len(BOM_UTF8) + size else 0
+            if stored.tell() - start not in (size, size + 1):
+                raise OSError(f"{file} was not read as its {size} stored bytes")
+            stored.truncate(start + int(size))
+            stored.seek(start)
+            yield file, stored
+
+
+def _inflate(stored: BinaryIO) -> Iterator[bytes | Damage | None]:
+    """The content in pieces. Each member's is followed by its damage, or None if it is sound."""
+    start, size = stored.tell(), stored.seek(0, os.SEEK_END)
+    while start < size:
+        # The end is found first, as decoding a damaged member may run on through sound ones.
+        sound_end = _sound_end(stored, start, size)
+        end = sound_end or _next_sound_member(stored, start + 1, size)
+        yield from _up_to_fault(_chunks(stored, start, end))
+        yield None if sound_end else (end - start, _digest(_chunks(stored, start, end)))
+        start = end
+
+
+def _chunks(stored: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+    stored.seek(start)
+    for at in range(start, end, _CHUNK_BYTES):
+        yield stored.read(min(_CHUNK_BYTES, end - at))
+
+
+def _sound_end(stored: BinaryIO, start: int, size: int) -> int | None:
+    """Where the member at ``start`` ends, if it is whole and its checksum holds."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    with suppress(zlib.error):
+        for chunk in _chunks(stored, start, size):
+            inflater.decompress(chunk)
+            if inflater.eof:
+                return stored.tell() - len(inflater.unused_data)
+    return None
+
+
+def _next_sound_member(stored: BinaryIO, start: int, size: int) -> int:
+    while start < size:
+        stored.seek(start)
+        found = stored.read(_CHUNK_BYTES + len(_MEMBER_START) - 1).find(_MEMBER_START)
+        if found >= 0 and _sound_end(stored, start + found, size):
+            return start + found
+        start += found + 1 if found >= 0 else _CHUNK_BYTES
+    return size
+
+
+def _up_to_fault(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    for chunk in chunks:
+        before = inflater.copy()
+        try:
+            yield inflater.decompress(chunk)
+        except zlib.error:
+            # A call that fails returns nothing, so what precedes the fault is read byte by byte.
+            with suppress(zlib.error):
+                for at in range(len(chunk)):
+                    yield before.decompress(chunk[at : at + 1])
+            return
+
+
+def _digest(chunks: Iterable[bytes]) -> bytes:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.digest()
+
+
+def _cut(
+    pieces: Iterable[bytes | Damage | None], marker: bytes
+) -> Iterator[tuple[bytes, Damage | None]]:
+    pending, n_sound = bytearray(), 0
+    for piece in pieces:
+        if isinstance(piece, bytes):
+            unsearched = max(1, len(pending) - len(marker) + 1)
+            pending += piece
+            while (at := pending.find(marker, unsearched)) > 0:
+                yield bytes(pending[:at]), None
+                del pending[:at]
+                unsearched, n_sound = 1, max(0, n_sound - at)
+            continue
+        if piece is not None:
+            if n_sound:
+                yield bytes(pending[:n_sound]), None
+            yield bytes(pending[n_sound:]), piece
+            pending.clear()
+        n_sound = len(pending)
+    if pending:
+        yield bytes(pending), None

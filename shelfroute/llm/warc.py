@@ -1,7 +1,7 @@
 """Writing WARC archives, and listing their records with offsets and digests.
 
-Both directions stream through Spark's text source, so no archive is ever held in memory and a large
-uncompressed one is read by many tasks.
+Both directions stream through Spark's text source, so no large archive is ever held in memory. An
+uncompressed one is read by many tasks, and a gzip file passes through its task's local disk.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfroute.llm import gzip_members
 from shelfroute.operators.joins import lookup
 from shelfroute.operators.running import running
 from shelfroute.sources import files
@@ -52,44 +53,29 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``archive``, ``offset``, ``length``, ``digest``, ``record_id`` and ``target_uri`` per record.
 
     An archive is named by its path below ``folder``; the part files that Spark wrote into one
-    folder count as one, end to end. Offsets are those of the uncompressed bytes, and a compressed
-    file ends where it can no longer be read, even if the fault is a passing one. A file without
+    folder count as one, end to end. Offsets are those of the uncompressed bytes. A file without
     bytes has no records.
 
+    A damaged member of a ``.gz`` file ends in a record that is marked ``unreadable`` and hashes the
+    compressed bytes, and reading resumes at the next member. Any other read error is raised.
+
     Declared lengths may be what is damaged, so they are not trusted. A record runs from one version
     line with a ``WARC-Record-ID`` to the next, and so every byte belongs to exactly one; bytes
     before the first are a record without an id. The digest is the record's SHA-256, or a hash of
     those of its parts if its payload quotes the start of a version line.
     """
-    lines = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).text(
-        folder, lineSep=_MARKER
-    )
-    value = F.col("value")
-    starts_header = F.substring(value, 1, 3).isin("0\r\n", "1\r\n")
-    header = F.when(starts_header, F.substring_index(value, _BLANK_LINE, 1))
-    parts = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.octet_length(value).cast("long").alias("length"),
-            F.unhex(F.sha2(F.concat(F.lit(_MARKER), value), 256)).alias("digest"),
-            _field(header, "WARC-Record-ID").alias("record_id"),
-            _field(header, "WARC-Target-URI").alias("target_uri"),
-        )
-    ).withColumn("archive", _archive_name(spark, folder))
-
-    # Every part but the first of its file is preceded by a marker.
-    firsts = parts.where(F.col("split") == 0).groupBy("file").agg(F.min("position").alias("first"))
-    marker_bytes = F.when(F.col("position") == F.col("first"), 0).otherwise(len(_MARKER))
-    parts = lookup(parts, firsts, "file").withColumn("length", F.col("length") + marker_bytes)
+    inflated = gzip_members.read_parts(spark, folder, _MARKER.encode(), _BLANK_LINE.encode())
+    inflated = inflated.select("*", F.lit(0).alias("split"), *_names(F.col("head").cast("string")))
+    parts = _text_parts(spark, folder).unionByName(materialize(inflated.drop("head")))
+    parts = parts.withColumn("archive", _archive_name(spark, folder))
+    starts_record = F.col("record_id").isNotNull() | F.col("unreadable")
     numbered = running(
         parts.where(F.col("length") > 0),
         "archive",
         ["file", "split", "position"],
         {
             "end": (F.sum, F.col("length")),
-            "number": (F.sum, F.col("record_id").isNotNull().cast("long")),
+            "number": (F.sum, starts_record.cast("long")),
         },
         inclusive=True,
     )
@@ -102,6 +88,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             digest.alias("digest"),
             F.max("record_id").alias("record_id"),
             F.max("target_uri").alias("target_uri"),
+            F.max("unreadable").alias("unreadable"),
         )
         .drop("number")
     )
@@ -113,6 +100,40 @@ def hash_in_order(order: str, value: Column | str) -> Column:
     return F.unhex(F.sha2(F.unhex(F.array_join(values, "")), 256))
 
 
+def _text_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches from one marker to the next, of all but the gzip files."""
+    lines = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(
+        folder, lineSep=_MARKER
+    )
+    value = F.col("value")
+    parts = materialize(
+        lines.where(~gzip_members.is_gzip()).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.octet_length(value).cast("long").alias("length"),
+            F.unhex(F.sha2(F.concat(F.lit(_MARKER), value), 256)).alias("digest"),
+            *_names(value),
+            F.lit(False).alias("unreadable"),
+        )
+    )
+
+    # Every part but the first of its file is preceded by a marker.
+    firsts = parts.where(F.col("split") == 0).groupBy("file").agg(F.min("position").alias("first"))
+    marker_bytes = F.when(F.col("position") == F.col("first"), 0).otherwise(len(_MARKER))
+    parts = lookup(parts, firsts, "file").withColumn("length", F.col("length") + marker_bytes)
+    return parts.drop("first")
+
+
+def _names(after_marker: Column) -> list[Column]:
+    starts_header = F.substring(after_marker, 1, 3).isin("0\r\n", "1\r\n")
+    header = F.when(starts_header, F.substring_index(after_marker, _BLANK_LINE, 1))
+    return [
+        _field(header, "WARC-Record-ID").alias("record_id"),
+        _field(header, "WARC-Target-URI").alias("target_uri"),
+    ]
+
+
 def _field(header: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 

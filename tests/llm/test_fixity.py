@@ -111,5 +111,47 @@ def test_a_broken_compressed_archive_is_read_as_far_as_it_goes(spark, tmp_path):
     assert 40 <= found.count() <= 51
 
 
+def test_reading_resumes_after_a_broken_member_and_never_calls_it_intact(spark, tmp_path):
+    sound = [gzip.compress(part, compresslevel=0) for part in numbered("r", 30)]
+
+    def broken(at):
+        member = bytearray(sound[1])
+        member[at] ^= 0xFF
+        return [sound[0], member, *sound[2:]]
+
+    pairs = {
+        "sound": (sound, sound),
+        "payload": (sound, broken(2000)),
+        "header": (sound[:3], broken(0)[:3]),
+        "overrun": (sound[:4], [sound[0], sound[1][:99], *sound[2:4]]),
+        "prefixed": (sound[:1], [b"\xef\xbb\xbf", sound[0]]),
+        "shared": (broken(2000), broken(2000)),
+        "tail": (broken(0), [*broken(0)[:-1], gzip.compress(record("r0029", b"other"))]),
+        "trusted": (broken(2000), sound),
+    }
+    folders = [
+        replica(tmp_path / str(side), {f"{name}.gz": pair[side] for name, pair in pairs.items()})
+        for side in (0, 1)
+    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        findings = audit_replica(spark, *folders)
+    assert rows(findings, "archive", "record_id", "status") == [
+        ("header.gz", "r0001", "missing"),
+        ("header.gz", "r0002", "moved"),
+        ("header.gz", None, "unreadable"),
+        ("overrun.gz", "r0001", "unreadable"),
+        ("overrun.gz", "r0002", "moved"),
+        ("overrun.gz", "r0003", "moved"),
+        ("payload.gz", "r0001", "unreadable"),
+        ("prefixed.gz", "r0000", "moved"),
+        ("prefixed.gz", None, "unreadable"),
+        ("shared.gz", "r0001", "unreadable"),
+        ("sound.gz", None, "intact"),
+        ("tail.gz", "r0029", "corrupt"),
+        ("tail.gz", None, "unreadable"),
+        ("trusted.gz", "r0001", "unreadable"),
+    ]
+
+
 def test_empty_replicas(spark, tmp_path):
     assert rows(audit_replica(spark, str(tmp_path), str(tmp_path))) == []
