@@ -120,13 +120,14 @@ def _tastes(own: DataFrame) -> DataFrame:
     """One ``taste`` per user.
 
     The most popular books each found a taste, and a user starts with the rarest of them that they
-    read. Then, in turns, each book votes for the taste that reads it most above expectation, and
-    each user adopts the taste with the most votes from their books.
+    read. For a user who read none, their own most popular book founds one. Then, in turns, each
+    book votes for the taste that reads it most above expectation, and each user adopts the taste
+    with the most votes from their books.
     """
     n_users, n_reads = own.agg(F.count_distinct("user_id"), F.count("*")).first()
     n_founders = 2 * math.isqrt(n_users)
     rarest_founder = F.max(F.when(F.col("book") <= n_founders, F.col("book")))
-    first_taste = F.coalesce(rarest_founder, F.lit(n_founders + 1))
+    first_taste = F.coalesce(rarest_founder, F.min("book"))
     tastes = own.groupBy("user_id").agg(first_taste.alias("taste"))
 
     surplus = F.col("count") - F.col("of_book") * (F.col("of_taste") / n_reads)

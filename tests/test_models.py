@@ -18,7 +18,9 @@ from shelfroute.sources.database import Database
 from tests.support import (
     at,
     book,
+    copy,
     day,
+    edition,
     loan,
     published,
     query,
@@ -190,6 +192,29 @@ def test_suggestions_when_few_books_are_left_to_read(spark, crowded_dir, output_
     check_suggestions(spark, crowded_dir, output_dir)
 
 
+def test_small_circles_of_readers_keep_their_own_tastes(spark, library):
+    # The large circle has all the popular books. Everybody read all of their circle's but one.
+    circles = {"A": (40, 20), "B": (4, 4), "C": (4, 4)}
+    reads = [
+        (f"{circle}-{reader}", f"{circle}{number}")
+        for circle, (n_readers, n_books) in circles.items()
+        for reader in range(n_readers)
+        for number in range(n_books)
+        if number != reader % n_books
+    ]
+    readers, titles = map(set, zip(*reads))
+    data_dir = library(
+        users=[user(reader) for reader in readers],
+        editions=[edition(title, title) for title in titles],
+        copies=[copy(title, title) for title in titles],
+        loans=[loan(title, reader, day(-300)) for reader, title in reads],
+    )
+    by_taste = recommend_books(spark, data_dir).where("score > 0 AND user_id NOT LIKE 'A%'")
+    assert rows(by_taste, "user_id", "title") == [
+        (f"{circle}-{number}", f"{circle}{number}") for circle in "BC" for number in range(4)
+    ]
+
+
 def test_following_links_best_first_finds_what_following_all_of_them_does(spark):
     rng, books = random.Random(7), range(1, 121)
     own = {f"U{size}": rng.sample(books, size) for size in (1, 2, 9, 60, 110, 117, 119, 120)}
