@@ -1,9 +1,23 @@
 """Run one operator on a data folder, as in ``python -m shelfroute.llm token_counts --data DIR``."""
 
 from shelfroute.cli import jobs_in, main
-from shelfroute.llm import embeddings, extraction, mixing, packing, pii, quality, simhash, tokens
+from shelfroute.llm import (
+    embeddings,
+    extraction,
+    manifest,
+    mixing,
+    packing,
+    periodic,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    tokens,
+)
 
-JOBS = jobs_in([extraction, quality, simhash, embeddings, pii, mixing, tokens, packing])
+CLEANING = [extraction, quality, periodic, simhash, embeddings, pii]
+ASSEMBLY = [mixing, tokens, packing, sharding, manifest]
+JOBS = jobs_in([*CLEANING, *ASSEMBLY])
 
 if __name__ == "__main__":
     main(offered=JOBS)
