@@ -41,7 +41,7 @@ def hypergeometric(
 
 
 def multivariate_hypergeometric(counts: Column, drawn: Column, stream: Column) -> Column:
-    """How many of each kind come up when ``drawn`` are taken out of an urn with these ``counts``."""
+    """How many of each kind come up when ``drawn`` are taken from an urn of these ``counts``."""
 
     def urn(total: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(total.alias("total"), wanted.alias("wanted"), taken.alias("taken"))

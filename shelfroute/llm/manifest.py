@@ -1,7 +1,7 @@
 """A Merkle manifest of a dataset, from which any document can be proved to belong to it.
 
-Each row is a leaf. The leaves of a group, in order of id, are hashed in runs of ``fanout`` until one
-node remains, the group's *subroot*, and the subroots likewise until the *root*. Inner nodes are
+Each row is a leaf. The leaves of a group, in order of id, are hashed in runs of ``fanout`` until
+one node remains, the group's *subroot*, and the subroots likewise until the *root*. Inner nodes are
 stored by content, as records from a digest to its children, so equal subtrees are kept once.
 
 A leaf's rank, written in base ``fanout``, spells the way down to it. Requests start at the root,
@@ -32,7 +32,7 @@ _NO_STEPS = "CAST(array() AS array<struct<before binary, after binary>>)"
 
 @dataclass(frozen=True)
 class Scheme:
-    """Which columns a leaf covers, which one groups the leaves, and how many children a node has."""
+    """The columns that a leaf covers, the one that groups leaves, and the children per node."""
 
     fields: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text")
     group: str = "lang"
@@ -57,8 +57,8 @@ class Manifest:
     """A published manifest. ``root`` is ``None`` if it has no leaves.
 
     ``leaves`` has each document's ``tree``, which is its group, and its ``rank`` there. ``trees``
-    has each group's ``subroot`` and ``rank``. ``nodes`` is partitioned by ``level``, counted from 1,
-    with the levels above the subroots after those of the tallest group.
+    has each group's ``subroot`` and ``rank``. ``nodes`` is partitioned by ``level``, counted from
+    1, with the levels above the subroots after those of the tallest group.
     """
 
     scheme: Scheme
@@ -125,7 +125,7 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
     wanted = materialize(wanted.selectExpr("0 AS tree", "rank", "tree AS member"))
     root = F.lit(manifest.root).cast("string")
     start = requests.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(0).alias("tree"), root.alias("digest"), F.expr(_NO_STEPS).alias("path")
+        F.expr("int(id) AS tree"), root.alias("digest"), F.expr(_NO_STEPS).alias("path")
     )
     subroots = _descend(manifest, wanted, start, manifest.top_levels)
     subroots = materialize(subroots.selectExpr("member AS tree", "digest", "path"))
@@ -241,9 +241,9 @@ def _hash_upwards(
                                  first -> slice(digests, first, {fanout}))"""
             node = f"(sha2(array_join(run, ''), 256) AS digest, run AS children, {level} AS level)"
             goes_on = f"size > {fanout ** levels.index(level)}"
-            bundles = bundles.withColumn(
-                f"level_{level}", F.expr(f"if({goes_on}, transform({runs}, run -> {node}), array())")
-            ).withColumn("digests", F.expr(f"if({goes_on}, level_{level}.digest, digests)"))
+            parents = F.expr(f"if({goes_on}, transform({runs}, run -> {node}), array())")
+            remaining = F.expr(f"if({goes_on}, level_{level}.digest, digests)")
+            bundles = bundles.withColumn(f"level_{level}", parents).withColumn("digests", remaining)
         records = F.concat(*[f"level_{level}" for level in band]).alias("records")
         top = F.col("digests")[0].alias("digest")
         members = materialize(bundles.select("tree", "size", "rank", top, records))

@@ -32,7 +32,7 @@ _PLACE_BITS = 33
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
-    """``rows`` with a ``shard`` and a ``slot`` in it, both from 0, every arrangement equally likely.
+    """``rows`` with a ``shard`` and a ``slot`` in it, from 0, every arrangement equally likely.
 
     Shards hold equally many rows, the first ones one more if need be, and slots have no gaps. No
     value is looked at, so nulls, long texts and repeated rows are dealt like any others, and no key
