@@ -27,6 +27,11 @@ def hour_start(instant: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, 60 * MICROS_PER_MINUTE))
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before a day."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a day's month."""
     return F.trunc(day, "month")

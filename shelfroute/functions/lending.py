@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfroute.functions.dates import MICROS_PER_MINUTE, midnight
-from shelfroute.policy import LOAN, RESERVATION, Terms
+from shelfroute.policy import DETERIORATED, LOAN, RESERVATION, Terms
 
 
 def is_loan() -> Column:
@@ -47,6 +47,11 @@ def in_service() -> Column:
     return F.col("deregistered").isNull()
 
 
+def deteriorates(previous_condition: str) -> Column:
+    """Whether ``copy_condition`` is a move into the deteriorated condition."""
+    return (F.col("copy_condition") == DETERIORATED) & (F.col(previous_condition) != DETERIORATED)
+
+
 def is_banned(day: Column | date) -> Column:
     """A ban includes its last day. Never null."""
     return F.coalesce(F.col("ban_up2") >= day, F.lit(False))

@@ -17,10 +17,15 @@ from shelfroute.functions.dates import midnight
 from shelfroute.policy import CONDITIONS
 
 TEXT, INT, DATE, TIMESTAMP = T.StringType(), T.IntegerType(), T.DateType(), T.TimestampType()
+LONG = T.LongType()
 
 LOWEST_PHONE = 100_000_000
 
 
+def schema_of(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+
+
 @dataclass(frozen=True)
 class Field:
     """A column. ``width`` counts the code points of text and the digits of a number."""

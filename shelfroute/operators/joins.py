@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here asks for a broadcast. Spark broadcasts a side that it has measured to be small, and
-otherwise shuffles both and splits the oversized partitions.
+Only :func:`broadcast_if_few` asks for a broadcast. Elsewhere Spark broadcasts a side that it has
+measured to be small, and otherwise shuffles both and splits the oversized partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
+# Some 64 MB as a hash table.
+BROADCAST_NUMBERS = 2_000_000
+
 _MATCH = "_match"
 
 
@@ -52,6 +55,14 @@ def narrow_to(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def broadcast_if_few(numbers: DataFrame, at_most: int) -> DataFrame:
+    """Mark a column of whole numbers for broadcast, if ``at_most`` of them are few enough.
+
+    Spark learns the size of a filtered table too late to spare the other side its shuffle.
+    """
+    return F.broadcast(numbers) if at_most <= BROADCAST_NUMBERS else numbers
+
+
 def upsert(
     stored: DataFrame, rows: DataFrame, key: Key, removed: DataFrame | None = None
 ) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfroute.plans.catalog import BOOK, loans_per_book
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.publishing import publish
 
 
 def book_read_counts(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Publish ``books`` with a ``read_count`` column, counted afresh from all loans."""
-    counted = counted_afresh(Database(spark, data_dir))
-    return publish("books", counted, output_dir).select(*BOOK, "read_count")
+    db = Database(spark, data_dir)
+    with db.publishing(output_dir) as version:
+        return version.write("books", counted_afresh(db)).select(*BOOK, "read_count")
 
 
 def counted_afresh(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfroute.functions.choices import first_fitting
 from shelfroute.functions.dates import day_of
-from shelfroute.functions.lending import due_day, is_open, is_reservation
+from shelfroute.functions.lending import due_day, is_reservation
 from shelfroute.model import LOANS
 from shelfroute.operators.joins import flag_matches, lookup
 from shelfroute.plans.desk.requests import CHECKOUT
@@ -15,7 +15,6 @@ from shelfroute.plans.loading.normalise import visits
 from shelfroute.plans.loan_changes import LoanChanges
 from shelfroute.policy import LOAN, STANDARD_TERMS, Terms
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.publishing import publishing
 
 
 def convert_reservations(
@@ -32,7 +31,7 @@ def convert_reservations(
     and ``conversions``.
     """
     db = Database(spark, data_dir)
-    loans, key = db["loans"], list(LOANS.key)
+    loans, key = db.loans(), list(LOANS.key)
     pickups = (
         db["desk_requests"]
         .where(F.col("kind") == CHECKOUT)
@@ -40,7 +39,8 @@ def convert_reservations(
         .agg(F.min("request_id").alias("request_id"))
     )
     # Only rows dated after the first pickup can be in the way, which spares most of the history.
-    recent_keys = loans.where(F.col("stopdate") > pickups.agg(F.min("stopdate")).scalar())
+    in_the_way = db.near("loans", pickups.withColumn("stopdate", due_day(terms)))
+    recent_keys = in_the_way.where(F.col("stopdate") > pickups.agg(F.min("stopdate")).scalar())
     outcome = first_fitting(
         {
             "duplicate_key": F.col("taken"),
@@ -50,11 +50,11 @@ def convert_reservations(
         otherwise="converted",
     )
     judged = (
-        loans.where(is_reservation() & is_open())
+        loans.open.where(is_reservation())
         .select(*key, "loan_minute")
         .join(pickups, key)
         .transform(lookup, db["users"].select("user_id", "town", "province"), "user_id", "inner")
-        .transform(flag_matches, db["posts"].select(*key), "has_post")
+        .transform(flag_matches, db.near("posts", pickups).select(*key), "has_post")
         .withColumns({"reserved_for": F.col("stopdate"), "stopdate": due_day(terms)})
         .transform(flag_matches, recent_keys.select(*key), "taken")
         .transform(flag_matches, visits(db["raw_busstops"]), "served")
@@ -70,10 +70,10 @@ def convert_reservations(
             "loan_minute",
         )
     )
-    with publishing(spark, output_dir) as version:
+    with db.publishing(output_dir) as version:
         verdicts = version.write("conversions", judged)
         converted = verdicts.where(F.col("outcome") == "converted")
         new_rows = converted.withColumn("loan_type", F.lit(LOAN))
         old_keys = converted.withColumn("stopdate", F.col("reserved_for")).select(*key)
-        version.write("loans", LoanChanges(new_rows, old_keys).applied_to(loans))
+        version.write("loans", LoanChanges(new_rows, old_keys).committed_to(loans, may_close=False))
     return verdicts.drop("loan_minute")

@@ -1,4 +1,4 @@
-"""Changes to ``loans``, the largest table, made without shuffling its history."""
+"""Changes to ``loans``, the largest table, made without touching its history."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfroute.functions.lending import is_open
 from shelfroute.model import LOANS
 from shelfroute.operators.constraints import conform
+from shelfroute.operators.differences import differences
 from shelfroute.operators.joins import union_all
+from shelfroute.sources.loans import Loans
 
 KEY = list(LOANS.key)
 
@@ -24,22 +26,31 @@ class LoanChanges:
         self.changes = conform(union_all(parts), LOANS)
 
     def applied_to(self, loans: DataFrame) -> DataFrame:
-        """The next table. Its closed rows, the bulk of it, pass by without a join."""
-        return loans.where(~is_open()).unionByName(self.applied_to_open(loans))
-
-    def applied_to_open(self, loans: DataFrame) -> DataFrame:
-        """What takes the place of the table's open rows."""
+        """Some rows of ``loans`` after the changes. The closed ones pass by without a join."""
         leaves = _is_whole_row() | is_open()
         marks = self.changes.select(*KEY, "returned_at", leaves.alias("leaves"))
         staying = _unstamped(loans).join(marks, KEY, "left").where("leaves IS NOT TRUE")
         added = self.changes.where(_is_whole_row())
-        return added.unionByName(staying.drop("leaves"))
+        return union_all([loans.where(~is_open()), added, staying.drop("leaves")])
+
+    def committed_to(self, loans: Loans, *, may_close: bool = True) -> Loans:
+        """The next table: other open rows, and the same closed ones with those just closed."""
+        opened = self.changes.where(_is_whole_row() & is_open())
+        still_open = loans.open.join(self.changes.select(*KEY), KEY, "anti").unionByName(opened)
+        if not may_close:
+            return Loans(still_open, loans.closed)
+        return Loans(still_open, loans.closed.plus(self.changed_rows(loans.open).where(~is_open())))
 
     def changed_rows(self, loans: DataFrame) -> DataFrame:
         """The rows that are added or closed, as they will stand."""
         stamps = self.changes.where(~_is_whole_row() & ~is_open()).select(*KEY, "returned_at")
         return self.changes.where(_is_whole_row()).unionByName(_unstamped(loans).join(stamps, KEY))
 
+    def differences_from(self, open_loans: DataFrame) -> DataFrame:
+        """The net effect, with each key's ``old`` and ``new`` row."""
+        touched = open_loans.join(self.changes.select(*KEY), KEY, "semi")
+        return differences(touched, self.changed_rows(open_loans), KEY)
+
     def removed_keys(self) -> DataFrame:
         return self.changes.where(~_is_whole_row() & is_open()).select(*KEY)
 

@@ -1,6 +1,7 @@
 """One-off inserts, updates and deletes on any of the fifteen tables.
 
 Every chosen row is accepted or refused on its own, and the tables keep all their rules throughout.
+Of stored loans and posts, only the files that hold an edited row are written again.
 """
 
 from __future__ import annotations
@@ -10,24 +11,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.functions.choices import all_fitting
 from shelfroute.functions.dates import midnight
+from shelfroute.functions.lending import deteriorates
 from shelfroute.model import COPIES, LOANS, POSTS, TABLES, Table
 from shelfroute.operators.cascades import delete_cascading, judge_deletes
 from shelfroute.operators.constraints import BROKEN_RULES, conform
 from shelfroute.operators.joins import union_all
-from shelfroute.operators.writes import OLD_KEY, apply_writes, judge_writes
-from shelfroute.plans.changes.copies import deteriorates
+from shelfroute.operators.writes import ACCEPTED, OLD_KEY, apply_writes, judge_writes
 from shelfroute.plans.changes.posts import gate, lacks_text
 from shelfroute.plans.changes.read_counts import counters_after, with_counter
 from shelfroute.plans.loading.library import enforce_rules
 from shelfroute.plans.loading.normalise import staging, timetable_parents
 from shelfroute.policy import EXPORT_DAY
 from shelfroute.sources.database import Database, DataDir
+from shelfroute.sources.history import History
+from shelfroute.sources.loans import POST_HISTORY, Loans
 from shelfroute.sources.parallel import for_each
 from shelfroute.sources.publishing import Version, publishing
 from shelfroute.sources.scratch import materialize
@@ -35,6 +39,15 @@ from shelfroute.sources.scratch import materialize
 Tables = Mapping[str, DataFrame]
 
 
+class Effect(NamedTuple):
+    """An edit's report, the next ``tables``, and the rows and keys that its own gains and loses."""
+
+    report: DataFrame
+    tables: Tables
+    added: DataFrame | None
+    removed: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Insert:
     """Insert the result of an SQL query, in which ``{copies}`` and so on name the tables.
@@ -46,7 +59,7 @@ class Insert:
     table: str
     query: str
 
-    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
+    def apply(self, tables: Tables, today: date) -> Effect:
         target, stored = TABLES[self.table], tables[self.table]
         named = {name: tables[name] for _, name, _, _ in Formatter().parse(self.query) if name}
         given = stored.sparkSession.sql(self.query, **named)
@@ -61,9 +74,10 @@ class Insert:
         verdicts = materialize(verdicts)
 
         changed = {self.table: apply_writes(stored, target, verdicts)}
+        inserted = verdicts.where(F.col("outcome") == "inserted")
         if target is LOANS:
-            changed |= counters_after(tables, verdicts.where(F.col("outcome") == "inserted"))
-        return _report_writes(verdicts, target), changed
+            changed |= counters_after(tables, inserted)
+        return Effect(_report_writes(verdicts, target), changed, inserted, None)
 
 
 @dataclass(frozen=True)
@@ -78,7 +92,7 @@ class Update:
     where: str
     set: Mapping[str, str]
 
-    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
+    def apply(self, tables: Tables, today: date) -> Effect:
         target, stored = TABLES[self.table], tables[self.table]
         _require_columns(target, self.set)
         before = {OLD_KEY: F.struct(*target.key), "old": F.struct(*stored.columns)}
@@ -91,7 +105,9 @@ class Update:
         may_rekey = any(name in target.key for name in self.set)
         verdicts = materialize(judge_writes(tables, target, rows, may_rekey=may_rekey))
         changed = {self.table: apply_writes(stored, target, verdicts)}
-        return _report_writes(verdicts, target), changed
+        updated = verdicts.where(F.col("outcome").isin(*ACCEPTED))
+        report = _report_writes(verdicts, target)
+        return Effect(report, changed, updated, updated.select(f"{OLD_KEY}.*"))
 
 
 @dataclass(frozen=True)
@@ -101,7 +117,7 @@ class Delete:
     table: str
     where: str
 
-    def apply(self, tables: Tables, today: date) -> tuple[DataFrame, Tables]:
+    def apply(self, tables: Tables, today: date) -> Effect:
         target = TABLES[self.table]
         chosen = tables[self.table].where(self.where).select(*target.key)
         verdicts = materialize(judge_deletes(tables, target, chosen))
@@ -115,7 +131,8 @@ class Delete:
             F.when(F.col("blocked"), "blocked").otherwise("deleted").alias("outcome"),
             F.concat_ws(", ", *reached).alias("detail"),
         )
-        return report, delete_cascading(tables, target, verdicts.where(~F.col("blocked")))
+        deleted = verdicts.where(~F.col("blocked")).select(*target.key)
+        return Effect(report, delete_cascading(tables, target, deleted), None, deleted)
 
 
 Edit = Insert | Update | Delete
@@ -139,8 +156,9 @@ def edit_tables(
         raise FileNotFoundError(f"no table {absent[0]} to edit")
     stand_ins = timetable_parents(db["raw_busstops"]) if "raw_busstops" in db else {}
     tables = ChainMap({}, {name: rows for name, rows in stand_ins.items() if name not in db}, db)
-    with publishing(spark, output_dir) as version:
-        return _edit_and_write(tables, edits, today, version)
+    histories = {"loans": db.loans(), "posts": db.history(POST_HISTORY)} if "loans" in db else {}
+    with db.publishing(output_dir) as version:
+        return _edit_and_write(tables, histories, edits, today, version)
 
 
 def load_and_edit_tables(
@@ -155,23 +173,36 @@ def load_and_edit_tables(
     with publishing(spark, output_dir) as version:
         with staging(Database(spark, data_dir)) as staged:
             valid, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))
-        return _edit_and_write(ChainMap(valid), edits, today, version)
+        return _edit_and_write(ChainMap(valid), {}, edits, today, version)
 
 
 def _edit_and_write(
-    tables: ChainMap, edits: Sequence[Edit], today: date, version: Version
+    tables: ChainMap,
+    histories: dict[str, Loans | History],
+    edits: Sequence[Edit],
+    today: date,
+    version: Version,
 ) -> DataFrame:
-    """Changed tables go into the first mapping of ``tables``, all of which is then written."""
+    """Changed tables go into the first mapping of ``tables``, all of which is then written.
+
+    ``histories`` take just the rows that come and go. A post has its loan's key, so a cascade
+    removes the same keys from both.
+    """
     if not edits:
         raise ValueError("no edits were given")
     reports = []
     for step, edit in enumerate(edits, 1):
-        report, changed = edit.apply(tables, today)
-        tables.update(changed if step == len(edits) else _materialize_all(version.spark, changed))
+        report, changed, added, removed = edit.apply(tables, today)
+        for name in changed.keys() & histories.keys():
+            kept = histories[name] if removed is None else histories[name].without(removed)
+            histories[name] = kept if added is None else kept.plus(added)
+            tables[name] = histories[name].read()
+        whole = {name: rows for name, rows in changed.items() if name not in histories}
+        tables.update(whole if step == len(edits) else _materialize_all(version.spark, whole))
         labels = F.lit(step).alias("step_number"), F.lit(edit.table).alias("table_name")
         reports.append(report.select(*labels, "*"))
-    outputs = {**tables.maps[0], "edit_outcomes": union_all(reports)}
-    return version.write_all(outputs)["edit_outcomes"]
+    outputs = {name: histories.get(name, rows) for name, rows in tables.maps[0].items()}
+    return version.write_all({**outputs, "edit_outcomes": union_all(reports)})["edit_outcomes"]
 
 
 def _materialize_all(spark: SparkSession, tables: Tables) -> Tables:

@@ -17,7 +17,6 @@ from shelfroute.plans.loading.library import enforce_rules
 from shelfroute.plans.loading.normalise import staging
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.parallel import InProgress, for_each
-from shelfroute.sources.publishing import publishing
 from shelfroute.sources.scratch import materialize
 
 DELETE, REKEY = "delete", "rekey"
@@ -40,7 +39,7 @@ def apply_key_edits(
     its row ``not_found``. Publishes ``key_edit_outcomes`` and all fifteen tables.
     """
     db = Database(spark, data_dir)
-    with publishing(spark, output_dir) as version:
+    with db.publishing(output_dir) as version:
         edits = materialize(db["key_edits"].distinct())
         with staging(db) as staged:
             tables, _ = enforce_rules(spark, staged, lambda _, rows: materialize(rows))

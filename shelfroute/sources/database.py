@@ -4,28 +4,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import cached_property
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfroute.model import BOOKS, DATE, POSTS, TABLES, TEXT, TIMESTAMP
+from shelfroute.model import BOOKS, DATE, LONG, POSTS, TABLES, TEXT, TIMESTAMP, schema_of
+from shelfroute.operators.differences import differences
+from shelfroute.operators.joins import narrow_to
 from shelfroute.sources import files
-from shelfroute.sources.changesets import changes_name, with_changes
 from shelfroute.sources.feeds import FEEDS
-from shelfroute.sources.publishing import table_path, versions
+from shelfroute.sources.folders import Folders
+from shelfroute.sources.publishing import Version, publishing, versions
 
 DataDir = str | os.PathLike | Sequence[str | os.PathLike]
 
-
-def _schema(**types: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
-
-
 # A log may deliver a row late or more than once; rows with the same id are identical.
 LOG_SCHEMAS = {
-    "desk_requests": _schema(
-        request_id=T.LongType(),
+    "desk_requests": schema_of(
+        request_id=LONG,
         requested_at=TIMESTAMP,
         kind=TEXT,
         user_id=TEXT,
@@ -33,16 +30,16 @@ LOG_SCHEMAS = {
         isbn=TEXT,
         pickup_date=DATE,
     ),
-    "new_posts": T.StructType([T.StructField("submission_id", T.LongType()), *POSTS.schema]),
-    "copy_changes": _schema(
-        change_id=T.LongType(),
+    "new_posts": T.StructType([T.StructField("submission_id", LONG), *POSTS.schema]),
+    "copy_changes": schema_of(
+        change_id=LONG,
         changed_at=TIMESTAMP,
         signature=TEXT,
         copy_condition=TEXT,
         remarks=TEXT,
     ),
-    "key_edits": _schema(
-        edit_id=T.LongType(),
+    "key_edits": schema_of(
+        edit_id=LONG,
         table_name=TEXT,
         kind=TEXT,
         row_key=T.ArrayType(TEXT),
@@ -54,50 +51,77 @@ SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
     **{table.name: table.schema for table in TABLES.values()},
     **LOG_SCHEMAS,
-    # Published with every loans table that the desk writes: the requests that it already reflects.
-    "decided_requests": _schema(request_id=T.LongType()),
 }
 
 # Books may have gained a read counter, which the jobs that rewrite them must not lose.
-COUNTED_BOOKS_SCHEMA = BOOKS.schema.add("read_count", T.LongType())
-
-# The live database exports the users table under another name than the load gives it.
-EXPORTED_USERS = "library_users"
-_FILE_NAMES = {"users": (EXPORTED_USERS, "users")}
+COUNTED_BOOKS_SCHEMA = BOOKS.schema.add("read_count", LONG)
 
 
-class Database:
+class Database(Folders):
     """The tables in a data folder, each a Parquet file or folder named ``<table>.parquet``.
 
     The output folder of a job is a data folder too: each table comes from the newest version that
     has it. Given several folders, the first that has a table wins, so ``[output_dir, data_dir]``
-    is the database as a job left it.
+    is the database as a job left it. The versions are those published when the object was made, or
+    for the first folder those up to the number ``as_of``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: DataDir, as_of: int | None = None):
         single = isinstance(data_dir, (str, os.PathLike))
         self.data_dirs = [os.fspath(folder) for folder in ([data_dir] if single else data_dir)]
-
-    def __contains__(self, name: str) -> bool:
-        return self._locate(name)[0] is not None
+        self._next_numbers: dict[str, int] = {}
+        folders = []
+        for root in dict.fromkeys(files.qualified(spark, folder) for folder in self.data_dirs):
+            published = versions(spark, root)
+            if as_of is not None and not folders:
+                published = [version for version in published if version.number <= as_of]
+            self._next_numbers[root] = published[-1].number + 1 if published else 0
+            folders += [*(version.folder for version in reversed(published)), root]
+        super().__init__(spark, folders)
 
     def __getitem__(self, name: str) -> DataFrame:
         has_counter = name == "books" and "read_count" in self.read(name).columns
         return self.read(name, COUNTED_BOOKS_SCHEMA if has_counter else SCHEMAS[name])
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read any table, with the changes that streams have published since it was last whole."""
-        path, change_paths = self._locate(name, required=True)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        whole = reader.parquet(path)
-        if not change_paths:
-            return whole
-        return with_changes(whole, self.spark.read.parquet(*change_paths))
+    def under(self, folder: str) -> Database:
+        """This database as it now stands, with ``folder`` ahead of its own folders."""
+        return Database(self.spark, [folder, *self.data_dirs])
+
+    def publishing(self, output_dir: str | None) -> AbstractContextManager[Version]:
+        """Open the version after the last one that this database has seen in ``output_dir``.
+
+        If anyone else has published there since, what was read is outdated and the commit fails.
+        """
+        root = output_dir and files.qualified(self.spark, os.fspath(output_dir))
+        return publishing(self.spark, output_dir, self._next_numbers.get(root))
+
+    def near(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table without the files that cannot hold a key of ``rows``, if it has a manifest."""
+        if not self.locate(name).is_manifest:
+            return self[name]
+        return self._laid_out(name).near(rows).read()
+
+    def by_key(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that have one of these primary keys."""
+        return narrow_to(self.near(name, keys), keys, TABLES[name].key)
+
+    def changes_since(self, earlier: Database, name: str) -> DataFrame:
+        """The :func:`differences` in a table. Files that both versions share are not read."""
+        here, there = self.locate(name), earlier.locate(name)
+        if here == there:
+            before = after = self[name].limit(0)
+        elif here.is_manifest and there.is_manifest:
+            old, new = earlier._laid_out(name), self._laid_out(name)
+            before, after = old.apart_from(new).read(), new.apart_from(old).read()
+        else:
+            before, after = earlier[name], self[name]
+        return differences(before, after, TABLES[name].key)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that appear in its folder."""
-        path, _ = self._locate(name, required=True)
+        path, is_manifest, _ = self.locate(name)
+        if is_manifest:
+            raise ValueError(f"{name} is kept by jobs; a stream needs a folder of delivered files")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -111,24 +135,3 @@ class Database:
         for name in SCHEMAS:
             if name in self:
                 self[name].createOrReplaceTempView(name)
-
-    @cached_property
-    def _folders(self) -> list[str]:
-        folders = []
-        for data_dir in self.data_dirs:
-            folders += [version.folder for version in reversed(versions(self.spark, data_dir))]
-            folders.append(data_dir)
-        return folders
-
-    def _locate(self, name: str, *, required: bool = False) -> tuple[str | None, list[str]]:
-        """The newest whole copy of a table, and the sets of changes that are newer still."""
-        change_paths = []
-        for folder in self._folders:
-            for file_name in _FILE_NAMES.get(name, (name,)):
-                if files.exists(self.spark, path := table_path(folder, file_name)):
-                    return path, change_paths
-            if files.exists(self.spark, path := table_path(folder, changes_name(name))):
-                change_paths.append(path)
-        if required:
-            raise FileNotFoundError(f"no table {name} in {', '.join(self.data_dirs)}")
-        return None, change_paths

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +20,63 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(target).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, and with its scheme."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, target = _resolve(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(target) or [])
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
+def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Every file by its URI, also those with names like ``_old`` that Spark's readers pass over."""
+    file_system, root = _resolve(spark, folder)
+    sizes, waiting = {}, [root]
+    while waiting:
+        for entry in file_system.listStatus(waiting.pop()):
+            if entry.isDirectory():
+                waiting.append(entry.getPath())
+            else:
+                sizes[entry.getPath().toUri().toString().replace(":///", ":/")] = entry.getLen()
+    return sizes
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, source = _resolve(spark, path)
+    with closing(file_system.open(source)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file, failing if it is already there."""
     file_system, target = _resolve(spark, path)
-    file_system.create(target, False).close()
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def claim(spark: SparkSession, draft: str, path: str) -> bool:
+    """Make a finished file appear at ``path``, unless another is there. Of rivals, one succeeds.
+
+    A cluster's file system refuses to rename onto an existing file. A local one would replace that
+    file, so there a hard link is made instead.
+    """
+    file_system, target = _resolve(spark, path)
+    _, source = _resolve(spark, draft)
+    file_system.mkdirs(target.getParent())
+    if file_system.getUri().getScheme() != "file":
+        if not file_system.exists(target) and file_system.rename(source, target):
+            return True
+        if file_system.exists(target):
+            return False
+        raise OSError(f"cannot create {path}")
+    try:
+        os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (source, target)))
+    except FileExistsError:
+        return False
+    return True
 
 
 @contextmanager
@@ -43,5 +92,5 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

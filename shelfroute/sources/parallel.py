@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
 CONCURRENT_ACTIONS = 16
 
+Result = TypeVar("Result")
 
-class InProgress(Mapping[str, DataFrame]):
+
+class InProgress(Mapping[str, Result]):
     """Tables that are being written side by side. Asking for one waits until it is there.
 
     An action may ask for any table that was started before it. Leaving the ``with`` block waits for
@@ -24,16 +27,16 @@ class InProgress(Mapping[str, DataFrame]):
         self._pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
         self._futures: dict[str, Future] = {}
 
-    def start(self, names: Iterable[str], action: Callable[[str], DataFrame]) -> None:
+    def start(self, names: Iterable[str], action: Callable[[str], Result]) -> None:
         """Run ``action`` for every name, within the caller's job group and scratch scope."""
         for name in names:
             target = inheritable_thread_target(self._spark)(action)
             self._futures[name] = self._pool.submit(copy_context().run, target, name)
 
-    def wait_for(self, name: str) -> DataFrame:
+    def wait_for(self, name: str) -> Result:
         return self._futures[name].result()
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> Result:
         return self.wait_for(name)
 
     def __iter__(self) -> Iterator[str]:
@@ -53,8 +56,8 @@ class InProgress(Mapping[str, DataFrame]):
 
 
 def for_each(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], DataFrame]
-) -> dict[str, DataFrame]:
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
     """Run independent actions side by side and wait for them."""
     with InProgress(spark) as results:
         results.start(names, action)

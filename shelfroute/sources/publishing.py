@@ -1,34 +1,45 @@
 """Publishing several tables together, or none of them.
 
-Every run writes into a new version folder and ends by creating one marker file in it::
+Every run writes into a version folder of its own, and ends by claiming that version's number::
 
-    <output_dir>/v00000003-1f0c9a7e/loans.parquet/
-    <output_dir>/v00000003-1f0c9a7e/posts.parquet/
-    <output_dir>/v00000003-1f0c9a7e/_PUBLISHED
+    <output_dir>/v00000003-1f0c9a7e/copies.parquet/
+    <output_dir>/v00000003-1f0c9a7e/refused_changes.parquet/
+    <output_dir>/_commits/00000003
 
-Readers see marked versions only. Nothing is renamed, overwritten or deleted, so this holds on
-object stores too, and a run that stops half way can simply be started again. An output folder
-takes one writer at a time.
+The claim names the folder, and readers see claimed folders only. A number can be claimed once, so
+of two writers that start from the same version one is refused and changes nothing. No table is ever
+overwritten or deleted, so every version stays readable, and a run that stops half way can simply be
+started again.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfroute.sources import files
+from shelfroute.sources.folders import Folders, table_path
+from shelfroute.sources.history import History
+from shelfroute.sources.loans import CLOSED_LOANS, OPEN_LOANS, Loans
 from shelfroute.sources.parallel import for_each
-from shelfroute.sources.scratch import new_folder, scratch_scope
+from shelfroute.sources.scratch import empty_table, new_folder, scratch_scope
 
-MARKER = "_PUBLISHED"
+COMMITS = "_commits"
+_CLAIM = "_CLAIM"
+_LABEL = "_LABEL"
 
+AnyTable = TypeVar("AnyTable", DataFrame, History, Loans)
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
+
+class OutdatedVersion(Exception):
+    """Another writer has committed since this one read the tables. Nothing was published."""
 
 
 @dataclass(frozen=True)
@@ -40,25 +51,33 @@ class Version:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table, or more of it, and read it back, so that nothing is computed twice."""
+        return Folders(self.spark, [self.folder]).read(name)
+
+    def write(self, name: str, table: AnyTable) -> AnyTable:
+        """Write a table, or more of it, and return it as stored, so nothing is computed twice."""
+        if isinstance(table, Loans):
+            parts = self.write_all({OPEN_LOANS: table.open, CLOSED_LOANS.name: table.closed})
+            return Loans(*parts.values())
+        if isinstance(table, History):
+            return table.published_in(self.folder)
         path = table_path(self.folder, name)
-        rows.write.parquet(path, mode="append")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        table.write.parquet(path, mode="append")
+        return self.spark.read.schema(table.schema).parquet(path)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, AnyTable]) -> dict[str, AnyTable]:
         return for_each(self.spark, tables, lambda name: self.write(name, tables[name]))
 
+    def label(self, text: str) -> None:
+        """Say which step of a longer job this version is, so that a restart can pass over it."""
+        files.create(self.spark, f"{self.folder}/{_LABEL}", text)
+
 
 def versions(spark: SparkSession, output_dir: str) -> list[Version]:
     """The published versions of an output folder, oldest first."""
     found = []
-    for marker in files.glob(spark, f"{output_dir}/v[0-9]*-*/{MARKER}"):
-        folder = marker.rpartition("/")[0]
-        number = folder.rpartition("/v")[2].partition("-")[0]
-        found.append(Version(spark, int(number), folder))
+    for commit in files.glob(spark, f"{output_dir}/{COMMITS}/[0-9]*"):
+        root, _, number = commit.rsplit("/", 2)
+        found.append(Version(spark, int(number), f"{root}/{files.read_text(spark, commit)}"))
     return found
 
 
@@ -69,22 +88,48 @@ def latest(spark: SparkSession, output_dir: str) -> Version:
     return published[-1]
 
 
+def labelled(spark: SparkSession, output_dir: str) -> dict[str, Version]:
+    """The published versions that have a label, by that label."""
+    return {
+        files.read_text(spark, path): version
+        for version in versions(spark, output_dir)
+        if files.exists(spark, path := f"{version.folder}/{_LABEL}")
+    }
+
+
+def appended(
+    spark: SparkSession, output_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
+    """The rows that all published versions wrote under ``name``."""
+    paths = [table_path(version.folder, name) for version in versions(spark, output_dir)]
+    paths = [path for path in paths if files.exists(spark, path)]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 @contextmanager
 def publishing(
     spark: SparkSession, output_dir: str | None, number: int | None = None
 ) -> Iterator[Version]:
     """Open the next version, and publish it if the block ends without an error.
 
+    Raises :class:`OutdatedVersion` if the number is taken, before or after the block. A job that
+    builds on what it read from the folder opens its version with ``Database.publishing`` instead.
+
     Without ``output_dir`` a new folder inside the shared one is used. Tables materialized inside
     the block are removed when it ends; keep only what :meth:`Version.write` returned.
     """
-    output_dir = output_dir or new_folder(spark, "output")
+    output_dir = files.qualified(spark, os.fspath(output_dir or new_folder(spark, "output")))
     if number is None:
         number = max((version.number + 1 for version in versions(spark, output_dir)), default=0)
-    version = Version(spark, number, f"{output_dir}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+    name, commit = f"v{number:08d}-{uuid.uuid4().hex[:8]}", f"{output_dir}/{COMMITS}/{number:08d}"
+    outdated = OutdatedVersion(f"another writer has published version {number} in {output_dir}")
+    if files.exists(spark, commit):
+        raise outdated
     with scratch_scope(spark):
-        yield version
-        files.create_empty(spark, f"{version.folder}/{MARKER}")
+        yield Version(spark, number, f"{output_dir}/{name}")
+        files.create(spark, draft := f"{output_dir}/{name}/{_CLAIM}", name)
+        if not files.claim(spark, draft, commit):
+            raise outdated
 
 
 def publish(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:

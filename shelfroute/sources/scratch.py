@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfroute.sources import files
 
@@ -49,6 +50,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Materialize ``rows``, and take some aggregates of them on the way, without another job."""
+    observation = Observation()
+    named = [value.alias(name) for name, value in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), Row(**observation.get)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark can see is empty, so that it drops the joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the tables that were materialized inside it."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfroute.model import COPIES
 from shelfroute.operators.joins import narrow_to, union_all
 from shelfroute.plans.catalog import BOOK, loans_per_book
-from shelfroute.plans.changes.copies import changed_copies, with_refusal
+from shelfroute.plans.changes.copies import take_changes
+from shelfroute.plans.changes.journal import JOURNAL
 from shelfroute.plans.changes.posts import GATE_REPORT, gate
 from shelfroute.plans.changes.read_counts import raise_counters, with_counter
 from shelfroute.plans.loading.normalise import book_readings, heal_books
@@ -70,23 +71,22 @@ def stream_copy_changes(
 ) -> DataFrame:
     """Keep ``copies`` and their deregistration stamps current as changes arrive, in any order.
 
-    A late change can make or unmake a stamp between two that were already applied. The accepted
-    changes are therefore kept, and a copy that a batch touches is worked out again from all of its
-    own. The others go to ``refused_changes``.
+    A late change can make or unmake a stamp between two that were already applied. The journal of
+    ``applied_changes`` is therefore kept, and such a copy is worked out again from that moment on.
+    Each batch also lists its ``accepted_changes`` and ``refused_changes``.
     """
     db, output = open_stream(spark, data_dir, output_dir, pacing)
 
     def apply(changes: DataFrame, version: Version) -> None:
-        judged = materialize(with_refusal(changes, narrow_to(db["copies"], changes, "signature")))
-        accepted = judged.where(F.col("reason").isNull()).drop("reason")
-        touched = narrow_to(db["copies"], accepted, "signature")
-        history = output.extend_history(version, "accepted_changes", accepted, F.hash("signature"))
-        copies = changed_copies(touched, narrow_to(history, accepted, "signature"))
-        current = output.current("copies", db["copies"])
+        copies, journal = output.current("copies", db["copies"]), output.history(JOURNAL)
+        touched = materialize(narrow_to(copies, changes, "signature"))
+        judged, applied = take_changes(changes, touched, journal)
         version.write_all(
             {
+                "accepted_changes": judged.where(F.isnull("reason")).drop("reason"),
                 "refused_changes": judged.dropna(subset="reason"),
-                **output.updated(version, "copies", current, copies, COPIES.key),
+                JOURNAL.name: journal.compacted().plus(applied.entries),
+                **output.updated(version, "copies", copies, applied.copies, COPIES.key),
             }
         )
 

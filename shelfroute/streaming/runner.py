@@ -5,21 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfroute.operators.joins import union_all
 from shelfroute.sources import files
 from shelfroute.sources.changesets import as_changes, changes_name, with_changes
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.publishing import Version, publishing, table_path, versions
+from shelfroute.sources.folders import Folders
+from shelfroute.sources.history import History, Layout
+from shelfroute.sources.publishing import Version, appended, publishing, versions
 from shelfroute.sources.scratch import materialize, new_folder, scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HISTORY_PARTS = 32
 
 # Marks a version that holds all that later batches need, so that they open no older one.
 _REWRITTEN = "_REWRITTEN"
@@ -33,7 +32,7 @@ class Pacing:
     files_per_batch: int | None = None
     # With an interval such as "1 minute" the job keeps running until its query is stopped.
     interval: str | None = None
-    # Keyed tables and histories are written whole once in this many batches, else only what is new.
+    # Keyed tables are written whole once in this many batches, and else only their changed rows.
     batches_per_rewrite: int = 32
 
 
@@ -91,7 +90,7 @@ class StreamOutput:
                 with publishing(self.spark, self.folder, batch_id) as version:
                     step(batch, version)
                     if self._rewrites(version):
-                        files.create_empty(self.spark, f"{version.folder}/{_REWRITTEN}")
+                        files.create(self.spark, f"{version.folder}/{_REWRITTEN}")
                 self._recent = [version] if self._rewrites(version) else [version, *self._recent]
 
         interval = self.pacing.interval
@@ -106,41 +105,17 @@ class StreamOutput:
         finally:
             query.stop()
 
-    def empty(self, schema: StructType | str) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
-
     def appended(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows that all published batches wrote under ``name``."""
-        paths = [table_path(done.folder, name) for done in versions(self.spark, self.folder)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.empty(schema)
+        return appended(self.spark, self.folder, name, schema)
 
-    def extend_history(
-        self, version: Version, name: str, rows: DataFrame, part: Column
-    ) -> DataFrame:
-        """Append ``rows`` under ``name``, and return them with the earlier rows of their parts.
+    def history(self, layout: Layout) -> History:
+        """A history that every batch publishes, as it stands."""
+        return self._published().history(layout)
 
-        ``part`` is a whole number, such as a day or a hash, that related rows have in common. Each
-        rewrite compacts the history into a folder per part, of which a batch opens only its own.
-        """
-        rows = version.write(name, rows)
-        if not self._recent:
-            return rows
-        part = F.pmod(F.coalesce(part, F.lit(0)), F.lit(HISTORY_PARTS)).cast("int")
-        appended, history = [version, *self._recent], []
-        compacted = table_path(appended[-1].folder, _history_name(name))
-        if files.exists(self.spark, compacted):
-            appended.pop()
-            schema = rows.withColumn("part", part).schema
-            history.append(self.spark.read.schema(schema).parquet(compacted))
-        paths = [table_path(done.folder, name) for done in appended]
-        history.append(self.spark.read.schema(rows.schema).parquet(*paths).withColumn("part", part))
-
-        whole = union_all(history)
-        if self._rewrites(version):
-            writer = whole.hint("rebalance", "part").write.partitionBy("part")
-            writer.parquet(table_path(version.folder, _history_name(name)))
-        touched_parts = rows.agg(F.collect_set(part)).first()[0]
-        return whole.where(F.col("part").isin(touched_parts)).drop("part")
+    def over(self, db: Database) -> Database:
+        """The database as the batches so far have left it."""
+        return Database(self.spark, [*self._published().folders, *db.data_dirs])
 
     def current(self, name: str, initial: DataFrame) -> DataFrame:
         """A keyed table as it stands, which is ``initial`` until the first batch is published."""
@@ -162,8 +137,8 @@ class StreamOutput:
             return {changes_name(name): changes}
         return {name: with_changes(current, materialize(changes))}
 
-    def _published(self) -> Database:
-        return Database(self.spark, [version.folder for version in self._recent])
+    def _published(self) -> Folders:
+        return Folders(self.spark, [version.folder for version in self._recent])
 
     def _rewrites(self, version: Version) -> bool:
         return version.number % self.pacing.batches_per_rewrite == 0

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfroute.sources.database import SCHEMAS
+from shelfroute.sources.history import History
 from shelfroute.sources.publishing import Version, latest
 
 FILE_NAMES = {
@@ -105,6 +106,12 @@ def request(request_id, kind, user_id="U1", requested_at=None, **values):
     return dict(request_id=request_id, kind=kind, user_id=user_id, requested_at=moment, **values)
 
 
+def change(change_id, signature="C1", copy_condition=None, **values):
+    """Made on the day that its id counts, unless ``changed_at`` is given."""
+    made = {"change_id": change_id, "changed_at": at(change_id % 1000), "signature": signature}
+    return {**made, "copy_condition": copy_condition, "remarks": None, **values}
+
+
 def write_table(path, name, records):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name])), path)
 
@@ -158,6 +165,39 @@ def published(spark, output_dir, name):
     return latest(spark, output_dir).read(name)
 
 
+def rows_written(version, name):
+    """The rows in the files that a version wrote itself for a history."""
+    folder = Path(version.folder.removeprefix("file:"), f"{name}.files")
+    return [row for path in folder.rglob("*.parquet") for row in rows(pq.ParquetFile(path).read())]
+
+
+@contextmanager
+def history_files_opened():
+    """Collects every file of a history that is handed to Spark for reading."""
+    opened, scan = set(), History._scan
+
+    def scan_and_note(history, listed):
+        opened.update(listed)
+        return scan(history, listed)
+
+    with mock.patch.object(History, "_scan", scan_and_note):
+        yield opened
+
+
+def bytes_read(spark, action):
+    """What ``action`` reads from files of any kind, by the file system's own count."""
+
+    def so_far():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    # Vectored reads bypass the counters.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = so_far()
+        action()
+        return so_far() - before
+
+
 @contextmanager
 def settings(spark, values):
     for name, value in values.items():

@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from shelfroute.model import TABLES
 from shelfroute.sources.changesets import as_changes, changes_name
 from shelfroute.sources.database import Database
-from shelfroute.sources.publishing import latest, publish, publishing, versions
+from shelfroute.sources.publishing import OutdatedVersion, latest, publish, publishing, versions
 from shelfroute.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import copy, rows, user
 
@@ -37,6 +39,34 @@ def test_a_failed_run_publishes_nothing_and_leaves_the_last_version(spark, outpu
     assert rows(Database(spark, output_dir).read("numbers")) == [(0,)]
 
 
+def test_of_writers_that_commit_at_the_same_moment_exactly_one_succeeds(spark, output_dir):
+    ready = Barrier(6, timeout=120)
+
+    def write(n):
+        with publishing(spark, output_dir) as version:
+            version.write("numbers", spark.range(n, n + 1, 1, 1))
+            ready.wait()
+
+    with ThreadPoolExecutor(ready.parties) as pool:
+        attempts = [pool.submit(write, n) for n in range(ready.parties)]
+    errors = [attempt.exception() for attempt in attempts]
+    assert sum(isinstance(error, OutdatedVersion) for error in errors) == ready.parties - 1
+    assert len(versions(spark, output_dir)) == 1
+    assert rows(Database(spark, output_dir).read("numbers")) == [(errors.index(None),)]
+
+
+def test_a_writer_that_read_before_another_committed_is_refused(spark, output_dir):
+    publish("numbers", spark.range(1), output_dir)
+    outdated = Database(spark, Path(output_dir))
+    publish("numbers", spark.range(2), output_dir)
+    for snapshot in (outdated, Database(spark, output_dir, as_of=0)):
+        assert snapshot.read("numbers").count() == 1
+        with pytest.raises(OutdatedVersion), snapshot.publishing(f"file:{output_dir}/"):
+            pytest.fail("no work is done for a version that is taken")
+    with outdated.under(output_dir).publishing(output_dir) as version:
+        assert version.number == 2
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_job_ends(spark, output_dir):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(shared.iterdir())

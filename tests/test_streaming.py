@@ -3,7 +3,6 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfroute.plans.changes.read_counts import book_read_counts
 from shelfroute.sources.database import Database
@@ -16,14 +15,20 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    bytes_read,
+    change,
     copy,
+    day,
     failing_write,
+    history_files_opened,
     loan,
     query,
     request,
     rows,
     sql_for,
     user,
+    visit,
+    write_library,
     write_table,
 )
 
@@ -134,28 +139,83 @@ def test_an_overtaken_request_is_marked_and_meets_the_loans_as_they_stand(spark,
     assert list(Path(output_dir, "_checkpoint", "state").rglob("*.zip")), "the state is in RocksDB"
 
 
-def test_a_late_batch_opens_no_more_folders_than_an_early_one(spark, library, tmp_path, output_dir):
+def test_late_changes_unmake_stamps_across_rewrites(spark, library, tmp_path, output_dir):
     folders = [tmp_path, library(copies=[copy("C1"), copy("C2")])]
     (tmp_path / "copy_changes.parquet").mkdir()
-    for n, (signature, condition) in enumerate(zip(["C2", *["C1"] * 6], "WDGDDGV")):
-        change = dict(change_id=n, changed_at=at(n), signature=signature, copy_condition=condition)
-        write_table(tmp_path / f"copy_changes.parquet/{n}.parquet", "copy_changes", [change])
+    log = [change(0, "C2", "W"), *(change(n, "C1", " DGDDGV"[n]) for n in (1, 4, 5, 6, 2, 3))]
+    for n, entry in enumerate(log):
+        write_table(tmp_path / f"copy_changes.parquet/{n}.parquet", "copy_changes", [entry])
         os.utime(tmp_path / f"copy_changes.parquet/{n}.parquet", (n + 1, n + 1))
-    opened, extend_history = [], StreamOutput.extend_history
-
-    def noting_folders(*arguments):
-        history = extend_history(*arguments)
-        paths = rows(history.select(F.input_file_name()))
-        opened.append(len({path.rpartition("/")[0] for (path,) in paths}))
-        return history
-
     pacing = Pacing(files_per_batch=1, batches_per_rewrite=2)
-    with mock.patch.object(StreamOutput, "extend_history", noting_folders):
-        result = rules.stream_copy_changes(spark, folders, output_dir, pacing=pacing)
-    assert opened[3:] == [2, 3, 2, 3]
+    result = rules.stream_copy_changes(spark, folders, output_dir, pacing=pacing)
     assert rows(result, "copy_condition", "deregistered") == [("V", at(3)), ("W", None)]
 
 
+def busy_library(n_days):
+    """Fifty returned loans, requests and changes on each past day, and 200 more log entries.
+
+    Of those 200, every tenth is up to ten days late.
+    """
+
+    def entries(n, offset):
+        signature, user_id, kind = f"C{n * 7 % 300}", f"U{n * 11 % 300}", ("checkout", "reserve")
+        asked = dict(signature=signature, isbn=signature, pickup_date=day(offset))
+        return {
+            "desk_requests": request(n, kind[n % 2], user_id, at(offset, n % 24), **asked),
+            "copy_changes": change(n, signature, "GDW"[n % 7 % 3], changed_at=at(offset, n % 24)),
+            "loans": loan(signature, user_id, day(offset), returned_at=at(offset, second=n % 60)),
+        }
+
+    past = [entries(1000 + n, -1 - n // 50) for n in range(50 * n_days)]
+    tables = {
+        "raw_busstops": [visit(day(offset)) for offset in range(15)],
+        "users": [user(f"U{n}") for n in range(300)],
+        "copies": [copy(f"C{n}", f"C{n}") for n in range(300)],
+        "loans": [entry["loans"] for entry in past],
+    }
+    return tables, past, [entries(n, 0 if n % 10 else -(n // 20)) for n in range(200)]
+
+
+def next_batch(spark, folder, job, n_days):
+    """Let a stream take the past of a busy library, and return the call that takes 200 entries."""
+    log, (tables, past, batch) = SOURCES.get(job, "desk_requests"), busy_library(n_days)
+    inbox = folder / f"inbox{n_days}" / f"{log}.parquet"
+    inbox.mkdir(parents=True)
+    folders = [inbox.parent, write_library(folder / f"data{n_days}", **tables)]
+
+    def take(name, entries):
+        write_table(inbox / f"{name}.parquet", log, [entry[log] for entry in entries])
+        job(spark, folders, str(folder / f"output{n_days}"))
+
+    take("past", past if job in SOURCES else past[:1])
+    return lambda: take("batch", batch)
+
+
+def test_the_desk_reads_the_same_bytes_with_ten_times_the_closed_loans(spark, tmp_path):
+    batches = [next_batch(spark, tmp_path, desk.stream_desk_log, n_days) for n_days in (40, 400)]
+    short, long = (bytes_read(spark, batch) for batch in batches)
+    assert 0 < long < 1.05 * short
+
+
+@pytest.mark.parametrize(
+    "job", [rules.stream_copy_changes, desk.stream_desk_traffic, desk.stream_reservation_pickups]
+)
+def test_a_batch_reads_the_same_rows_of_a_history_ten_times_as_long(spark, tmp_path, job):
+    batches = [next_batch(spark, tmp_path, job, n_days) for n_days in (12, 120)]
+    n_rows, run = [], StreamOutput.run
+
+    def counting_rows(*arguments, **options):
+        with history_files_opened() as opened:
+            run(*arguments, **options)
+        n_rows.append(sum(file.n_rows for file in opened))
+
+    with mock.patch.object(StreamOutput, "run", counting_rows):
+        short, long = (bytes_read(spark, batch) for batch in batches)
+    assert 0 < n_rows[0] == n_rows[1]
+    # The manifests do grow, and so do the remembered ids that a restart loads.
+    assert long < 1.4 * short
+
+
 def test_a_batch_that_failed_half_way_is_taken_again(spark, crowded_dir, tmp_path, output_dir):
     inbox, folders = Inbox(tmp_path, "copy_changes"), [tmp_path, crowded_dir]
     pacing = Pacing(files_per_batch=1, batches_per_rewrite=2)
