@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.model import TABLES
@@ -30,25 +31,31 @@ def load_library(
     children. With ``strict`` any such row fails the load instead. Feed values that could not be
     read are listed in ``invalid_feed_values``. Either everything is published or nothing.
     """
-    feeds = Database(spark, data_dir)
-    with publishing(spark, output_dir) as version, InProgress(spark) as audit:
-        unreadable = invalid_values(feeds)
-        audit.start(["invalid_feed_values"], lambda name: version.write(name, unreadable))
-        with staging(feeds) as staged:
-            valid, quarantined = enforce_rules(spark, staged, version.write)
+    feeds, sizes = Database(spark, data_dir), {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        counter = Observation()
+        written = version.write(name, rows.observe(counter, F.count("*").alias("n")))
+        sizes[name] = counter.get["n"]
+        return written
+
+    with feeds.publishing(output_dir) as version:
+        with staging(feeds) as staged, InProgress(spark) as audit:
+            audit.start(["invalid_feed_values"], lambda name: store(name, invalid_values(staged)))
+            _, quarantined = enforce_rules(spark, staged, store)
         if strict:
             _refuse_any(quarantined)
-        return version.write("load_report", _row_counts(spark, valid, quarantined))
+        return version.write("load_report", _report(spark, sizes))
 
 
 def create_empty_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     """Publish the fifteen tables without any rows, for a library that starts from nothing."""
     no_rows = spark.range(0).select()
     with publishing(spark, output_dir) as version:
-        written = version.write_all(
+        version.write_all(
             {name: annotate(conform(no_rows, table), table) for name, table in TABLES.items()}
         )
-    return _row_counts(spark, written, {})
+    return _report(spark, {})
 
 
 def enforce_rules(
@@ -88,21 +95,10 @@ def _refuse_any(quarantined: Mapping[str, DataFrame]) -> None:
         raise RuleViolation("; ".join(f"{name} {rule} x{n}" for name, rule, n in sorted(counts)))
 
 
-def _row_counts(
-    spark: SparkSession, valid: Mapping[str, DataFrame], quarantined: Mapping[str, DataFrame]
-) -> DataFrame:
-    every_table = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
-    fates = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(published).alias("published"))
-        for published, tables in ((True, valid), (False, quarantined))
-        for name, rows in tables.items()
+def _report(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    counts = [(name, sizes.get(f"quarantined_{name}", 0), sizes.get(name, 0)) for name in TABLES]
+    report = [
+        {"table_name": name, "n_candidates": bad + good, "n_quarantined": bad, "n_published": good}
+        for name, bad, good in counts
     ]
-    return (
-        union_all([every_table, *fates])
-        .groupBy("table_name")
-        .agg(
-            F.count("published").alias("n_candidates"),
-            F.count_if(~F.col("published")).alias("n_quarantined"),
-            F.count_if("published").alias("n_published"),
-        )
-    )
+    return spark.createDataFrame(pa.Table.from_pylist(report)).coalesce(1)

@@ -7,7 +7,7 @@ is left to validation to object.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from shelfroute.operators.joins import flag_matches, lookup
 from shelfroute.operators.ranking import first_per_key
 from shelfroute.policy import INSTITUTION, LOAN, PERSON
 from shelfroute.sources.database import Database
-from shelfroute.sources.feeds import CATALOG_FEED, LOAN_FEED, STOP_FEED
+from shelfroute.sources.feeds import CATALOG_FEED, FEEDS, LOAN_FEED, STOP_FEED
 from shelfroute.sources.parallel import InProgress
 from shelfroute.sources.scratch import materialize
 
@@ -107,8 +107,9 @@ def routes(busstops: DataFrame) -> DataFrame:
 
 
 def drivers(busstops: DataFrame) -> DataFrame:
-    return STOP_FEED.clean(
-        busstops.where(STOP_FEED.value("written_birthdate").isNotNull()),
+    readings = STOP_FEED.clean(
+        busstops,
+        "written_birthdate",
         passport="lib_passport",
         email="lib_email",
         fullname="lib_fullname",
@@ -117,7 +118,8 @@ def drivers(busstops: DataFrame) -> DataFrame:
         address="lib_address",
         cont_start="cont_start",
         cont_end="cont_end",
-    ).distinct()
+    )
+    return readings.dropna(subset="written_birthdate").drop("written_birthdate").distinct()
 
 
 def bibuses(busstops: DataFrame) -> DataFrame:
@@ -218,22 +220,19 @@ def trace_loans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def loans(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    rows = LOAN_FEED.clean(loan_feed, *LOANS.key, "loan_minute", "returned_at")
-    return conform(_loadable(rows, parents).withColumn("loan_type", F.lit(LOAN)), LOANS).distinct()
+def loadable_loans(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the loan feed that can be placed. A post passes exactly when its loan does."""
+    values = [*LOANS.key, "loan_minute", "returned_at", "post_date", "likes", "dislikes"]
+    traced = trace_loans(LOAN_FEED.clean(loan_feed, *values, post_text="post"), parents)
+    return traced.where(F.col("user_loaded") & F.col("served") & F.col("catalogued"))
 
 
-def posts(loan_feed: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """A post rides on the row of its loan, so it passes exactly when that loan does."""
-    rows = LOAN_FEED.clean(
-        loan_feed, *POSTS.key, "post_date", "likes", "dislikes", post_text="post"
-    )
-    return conform(_loadable(rows.dropna(subset="post_text"), parents), POSTS).distinct()
+def loans(loadable: DataFrame) -> DataFrame:
+    return conform(loadable.withColumn("loan_type", F.lit(LOAN)), LOANS).distinct()
 
 
-def _loadable(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    traced = trace_loans(rows, parents)
-    return traced.where(F.col("user_loaded") & F.col("served") & F.col("catalogued"))
+def posts(loadable: DataFrame) -> DataFrame:
+    return conform(loadable.dropna(subset="post_text"), POSTS).distinct()
 
 
 _FROM_CATALOG = {
@@ -256,7 +255,7 @@ _FROM_LOAN_FEED = {"loans": loans, "posts": posts}
 
 
 def candidates(
-    feeds: Database, name: str, ready: Mapping[str, DataFrame] | None = None
+    feeds: Mapping[str, DataFrame], name: str, ready: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """The rows that the feeds offer for one table, before any rule is checked.
 
@@ -268,10 +267,13 @@ def candidates(
         return _FROM_BUSSTOPS[name](feeds["raw_busstops"])
     if name == "users":
         return users(feeds["raw_loans"], feeds["raw_busstops"])
-    return _FROM_LOAN_FEED[name](feeds["raw_loans"], loan_parents(feeds, ready or {}))
+    loadable = loadable_loans(feeds["raw_loans"], loan_parents(feeds, ready or {}))
+    return _FROM_LOAN_FEED[name](loadable)
 
 
-def loan_parents(feeds: Database, ready: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def loan_parents(
+    feeds: Mapping[str, DataFrame], ready: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     """The candidates of the three tables that a loan refers to."""
     names = [link.parent.name for link in LOANS.foreign_keys]
     return {name: ready[name] if name in ready else candidates(feeds, name) for name in names}
@@ -288,8 +290,26 @@ def all_candidates(feeds: Database) -> dict[str, DataFrame]:
 
 
 @contextmanager
-def staging(feeds: Database, names: Iterable[str] = TABLES) -> Iterator[Mapping[str, DataFrame]]:
-    """Materialize the candidates of several tables in the background, for reading many times."""
+def staging(feeds: Database, names: Collection[str] = TABLES) -> Iterator[Mapping[str, DataFrame]]:
+    """Materialize the candidates of several tables in the background, for reading many times.
+
+    Each feed is scanned and parsed once for all of them, and is offered under its own name too.
+    Loans and posts share the joins that place them.
+    """
+    needed = [STOP_FEED] if _FROM_BUSSTOPS.keys() >= set(names) else FEEDS
+    parsers = {feed.name: feed.parse for feed in needed}
+
+    def place_loans(_: str) -> DataFrame:
+        return materialize(loadable_loans(staged["raw_loans"], loan_parents(staged, staged)))
+
+    def from_placed_loans(name: str) -> DataFrame:
+        return materialize(_FROM_LOAN_FEED[name](staged["loadable"]))
+
     with InProgress(feeds.spark) as staged:
-        staged.start(names, lambda name: materialize(candidates(feeds, name, staged)))
+        staged.start(parsers, lambda name: materialize(parsers[name](feeds[name])))
+        others = [name for name in names if name not in _FROM_LOAN_FEED]
+        staged.start(others, lambda name: materialize(candidates(staged, name)))
+        if placed := [name for name in names if name in _FROM_LOAN_FEED]:
+            staged.start(["loadable"], place_loans)
+            staged.start(placed, from_placed_loans)
         yield staged

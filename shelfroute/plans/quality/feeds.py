@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfroute.operators.constraints import count_by
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.plans.loading import normalise
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.feeds import CATALOG_FEED, FEEDS, LOAN_FEED, Feed
+from shelfroute.sources.feeds import CATALOG_FEED, FEEDS, LOAN_FEED, UNREAD, Feed
 from shelfroute.sources.publishing import publish
 
 
@@ -26,13 +28,9 @@ def check_feed_formats(
     return publish("invalid_feed_values", invalid_values(Database(spark, data_dir)), output_dir)
 
 
-def invalid_values(feeds: Database) -> DataFrame:
+def invalid_values(feeds: Mapping[str, DataFrame]) -> DataFrame:
     def of_feed(feed: Feed) -> DataFrame:
-        unread = [
-            F.when(feed.value(name).isNull(), text(F.col(name))).alias(name)
-            for name in feed.typed_columns
-        ]
-        values = feeds[feed.name].select(F.lit(feed.name).alias("feed"), *unread)
+        values = feed.parse(feeds[feed.name]).select(F.lit(feed.name).alias("feed"), f"{UNREAD}.*")
         return values.unpivot("feed", feed.typed_columns, "column_name", "bad_value").dropna()
 
     return count_by(union_all(map(of_feed, FEEDS)), ["feed", "column_name", "bad_value"])

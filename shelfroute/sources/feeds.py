@@ -14,6 +14,9 @@ from shelfroute.functions.parsing import date, minute_of_day, number, once, text
 
 Reader = Callable[[Column], Column]
 
+# The column of a parsed feed that holds, per typed column, the text that could not be read.
+UNREAD = "unread"
+
 # One bus driver is on file with a birthdate that never was; the day after stands in for it.
 IMPOSSIBLE_BIRTHDATE, REPAIRED_BIRTHDATE = "29-02-1970", "01-03-1970"
 
@@ -60,9 +63,23 @@ class Feed:
         column, reader = self.derived.get(name) or (name, self.readers[name])
         return reader(F.col(column))
 
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """All cleaned values and :data:`UNREAD`. The result can stand in for the raw feed."""
+        if UNREAD in raw.columns:
+            return raw
+        values = [self.value(name).alias(name) for name in (*self.readers, *self.derived)]
+        unread = [
+            F.when(F.isnull(name), text(F.col(UNREAD)[name])).alias(name)
+            for name in self.typed_columns
+        ]
+        written = F.struct(*self.typed_columns).alias(UNREAD)
+        return raw.select(*values, written).withColumn(UNREAD, F.struct(*unread))
+
     def clean(self, raw: DataFrame, *kept: str, **renamed: str) -> DataFrame:
         """Select cleaned values, under their own names or as ``new_name="feed_name"``."""
         sources = {**{name: name for name in kept}, **renamed}
+        if UNREAD in raw.columns:
+            return raw.selectExpr(*[f"{source} AS {name}" for name, source in sources.items()])
         values = {source: self.value(source) for source in sources.values()}
         # The only parsed value that jobs join on.
         if "stopdate" in values:

@@ -11,9 +11,11 @@ from tests.support import (
     assert_same_rows,
     day,
     failing_write,
+    plans_of_writes,
     published,
     query,
     rows,
+    settings,
     sql_for,
     visit,
 )
@@ -53,7 +55,9 @@ def test_staged_table_matches_its_sql(spark, data_dir, output_dir, table):
 
 
 def test_load_publishes_exactly_the_rows_that_keep_every_rule(spark, data_dir, output_dir):
-    assert_matches_sql(load_library(spark, data_dir, output_dir), data_dir, sql.LOAD_LIBRARY)
+    with plans_of_writes() as plans, settings(spark, {"spark.sql.debug.maxToStringFields": "99"}):
+        assert_matches_sql(load_library(spark, data_dir, output_dir), data_dir, sql.LOAD_LIBRARY)
+    assert sum("RLIKE" in plan for plan in plans) == 3, "each feed is parsed once"
     for table in TABLES:
         expected = f"WITH {sql.VALID_TABLES} SELECT * EXCLUDE (sound) FROM published_{table}"
         assert_same_rows(rows(published(spark, output_dir, table)), rows(query(data_dir, expected)))
