@@ -137,3 +137,35 @@ UNION ALL SELECT 'loans', 2, count(*), 0 FROM loans
 UNION ALL SELECT 'copies', 3, count(*), 0 FROM copies
 UNION ALL SELECT 'library_users', 4, count(*), 0 FROM library_users
 """
+
+
+def _repaired(column: str) -> str:
+    characters = rf"regexp_extract_all({column}, '(?s)[\xC2\xC3][\x80-\xBF]|.')"
+    decoded = "if(length(c) = 2, chr(64 * (unicode(c) - 192) + unicode(c[2]) - 128), c)"
+    text = f"coalesce(array_to_string([{decoded} FOR c IN {characters}], ''), '')"
+    return rf"trim(regexp_replace(nfc_normalize({text}), '[ \t\r\n\xA0]+', ' ', 'g'), ' ')"
+
+
+UNIFY_BOOK_SPELLINGS = f"""
+WITH spellings AS (
+    SELECT title, author, bool_or(is_stored) AS is_stored,
+           {_repaired("title")} AS mended_title, {_repaired("author")} AS mended_author
+    FROM (
+        SELECT title, author, true AS is_stored FROM books
+        UNION ALL
+        SELECT nullif(trim(title, ' '), ''), nullif(trim(main_author, ' '), ''), false
+        FROM raw_catalog
+    )
+    WHERE title IS NOT NULL AND author IS NOT NULL
+    GROUP BY title, author
+)
+SELECT title, author, is_stored,
+       first(mended_title) OVER book AS new_title, first(mended_author) OVER book AS new_author,
+       count(*) OVER book AS n_spellings
+FROM spellings
+WINDOW book AS (
+    PARTITION BY lower(mended_title), lower(mended_author)
+    ORDER BY is_stored DESC, mended_title DESC, mended_author DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+)
+"""
