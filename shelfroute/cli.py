@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfroute.plans.changes import copies, posts, read_counts
 from shelfroute.plans.desk import availability, conversions, jobs, standing, timeline
 from shelfroute.plans.loading import library, staging
-from shelfroute.plans.maintenance import bans, deletes, edits, key_edits, merges
+from shelfroute.plans.maintenance import bans, deletes, edits, key_edits, merges, spellings
 from shelfroute.plans.models import demand, late_returns, recommendations, topics
 from shelfroute.plans.quality import feeds, rules
 from shelfroute.plans.reports import (
@@ -28,6 +28,7 @@ from shelfroute.plans.reports import (
     fleet,
     links,
 )
+from shelfroute.plans.versions import cycle, layout, weekly, writers
 from shelfroute.session import build_session
 from shelfroute.sources.publishing import publishing
 from shelfroute.streaming import desk as streaming_desk
@@ -43,8 +44,13 @@ JOB_MODULES = (
     deletes,
     edits,
     key_edits,
+    spellings,
     jobs,
     timeline,
+    weekly,
+    writers,
+    cycle,
+    layout,
     conversions,
     availability,
     standing,
