@@ -14,13 +14,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.llm.markup import read_tokens
+from shelfroute.llm.markup import Token, read_tokens
 from shelfroute.llm.texts import map_texts
 from shelfroute.sources.database import Database, DataDir
 
 SAMPLE_PAGES = 5000
 # The share assumed for each context, and for how many observations that assumption counts.
-PRIOR_SHARES = {"body": 0.98, "margin": 0.02, "links": 0.1}
+PRIOR_SHARES = {"body": 0.98, "margin": 0.02, "links": 0.1, "named": 0.001}
 PRIOR_STRENGTH = 4
 
 _LEAST_SHARE = 0.001
@@ -57,20 +57,32 @@ def best_subsequence(scores: Iterable[float]) -> slice:
 
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
+    """The words of the best region, less any furniture that interrupts its prose or its body."""
     tokens = read_tokens(html)
-    region = best_subsequence(
+    scores = (
         (weights.get(feature) or _weight(feature)) * (n_words if _is_word(feature) else 1)
-        for feature, n_words, _, _ in tokens
+        for feature, n_words, *_ in tokens
     )
-    return " ".join("".join(token.text for token in tokens[region]).split())
+    region = tokens[best_subsequence(scores)]
+    prose = [at for at, token in enumerate(region) if token.n_words and not token.is_furniture]
+    if not prose:
+        return ""
+
+    def interrupts(place: int, token: Token) -> bool:
+        is_inside = prose[0] < place < prose[-1] or token.feature.endswith(" body")
+        return token.is_furniture and token.n_words > 0 and is_inside
+
+    kept = (token.text for place, token in enumerate(region) if not interrupts(place, token))
+    return " ".join("".join(kept).split())
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """``pages`` with the main ``text`` in place of ``html`` and of any column already so named.
 
     Character references are decoded and all white space, within and between blocks, becomes one
-    space. Adverts, forms and other furniture inside the best region are left out. ``weights``
-    default to those that :func:`fit_weights` learns from ``pages`` themselves.
+    space. The scan alone decides where the text begins and ends; adverts, forms, lists of links
+    and comments within it are then left out. ``weights`` default to those that :func:`fit_weights`
+    learns from ``pages`` themselves.
 
     Null and empty pages, and pages of nothing but furniture, give an empty text. Broken markup is
     read as far as it goes. Every row is extracted on its own, whatever its id.

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from shelfroute.llm.naming import Naming, read_names
+
 # Labels the main text of a page that has no ``<article>`` element, or a misleading one.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -21,16 +24,16 @@ _BLOCKS = (_CONTAINERS | _FURNITURE | _CLOSED_BY_SIBLING | _HEADINGS).union(
     "address blockquote caption details dl fieldset figcaption figure".split(),
     "hr ol p pre summary table tr ul".split(),
 ) - {"button", "select"}
-# Words by which a class, an id or a role names something that is not the article.
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr"
-    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+# Headings that announce furniture, and labels of an author's own asides, which are nobody's name.
+_FURNITURE_HEADING = re.compile(
+    r"(?i)\s*(?:(?:\d+ )?(?:reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\s:]*"
+)
+_ASIDE_LABEL = re.compile(
+    r"(?i)\b(?:conclusion|correction|example|notes?|sources?|summary|tip|update|warning)\b"
+    r"|[.!?]\s*$"
 )
-# A name such as ``has-sidebar`` or ``tag-social`` describes the layout or the topic.
-_DESCRIPTION = re.compile(r"(?:^|\s)(?:category|tag)[-_]\S*|(?<![a-z])(?:has|no|with|and)[-_]\S*")
+_LETTER_OR_DIGIT = re.compile(r"\w")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Marked sections and endless character references, at which the standard parser gives up.
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
@@ -43,15 +46,17 @@ class Token(NamedTuple):
     feature: str
     n_words: int
     text: str
+    is_furniture: bool
     is_labelled: bool
 
 
 def read_tokens(html: str) -> list[Token]:
-    """Features are ``tag <name> <context>`` and ``word <name of its block> <context>``.
+    """Every visible word, and the tags between, as ``tag|word <name of the block> <context>``.
 
-    The context is ``links`` in a block of little but links, ``body`` in or under the container of
-    the page's largest stretch of prose, and otherwise ``margin``. Furniture, which is whatever the
-    markup hides or calls a menu, advert, form, comment or the like, leaves only its outer tags.
+    The context is ``body`` in or under the container of the page's largest stretch of prose,
+    ``links`` in a block of little but links, and otherwise ``margin``. Furniture is what looks like
+    a menu, advert, form or comment and does not hold that prose. It counts as one block, and its
+    words have the context ``named`` outside the body.
     """
     page = _Page()
     # A browser also drops a comment or a tag that the end of the file cuts short.
@@ -61,29 +66,39 @@ def read_tokens(html: str) -> list[Token]:
 
     tokens = []
     for element, text in page.events:
-        outer = element.parent if text is None else element
-        if outer.is_furniture:
+        outer, block = element.parent if text is None else element, element.block
+        if outer.is_hidden or text is None and outer.is_furniture:
             continue
-        block = element.block
-        if block.name != "h1" and block.linked_words > 4 * block.plain_words:
-            context = "links"
+        is_title = block.name == "h1" or outer.is_body and block.name in _HEADINGS
+        context = "body" if outer.is_body or is_title else "margin"
+        if element.is_furniture:
+            name, context = "furniture", "body" if outer.is_body else "named" if text else "margin"
         else:
-            context = "body" if outer.is_body or block.name == "h1" else "margin"
-        if text is not None:
-            feature = f"word {block.name} {context}"
-            tokens.append(Token(feature, len(text.split()), text, outer.is_labelled))
-        elif element.name in _BLOCKS or element.name == "br":
-            name = "furniture" if element.is_furniture else element.name
-            tokens.append(Token(f"tag {name} {context}", 0, " ", outer.is_labelled))
+            name = block.name if text or element is block else "inline"
+            if block.linked_words > 4 * block.plain_words and not is_title:
+                context = "links"
+        marks = element.is_furniture or element.is_foreign, outer.is_labelled
+        if text is None:
+            gap = " " if element is block or element.name == "br" else ""
+            tokens.append(Token(f"tag {name} {context}", 0, gap, *marks))
         else:
-            tokens.append(Token(f"tag inline {context}", 0, "", outer.is_labelled))
+            tokens.append(Token(f"word {name} {context}", len(text.split()), text, *marks))
     return tokens
 
 
 class _Element:
-    plain_words = linked_words = words_below = n_paragraphs = prose = 0
-    is_furniture = is_body = is_labelled = has_headline = False
+    # Of a block's own text, and then of all that lies below an element.
+    plain_words = linked_words = n_paragraphs = prose = 0
+    words_below = linked_below = n_links = longest_paragraph = 0
+    # How much its words count towards the page's largest stretch of prose.
+    credit = 1.0
+    naming = Naming()
+    # What only its shape gives away, as a menu or a reply, is foreign.
+    is_hidden = is_furniture = is_foreign = is_body = is_labelled = False
+    has_headline = has_subhead = has_story = announces_furniture = False
     opens_with_name: bool | None = None
+    first_block: _Element | None = None
+    last_heading: _Element | None = None
 
     def __init__(self, name: str, attributes: dict, parent: _Element | None):
         self.name, self.attributes, self.parent = name, attributes, parent
@@ -91,25 +106,45 @@ class _Element:
         self.container = self if name in _CONTAINERS else parent.container
         self.article = self if name == "article" else parent and parent.article
         self.in_content = name in ("article", "main") or bool(parent and parent.in_content)
-
-    def is_called_furniture(self) -> bool:
-        names = {self.name} & _FURNITURE
-        if self.name == "article" and self.parent.article:
-            names.add("comment")
-        if self.attributes and self.name not in ("html", "body", "main", "h1"):
+        if parent is None:
+            return
+        if name in _HEADINGS:
+            parent.last_heading = self
+        self.heading = parent.last_heading
+        self.is_hidden = parent.is_hidden or name in _INVISIBLE or "hidden" in attributes
+        if style := attributes.get("style"):
+            self.is_hidden |= bool(_HIDING_STYLE.search(style))
+        if attributes and name not in ("html", "body", "main", "h1"):
             # The id of a heading is usually made from its words.
-            keys = ("class",) if self.name in _HEADINGS else ("class", "id", "role")
-            called = " ".join(self.attributes.get(key) or "" for key in keys)
-            called = _DESCRIPTION.sub(" ", re.sub("(?<=[a-z])(?=[A-Z])", "-", called).lower())
-            names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", called))
-            if re.search("(?:article|entry|post|story)[-_]+header", called):
-                names.discard("header")
-        return bool(names - {"header"} if self.in_content else names)
-
-    def is_invisible(self) -> bool:
-        style = self.attributes.get("style")
-        is_hidden = "hidden" in self.attributes or bool(style and _HIDING_STYLE.search(style))
-        return is_hidden or self.name in _INVISIBLE
+            keys = ("class",) if name in _HEADINGS else ("class", "id", "role")
+            names = " ".join(attributes.get(key) or "" for key in keys)
+            self.naming = read_names(names, self.in_content)
+
+    def own_credit(self) -> float:
+        """1 unless its tag, names or heading speak against it, and 0 if they leave no doubt."""
+        if self.name in _FURNITURE and not (self.name == "header" and self.in_content):
+            return 1 / 2 if self.name == "form" else 1 / 4 if self.has_story else 0
+        is_reply = self.name == "article" and self.parent.article
+        last = self.parent.last_heading
+        is_announced = last and last is self.heading and last.announces_furniture
+        if self.naming.furniture or is_reply or is_announced:
+            if self.has_story or self.has_headline and self.longest_paragraph > _NAME_WORDS:
+                return 1 / 4
+            return 1 / 16 if self.has_subhead and self.longest_paragraph else 0
+        is_part = self.name in ("article", "section") or self is not self.container
+        is_titled = self.first_block and self.first_block.name in _HEADINGS
+        return 1 if is_part or is_titled or self.naming.story or not self.naming.hint else 1 / 2
+
+    def is_menu(self) -> bool:
+        enough_links = self.n_links >= (2 if self.name in ("dl", "ol", "ul") else 3)
+        has_prose = self.longest_paragraph > _NAME_WORDS or 2 * self.words_below > self.linked_below
+        return enough_links and self is self.block and not (has_prose or self.has_headline)
+
+    def lineage(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class _Page(HTMLParser):
@@ -148,66 +183,111 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element, n_words = self._current, len(data.split())
-        if element.name in _INVISIBLE:
+        if element.is_hidden or not data:
             return
         self.events.append((element, data))
-        if n_words and element.container.opens_with_name is None:
-            is_name = n_words <= _NAME_WORDS and element.block.name not in _HEADINGS
-            element.container.opens_with_name = is_name
+        if not _LETTER_OR_DIGIT.search(data):
+            return
+        block, container = element.block, element.container
+        is_heading = block.name in _HEADINGS
+        if not container.first_block:
+            is_name = n_words <= _NAME_WORDS and not is_heading and not _ASIDE_LABEL.search(data)
+            container.first_block, container.opens_with_name = block, is_name
+        if is_heading:
+            is_whole = block.name != "h1" and not (block.plain_words or block.linked_words)
+            block.announces_furniture = is_whole and bool(_FURNITURE_HEADING.fullmatch(data))
         if self._open["a"]:
-            element.block.linked_words += n_words
-        elif n_words:
-            element.block.plain_words += n_words
-            element.block.n_paragraphs += not self._in_paragraph
+            block.linked_words += n_words
+        else:
+            block.plain_words += n_words
+            block.n_paragraphs += not self._in_paragraph
             self._in_paragraph = True
 
     def settle(self) -> None:
-        """Work out what depends on the whole page: furniture, the body and the label."""
-        root, *elements = self.elements
-        for element in reversed(elements):
-            element.words_below += element.plain_words
-            element.parent.words_below += element.words_below
-            element.parent.has_headline |= element.has_headline or element.name in ("h1", "main")
-        for element in elements:
-            # Some sites wrap the whole page in a form, or in something like a "sidebar-layout".
-            is_wrapper = element.has_headline and 2 * element.words_below > root.words_below
-            is_wrapper &= element.name in _CONTAINERS
-            element.is_furniture = element.parent.is_furniture or (
-                element.is_invisible() or element.is_called_furniture() and not is_wrapper
-            )
-        shown = [element for element in elements if not element.is_furniture]
-        for element in _body_parts(_largest_prose(root, shown), shown):
+        """Work out what depends on the whole page: the body, furniture and the label."""
+        root, *shown = (element for element in self.elements if not element.is_hidden)
+        _sum_upwards(shown)
+        doubted = set()
+        for element in shown:
+            element.credit = element.parent.credit * (credit := element.own_credit())
+            if credit < 1:
+                doubted.add(element)
+
+        largest = _largest_prose(root, shown)
+        replies = _replies(shown)
+        # Whatever holds the prose is a wrapper, be it a form or called a sidebar.
+        wrappers = set(largest.lineage()) if largest.prose else set()
+        for element in _body_parts(largest, shown):
             element.is_body = True
+        for element in shown:
+            parent = element.parent
+            element.is_body |= parent.is_body
+            if element not in wrappers:
+                element.is_foreign = parent.is_foreign or element in replies or element.is_menu()
+                is_inset = element.is_foreign and element.is_body
+                element.is_furniture = parent.is_furniture or element in doubted or is_inset
+
         labels = [element for element in shown if LABEL_ATTRIBUTE in element.attributes]
-        labels = labels or [element for element in shown if element.name == "article"]
-        replies = _replies(shown)
+        labels = labels or [e for e in shown if e.name == "article" and not e.is_furniture]
         for element in shown:
-            element.is_body |= element.parent.is_body and element not in replies
             element.is_labelled = element.parent.is_labelled or labels == [element]
 
 
+def _sum_upwards(shown: list[_Element]) -> None:
+    for element in reversed(shown):
+        name, parent = element.name, element.parent
+        if name not in _HEADINGS:
+            element.words_below += element.plain_words
+            element.longest_paragraph = max(element.longest_paragraph, element.plain_words)
+        element.linked_below += element.linked_words
+        is_titled = element.has_headline or element.has_subhead
+        is_story = name == "main" or is_titled and (name == "article" or element.naming.story)
+        element.has_story |= is_story
+
+        parent.words_below += element.words_below
+        parent.linked_below += element.linked_below
+        parent.n_links += element.n_links + (name == "a")
+        parent.longest_paragraph = max(parent.longest_paragraph, element.longest_paragraph)
+        parent.has_headline |= element.has_headline or name in ("h1", "main")
+        parent.has_subhead |= element.has_subhead or name in ("h2", "h3")
+        parent.has_story |= element.has_story
+
+
 def _largest_prose(root: _Element, shown: list[_Element]) -> _Element:
     """The container whose own paragraphs hold most words; a headline counts them four times."""
     for element in reversed(shown):
-        element.prose += element.plain_words
+        if not element.credit:
+            continue
+        element.prose += element.plain_words * element.credit
         is_part = element.name == "section" or element.n_paragraphs < 2
         if element is not element.container or is_part and element.name not in ("article", "main"):
             element.parent.container.prose += element.prose
             element.parent.container.n_paragraphs += element.n_paragraphs
     root.prose += root.plain_words
 
-    def weight(element: _Element) -> int:
+    def weight(element: _Element) -> float:
         is_titled = element.name != "body" and (element.has_headline or element.article)
         return element.prose * (4 if is_titled else 1)
 
-    return max(reversed([root, *(e for e in shown if e is e.container)]), key=weight)
+    return max(reversed([root, *(e for e in shown if e is e.container and e.credit)]), key=weight)
 
 
 def _replies(shown: list[_Element]) -> set[_Element]:
-    """Sibling containers that each open with a name and go on with a text, as comments do."""
+    """Containers that open with a name and go on with a text, as comments do.
+
+    One alone must be short and come last, after a longer text.
+    """
     signed = [element for element in shown if element.opens_with_name and element.n_paragraphs > 1]
     n_siblings = Counter(element.parent for element in signed)
-    return {element for element in signed if n_siblings[element.parent] > 1}
+    last = {e.parent: e for e in shown if e.words_below and e.credit} if signed else {}
+    return {
+        element
+        for element in signed
+        if n_siblings[element.parent] > 1
+        or last.get(element.parent) is element
+        and element.n_paragraphs <= 3
+        and 2 * element.words_below < element.parent.words_below
+    }
 
 
 def _body_parts(largest: _Element, shown: list[_Element]) -> list[_Element]:

@@ -3,9 +3,11 @@
 import html
 import random
 import re
+from unittest import mock
 
 import pytest
 
+from shelfroute.llm import extraction
 from shelfroute.llm.extraction import (
     best_subsequence,
     extract_main_text,
@@ -107,6 +109,47 @@ def test_markup_details(markup, text):
     assert main_text(markup, {}) == text
 
 
+@pytest.mark.parametrize("frame", ["{}", "<nav>{menu}</nav>{}<div>{small}</div><footer>{small}"])
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<article class="post comments-open"><h2>{title}</h2>{first}{rest}</article>',
+        '<div class="content-sidebar-wrap"><article><h2>{title}</h2>{first}{rest}</article>'
+        "<aside><p>{long}</p></aside></div>",
+        '<div class="sidebar-wrap"><article><h2>{title}</h2>{first}{rest}</article></div>',
+        '<div class="widget"><div class="post"><h3>{title}</h3>{first}{rest}</div></div>',
+        "<form><div><h2>{title}</h2>{first}{rest}</div></form>",
+        "<form><article><h2><a>{title}</a></h2>{first}<form>{small}</form>{rest}</article></form>",
+        '<h1>{title}</h1><div class="article-body share-enabled">{first}{rest}</div>',
+        '<article><h1>{title}</h1>{first}<section id="related-work">{rest}</section></article>',
+        "<article><h1>{title}</h1>{first}{menu}{rest}</article>",
+        "<article><h1>{title}</h1>{first}<p><a>One</a> | <a>Two</a> | <a>Six</a>{rest}</article>",
+        "<article><h1>{title}</h1>{first}{rest}<div><b>Eva</b><p>{small}</p></div></article>",
+        "<article><h1>{title}</h1>{first}{rest}<h3>2 comments</h3><p>{long}</p></article>",
+        '<article><h1>{title}</h1>{first}{rest}</article>'
+        '<div id="comments"><p>{long}<p>{long}</div>',
+    ],
+)
+def test_misleading_names_cost_no_text_and_unnamed_furniture_goes(frame, article):
+    title, first, second, third = prose(0, 6), prose(1, 40), prose(2, 30), prose(3, 20)
+    markup = frame.replace("{}", article).format(
+        title=title,
+        first=f"<p>{first}</p>",
+        rest=f"<p>{second}</p><p>{third}</p>",
+        menu="<ul>" + "".join(f'<li><a href="/">{word}</a>' for word in words(4, 30)) + "</ul>",
+        small=prose(5, 12),
+        long=prose(6, 400),
+    )
+    assert main_text(markup, {}) == " ".join([title, first, second, third])
+
+
+def test_without_the_scan_no_sample_page_comes_out_right(sample_dir):
+    pages = [row["html"] for row in sample(sample_dir, "pages")]
+    articles = [main_text(markup, {}) for markup in pages]
+    with mock.patch.object(extraction, "best_subsequence", return_value=slice(None)):
+        assert not any(main_text(markup, {}) == text for markup, text in zip(pages, articles))
+
+
 def test_the_sample_gives_its_articles(spark, sample_dir):
     expected = []
     for row in sample(sample_dir, "pages"):
