@@ -12,17 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.llm.warc import hash_in_order, read_records
+from shelfroute.llm.warc import hash_in_order, hash_of_stored, read_records
 from shelfroute.operators.joins import lookup, union_all
-from shelfroute.operators.running import with_places
+from shelfroute.operators.running import running, with_places
+from shelfroute.sources.database import Database, DataDir
+from shelfroute.sources.parallel import for_each
 from shelfroute.sources.publishing import latest, publishing
 from shelfroute.sources.scratch import materialize
 
 # From the records upwards: a node above them covers 2 ** bits bytes, and the last is the root.
 RANGE_BITS = (16, 22, 28, 63)
 
-# The tables of a tree, records first. All have ``archive``, ``offset``, ``length``, ``digest`` and
-# ``unreadable``, which is true of a node if it is of any record below.
+# The tables of a tree, records first. All have ``archive``, ``offset``, ``length``, ``digest``, the
+# digest of compressed bytes as ``stored``, and ``unreadable``, true if it is of any record below.
 Tree = Sequence[DataFrame]
 
 _BRANCH = ["archive", "parent"]
@@ -31,18 +33,19 @@ _BRANCH = ["archive", "parent"]
 def build_tree(spark: SparkSession, replica_dir: str, output_dir: str | None = None) -> Tree:
     """Hash the archives under ``replica_dir`` and publish their trees in ``output_dir``.
 
-    A record belongs to the range in which it starts. A node hashes the offsets and digests of its
-    children in order, so records that swap places change it too.
+    A record belongs to the range in which it starts. A node hashes the offsets, lengths and
+    digests of its children in order, so records that swap places change it too.
     """
     with publishing(spark, output_dir) as version:
         tree = [version.write("level_0", read_records(spark, replica_dir))]
-        child = F.concat(F.unhex(F.lpad(F.hex("offset"), 16, "0")), "digest")
+        numbers = [F.unhex(F.lpad(F.hex(name), 16, "0")) for name in ("offset", "length")]
+        digest = hash_in_order("offset", F.concat(*numbers, "digest"))
         for level, bits in enumerate(RANGE_BITS, start=1):
             nodes = (
                 tree[-1]
                 .groupBy("archive", _range_start(bits))
-                .agg(F.sum("length"), hash_in_order("offset", child), F.max("unreadable"))
-                .toDF("archive", "offset", "length", "digest", "unreadable")
+                .agg(F.sum("length"), digest, F.max("unreadable"), hash_of_stored("offset"))
+                .toDF("archive", "offset", "length", "digest", "unreadable", "stored")
             )
             tree.append(version.write(f"level_{level}", nodes))
     return tree
@@ -51,11 +54,7 @@ def build_tree(spark: SparkSession, replica_dir: str, output_dir: str | None = N
 def load_tree(spark: SparkSession, output_dir: str) -> Tree:
     """The trees that :func:`build_tree` last published in a folder."""
     version = latest(spark, output_dir)
-    tree = [version.read(f"level_{level}") for level in range(len(RANGE_BITS) + 1)]
-    if "unreadable" in tree[0].columns:
-        return tree
-    # A tree without the mark lists only what could be read, and can still be the trusted side.
-    return [nodes.withColumn("unreadable", F.lit(False)) for nodes in tree]
+    return [version.read(f"level_{level}") for level in range(len(RANGE_BITS) + 1)]
 
 
 def suspect_records(trusted: Tree, replica: Tree) -> tuple[DataFrame, DataFrame]:
@@ -73,9 +72,12 @@ def suspect_records(trusted: Tree, replica: Tree) -> tuple[DataFrame, DataFrame]
 def audit(trusted: Tree, replica: Tree) -> DataFrame:
     """One row with the ``status`` ``intact`` per archive whose roots agree, and one per finding.
 
-    A finding is a record that is ``corrupt`` (its bytes changed), ``missing``, ``unexpected``, or
-    sound but ``moved``, for instance by a loss before it. ``offset``, ``length`` and ``digest`` are
-    what the trusted tree has, and the columns ``found_...`` what the replica has.
+    An archive is intact exactly if its stored bytes are equal and can be read. It is ``repacked``
+    if only its compressed bytes differ. A finding is a record that is ``corrupt`` (its bytes
+    changed), ``missing`` or ``unexpected``, or a range of ``n_records`` sound ones that have
+    ``moved`` together, for instance by a loss before them; it has the names and digest of its
+    first. ``offset``, ``length`` and ``digest`` are what the trusted tree has, and the columns
+    ``found_...`` what the replica has.
 
     A record that either side could not decompress is ``unreadable``, even if both have the same
     damage, and its archive is never intact.
@@ -92,13 +94,14 @@ def audit(trusted: Tree, replica: Tree) -> DataFrame:
     by_name = _pair_off(by_content.where(~is_pair), name)
 
     status = F.when(is_pair, "corrupt").when(found.isNull(), "missing").otherwise("unexpected")
+    as_stored = F.expr("if(expected.stored <=> found.stored, 'intact', 'repacked')")
     findings = union_all(
         [
-            by_content.where(is_pair).withColumn("status", F.lit("moved")),
-            by_name.withColumn("status", status),
+            _ranges(by_content.where(is_pair)).withColumn("status", F.lit("moved")),
+            by_name.withColumns({"status": status, "n_records": F.lit(1)}),
             _side_by_side(trusted[-1], replica[-1])
             .where((expected["digest"] == found["digest"]) & ~_is_unreadable())
-            .withColumn("status", F.lit("intact")),
+            .withColumn("status", as_stored),
         ]
     )
     return findings.select(
@@ -107,12 +110,37 @@ def audit(trusted: Tree, replica: Tree) -> DataFrame:
         *(F.coalesce(expected, found)[name].alias(name) for name in ("record_id", "target_uri")),
         *_location(expected, ""),
         *_location(found, "found_"),
+        "n_records",
     )
 
 
 def audit_replica(spark: SparkSession, trusted_dir: str, replica_dir: str) -> DataFrame:
     """Hash two folders of WARC archives and report where the second differs from the first."""
-    return audit(build_tree(spark, trusted_dir), build_tree(spark, replica_dir))
+    folders = {"trusted": trusted_dir, "replica": replica_dir}
+    return audit(*for_each(spark, folders, lambda side: build_tree(spark, folders[side])).values())
+
+
+def fixity_audit(spark: SparkSession, data_dir: DataDir, *, replica: str) -> DataFrame:
+    """Report where a replica differs from the trusted WARC archives in the data folder."""
+    (trusted_dir,) = Database(spark, data_dir).data_dirs
+    return audit_replica(spark, trusted_dir, replica)
+
+
+def _ranges(moved: DataFrame) -> DataFrame:
+    """Join records that follow each other and have moved equally far, unless unreadable."""
+    apart = F.when(_is_unreadable(), F.col("expected.offset")).alias("apart")
+    moved = moved.withColumn("way", F.struct(F.expr("found.offset - expected.offset AS by"), apart))
+    lengths = {"before": (F.sum, F.col("expected.length"))}
+    total = F.sum("expected.length")
+    return (
+        running(moved, ["archive", "way"], ["expected.offset"], lengths)
+        .groupBy("archive", "way", F.expr("expected.offset - zeroifnull(before) AS gaps"))
+        .agg(
+            *[F.min(side).withField("length", total).alias(side) for side in ("expected", "found")],
+            F.count("*").alias("n_records"),
+        )
+        .drop("way", "gaps")
+    )
 
 
 def _range_start(bits: int) -> Column:

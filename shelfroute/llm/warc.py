@@ -1,25 +1,31 @@
 """Writing WARC archives, and listing their records with offsets and digests.
 
 Both directions stream through Spark's text source, so no large archive is ever held in memory. An
-uncompressed one is read by many tasks, and a gzip file passes through its task's local disk.
+uncompressed one is read by many tasks. That source passes over some files and some bytes, so what
+it gives is held against a listing of the folder, and the difference is made good.
 """
 
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.llm import gzip_members
-from shelfroute.operators.joins import lookup
+from shelfroute.llm.stored_bytes import Cuts, gzip_parts, opened_parts
+from shelfroute.operators.joins import lookup, union_all
 from shelfroute.operators.running import running
 from shelfroute.sources import files
 from shelfroute.sources.scratch import materialize
 
 _MARKER = "WARC/1."
 _BLANK_LINE = "\r\n\r\n"
+_CUTS = Cuts(_MARKER.encode(), _BLANK_LINE.encode())
+# The endings for which the text source would decompress a file.
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def resource_record(key: Column, uri: Column, payload: Column, captured: datetime) -> Column:
@@ -52,21 +58,28 @@ def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``archive``, ``offset``, ``length``, ``digest``, ``record_id`` and ``target_uri`` per record.
 
-    An archive is named by its path below ``folder``; the part files that Spark wrote into one
-    folder count as one, end to end. Offsets are those of the uncompressed bytes. A file without
-    bytes has no records.
+    Every file that has bytes is an archive, whatever its name, and is named by its path below
+    ``folder``; the part files that Spark wrote into one folder count as one, end to end.
 
-    A damaged member of a ``.gz`` file ends in a record that is marked ``unreadable`` and hashes the
-    compressed bytes, and reading resumes at the next member. Any other read error is raised.
+    In a ``.gz`` file offsets are those of the uncompressed bytes, and ``stored`` covers the
+    compressed ones. A damaged member ends in a record that is marked ``unreadable`` and hashes the
+    compressed bytes, and reading resumes at the next member. Other codecs are not undone, so such a
+    file is one record without an id. Any read error is raised.
 
     Declared lengths may be what is damaged, so they are not trusted. A record runs from one version
     line with a ``WARC-Record-ID`` to the next, and so every byte belongs to exactly one; bytes
     before the first are a record without an id. The digest is the record's SHA-256, or a hash of
-    those of its parts if its payload quotes the start of a version line.
+    hashes if it lacks its version line or quotes the start of another. A record in a gzip file may
+    be of any length; one in a plain file must fit in a task's memory.
     """
-    inflated = gzip_members.read_parts(spark, folder, _MARKER.encode(), _BLANK_LINE.encode())
-    inflated = inflated.select("*", F.lit(0).alias("split"), *_names(F.col("head").cast("string")))
-    parts = _text_parts(spark, folder).unionByName(materialize(inflated.drop("head")))
+    described = materialize(gzip_parts(spark, folder, _CUTS).transform(_with_names))
+    parts = union_all([_text_parts(spark, folder), described])
+    listed = [uri for uri, size in files.sizes_below(spark, folder).items() if size]
+    listed = spark.createDataFrame(pa.table({"file": pa.array(listed, pa.string())}))
+    # One row per file at most.
+    if passed_over := listed.join(parts.select("file").distinct(), "file", "anti").collect():
+        opened = opened_parts(spark, [file for (file,) in passed_over], _CUTS)
+        parts = parts.unionByName(materialize(_with_names(opened)))
     parts = parts.withColumn("archive", _archive_name(spark, folder))
     starts_record = F.col("record_id").isNotNull() | F.col("unreadable")
     numbered = running(
@@ -89,6 +102,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             F.max("record_id").alias("record_id"),
             F.max("target_uri").alias("target_uri"),
             F.max("unreadable").alias("unreadable"),
+            hash_of_stored("end"),
         )
         .drop("number")
     )
@@ -97,32 +111,67 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def hash_in_order(order: str, value: Column | str) -> Column:
     """An aggregate: the SHA-256 of a group's binary values, end to end."""
     values = F.sort_array(F.collect_list(F.struct(order, F.hex(value).alias("value"))))["value"]
-    return F.unhex(F.sha2(F.unhex(F.array_join(values, "")), 256))
+    return _sha(F.unhex(F.array_join(values, "")))
+
+
+def hash_of_stored(order: str) -> Column:
+    """An aggregate: one digest for a group's ``stored`` digests, or null if it has none."""
+    return F.when(F.count("stored") > 0, hash_in_order(order, "stored")).alias("stored")
 
 
 def _text_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches from one marker to the next, of all but the gzip files."""
+    """The stretches from one marker to the next, of the uncompressed files that add up."""
     lines = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(
         folder, lineSep=_MARKER
     )
     value = F.col("value")
     parts = materialize(
-        lines.where(~gzip_members.is_gzip()).select(
+        lines.where(~F.col("_metadata.file_name").rlike(_COMPRESSED)).select(
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            F.octet_length(value).cast("long").alias("length"),
-            F.unhex(F.sha2(F.concat(F.lit(_MARKER), value), 256)).alias("digest"),
+            (F.octet_length(value).cast("long") + len(_MARKER)).alias("length"),
+            _sha(F.concat(F.lit(_MARKER), value)).alias("digest"),
             *_names(value),
             F.lit(False).alias("unreadable"),
         )
     )
 
-    # Every part but the first of its file is preceded by a marker.
-    firsts = parts.where(F.col("split") == 0).groupBy("file").agg(F.min("position").alias("first"))
-    marker_bytes = F.when(F.col("position") == F.col("first"), 0).otherwise(len(_MARKER))
-    parts = lookup(parts, firsts, "file").withColumn("length", F.col("length") + marker_bytes)
-    return parts.drop("first")
+    # No marker precedes a file's first part. The source drops a byte order mark there, and a marker
+    # at the very end, and the size of the file tells which of the two it had.
+    n_dropped = F.max("size") - F.sum("length") + len(_MARKER)
+    place, both = F.struct("split", "position"), len(BOM_UTF8) + len(_MARKER)
+    ends = materialize(
+        parts.groupBy("file")
+        .agg(F.min(place).alias("first"), F.max("size").alias("end"), n_dropped.alias("n_dropped"))
+        .where(F.col("n_dropped").isin(0, len(BOM_UTF8), len(_MARKER), both))
+    )
+    mark = F.when(F.col("n_dropped").isin(len(BOM_UTF8), both), BOM_UTF8).otherwise(b"")
+    as_first = {
+        "length": F.col("length") - len(_MARKER) + F.octet_length(mark),
+        "digest": _sha(F.concat(F.lit(b"\0"), mark, "digest")),
+    }
+    parts = lookup(parts, ends, "file", "inner").withColumns(
+        {n: F.when(place == F.col("first"), new).otherwise(F.col(n)) for n, new in as_first.items()}
+    )
+    last_markers = ends.where(F.col("n_dropped") >= len(_MARKER)).select(
+        "file",
+        F.col("end").alias("split"),
+        F.lit(len(_MARKER)).alias("length"),
+        _sha(F.lit(_MARKER)).alias("digest"),
+        F.lit(False).alias("unreadable"),
+    )
+    return union_all([parts.drop("size", "first", "end", "n_dropped"), last_markers])
+
+
+def _sha(value: Column) -> Column:
+    return F.unhex(F.sha2(value, 256))
+
+
+def _with_names(parts: DataFrame) -> DataFrame:
+    names = _names(F.col("head").cast("string"))
+    return parts.select("*", F.lit(0).alias("split"), *names).drop("head")
 
 
 def _names(after_marker: Column) -> list[Column]:

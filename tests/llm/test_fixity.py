@@ -5,11 +5,20 @@ import hashlib
 import random
 import re
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest import mock
 
 from pyspark.sql import functions as F
 
-from shelfroute.llm.fixity import audit, audit_replica, build_tree, load_tree, suspect_records
+from shelfroute.llm import stored_bytes
+from shelfroute.llm.fixity import (
+    audit,
+    audit_replica,
+    build_tree,
+    fixity_audit,
+    load_tree,
+    suspect_records,
+)
 from shelfroute.llm.warc import read_records, resource_record, write_archives
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows, settings
@@ -141,7 +150,6 @@ def test_reading_resumes_after_a_broken_member_and_never_calls_it_intact(spark,
         ("header.gz", None, "unreadable"),
         ("overrun.gz", "r0001", "unreadable"),
         ("overrun.gz", "r0002", "moved"),
-        ("overrun.gz", "r0003", "moved"),
         ("payload.gz", "r0001", "unreadable"),
         ("prefixed.gz", "r0000", "moved"),
         ("prefixed.gz", None, "unreadable"),
@@ -151,6 +159,71 @@ def test_reading_resumes_after_a_broken_member_and_never_calls_it_intact(spark,
         ("tail.gz", None, "unreadable"),
         ("trusted.gz", "r0001", "unreadable"),
     ]
+    moved = findings.where("archive = 'overrun.gz' AND status = 'moved'")
+    assert rows(moved, "n_records") == [(2,)]
+
+
+def damaged_versions(data, chance):
+    mark, marker = b"\xef\xbb\xbf", b"WARC/1."
+    yield from (data, b"", mark, marker, data[7:], data + marker, data + b"\n", data + b"\0")
+    yield from (mark + data, mark + data + marker, mark + data + b"\n", marker + data)
+    for at in [*range(10), len(data) - 1, *chance.sample(range(len(data)), 5)]:
+        yield data[:at] + bytes([data[at] ^ 1 << chance.randrange(8)]) + data[at + 1 :]
+    for at in [0, len(data) - 1, *chance.sample(range(len(data)), 3)]:
+        yield data[:at] + data[at + 1 :]
+        yield data[:at] + chance.randbytes(1) + data[at:]
+
+
+def test_an_archive_is_intact_exactly_if_its_bytes_are_equal(spark, tmp_path):
+    chance, pairs = random.Random(1), {}
+    for n_records, suffix in product((1, 3), (".warc", ".warc.gz")):
+        parts = [record(f"r{n}", chance.randbytes(60)) for n in range(n_records)]
+        data = b"".join(map(gzip.compress, parts) if suffix.endswith("gz") else parts)
+        for n, version in enumerate(damaged_versions(data, chance)):
+            pairs[f"{n_records}-{n}{suffix}"] = data, version
+        for start, version in product(("_é ", ".", "_old/"), (data, b"lost")):
+            pairs[f"{start}{n_records}-{len(version)}{suffix}"] = data, version
+    pairs |= {"same.bz2": (b"opaque", b"opaque"), "other.zst": (b"opaque", b"Opaque")}
+    trusted, other = (
+        replica(tmp_path / str(side), {name: [pair[side]] for name, pair in pairs.items()})
+        for side in (0, 1)
+    )
+    found = rows(fixity_audit(spark, trusted, replica=other), "archive", "status")
+    assert {(name, status == "intact") for name, status in found} == {
+        (name, expected == stored) for name, (expected, stored) in pairs.items()
+    }
+    assert ("3-4.warc", "corrupt") in found and ("3-16.warc.gz", "repacked") in found
+
+
+def test_records_that_one_loss_has_shifted_are_one_finding(spark, tmp_path):
+    parts, size = numbered("r", 500), len(record("r0000"))
+    trusted = replica(tmp_path / "trusted", {"a": parts})
+    found = audit_replica(spark, trusted, replica(tmp_path / "copy", {"a": parts[1:]}))
+    assert rows(found, "status", "record_id", "offset", "found_offset", "length", "n_records") == [
+        ("missing", "r0000", 0, None, size, 1),
+        ("moved", "r0001", size, 0, 499 * size, 499),
+    ]
+
+
+def test_a_member_longer_than_the_lookahead_is_read_in_bounded_memory():
+    parts = [record("long", random.Random(1).randbytes(2_000_000)), record("next")]
+    packed = b"".join(map(gzip.compress, parts))
+    cuts, most_held = stored_bytes.Cuts(b"WARC/1.", b"\r\n\r\n"), []
+
+    def described(data):
+        def chunks():
+            for at in range(0, len(data), 1000):
+                most_held.append(at - stored.n_taken)
+                yield data[at : at + 1000]
+
+        stored = stored_bytes._Lookahead(chunks())
+        with mock.patch.object(stored_bytes, "LOOKAHEAD_BYTES", 100_000):
+            return [(row[3], row[5]) for row in stored_bytes._parts("a.gz", stored, cuts)]
+
+    expected = [(hashlib.sha256(part).digest(), False) for part in parts]
+    assert described(packed) == expected
+    (_, is_unreadable), after = described(packed[:900_000] + b"x" + packed[900_001:])
+    assert is_unreadable and after == expected[1] and max(most_held) < 150_000
 
 
 def test_empty_replicas(spark, tmp_path):
