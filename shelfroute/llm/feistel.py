@@ -33,6 +33,10 @@ class Cipher:
         place = self._shuffle(kind, value, size, undo=False)
         return self._shuffle(kind, (place + self._stride) % size, size, undo=True)
 
+    def coin(self, kind: str, value: int) -> bool:
+        """A secret bit for a value, which is the same in both directions."""
+        return hashlib.shake_256(self._key + f"coin/{kind}/{value}".encode()).digest(1)[0] > 127
+
     def fields(self, kind: str, values: Sequence, domains: Sequence[Sequence]) -> list:
         """Permute several values as one number, so that each stays within its own domain."""
         number = 0

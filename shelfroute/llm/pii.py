@@ -11,10 +11,12 @@ from __future__ import annotations
 import ipaddress
 import re
 import warnings
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import cache
+from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase, digits
 from unicodedata import category
 
@@ -34,7 +36,10 @@ MONTHS = (
     "January February March April May June July August September October November December".split()
 )
 
-_MONTH = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
+_MONTH = "(?i:" + "|".join([*MONTHS, *(month[:3] for month in MONTHS)]) + ")"
+_YEARS = range(FIRST_DAY.year, LAST_DAY.year + 1)
+# A day and a month that could each be the other.
+_SWAPPABLE = list(combinations(range(1, 13), 2))
 # The values of an octet with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 # The areas, groups and serial numbers of US social security numbers.
@@ -69,8 +74,7 @@ def _email(match: re.Match, cipher: Cipher) -> str:
         cipher.characters("email", re.sub("[A-Z]+", _lower, part), *alphabets)
         for part in match.group(1, 2)
     )
-    pseudonym = f"{name}@{domain}{match[3]}"
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(match[0], pseudonym))
+    return _cased_like(match[0], f"{name}@{domain}{match[3]}")
 
 
 def _secret(match: re.Match, cipher: Cipher) -> str:
@@ -81,11 +85,12 @@ def _iban(match: re.Match, cipher: Cipher) -> str | None:
     def remainder(text: str) -> int:
         return int("".join(str(int(letter, 36)) for letter in text if letter != " ")) % 97
 
-    country, check, account = match.groups()
+    country, check, account = map(str.upper, match.groups())
     if remainder(account + country + check) != 1:
         return None
     account = cipher.characters("iban", account, digits, ascii_uppercase)
-    return f"{country}{98 - remainder(f'{account}{country}00'):02d}{account}"
+    pseudonym = f"{country}{98 - remainder(f'{account}{country}00'):02d}{account}"
+    return _cased_like(match[0], pseudonym.lower())
 
 
 def _card(match: re.Match, cipher: Cipher) -> str | None:
@@ -116,11 +121,20 @@ def _ipv4(match: re.Match, cipher: Cipher) -> str | None:
 
 
 def _ipv6(match: re.Match, cipher: Cipher) -> str | None:
+    """Permutes the digits that every spelling of an address has, and so no leading zero."""
     try:
         ipaddress.IPv6Address(match[0])
     except ValueError:
         return None
-    return cipher.characters("ip", match[0], *_SECRET_ALPHABETS)
+    pieces = re.split("([1-9a-f][0-9a-f]*)", match[0].lower())
+    domains = [
+        "abcdef" if letter > "9" else digits if place else digits[1:]
+        for group in pieces[1::2]
+        for place, letter in enumerate(group)
+    ]
+    supply = iter(cipher.fields("ip", "".join(pieces[1::2]), domains))
+    pieces[1::2] = ["".join(next(supply) for _ in group) for group in pieces[1::2]]
+    return _cased_like(match[0], "".join(pieces)) if domains else None
 
 
 def _phone(match: re.Match, cipher: Cipher) -> str:
@@ -128,27 +142,58 @@ def _phone(match: re.Match, cipher: Cipher) -> str:
 
 
 def _date(match: re.Match, cipher: Cipher) -> str | None:
-    """Read the day before the month wherever both orders name a real day."""
     parts = list(match.groups())
     for order in ("ymd", "dmy", "mdy"):
         year, month, day = (parts[2 * order.index(field)] for field in "ymd")
-        names = MONTHS if month in MONTHS else [name[:3] for name in MONTHS]
+        names = MONTHS if month.title() in MONTHS else [name[:3] for name in MONTHS]
         try:
-            month_number = names.index(month) + 1 if month in names else int(month)
+            month_number = names.index(month.title()) + 1 if month.isalpha() else int(month)
             old = date(int(year), month_number, int(day))
         except ValueError:
             continue
         if FIRST_DAY <= old <= LAST_DAY:
-            n_days = (LAST_DAY - FIRST_DAY).days + 1
-            new = FIRST_DAY + timedelta(cipher.number("date", (old - FIRST_DAY).days, n_days))
-            width = 1 if month in names else min(len(month), len(day))
-            month = names[new.month - 1] if month in names else f"{new.month:0{width}d}"
+            new, width = other_day(old, cipher), min(len(month), len(day))
+            if month.isalpha():
+                name, width = names[new.month - 1], 1 + day.startswith("0")
+                month = name if month.istitle() else _cased_like(month[0] * len(name), name.lower())
+            else:
+                month = f"{new.month:0{width}d}"
             fields = {"y": str(new.year), "m": month, "d": f"{new.day:0{width}d}"}
             parts[::2] = [fields[field] for field in order]
             return "".join(parts)
     return None
 
 
+def other_day(day: date, cipher: Cipher) -> date:
+    """A permutation of the days under which it does not matter how ``03/04/1990`` was meant.
+
+    Days after the twelfth are permuted among themselves, and so are those that equal their month.
+    The others come in twos, such as 3 April and 4 March, and each two go to another two.
+    """
+    if day.day > 12:
+        days = _days_after_the_twelfth()
+        return days[cipher.number("date", bisect_left(days, day), len(days))]
+    if day.day == day.month:
+        year, month = cipher.fields("date", (day.year, day.month), (_YEARS, range(1, 13)))
+        return date(year, month, month)
+    pair = _SWAPPABLE.index((min(day.day, day.month), max(day.day, day.month)))
+    old = _YEARS.index(day.year) * len(_SWAPPABLE) + pair
+    new = cipher.number("date", old, len(_YEARS) * len(_SWAPPABLE))
+    year, (low, high) = _YEARS[new // len(_SWAPPABLE)], _SWAPPABLE[new % len(_SWAPPABLE)]
+    is_month_low = (day.month < day.day) ^ cipher.coin("date", old) ^ cipher.coin("date", new)
+    return date(year, low, high) if is_month_low else date(year, high, low)
+
+
+@cache
+def _days_after_the_twelfth() -> list[date]:
+    days = (FIRST_DAY + timedelta(n) for n in range((LAST_DAY - FIRST_DAY).days + 1))
+    return [day for day in days if day.day > 12]
+
+
+def _cased_like(original: str, pseudonym: str) -> str:
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(original, pseudonym))
+
+
 def _lower(match: re.Match) -> str:
     return match[0].lower()
 
@@ -185,6 +230,7 @@ _FORMATS = [
         ("secret", r"\b(AKIA|ASIA)([A-Z0-9]{16})", _secret),
         ("secret", r"\b(gh[pousr]_|xox[abp]-|[sr]k_live_)([A-Za-z0-9-]{16,})", _secret),
         ("iban", rf"\b([A-Z]{{2}})([0-9]{{2}})({_ACCOUNT})\b", _iban),
+        ("iban", rf"\b(?ai:([A-Z]{{2}})([0-9]{{2}})({_ACCOUNT}))\b", _iban),
         ("card", _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
         ("ssn", _number(r"(\d{3})-(\d{2})-(\d{4})"), _ssn),
         ("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
@@ -194,7 +240,7 @@ _FORMATS = [
         ("date", _number(rf"(\d\d?)([ -])({_MONTH})([ -])(\d{{4}})"), _date),
         ("date", _number(rf"({_MONTH})( )(\d\d?)(,? )(\d{{4}})"), _date),
         ("phone", _number(r"(\+1[ .-]?|1[.-]|)(\(\d{3}\)[ .-]?\d{3}[ .-]\d{4})"), _phone),
-        ("phone", _number(r"(\+1[ .-]?|1[.-]|)(\d{3}[ .-]\d{3}[.-]\d{4})"), _phone),
+        ("phone", _number(r"(\+1[ .-]?|1[.-]|)(\d{3}[ .-]\d{3}[ .-]\d{4})"), _phone),
         ("phone", _number(r"(\+1)((?:[ .()-]{0,2}\d){10})"), _phone),
         ("phone", _number(r"(\+7|\+[2-9]\d)((?:[ .()-]{0,2}\d){7,13})"), _phone),
     ]
@@ -212,9 +258,10 @@ def pseudonymise(
     """Per row of ``docs``: ``doc_id``, the new ``text``, and a count ``n_<kind>`` for each kind.
 
     The kinds are email addresses, secrets, IBANs, payment cards, US social security numbers, IP
-    addresses, dates and phone numbers. A value has the same pseudonym however it is punctuated.
-    Where candidates overlap, the first valid one wins. ``backwards`` restores the values, except a
-    date written with the month's number first, whose pseudonym may be read with the day first.
+    addresses, dates and phone numbers. A value has the same pseudonym however it is written, and no
+    two values share one. A date's pseudonym shows whether its day could be taken for a month. Where
+    candidates overlap, the first valid one wins. ``backwards`` restores the values, though a date
+    may come back with other padding or with its month's name in full.
 
     ``key`` defaults to the setting ``spark.shelfroute.pseudonyms.secret``. Without either, a public
     key is used with a warning, and anyone can undo the result.
