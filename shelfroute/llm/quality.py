@@ -31,6 +31,13 @@ _NOTICE = re.compile(
     r"|enable javascript|javascript is (?:disabled|required)"
     r"|(?:subscribe to|sign up for) our newsletter"
 )
+# Every notice holds one of these, which are quicker to look for.
+_NOTICE_HINTS = "cookie javascript lorem newsletter policy reserved share terms".split()
+# What else notices are made of.
+_NOTICE_WORD = re.compile(
+    r"\b(?:accept|ads|agree|analy[sz]e|browse|browser|browsing|consent|continu(?:e|ing)|cookies?"
+    r"|copyright|experience|partners|personali[sz]e|preferences|settings|traffic|(?:web)?site)\b"
+)
 # Marks that end a sentence or a clause in Latin, CJK, Arabic and Indic scripts.
 _SENTENCE_MARK = re.compile(r"[.!?:;…。！？：؟۔।]")
 _REPEATED_MARKS = re.compile(r"[!?#*$%&@^~=][!?#*$%&@^~=]+")
@@ -52,7 +59,7 @@ class QualityRules:
     """The limits of the line rules, then those of the document rules."""
 
     max_words_per_menu_entry: int = 4
-    max_notice_words: int = 30
+    max_notice_percent: int = 6
     max_repeated_marks_per_word: float = 0.3
     min_words: int = 10
     max_repeated_percent: int = 20
@@ -62,13 +69,13 @@ class QualityRules:
         """The first of :data:`LINE_RULES` that a line with words breaks."""
         n_separators = sum(map(line.count, _MENU_SEPARATORS))
         words_per_entry = (n_words - n_separators) / (n_separators + 1)
-        # A long line that mentions a privacy policy is prose about one.
-        phrase = line.strip().lower() if n_words <= self.max_notice_words else ""
+        phrase = line.strip().lower()
         if n_separators > 1 and words_per_entry <= self.max_words_per_menu_entry:
             return "navigation"
         if _MENU_LABEL.fullmatch(phrase):
             return "navigation"
-        if _NOTICE.search(phrase):
+        # A line that only mentions a privacy policy is prose about one.
+        if 100 * _count_notice_words(phrase) > self.max_notice_percent * n_words:
             return "boilerplate"
         if not (_SENTENCE_MARK.search(line) and _LETTER_OR_DIGIT.search(line)):
             return "punctuation"
@@ -149,6 +156,14 @@ def _clean(text: str, rules: QualityRules) -> dict:
     }
 
 
+def _count_notice_words(line: str) -> int:
+    """The words of a line's stock phrases and, if it has any, the others that notices use."""
+    phrases = _NOTICE.findall(line) if any(map(line.__contains__, _NOTICE_HINTS)) else []
+    if not phrases:
+        return 0
+    return len(" ".join(phrases).split()) + len(_NOTICE_WORD.findall(_NOTICE.sub(" ", line)))
+
+
 def _measure(text: str) -> dict:
     words = pc.dictionary_encode(pa.array(text.encode().split(), pa.binary())).indices.to_numpy()
     return {

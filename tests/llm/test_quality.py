@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -9,6 +10,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, with_clashing_
 from tests.support import executed_plan, records, rows
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COOKIE_NOTICE = (
+    "We use cookies to give you the best experience on our website and to analyse our traffic, and "
+    "if you continue without changing your settings we will assume that you are happy with that."
+)
 
 
 def measured_plainly(text):
@@ -48,6 +53,8 @@ def test_measures_match_a_plain_count(spark, sample_dir):
         ("Read more...", "navigation"),
         ("© 2031 Acme. All Rights Reserved.", "boilerplate"),
         ("This site uses cookies.", "boilerplate"),
+        (COOKIE_NOTICE, "boilerplate"),
+        (" ".join([COOKIE_NOTICE] * 9), "boilerplate"),
         ("cheap pills best price", "punctuation"),
         ("BUY!! NOW!! CHEAP!!", "punctuation"),
         ("... --- ...", "punctuation"),
@@ -78,6 +85,23 @@ def test_lines_go_first_and_documents_that_lose_too_much_go_next(spark):
     ]
 
 
+def test_verdicts_follow_from_the_lines_that_were_planted(spark):
+    chance, texts, expected = random.Random(1), [], []
+    junk = ["Home | News | Help", "Read more", COOKIE_NOTICE, "no mark", "BUY!! NOW!!", "..."]
+    for n in range(300):
+        good = [prose(chance.random(), chance.randint(2, 25)) for _ in range(chance.randint(0, 4))]
+        lines = [*good, *chance.sample([*junk, *good], chance.randint(0, 3))]
+        chance.shuffle(lines)
+        texts.append("\n".join(lines))
+        _, n_chars, *_, base_failed = measured_plainly(texts[-1])
+        n_good_chars = sum(len(line.replace(" ", "")) for line in good)
+        kept = not base_failed and 10 * n_good_chars >= 6 * n_chars
+        expected.append((n, kept, "\n".join(sorted(good, key=lines.index))))
+    found = assess_quality(documents(spark, texts))
+    assert rows(found, "doc_id", "kept", "clean_text") == expected
+    assert 50 < sum(kept for _, kept, _ in expected) < 250
+
+
 def test_a_loss_exactly_at_the_limit_passes(spark):
     twelve_characters = "a b c d e f g h i j k."
     texts = [f"{twelve_characters}\n{'x' * n}" for n in (8, 9)]
