@@ -4,6 +4,7 @@ from shelfroute.cli import jobs_in, main
 from shelfroute.llm import (
     embeddings,
     extraction,
+    fixity,
     manifest,
     mixing,
     packing,
@@ -13,9 +14,10 @@ from shelfroute.llm import (
     sharding,
     simhash,
     tokens,
+    urls,
 )
 
-CLEANING = [extraction, quality, periodic, simhash, embeddings, pii]
+CLEANING = [fixity, urls, extraction, quality, periodic, simhash, embeddings, pii]
 ASSEMBLY = [mixing, tokens, packing, sharding, manifest]
 JOBS = jobs_in([*CLEANING, *ASSEMBLY])
 

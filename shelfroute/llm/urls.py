@@ -9,34 +9,70 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count, islice
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfroute.operators.joins import lookup
-from shelfroute.sources.scratch import materialize
+from shelfroute.operators.joins import lookup, union_all
+from shelfroute.sources.database import Database, DataDir
+from shelfroute.sources.scratch import materialize, materialize_observing
 
 ALLOW, BLOCK = VERDICTS = ["allow", "block"]
 
+# The rules of the ready-made job, each a host and the start of a path.
+RULES = [
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+]
+
+# The rule that each page meets, stated in DuckDB SQL. The tests hold the job to it.
+RULED_PAGES = f"""
+WITH rules AS (
+    SELECT *, split_part(rule, '/', 1) AS domain FROM (VALUES {str(RULES)[1:-1]}) r (verdict, rule)
+), located AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule, verdict
+FROM located LEFT JOIN rules
+    ON ends_with('.' || host, '.' || domain) AND starts_with(domain || path, rule)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 _URL = r"://([^/?#]*)([^?#]*)"
 _ABSOLUTE_LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#\s"'<>]+)"""
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_SUM = 10
 
 
 @dataclass(frozen=True)
 class Propagation:
     """Scores are in units of one seed, which starts with ``1 - damping`` of its own.
 
-    A host is blocked if its distrust exceeds its trust and, undivided, is at least
-    ``min_distrust``. Undivided distrust is what it would have if every host handed its damped score
-    whole to each of its linkers. The floor thus spares hosts whose seeds are faint or far away, but
-    none for being one of many.
+    A host is blocked if its distrust exceeds its trust and reaches ``min_distrust``. That floor is
+    waived for a host so near a blocked seed that the seed's own score, damped once per link, still
+    reaches it. It thus spares hosts whose seeds are faint or far away, but none for being one of
+    many, and no cycle or number of paths can make more of a seed than it is.
+
+    Scores are handed on until no host gains more than ``tolerance`` in a step, or for exactly
+    ``steps`` if that is given.
     """
 
     damping: float = 0.85
-    steps: int = 20
     min_distrust: float = 0.01
+    tolerance: float = 1e-5
+    steps: int | None = None
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.min_distrust > 0):
+            raise ValueError("scores settle only with a damping below 1 and limits above 0")
 
 
 def host_of(url: Column | str) -> Column:
@@ -107,40 +143,52 @@ def host_scores(
     key = ["is_trust", "host"]
     edges = _edges(links, propagation.damping)
     restarts = materialize(
-        seeds.where(F.col("verdict").isin(VERDICTS) & (F.col("host") != ""))
+        seeds.where(F.col("verdict").isin(VERDICTS) & (F.col("host") != "") & (F.col("weight") > 0))
         .groupBy((F.col("verdict") == ALLOW).alias("is_trust"), "host")
         .agg(((1 - propagation.damping) * F.max("weight")).alias("score"))
-    ).withColumn("undivided", F.col("score"))
-    scores = restarts
-    for step in range(1, propagation.steps + 1):
-        handed_on = lookup(edges, scores, key, "inner").select(
+        .withColumn("nearness", F.when(~F.col("is_trust"), F.col("score")))
+    )
+
+    def summed(gains: list[DataFrame]) -> DataFrame:
+        totals = F.sum("score").alias("score"), F.max("nearness").alias("nearness")
+        return union_all(gains).groupBy(*key).agg(*totals)
+
+    # A score is the sum of its gains, and only the last step's gains are handed on.
+    gained, gains = restarts, [restarts]
+    for _ in islice(count(), propagation.steps):
+        handed_on = lookup(edges, gained, key, "inner").select(
             "is_trust",
             F.col("next").alias("host"),
             (F.col("share") * F.col("score")).alias("score"),
-            (propagation.damping * F.col("undivided")).alias("undivided"),
+            (propagation.damping * F.col("nearness")).alias("nearness"),
         )
-        sums = (F.sum(name).alias(name) for name in ("score", "undivided"))
-        scores = restarts.union(handed_on).groupBy(*key).agg(*sums)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-
-    def total(chosen: Column, name: str = "score") -> Column:
+        matters = F.col("score") > (0 if propagation.steps else propagation.tolerance)
+        matters |= F.col("nearness") >= propagation.min_distrust
+        gained, unsettled = materialize_observing(summed([handed_on]), n=F.count_if(matters))
+        gains.append(gained)
+        if not unsettled.n:
+            break
+        if len(gains) > _STEPS_PER_SUM:
+            gains = [materialize(summed(gains))]
+
+    def total(chosen: Column) -> Column:
         # Rounding keeps the order of addition from deciding a tie. It is to significant digits, so
         # that a score shared among very many hosts does not become zero.
-        exact = F.sum(F.when(chosen, F.col(name)).otherwise(0.0))
+        exact = F.sum(F.when(chosen, F.col("score")).otherwise(0.0))
         return F.format_string("%.9e", exact).cast("double")
 
-    is_trust, undivided = F.col("is_trust"), F.col("undivided")
-    is_blocked = (undivided >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
+    is_trust, distrust, floor = F.col("is_trust"), F.col("distrust"), propagation.min_distrust
+    is_blocked = (distrust > F.col("trust")) & (distrust >= F.col("floor"))
     return (
-        scores.groupBy("host")
+        union_all(gains)
+        .groupBy("host")
         .agg(
             total(is_trust).alias("trust"),
             total(~is_trust).alias("distrust"),
-            total(~is_trust, "undivided").alias("undivided"),
+            F.when(F.max("nearness") >= floor, 0.0).otherwise(floor).alias("floor"),
         )
         .withColumn("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
-        .drop("undivided")
+        .drop("floor")
     )
 
 
@@ -157,7 +205,8 @@ def filter_urls(
     of its pages that the rules allow, and distrusted with the share that they block.
 
     A null URL, or one without ``://``, has an empty host and path. It is allowed, like any host
-    that no score reaches or whose scores tie. Every row is judged, whatever its id.
+    that no score reaches or whose scores tie. Every row is judged, whatever its id, and URLs and
+    html of any length are read whole.
     """
     ruled = materialize(apply_rules(pages, rules))
     if seeds is None:
@@ -174,6 +223,11 @@ def filter_urls(
     )
 
 
+def url_filter(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Allow or block every page by the longest rule that fits, or else by its host's links."""
+    return filter_urls(Database(spark, data_dir).read("pages"), rule_table(spark, RULES))
+
+
 def _url_part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, group), F.lit(""))
 

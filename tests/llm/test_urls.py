@@ -3,10 +3,21 @@
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shelfroute.llm.urls import Propagation, apply_rules, filter_urls, host_scores, rule_table
+from shelfroute.llm.urls import (
+    RULED_PAGES,
+    Propagation,
+    apply_rules,
+    filter_urls,
+    host_scores,
+    rule_table,
+    url_filter,
+)
 from shelfroute.sources.scratch import materialize
 from tests.llm.corpus import staying_in_the_jvm, with_clashing_columns
 from tests.support import rows
@@ -122,6 +133,49 @@ def test_distrust_that_is_shared_out_many_times_still_blocks(spark):
     assert found["tier4", "block"] == 1000
 
 
+def test_scores_settle_at_the_exact_solution_and_no_cycle_amplifies_a_faint_seed(spark):
+    links = [(a, b) for a in (1, 2, 3) for b in (0, 1, 2, 3) if a != b] + [(4, 5), (5, 4)]
+    seeds = [("0", "block", 0.01), ("4", "block", 1.0)]
+    scores = host_scores(
+        spark.createDataFrame(links, "source string, target string"),
+        spark.createDataFrame(seeds, "host string, verdict string, weight double"),
+        Propagation(damping=0.6),
+    )
+    backwards = np.zeros((6, 6))
+    backwards[tuple(zip(*links))[::-1]] = 1
+    shares = 0.6 * backwards / backwards.sum(1, keepdims=True)
+    exact = np.linalg.solve(np.eye(6) - shares.T, 0.4 * np.array([0.01, 0, 0, 0, 1, 0]))
+    _, distrust, verdicts = zip(*rows(scores, "host", "distrust", "verdict"))
+    assert distrust == pytest.approx(exact, abs=2e-5)
+    assert verdicts == ("allow",) * 4 + ("block",) * 2
+
+
+def test_rules_decide_the_sample_where_they_fit_and_hosts_elsewhere(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW pages AS FROM '{sample_dir}/pages.parquet'")
+        ruled = rows(connection.sql(RULED_PAGES).to_arrow_table())
+    # No anchor of the sample leaves its host, so a host has just the scores of its own pages.
+    n_pages, n_ruled = Counter(row[1] for row in ruled), Counter((row[1], row[4]) for row in ruled)
+
+    def by_host(host):
+        n_blocked = n_ruled[host, "block"]
+        is_blocked = n_blocked > n_ruled[host, "allow"] and 15 * n_blocked >= n_pages[host]
+        return "block" if is_blocked else "allow"
+
+    found = rows(url_filter(spark, sample_dir), "page_id", "host", "path", "rule", "verdict")
+    assert found == [(*row[:4], row[4] or by_host(row[1])) for row in ruled]
+
+
+def test_a_link_at_the_end_of_a_very_long_page_carries_distrust(spark, tmp_path):
+    long = "x" * 1_000_000
+    urls = ["http://a.example.com/de/", f"http://b.example.com/{long}", f"http://{long}.com/it/"]
+    html = ["", f'<a title="{long}">{"<a " * 100_000}<a href=http://a.example.com/>', long]
+    pages = pa.table({"page_id": [0, 1, 2], "url": urls, "html": html})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    found = rows(url_filter(spark, str(tmp_path)), "page_id", "verdict")
+    assert found == [(0, "block"), (1, "block"), (2, "allow")]
+
+
 def test_no_pages_and_no_rules(spark):
     pages, rules = spark.createDataFrame([], PAGES), rule_table(spark, [])
     assert rows(filter_urls(pages, rules, propagation=Propagation(steps=1))) == []
