@@ -1,5 +1,8 @@
 """Near-duplicate embeddings: candidates from E8 lattice cells, verified by their cosine.
 
+Cells receive ids with a short sketch, and a vector itself follows only to those where another's
+sketch is near its own. Chance meetings thus cost a few bit operations, and move no vector.
+
 Close vectors share many cells, and a pair counts only in the largest of them. Vectors that have met
 in a larger cell are therefore not brought together again, and most cells need no comparing at all.
 The core of a crowded cell is verified against its centre, so near copies cost no more than copies.
@@ -24,14 +27,15 @@ from shelfroute.llm.buckets import (
     read_tiles,
     sorted_into_tiles,
 )
-from shelfroute.llm.lattice import LatticeHash
+from shelfroute.llm.lattice import LatticeHash, most_differing_bits
 from shelfroute.operators.components import connected_components
 from shelfroute.operators.joins import lookup
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.scratch import materialize
+from shelfroute.sources.scratch import materialize, materialize_observing
 
 MIN_COSINE = 0.95
 BLOCK_ROWS = 512
+SAMPLE_VECTORS = 2000
 
 _VECTORS_AT_ONCE = 512
 _ROUNDING = 1e-9
@@ -40,22 +44,24 @@ _ROUNDING = 1e-9
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     block_rows: int = BLOCK_ROWS,
+    sample_vectors: int = SAMPLE_VECTORS,
 ) -> DataFrame:
     """Per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if they share a cell, their own or a probed one, and their cosine in double
-    precision is at least ``min_cosine``. The default hashing finds over 99% of the pairs at 0.95
-    and practically all closer ones. ``n_links`` counts the rows linked directly, ``component_id``
-    is the lowest id that links lead to, and a row is ``kept`` if that is its own.
+    precision is at least ``min_cosine``. The default hashing finds about 99% of the pairs at 0.95
+    and practically all closer ones. It takes finer cells for more vectors, judging their crowding
+    from ``sample_vectors`` of them; all are hashed. ``n_links`` counts the rows linked directly,
+    ``component_id`` is the lowest id that links lead to, and a row is ``kept`` if that is its own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     vectors of different lengths never link. Repeated rows are copies, which link with each other
     and get the same result. A null id is the lowest of a component only if it has no other.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding", _digest())
-    points = materialize(
+    points, distinct = materialize_observing(
         vectors.dropna(subset="digest")
         .groupBy("digest")
         .agg(
@@ -63,9 +69,11 @@ def embedding_groups(
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first_id"),
         )
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("id", F.monotonically_increasing_id()),
+        n=F.count("*"),
     )
-    located = materialize(points.join(_shared_cells(points, hashing), "id"))
+    hashing = hashing or _fitted_hashing(points, distinct.n, sample_vectors, min_cosine)
+    located = materialize(points.join(_shared_cells(points, hashing, min_cosine), "id"))
     cliques = materialize(_cliques(located.where(F.col("crowd") > block_rows), min_cosine))
     in_tiles = _tiles(located, cliques, block_rows).mapInArrow(
         lambda batches: (_verify(tiles, min_cosine) for tiles in read_tiles(batches)),
@@ -109,15 +117,31 @@ def _digest() -> Column:
     return F.when(is_usable, F.unhex(F.concat(*halves))).alias("digest")
 
 
-def _shared_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """The ``cells`` that each vector is not alone in, largest first, and that one's ``crowd``."""
+def _fitted_hashing(
+    points: DataFrame, n_points: int, n_sampled: int, min_cosine: float
+) -> LatticeHash:
+    """Fitted to the vectors of the commonest length among those with the lowest digests."""
+    if n_points <= n_sampled:
+        return LatticeHash()
+    sample = points.orderBy("digest").limit(n_sampled).select("embedding").toArrow()["embedding"]
+    sample = sample.combine_chunks()
+    lengths = sample.value_lengths().to_numpy()
+    alike = sample.filter(lengths == np.bincount(lengths).argmax())
+    return LatticeHash().fitted(_units(alike), n_points, min_cosine)
+
+
+def _shared_cells(
+    points: DataFrame, hashing: LatticeHash, min_cosine: float = MIN_COSINE
+) -> DataFrame:
+    """The ``cells`` where a vector may have a partner, largest first, and its ``crowd``."""
     cells = points.select("id", "embedding").mapInArrow(
-        partial(_hash, hashing=hashing), "id long, cells array<long>"
+        partial(_hash, hashing=hashing), "id long, low long, high long, cells array<long>"
     )
-    entries = materialize(cells).select("id", F.explode("cells").alias("bucket"))
+    entries = materialize(cells).withColumn("bucket", F.explode("cells")).drop("cells")
     # Ranges of cell and id spread a hot cell over many tasks. Most entries go no further than this.
     ordered = entries.repartitionByRange("bucket", "id").sortWithinPartitions("bucket")
-    entries = materialize(ordered.mapInArrow(_without_loners, "id long, bucket long"))
+    accompanied = partial(_without_loners, most_bits=most_differing_bits(min_cosine))
+    entries = materialize(ordered.mapInArrow(accompanied, "id long, bucket long"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
     largest_first = F.sort_array(F.collect_set(F.struct("count", "bucket")), asc=False)
     return (
@@ -207,25 +231,44 @@ def _tiles(located: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame
 
 
 def _hash(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
-    projection = cache(hashing.projection)
+    projection, planes = cache(hashing.projection), cache(hashing.planes)
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions).tolist():
             alike = batch.filter(dimensions == dimension)
             for start in range(0, len(alike), _VECTORS_AT_ONCE):
                 part = alike.slice(start, _VECTORS_AT_ONCE)
-                vectors = _scaled(part["embedding"].flatten().to_numpy().reshape(len(part), -1))
-                units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                units = _units(part["embedding"])
                 keys = hashing.cells(units, projection(dimension))
                 cells = pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])
-                yield pa.record_batch({"id": part["id"], "cells": cells.cast(pa.list_(pa.int64()))})
+                low, high = hashing.sketches(units, planes(dimension)).T
+                columns = [part["id"], low, high, cells.cast(pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["id", "low", "high", "cells"])
 
 
-def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop sorted entries that are alone in their cell. A batch's ends may have company beyond."""
+def _units(embeddings: pa.ListArray) -> np.ndarray:
+    vectors = _scaled(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _without_loners(batches: Iterator[pa.RecordBatch], most_bits: int) -> Iterator[pa.RecordBatch]:
+    """Drop sorted entries whose cell has no near sketch. A batch's end cells may go on beyond it.
+
+    Each entry looks at the others of its cell in turn, and stops at the first that is near.
+    """
     for batch in filter(len, batches):
-        continues = np.concatenate([[True], np.diff(batch["bucket"].to_numpy()) == 0, [True]])
-        yield batch.filter(continues[:-1] | continues[1:])
+        buckets, low, high = (batch[name].to_numpy() for name in ("bucket", "low", "high"))
+        starts = buckets.searchsorted(buckets)
+        sizes = buckets.searchsorted(buckets, "right") - starts
+        kept = (buckets == buckets[0]) | (buckets == buckets[-1])
+        looking, step = np.flatnonzero(~kept & (sizes > 1)), 1
+        while len(looking):
+            other = starts[looking] + (looking - starts[looking] + step) % sizes[looking]
+            halves = ((half[looking] ^ half[other]).view(np.uint64) for half in (low, high))
+            kept[looking] = sum(map(np.bitwise_count, halves)) <= most_bits
+            step += 1
+            looking = looking[~kept[looking] & (sizes[looking] > step)]
+        yield batch.select(["id", "bucket"]).filter(kept)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ and Sloane, "Fast quantizing and decoding algorithms for lattice quantizers and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -14,6 +15,13 @@ import numpy as np
 # A vector then has the same cells in any batch and on any machine.
 _GRID = 2.0**20
 
+SKETCH_BITS = 128
+# How many unrelated vectors a typical cell may hold, and the recall that a fitted hash aims at.
+CHANCE_MEMBERS = 16
+RECALL = 0.99
+
+_TRIAL_PAIRS = 2000
+
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
     """Decode the last axis to E8: eight integers, or eight half-integers, with an even sum."""
@@ -70,6 +78,53 @@ class LatticeHash:
         steps = ((2 * nearest_step(points - home)).astype(np.int64) * factors).sum(-1)
         return np.concatenate([own, own + steps], axis=-1).reshape(len(units), -1)
 
+    def planes(self, dimension: int) -> np.ndarray:
+        random = np.random.default_rng([self.seed, dimension, 2])
+        return _on_grid(random.standard_normal((dimension, SKETCH_BITS)))
+
+    def sketches(self, units: np.ndarray, planes: np.ndarray) -> np.ndarray:
+        """On which side of each plane a vector lies, as two 64-bit numbers."""
+        return np.packbits(_on_grid(units) @ planes > 0, axis=1).view(np.int64)
+
+    def fitted(self, sample: np.ndarray, n_vectors: int, min_cosine: float) -> LatticeHash:
+        """This hash, with more blocks and tables if ``n_vectors`` like these would crowd its cells.
+
+        The sample's unit vectors show how often a typical one shares a cell of one block and of
+        two, and each further block is taken to thin the cells as much as the second did.
+        """
+
+        def own_cells(units: np.ndarray, blocks: int) -> np.ndarray:
+            hashing = replace(self, blocks=blocks)
+            cells = hashing.cells(units, hashing.projection(units.shape[1]))
+            return cells.reshape(len(units), self.tables, -1)
+
+        def sharing_rate(blocks: int) -> float:
+            cells = own_cells(sample, blocks).reshape(len(sample), -1)
+            _, numbers, sizes = np.unique(cells, return_inverse=True, return_counts=True)
+            return np.median((sizes[numbers].reshape(cells.shape) - 1).mean(axis=1)) / len(sample)
+
+        one, two = sharing_rate(1), sharing_rate(2)
+        # Cells that a block does not even halve hold close vectors, which must stay together.
+        if n_vectors * two <= CHANCE_MEMBERS or 2 * two > one:
+            return self
+        blocks = 2 + math.ceil(math.log(n_vectors * two / CHANCE_MEMBERS, one / two))
+        if blocks <= self.blocks:
+            return self
+
+        random = np.random.default_rng(self.seed)
+        frames = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, max(sample.shape[1], 2), 2))).Q
+        turned = frames @ [min_cosine, math.sqrt(1 - min_cosine**2)]
+        left, right = own_cells(frames[..., 0], blocks), own_cells(turned, blocks)
+        met = (left[..., None] == right[..., None, :]).any(axis=(-1, -2))
+        tables = math.log(1 - RECALL) / math.log1p(-(met.sum() + 1) / (met.size + 2))
+        return replace(self, blocks=blocks, tables=math.ceil(tables))
+
+
+def most_differing_bits(min_cosine: float) -> int:
+    """Sketches of vectors at that cosine differ in more bits some two times in ten thousand."""
+    share = math.acos(min_cosine) / math.pi
+    return int(SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * _GRID) / _GRID
