@@ -4,18 +4,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, extra ones included, and an empty table passes
 through all of them.
 
-Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, and a key for the pseudonyms.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfroute.llm.mixing import cyclic_weights, mix_documents
 from shelfroute.llm.packing import pack_documents, with_checksums
-from shelfroute.llm.pii import pseudonymise_documents
+from shelfroute.llm.pii import KEY_SETTING, PUBLIC_KEY, pseudonymise_documents
 from shelfroute.llm.quality import clean_documents
 from shelfroute.llm.simhash import drop_near_duplicates
 from shelfroute.session import build_session
@@ -44,7 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated ones too, into pieces with their ids and a checksum."""
+    """Pack every row into pieces with their ids and a checksum.
+
+    A null or empty text is the end-of-text id alone. A document that was mixed in twice is packed
+    twice under its id, so each of its ids lies in exactly two pieces.
+    """
     return with_checksums(pack_documents(docs))
 
 
@@ -69,9 +74,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Publish a corpus, but never one whose pseudonyms anyone could undo."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where to publish the result of every stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    given = parser.parse_args(arguments)
+    spark = spark or build_session()
+    if spark.conf.get(KEY_SETTING, PUBLIC_KEY) == PUBLIC_KEY:
+        parser.error(f"set {KEY_SETTING} to a key of your own")
+    run(spark, given.data_dir, given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
