@@ -49,7 +49,8 @@ def pack_documents(
 
     The document that opens a sequence is its seed. The unused documents of its shard follow in the
     order of their BM25 score for it until the window is full. The last one is cut, and its rest
-    seeds the next sequence, so only the last sequence of a shard is short.
+    seeds the next sequence, so only the last sequence of a shard is short. A shard that identical
+    rows or giant texts make larger than twice ``shard_bytes`` is indexed in parts of that size.
 
     A piece has its ``start`` in its document, its ``length``, its ``ids`` as little-endian unsigned
     32-bit numbers, the document's total in ``doc_tokens``, a ``sequence_id`` and its ``offset``
