@@ -70,30 +70,48 @@ def running(
     extra row that carries the aggregates of all the pieces before it.
     """
     columns = key_columns(key)
-
-    def accumulated(table: DataFrame, window: WindowSpec, inclusive: bool) -> DataFrame:
-        frame = window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
-        return table.withColumns(
-            {name: function(name).over(frame) for name, (function, _) in aggregates.items()}
-        )
-
-    ordinary, hot = rows.withColumns({name: value for name, (_, value) in aggregates.items()}), None
-    if may_be_hot:
-        ordinary, hot = split_hot_keys(ordinary, columns, order, _OWN_PIECE)
-    result = accumulated(ordinary, Window.partitionBy(*columns).orderBy(*order), inclusive)
+    ordinary, hot = split_hot_keys(rows, columns, order, _OWN_PIECE) if may_be_hot else (rows, None)
+    window = Window.partitionBy(*columns).orderBy(*order)
+    result = _accumulated(_with_inputs(ordinary, aggregates), window, aggregates, inclusive)
     if hot is None:
         return result
+    hot = running_over_pieces(hot, columns, order, aggregates, inclusive, _OWN_PIECE)
+    return result.unionByName(hot.drop(_OWN_PIECE))
 
-    totals = hot.groupBy(*columns, _OWN_PIECE).agg(
+
+def running_over_pieces(
+    rows: DataFrame,
+    key: Key,
+    order: Sequence[Column | str],
+    aggregates: Mapping[str, Aggregate],
+    inclusive: bool = False,
+    piece: str = PIECE,
+) -> DataFrame:
+    """:func:`running` for rows that already have a ``piece`` that rises with ``order``."""
+    columns, rows = key_columns(key), _with_inputs(rows, aggregates)
+    totals = rows.groupBy(*columns, piece).agg(
         *[function(name).alias(name) for name, (function, _) in aggregates.items()]
     )
-    carried = accumulated(totals, Window.partitionBy(*columns).orderBy(_OWN_PIECE), inclusive=False)
-    pieces = union_all([hot, carried.withColumn(_CARRIED, F.lit(True))])
-    in_piece = Window.partitionBy(*columns, _OWN_PIECE).orderBy(F.desc_nulls_last(_CARRIED), *order)
-    hot_result = accumulated(pieces, in_piece, inclusive).where(F.col(_CARRIED).isNull())
-    return result.unionByName(hot_result.drop(_OWN_PIECE, _CARRIED))
+    carried = _accumulated(totals, Window.partitionBy(*columns).orderBy(piece), aggregates, False)
+    pieces = union_all([rows, carried.withColumn(_CARRIED, F.lit(True))])
+    in_piece = Window.partitionBy(*columns, piece).orderBy(F.desc_nulls_last(_CARRIED), *order)
+    accumulated = _accumulated(pieces, in_piece, aggregates, inclusive)
+    return accumulated.where(F.col(_CARRIED).isNull()).drop(_CARRIED)
 
 
 def with_places(rows: DataFrame, key: Key, order: Sequence[Column | str]) -> DataFrame:
     """Number all the rows of each key from 1 in ``place``. ``order`` must leave no ties."""
     return running(rows, key, order, {"place": (F.sum, F.lit(1))}, inclusive=True)
+
+
+def _with_inputs(rows: DataFrame, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    return rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+
+
+def _accumulated(
+    rows: DataFrame, window: WindowSpec, aggregates: Mapping[str, Aggregate], inclusive: bool
+) -> DataFrame:
+    frame = window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: function(name).over(frame) for name, (function, _) in aggregates.items()}
+    )
