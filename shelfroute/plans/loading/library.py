@@ -16,6 +16,7 @@ from shelfroute.plans.quality.feeds import invalid_values
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.parallel import InProgress
 from shelfroute.sources.publishing import publishing
+from shelfroute.sources.scratch import is_small
 
 
 class RuleViolation(Exception):
@@ -75,13 +76,16 @@ def enforce_rules(
         judged = with_broken_rules(staged[name], table, valid)
         quarantined[name] = store(f"quarantined_{name}", judged.where(F.size(BROKEN_RULES) > 0))
         # All the rows of a key stand or fall together, so the keys are enough to tell them apart.
-        fallen = quarantined[name].select(*table.key).distinct()
+        fallen = quarantined[name].select(*table.key)
+        fallen = fallen if is_small(fallen) else fallen.distinct()
         kept = lookup(staged[name].dropna(subset=table.key), fallen, table.key, "left_anti")
-        return store(name, annotate(kept, table))
+        # The children need not wait until it is written.
+        stored.start([name], lambda _: store(name, annotate(kept, table)))
+        return kept
 
-    with InProgress(spark) as valid:
+    with InProgress(spark) as stored, InProgress(spark) as valid:
         valid.start(TABLES, split)
-    return dict(valid), quarantined
+    return {name: stored[name] for name in TABLES}, quarantined
 
 
 def _refuse_any(quarantined: Mapping[str, DataFrame]) -> None:

@@ -22,7 +22,7 @@ from shelfroute.policy import INSTITUTION, LOAN, PERSON
 from shelfroute.sources.database import Database
 from shelfroute.sources.feeds import CATALOG_FEED, FEEDS, LOAN_FEED, STOP_FEED
 from shelfroute.sources.parallel import InProgress
-from shelfroute.sources.scratch import materialize
+from shelfroute.sources.scratch import is_small, materialize
 
 # The attributes of a book and of an edition, each with the catalogue column that it comes from.
 BOOK_ATTRIBUTES = {
@@ -252,6 +252,7 @@ _FROM_BUSSTOPS = {
     "services": services,
 }
 _FROM_LOAN_FEED = {"loans": loans, "posts": posts}
+_PARSING_TASKS = 3
 
 
 def candidates(
@@ -299,6 +300,12 @@ def staging(feeds: Database, names: Collection[str] = TABLES) -> Iterator[Mappin
     needed = [STOP_FEED] if _FROM_BUSSTOPS.keys() >= set(names) else FEEDS
     parsers = {feed.name: feed.parse for feed in needed}
 
+    def parse(name: str) -> DataFrame:
+        if not is_small(raw := feeds[name]):
+            return materialize(parsers[name](raw))
+        # A small feed is a single split, and all else would wait for the one core that parses it.
+        return materialize(parsers[name](raw.repartition(_PARSING_TASKS)))
+
     def place_loans(_: str) -> DataFrame:
         return materialize(loadable_loans(staged["raw_loans"], loan_parents(staged, staged)))
 
@@ -306,7 +313,7 @@ def staging(feeds: Database, names: Collection[str] = TABLES) -> Iterator[Mappin
         return materialize(_FROM_LOAN_FEED[name](staged["loadable"]))
 
     with InProgress(feeds.spark) as staged:
-        staged.start(parsers, lambda name: materialize(parsers[name](feeds[name])))
+        staged.start(parsers, parse)
         others = [name for name in names if name not in _FROM_LOAN_FEED]
         staged.start(others, lambda name: materialize(candidates(staged, name)))
         if placed := [name for name in names if name in _FROM_LOAN_FEED]:

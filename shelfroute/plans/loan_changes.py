@@ -19,11 +19,13 @@ class LoanChanges:
     """One change per key at most, none of them to a closed row.
 
     A change with a ``loan_type`` is a whole row to add or replace. One with just the key and
-    ``returned_at`` closes the stored row, and one with the key alone removes it.
+    ``returned_at`` closes the stored row, and one with the key alone removes it. ``touching`` may
+    give the same keys more cheaply, with repeats.
     """
 
-    def __init__(self, *parts: DataFrame):
+    def __init__(self, *parts: DataFrame, touching: DataFrame | None = None):
         self.changes = conform(union_all(parts), LOANS)
+        self.keys = (self.changes if touching is None else touching).select(*KEY)
 
     def applied_to(self, loans: DataFrame) -> DataFrame:
         """Some rows of ``loans`` after the changes. The closed ones pass by without a join."""
@@ -36,7 +38,7 @@ class LoanChanges:
     def committed_to(self, loans: Loans, *, may_close: bool = True) -> Loans:
         """The next table: other open rows, and the same closed ones with those just closed."""
         opened = self.changes.where(_is_whole_row() & is_open())
-        still_open = loans.open.join(self.changes.select(*KEY), KEY, "anti").unionByName(opened)
+        still_open = loans.open.join(self.keys, KEY, "anti").unionByName(opened)
         if not may_close:
             return Loans(still_open, loans.closed)
         return Loans(still_open, loans.closed.plus(self.changed_rows(loans.open).where(~is_open())))
@@ -48,7 +50,7 @@ class LoanChanges:
 
     def differences_from(self, open_loans: DataFrame) -> DataFrame:
         """The net effect, with each key's ``old`` and ``new`` row."""
-        touched = open_loans.join(self.changes.select(*KEY), KEY, "semi")
+        touched = open_loans.join(self.keys, KEY, "semi")
         return differences(touched, self.changed_rows(open_loans), KEY)
 
     def removed_keys(self) -> DataFrame:

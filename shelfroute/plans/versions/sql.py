@@ -3,10 +3,10 @@
 LAY_OUT_HISTORY = """
 SELECT part, month, count(*) AS n_rows FROM (
     SELECT if(returned_at IS NULL, 'open_loans', 'closed_loans') AS part,
-           if(returned_at IS NULL, NULL, date_trunc('month', stopdate))::DATE AS month
+           date_trunc('month', timezone('UTC', returned_at))::DATE AS month
     FROM loans
     UNION ALL
-    SELECT 'posts', date_trunc('month', stopdate)::DATE FROM posts
+    SELECT 'posts', date_trunc('month', timezone('UTC', post_date))::DATE FROM posts
 )
 GROUP BY part, month
 """

@@ -1,6 +1,6 @@
 """Tables that grow with time, laid out so that reading or changing a little of them costs little.
 
-Spark writes such a table as Parquet, partitioned by day or month and sorted by day and key. A
+Spark writes such a table as Parquet, partitioned by some period and sorted by day and key. A
 *manifest* lists its files with the range that each covers. A job reads only the files whose ranges
 meet its own rows, and publishes a manifest of the files it wrote and those it left alone::
 
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from shelfroute.functions.dates import day_of, month_start
+from shelfroute.functions.dates import day_of
 from shelfroute.operators.joins import union_all
 from shelfroute.sources import files
-from shelfroute.sources.scratch import empty_table
+from shelfroute.sources.scratch import empty_table, is_small
 
 FILE_ROWS_SETTING = "spark.shelfroute.fileRows"
 DEFAULT_FILE_ROWS = 4_000_000
@@ -47,26 +47,30 @@ def manifest_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the date or time that places a row, and the key it is looked up by."""
+    """A table's columns, and the date or ``time`` and the ``key`` by which a row is looked up.
+
+    Files are partitioned by the day, week or month of that time, or of the column ``period_of``.
+    """
 
     name: str
     schema: StructType
     time: str
     key: str
-    monthly: bool = False
+    period: str = "day"
+    period_of: str | None = None
 
-    def period(self) -> Column:
-        return month_start(self._day()) if self.monthly else self._day()
+    def period_start(self) -> Column:
+        day = self._day(self.period_of or self.time)
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def position(self) -> Column:
         """A number that orders rows by day, then by the bucket of their key."""
-        day = F.coalesce(F.unix_date(self._day()), F.lit(_NO_DAY)).cast("long")
+        day = F.coalesce(F.unix_date(self._day(self.time)), F.lit(_NO_DAY)).cast("long")
         key = F.col(self.key).cast(self.schema[self.key].dataType)
         return day * BUCKETS + F.pmod(F.xxhash64(key), F.lit(BUCKETS))
 
-    def _day(self) -> Column:
-        is_date = self.schema[self.time].dataType == DateType()
-        return F.col(self.time) if is_date else day_of(self.time)
+    def _day(self, column: str) -> Column:
+        return F.col(column) if self.schema[column].dataType == DateType() else day_of(column)
 
 
 class DataFile(NamedTuple):
@@ -177,14 +181,22 @@ class History:
         layout, position = self.layout, self.layout.position()
         parent = f"{folder}/{layout.name}.files"
         path = f"{parent}/{uuid.uuid4().hex[:8]}"
-        rows = union_all(self.loose).withColumn(_PERIOD, layout.period())
-        rows = rows.orderBy(_PERIOD, position, layout.key, F.xxhash64(*layout.schema.names))
+        places = {
+            _PERIOD: layout.period_start(),
+            "_position": position,
+            "_spread": F.xxhash64(*layout.schema.names),
+        }
+        rows = union_all(self.loose)
+        # A few rows need neither a sample nor a shuffle.
+        gathered = (lambda few: few.coalesce(1)) if is_small(rows) else (lambda many: many)
+        rows = gathered(rows).withColumns(places).orderBy(*places).drop("_position", "_spread")
         most_rows = self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
         rows.write.option("maxRecordsPerFile", most_rows).partitionBy(_PERIOD).parquet(path)
 
-        written = self.spark.read.schema(layout.schema).parquet(path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(layout.schema).option("recursiveFileLookup", True)
+        written = gathered(reader.parquet(path).select(_file_tail().alias("file"), "*"))
         # One row per file.
-        ranges = written.groupBy(_file_tail()).agg(F.count("*"), F.min(position), F.max(position))
+        ranges = written.groupBy("file").agg(F.count("*"), F.min(position), F.max(position))
         added = [DataFile(f"{parent}/{tail}", *numbers) for tail, *numbers in ranges.collect()]
         return replace(self, files=(*self.files, *sorted(added)), loose=())
 

@@ -1,7 +1,8 @@
 """How ``loans`` and ``posts`` are stored once a job has written them.
 
 Nearly all work is on the open loans, and nearly all rows are closed. The open ones are therefore a
-small table of their own, and the closed ones a history by month, which a return only adds to.
+small table of their own, and the closed ones a history by month of return. A return adds one file
+to the current month, and the months before it never change until they are purged.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from shelfroute.model import LOANS, POSTS
 from shelfroute.sources.history import History, Layout
 
 OPEN_LOANS = "open_loans"
-CLOSED_LOANS = Layout("closed_loans", LOANS.schema, time="stopdate", key="user_id", monthly=True)
-POST_HISTORY = Layout("posts", POSTS.schema, time="stopdate", key="user_id", monthly=True)
+CLOSED_LOANS = Layout("closed_loans", LOANS.schema, "stopdate", "user_id", "month", "returned_at")
+POST_HISTORY = Layout("posts", POSTS.schema, "stopdate", "user_id", "month", "post_date")
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from shelfroute.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_BYTES = 8 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,6 +58,11 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), Row(**observation.get)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which errs on the large side after joins, is a few megabytes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that Spark can see is empty, so that it drops the joins with it."""
     return spark.createDataFrame([], schema).limit(0)

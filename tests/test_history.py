@@ -32,7 +32,7 @@ from tests.support import (
     visit,
 )
 
-NOTES = Layout("notes", schema_of(day=DATE, who=TEXT, n=INT), time="day", key="who", monthly=True)
+NOTES = Layout("notes", schema_of(day=DATE, who=TEXT, n=INT), "day", "who", period="month")
 
 
 @pytest.fixture
@@ -109,7 +109,7 @@ def test_each_job_writes_only_the_months_that_it_changes(spark, library, output_
             users=[user()],
             copies=[copy("C1")],
             loans=[*closed, loan("C2", stopdate=day(-40)), loan("C3")],
-            posts=[post(stopdate=day(offset)) for offset in offsets],
+            posts=[post(stopdate=day(offset), post_date=at(offset)) for offset in offsets],
             new_posts=[post(stopdate=day(-99), submission_id=1)],
             desk_requests=[request(1, "return", signature="C2")],
         ),

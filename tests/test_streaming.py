@@ -201,7 +201,7 @@ def test_the_desk_reads_the_same_bytes_with_ten_times_the_closed_loans(spark, tm
     "job", [rules.stream_copy_changes, desk.stream_desk_traffic, desk.stream_reservation_pickups]
 )
 def test_a_batch_reads_the_same_rows_of_a_history_ten_times_as_long(spark, tmp_path, job):
-    batches = [next_batch(spark, tmp_path, job, n_days) for n_days in (12, 120)]
+    batches = [next_batch(spark, tmp_path, job, n_days) for n_days in (14, 140)]
     n_rows, run = [], StreamOutput.run
 
     def counting_rows(*arguments, **options):
