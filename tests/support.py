@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
+from threading import Lock
 from unittest import mock
 
 import duckdb
@@ -40,6 +41,9 @@ FILE_NAMES = {
 TODAY = date(2025, 3, 3)
 HOME = {"town": "Alba", "province": "Norte"}
 
+# Jobs write tables from several threads, which share one standard output.
+_PRINTING = Lock()
+
 
 def day(offset=0):
     return TODAY + timedelta(days=offset)
@@ -210,7 +214,7 @@ def settings(spark, values):
 
 
 def executed_plan(frame):
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
 
