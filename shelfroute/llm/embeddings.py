@@ -53,7 +53,7 @@ def embedding_groups(
     Two rows are linked if they share a cell, their own or a probed one, and their cosine in double
     precision is at least ``min_cosine``. The default hashing finds about 99% of the pairs at 0.95
     and practically all closer ones. It takes finer cells for more vectors, judging their crowding
-    from ``sample_vectors`` of them; all are hashed. ``n_links`` counts the rows linked directly,
+    from about ``sample_vectors``; all are hashed. ``n_links`` counts the rows linked directly,
     ``component_id`` is the lowest id that links lead to, and a row is ``kept`` if that is its own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
@@ -120,11 +120,10 @@ def _digest() -> Column:
 def _fitted_hashing(
     points: DataFrame, n_points: int, n_sampled: int, min_cosine: float
 ) -> LatticeHash:
-    """Fitted to the vectors of the commonest length among those with the lowest digests."""
-    if n_points <= n_sampled:
+    """Fitted to the vectors of the commonest length in a sample of about that many."""
+    chosen = points.where(F.pmod(F.xxhash64("digest"), F.lit(max(n_points, 1))) < n_sampled)
+    if not len(sample := chosen.select("embedding").toArrow()["embedding"].combine_chunks()):
         return LatticeHash()
-    sample = points.orderBy("digest").limit(n_sampled).select("embedding").toArrow()["embedding"]
-    sample = sample.combine_chunks()
     lengths = sample.value_lengths().to_numpy()
     alike = sample.filter(lengths == np.bincount(lengths).argmax())
     return LatticeHash().fitted(_units(alike), n_points, min_cosine)
