@@ -18,7 +18,7 @@ from shelfroute.functions.lending import (
     is_reservation,
 )
 from shelfroute.operators.joins import flag_matches, lookup
-from shelfroute.plans.desk.outcomes import error_code
+from shelfroute.plans.desk.outcomes import CHECKOUT_GUARDS, error_code
 from shelfroute.plans.desk.requests import CHECKOUT, requests_of, with_user
 from shelfroute.policy import EXPORT_DAY, STANDARD_TERMS, Terms
 from shelfroute.sources.database import Database, DataDir
@@ -52,10 +52,7 @@ def checkout_precheck(
         {
             "unknown_user": ~F.col("user_known"),
             "converted": F.col("has_reservation"),
-            "unavailable": F.col("copy_blocked"),
-            "quota": F.col("at_quota"),
-            "banned": F.col("banned"),
-            "deregistered": ~F.col("in_service"),
+            **{outcome: F.expr(holds) for outcome, holds in CHECKOUT_GUARDS.items()},
         },
         otherwise="loaned",
     )
