@@ -15,7 +15,7 @@ _SPACES = r"[ \t\r\n\xa0]+"
 
 
 def repaired(text: Column) -> Column:
-    """Undo one round of mis-encoding, compose accents, and leave single spaces between words.
+    """Undo one layer of mis-encoding, compose accents, and leave single spaces between words.
 
     Spark has no Unicode normalisation, so texts that are not plain ASCII pass through Python.
     """

@@ -10,7 +10,7 @@ from shelfroute.sources.changesets import as_changes, changes_name
 from shelfroute.sources.database import Database
 from shelfroute.sources.publishing import OutdatedVersion, latest, publish, publishing, versions
 from shelfroute.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import copy, rows, user
+from tests.support import at, copy, loan, rows, user
 
 
 def test_the_model_declares_every_rule():
@@ -55,6 +55,18 @@ def test_of_writers_that_commit_at_the_same_moment_exactly_one_succeeds(spark, o
     assert rows(Database(spark, output_dir).read("numbers")) == [(errors.index(None),)]
 
 
+def test_a_file_system_other_than_the_local_one_refuses_the_second_writer(spark, library, tmp_path):
+    mount = "fs.viewfs.mounttable.mounted.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder = "viewfs://mounted/data/output"
+    loans = Database(spark, library(loans=[loan("C1"), loan("C2", returned_at=at(1))])).loans()
+    with pytest.raises(OutdatedVersion), publishing(spark, folder) as slower:
+        slower.write("loans", loans.open)
+        with publishing(spark, folder) as faster:
+            faster.write("loans", loans)
+    assert rows(Database(spark, folder)["loans"], "signature") == [("C1",), ("C2",)]
+
+
 def test_a_writer_that_read_before_another_committed_is_refused(spark, output_dir):
     publish("numbers", spark.range(1), output_dir)
     outdated = Database(spark, Path(output_dir))
