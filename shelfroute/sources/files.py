@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +45,16 @@ def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
     return sizes
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file at or below ``path`` comes, goes or is written again.
+
+    Only the listing is read.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    (mixed,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(mixed or 0) % 2**64:016x}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, source = _resolve(spark, path)
     with closing(file_system.open(source)) as stream:

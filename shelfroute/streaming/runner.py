@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -113,6 +113,15 @@ class StreamOutput:
         """A history that every batch publishes, as it stands."""
         return self._published().history(layout)
 
+    def derived(self, layout: Layout, rows: DataFrame, source: str) -> History:
+        """``rows``, which come from the files at ``source``, as a history to look keys up in.
+
+        Publish it in every batch, under the name of its layout. The source is then read once, and
+        again only when its files have changed.
+        """
+        layout = replace(layout, name=f"{layout.name}-{files.fingerprint(self.spark, source)}")
+        return self.history(layout) or History(self.spark, layout).plus(rows)
+
     def over(self, db: Database) -> Database:
         """The database as the batches so far have left it."""
         return Database(self.spark, [*self._published().folders, *db.data_dirs])
@@ -154,10 +163,6 @@ class StreamOutput:
             self.spark.conf.unset(STATE_STORE_SETTING)
 
 
-def _history_name(name: str) -> str:
-    return f"{name}.history"
-
-
 def open_stream(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None, pacing: Pacing
 ) -> tuple[Database, StreamOutput]:

@@ -22,6 +22,7 @@ from tests.support import (
     failing_write,
     history_files_opened,
     loan,
+    post,
     query,
     request,
     rows,
@@ -152,7 +153,7 @@ def test_late_changes_unmake_stamps_across_rewrites(spark, library, tmp_path, ou
 
 
 def busy_library(n_days):
-    """Fifty returned loans, requests and changes on each past day, and 200 more log entries.
+    """Fifty visits, returned loans, posts, requests and changes a past day, and 200 more entries.
 
     Of those 200, every tenth is up to ten days late.
     """
@@ -164,15 +165,17 @@ def busy_library(n_days):
             "desk_requests": request(n, kind[n % 2], user_id, at(offset, n % 24), **asked),
             "copy_changes": change(n, signature, "GDW"[n % 7 % 3], changed_at=at(offset, n % 24)),
             "loans": loan(signature, user_id, day(offset), returned_at=at(offset, second=n % 60)),
+            "posts": post(signature, user_id, day(offset), post_date=at(offset)),
+            "raw_busstops": visit(day(offset), town=f"Town {n}"),
         }
 
     past = [entries(1000 + n, -1 - n // 50) for n in range(50 * n_days)]
     tables = {
-        "raw_busstops": [visit(day(offset)) for offset in range(15)],
         "users": [user(f"U{n}") for n in range(300)],
         "copies": [copy(f"C{n}", f"C{n}") for n in range(300)],
-        "loans": [entry["loans"] for entry in past],
+        **{name: [entry[name] for entry in past] for name in ("loans", "posts", "raw_busstops")},
     }
+    tables["raw_busstops"] += [visit(day(offset)) for offset in range(15)]
     return tables, past, [entries(n, 0 if n % 10 else -(n // 20)) for n in range(200)]
 
 
@@ -191,12 +194,32 @@ def next_batch(spark, folder, job, n_days):
     return lambda: take("batch", batch)
 
 
-def test_the_desk_reads_the_same_bytes_with_ten_times_the_closed_loans(spark, tmp_path):
+def test_the_desk_reads_the_same_bytes_with_ten_times_the_loans_posts_and_visits(spark, tmp_path):
     batches = [next_batch(spark, tmp_path, desk.stream_desk_log, n_days) for n_days in (40, 400)]
     short, long = (bytes_read(spark, batch) for batch in batches)
     assert 0 < long < 1.05 * short
 
 
+def test_the_desk_notices_a_new_timetable_and_new_posts(spark, library, tmp_path, output_dir):
+    reservations = [loan(f"C{n}", f"U{n}", loan_type="R") for n in range(4)]
+    data_dir = library(
+        raw_busstops=[visit()], users=[user(f"U{n}") for n in range(4)], loans=reservations
+    )
+    inbox = tmp_path / "desk_requests.parquet"
+    inbox.mkdir()
+
+    def outcome_of_pickup(n):
+        log = [request(n, "checkout", f"U{n}", signature=f"C{n}")]
+        write_table(inbox / f"{n}.parquet", "desk_requests", log)
+        return rows(desk.stream_checkouts(spark, [tmp_path, data_dir], output_dir))[n][1]
+
+    assert outcome_of_pickup(0) == "no_service"
+    write_table(f"{data_dir}/raw_busstops.parquet", "raw_busstops", [visit(), visit(day(14))])
+    write_table(f"{data_dir}/posts.parquet", "posts", [post("C2", "U2")])
+    assert [outcome_of_pickup(1), outcome_of_pickup(2)] == ["converted", "has_post"]
+    assert len(list(Path(output_dir).glob("v*/timetable-*.files"))) == 2
+
+
 @pytest.mark.parametrize(
     "job", [rules.stream_copy_changes, desk.stream_desk_traffic, desk.stream_reservation_pickups]
 )
