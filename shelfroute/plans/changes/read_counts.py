@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfroute.plans.catalog import BOOK, loans_per_book
+from shelfroute.sources.changesets import Revision
 from shelfroute.sources.database import Database, DataDir
 
 
@@ -34,12 +35,19 @@ def counted_books(tables: Mapping[str, DataFrame]) -> DataFrame:
     return tables["books"] if has_counters(tables) else counted_afresh(tables)
 
 
-def counters_after(tables: Mapping[str, DataFrame], added: DataFrame) -> dict[str, DataFrame]:
+def counters_after(tables: Mapping[str, DataFrame], added: DataFrame) -> dict[str, Revision]:
     """What a job that has ``added`` loans must also write: ``books``, if they have counters."""
     if not has_counters(tables):
         return {}
     reads = loans_per_book(tables["editions"], tables["copies"], added)
-    return {"books": raise_counters(tables["books"], reads)}
+    return {"books": revise_counters(tables["books"], reads)}
+
+
+def revise_counters(books: DataFrame, reads: DataFrame) -> Revision:
+    """:func:`raise_counters`, which touches the books that were read and those without a count."""
+    uncounted = books.where(F.isnull("read_count"))
+    touched = reads.select(*BOOK).union(uncounted.select(*BOOK))
+    return Revision(raise_counters(books, reads), touched)
 
 
 def with_counter(books: DataFrame) -> DataFrame:

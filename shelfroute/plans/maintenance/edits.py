@@ -1,12 +1,13 @@
 """One-off inserts, updates and deletes on any of the fifteen tables.
 
 Every chosen row is accepted or refused on its own, and the tables keep all their rules throughout.
-Of stored loans and posts, only the files that hold an edited row are written again.
+Of stored loans and posts, only the files that hold an edited row are written again. Of another
+table that the output folder already has, just the edited rows are, unless a cascade reaches it.
 """
 
 from __future__ import annotations
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -29,6 +30,7 @@ from shelfroute.plans.changes.read_counts import counters_after, with_counter
 from shelfroute.plans.loading.library import enforce_rules
 from shelfroute.plans.loading.normalise import staging, timetable_parents
 from shelfroute.policy import EXPORT_DAY
+from shelfroute.sources.changesets import Revision
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.history import History
 from shelfroute.sources.loans import POST_HISTORY, Loans
@@ -40,12 +42,16 @@ Tables = Mapping[str, DataFrame]
 
 
 class Effect(NamedTuple):
-    """An edit's report, the next ``tables``, and the rows and keys that its own gains and loses."""
+    """An edit's report, the next ``tables``, and the rows and keys that its own gains and loses.
+
+    ``touched`` has the keys that may have changed, for those tables where the edit knows them.
+    """
 
     report: DataFrame
     tables: Tables
     added: DataFrame | None
     removed: DataFrame | None
+    touched: Tables
 
 
 @dataclass(frozen=True)
@@ -75,9 +81,11 @@ class Insert:
 
         changed = {self.table: apply_writes(stored, target, verdicts)}
         inserted = verdicts.where(F.col("outcome") == "inserted")
+        touched = {self.table: inserted.select(*target.key)}
         if target is LOANS:
-            changed |= counters_after(tables, inserted)
-        return Effect(_report_writes(verdicts, target), changed, inserted, None)
+            for name, revision in counters_after(tables, inserted).items():
+                changed[name], touched[name] = revision
+        return Effect(_report_writes(verdicts, target), changed, inserted, None, touched)
 
 
 @dataclass(frozen=True)
@@ -106,8 +114,9 @@ class Update:
         verdicts = materialize(judge_writes(tables, target, rows, may_rekey=may_rekey))
         changed = {self.table: apply_writes(stored, target, verdicts)}
         updated = verdicts.where(F.col("outcome").isin(*ACCEPTED))
-        report = _report_writes(verdicts, target)
-        return Effect(report, changed, updated, updated.select(f"{OLD_KEY}.*"))
+        old_keys = updated.select(f"{OLD_KEY}.*")
+        touched = {self.table: old_keys.unionByName(updated.select(*target.key))}
+        return Effect(_report_writes(verdicts, target), changed, updated, old_keys, touched)
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,8 @@ class Delete:
             F.concat_ws(", ", *reached).alias("detail"),
         )
         deleted = verdicts.where(~F.col("blocked")).select(*target.key)
-        return Effect(report, delete_cascading(tables, target, deleted), None, deleted)
+        changed = delete_cascading(tables, target, deleted)
+        return Effect(report, changed, None, deleted, {self.table: deleted})
 
 
 Edit = Insert | Update | Delete
@@ -190,9 +200,11 @@ def _edit_and_write(
     """
     if not edits:
         raise ValueError("no edits were given")
-    reports = []
+    reports, keys_by_step = [], defaultdict(list)
     for step, edit in enumerate(edits, 1):
-        report, changed, added, removed = edit.apply(tables, today)
+        report, changed, added, removed, touched = edit.apply(tables, today)
+        for name in changed.keys() - histories.keys():
+            keys_by_step[name].append(touched.get(name))
         for name in changed.keys() & histories.keys():
             kept = histories[name] if removed is None else histories[name].without(removed)
             histories[name] = kept if added is None else kept.plus(added)
@@ -202,6 +214,9 @@ def _edit_and_write(
         labels = F.lit(step).alias("step_number"), F.lit(edit.table).alias("table_name")
         reports.append(report.select(*labels, "*"))
     outputs = {name: histories.get(name, rows) for name, rows in tables.maps[0].items()}
+    for name, keys in keys_by_step.items():
+        if all(known is not None for known in keys):
+            outputs[name] = Revision(outputs[name], union_all(keys))
     return version.write_all({**outputs, "edit_outcomes": union_all(reports)})["edit_outcomes"]
 
 

@@ -3,10 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table is written whole again before its change sets get more, or hold more of its rows, than
+# this. Merging them on reading thus stays cheap, and a rewrite is paid for by many small commits.
+MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.2
+
+
+class Revision(NamedTuple):
+    """All the next ``rows`` of a keyed table, and the keys whose rows came, went or changed.
+
+    ``touched`` has just the key columns. It may repeat a key, or name one that stayed as it was.
+    Both are plans, so a writer computes only as much of them as it stores.
+    """
+
+    rows: DataFrame
+    touched: DataFrame
+
 
 def changes_name(table: str) -> str:
     return f"{table}.changes"

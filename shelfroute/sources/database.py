@@ -93,7 +93,7 @@ class Database(Folders):
         If anyone else has published there since, what was read is outdated and the commit fails.
         """
         root = output_dir and files.qualified(self.spark, os.fspath(output_dir))
-        return publishing(self.spark, output_dir, self._next_numbers.get(root))
+        return publishing(self.spark, output_dir, self._next_numbers.get(root), base=self)
 
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """A table without the files that cannot hold a key of ``rows``, if it has a manifest."""
@@ -106,21 +106,29 @@ class Database(Folders):
         return narrow_to(self.near(name, keys), keys, TABLES[name].key)
 
     def changes_since(self, earlier: Database, name: str) -> DataFrame:
-        """The :func:`differences` in a table. Files that both versions share are not read."""
-        here, there = self.locate(name), earlier.locate(name)
+        """The :func:`differences` in a table.
+
+        Files of a history that both versions share are not read. Of two versions that rest on one
+        whole copy, only the keys in the change sets between them are compared.
+        """
+        here, there, key = self.locate(name), earlier.locate(name), TABLES[name].key
         if here == there:
             before = after = self[name].limit(0)
         elif here.is_manifest and there.is_manifest:
             old, new = earlier._laid_out(name), self._laid_out(name)
             before, after = old.apart_from(new).read(), new.apart_from(old).read()
+        elif here.path == there.path:
+            between = set(here.change_paths) ^ set(there.change_paths)
+            keys = self.spark.read.parquet(*between).select("key.*")
+            before, after = (narrow_to(db[name], keys, key) for db in (earlier, self))
         else:
             before, after = earlier[name], self[name]
-        return differences(before, after, TABLES[name].key)
+        return differences(before, after, key)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that appear in its folder."""
-        path, is_manifest, _ = self.locate(name)
-        if is_manifest:
+        path, is_manifest, change_paths = self.locate(name)
+        if is_manifest or change_paths:
             raise ValueError(f"{name} is kept by jobs; a stream needs a folder of delivered files")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:

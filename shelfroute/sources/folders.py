@@ -16,7 +16,7 @@ from shelfroute.sources.loans import CLOSED_LOANS, OPEN_LOANS, Loans
 
 # The live database exports the users table under another name than the load gives it.
 EXPORTED_USERS = "library_users"
-_FILE_NAMES = {"users": (EXPORTED_USERS, "users")}
+_FILE_NAMES = dict.fromkeys((EXPORTED_USERS, "users"), (EXPORTED_USERS, "users"))
 _MANIFEST_NAMES = {"loans": CLOSED_LOANS.name}
 
 
@@ -78,14 +78,15 @@ class Folders:
         return Loans(self.read(OPEN_LOANS, LOANS.schema), history) if name == "loans" else history
 
     def _search(self, name: str) -> Location | None:
-        change_paths = []
+        file_names, change_paths = _FILE_NAMES.get(name, (name,)), []
         for folder in self.folders:
-            for file_name in _FILE_NAMES.get(name, (name,)):
+            for file_name in file_names:
                 if files.exists(self.spark, path := table_path(folder, file_name)):
                     return Location(path, False, tuple(change_paths))
             path = manifest_path(folder, _MANIFEST_NAMES.get(name, name))
             if files.exists(self.spark, path):
                 return Location(path, True, ())
-            if files.exists(self.spark, path := table_path(folder, changes_name(name))):
-                change_paths.append(path)
+            for file_name in file_names:
+                if files.exists(self.spark, path := table_path(folder, changes_name(file_name))):
+                    change_paths.append(path)
         return None

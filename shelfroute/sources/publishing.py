@@ -10,6 +10,9 @@ The claim names the folder, and readers see claimed folders only. A number can b
 of two writers that start from the same version one is refused and changes nothing. No table is ever
 overwritten or deleted, so every version stays readable, and a run that stops half way can simply be
 started again.
+
+A job that revises a table of its own output folder writes only the rows that it changed, as
+``copies.changes.parquet``. Readers merge those into the last whole copy.
 """
 
 from __future__ import annotations
@@ -18,18 +21,25 @@ import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfroute.sources import files
+from shelfroute.sources.changesets import (
+    MAX_CHANGE_SETS,
+    MAX_CHANGED_SHARE,
+    Revision,
+    as_changes,
+    changes_name,
+)
 from shelfroute.sources.folders import Folders, table_path
 from shelfroute.sources.history import History
 from shelfroute.sources.loans import CLOSED_LOANS, OPEN_LOANS, Loans
 from shelfroute.sources.parallel import for_each
-from shelfroute.sources.scratch import empty_table, new_folder, scratch_scope
+from shelfroute.sources.scratch import empty_table, materialize, new_folder, scratch_scope
 
 COMMITS = "_commits"
 _CLAIM = "_CLAIM"
@@ -44,17 +54,23 @@ class OutdatedVersion(Exception):
 
 @dataclass(frozen=True)
 class Version:
-    """A folder of tables that belong together."""
+    """A folder of tables that belong together, and while it is written the ``base`` of its job."""
 
     spark: SparkSession
     number: int
     folder: str
+    base: Folders | None = field(default=None, compare=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
-        return Folders(self.spark, [self.folder]).read(name)
+        """A table that this version wrote or revised, as it left it."""
+        is_revised = files.exists(self.spark, table_path(self.folder, changes_name(name)))
+        earlier = self._earlier().folders if is_revised else []
+        return Folders(self.spark, [self.folder, *earlier]).read(name)
 
-    def write(self, name: str, table: AnyTable) -> AnyTable:
+    def write(self, name: str, table: AnyTable | Revision) -> AnyTable:
         """Write a table, or more of it, and return it as stored, so nothing is computed twice."""
+        if isinstance(table, Revision):
+            return self._revise(name, table)
         if isinstance(table, Loans):
             parts = self.write_all({OPEN_LOANS: table.open, CLOSED_LOANS.name: table.closed})
             return Loans(*parts.values())
@@ -64,13 +80,46 @@ class Version:
         table.write.parquet(path, mode="append")
         return self.spark.read.schema(table.schema).parquet(path)
 
-    def write_all(self, tables: Mapping[str, AnyTable]) -> dict[str, AnyTable]:
+    def write_all(self, tables: Mapping[str, AnyTable | Revision]) -> dict[str, AnyTable]:
         return for_each(self.spark, tables, lambda name: self.write(name, tables[name]))
 
     def label(self, text: str) -> None:
         """Say which step of a longer job this version is, so that a restart can pass over it."""
         files.create(self.spark, f"{self.folder}/{_LABEL}", text)
 
+    def _revise(self, name: str, revision: Revision) -> DataFrame:
+        rows, key = revision.rows, revision.touched.columns
+        if room := self._room_for_changes(name, rows):
+            keys = materialize(revision.touched.distinct())
+            if keys.count() <= room:
+                changed = materialize(rows.join(keys, key, "semi").select(*rows.columns))
+                removed = keys.join(changed, key, "anti")
+                self.write(changes_name(name), as_changes(changed, removed, key, self.number))
+                return self.read(name).select(*rows.columns)
+        return self.write(name, rows)
+
+    def _room_for_changes(self, name: str, rows: DataFrame) -> int:
+        """How many more changed rows may be stacked on the table that this output folder has.
+
+        None may if the job read the table elsewhere or gave it other columns, so an output folder
+        never needs another one to make sense of its change sets.
+        """
+        own = self._earlier()
+        if self.base is None or name not in own or name not in self.base:
+            return 0
+        path, _, change_paths = location = own.locate(name)
+        if location != self.base.locate(name) or len(change_paths) >= MAX_CHANGE_SETS:
+            return 0
+        whole = self.spark.read.parquet(path)
+        if dict(whole.dtypes) != dict(rows.dtypes):
+            return 0
+        n_stacked = self.spark.read.parquet(*change_paths).count() if change_paths else 0
+        return max(int(MAX_CHANGED_SHARE * whole.count()) - n_stacked, 0)
+
+    def _earlier(self) -> Folders:
+        published = reversed(versions(self.spark, self.folder.rpartition("/")[0]))
+        return Folders(self.spark, [old.folder for old in published if old.number < self.number])
+
 
 def versions(spark: SparkSession, output_dir: str) -> list[Version]:
     """The published versions of an output folder, oldest first."""
@@ -108,7 +157,10 @@ def appended(
 
 @contextmanager
 def publishing(
-    spark: SparkSession, output_dir: str | None, number: int | None = None
+    spark: SparkSession,
+    output_dir: str | None,
+    number: int | None = None,
+    base: Folders | None = None,
 ) -> Iterator[Version]:
     """Open the next version, and publish it if the block ends without an error.
 
@@ -126,7 +178,7 @@ def publishing(
     if files.exists(spark, commit):
         raise outdated
     with scratch_scope(spark):
-        yield Version(spark, number, f"{output_dir}/{name}")
+        yield Version(spark, number, f"{output_dir}/{name}", base)
         files.create(spark, draft := f"{output_dir}/{name}/{_CLAIM}", name)
         if not files.claim(spark, draft, commit):
             raise outdated
