@@ -18,6 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfroute.functions.choices import first_fitting
 from shelfroute.operators.joins import lookup, union_all
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import Version, latest, publishing, table_path
@@ -171,6 +172,60 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def dataset_changes(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The ids whose rows are not those of the manifest, with ``n_recorded`` and ``n_found`` rows.
+
+    A proof vouches for a row that is there, but says nothing of one that was lost or doubled. The
+    ``change`` is ``missing``, ``added``, ``altered`` if a row has a content that was not recorded,
+    or ``recounted`` if only the number of its rows differs. A null id is an id like any other. The
+    result is empty exactly if ``docs`` has the recorded leaves, in whatever order.
+    """
+    recorded = manifest.leaves.selectExpr("doc_id", "leaf", "1 AS n_recorded", "0 AS n_found")
+    found = docs.select("doc_id", manifest.scheme.leaf(), F.lit(0), F.lit(1))
+    totals = [F.sum(name).alias(name) for name in ("n_recorded", "n_found")]
+    kinds = {
+        "missing": F.col("n_found") == 0,
+        "added": F.col("n_recorded") == 0,
+        "altered": F.col("has_new_leaf"),
+        "recounted": F.col("differs"),
+    }
+    signs = ["some(n_recorded = 0) AS has_new_leaf", "some(n_recorded != n_found) AS differs"]
+    by_leaf = recorded.union(found).groupBy("doc_id", "leaf").agg(*totals)
+    return (
+        by_leaf.groupBy("doc_id")
+        .agg(*totals, *map(F.expr, signs))
+        .select("doc_id", first_fitting(kinds, None).alias("change"), "n_recorded", "n_found")
+        .dropna(subset="change")
+    )
+
+
+def damaged_records(manifest: Manifest) -> DataFrame:
+    """Each ``digest`` at which the stored manifest itself has a ``fault``.
+
+    A record is ``corrupt`` if its children do not hash to it. A node or leaf is ``lost`` if it is
+    the root or a record's child but is not stored, and ``stray`` if it is stored but is neither.
+    Without any, the stored leaves are the very digests that the root commits to.
+    """
+    nodes = manifest.nodes
+    root = nodes.sparkSession.range(int(manifest.root is not None))
+    is_corrupt = "sha2(array_join(children, ''), 256) IS DISTINCT FROM digest AS corrupt"
+    sightings = [
+        root.select(F.lit(manifest.root).cast("string").alias("digest"), F.expr("true AS named")),
+        nodes.selectExpr("explode(children) AS digest", "true AS named"),
+        nodes.selectExpr("digest", "true AS stored", is_corrupt),
+        manifest.leaves.selectExpr("leaf AS digest", "true AS stored"),
+    ]
+    marks = [F.expr(f"some({name} IS TRUE) AS {name}") for name in ("named", "stored", "corrupt")]
+    faults = {"corrupt": F.col("corrupt"), "lost": ~F.col("stored"), "stray": ~F.col("named")}
+    return (
+        union_all(sightings)
+        .groupBy("digest")
+        .agg(*marks)
+        .select("digest", first_fitting(faults, None).alias("fault"))
+        .dropna(subset="fault")
+    )
+
+
 def dataset_manifest(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
@@ -186,6 +241,17 @@ def manifest_check(spark: SparkSession, data_dir: DataDir, *, manifest: str) ->
     return verify_documents(docs, read_manifest(spark, manifest))
 
 
+def manifest_audit(spark: SparkSession, data_dir: DataDir, *, manifest: str) -> DataFrame:
+    """List the documents that were lost, added, altered or repeated since a manifest was built.
+
+    Fails if the manifest itself no longer agrees with its root.
+    """
+    stored = read_manifest(spark, manifest)
+    if damage := damaged_records(stored).first():
+        raise ValueError(f"the manifest is damaged: {damage.digest} is {damage.fault}")
+    return dataset_changes(Database(spark, data_dir).read("documents"), stored)
+
+
 def _opened(version: Version) -> Manifest:
     summary = version.read("summary").first()
     scheme = Scheme(tuple(summary.fields), summary.group, summary.fanout)
