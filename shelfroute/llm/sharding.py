@@ -17,7 +17,8 @@ from shelfroute.llm.hypergeometric import multivariate_hypergeometric
 from shelfroute.llm.texts import whole_row
 from shelfroute.operators.running import piece_rows
 from shelfroute.sources.database import Database, DataDir
-from shelfroute.sources.scratch import materialize
+from shelfroute.sources.files import glob
+from shelfroute.sources.scratch import empty_table, materialize
 
 N_SHARDS = 24
 # What a record adds to its text, such as an id or a length.
@@ -29,6 +30,8 @@ BROADCAST_CELLS = 1 << 25
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low bits.
 _PLACE_BITS = 33
+# JSON would otherwise cut times off at the millisecond.
+_WHOLE_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HHmmss.SSSSSS")
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
@@ -99,6 +102,31 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def shard_index(spark: SparkSession, path: str, n_shards: int = N_SHARDS) -> DataFrame:
+    """Describe each shard that :func:`write_shards` should have left at ``path``, from its files.
+
+    A shard has its ``n_rows``, and is ``gapless`` if it has each slot up to its last once. The
+    ``checksum`` covers every value and its slot, but not how the rows are cut into files. Keep the
+    index with the shards: a copy that has lost the end of a shard, or all of it, then has another.
+    A shard without files has no rows and the checksum 0.
+    """
+    if not glob(spark, f"{path}/shard=*"):
+        stored = empty_table(spark, "shard int, slot long")
+    else:
+        stored = spark.read.parquet(path)
+    content = F.to_json(F.struct("*"), {"timeZone": "UTC", **_WHOLE_TIMES})
+    slots = stored.groupBy("shard", "slot").agg(
+        F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(content)).alias("checksum")
+    )
+    found = slots.groupBy("shard").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("max(n_rows) = 1 AND min(slot) = 0 AND max(slot) = count(*) - 1 AS gapless"),
+        F.bit_xor("checksum").alias("checksum"),
+    )
+    expected = spark.range(n_shards).selectExpr("int(id) AS shard")
+    return expected.join(found, "shard", "full").fillna(0, ["n_rows", "checksum"]).fillna(True)
+
+
 def uniform_shards(
     spark: SparkSession, data_dir: DataDir, *, n_shards: int = N_SHARDS, seed: int = 0
 ) -> DataFrame:

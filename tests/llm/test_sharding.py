@@ -107,6 +107,30 @@ def test_awkward_rows_come_back_from_their_files(spark, tmp_path, n_shards):
     assert_exact_shards(rows(written, "shard", "slot"), n_shards)
 
 
+def test_the_index_tells_a_true_copy_of_the_shards_from_a_damaged_one(spark, tmp_path):
+    def index_of(name, sharded):
+        sharding.write_shards(sharded, str(tmp_path / name))
+        return rows(sharding.shard_index(spark, str(tmp_path / name), 7))
+
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS * 7))
+    index = index_of("first", shuffle_into_shards(docs, 7))
+    assert [row[:3] for row in index] == [(shard, 10, True) for shard in range(7)]
+    stored = spark.read.parquet(str(tmp_path / "first"))
+    assert index_of("copy", stored.repartition(3)) == index
+
+    # Damage made up for the test: a gap, a lost end, a lost shard, a repeat, a swap and an edit.
+    damaged = (
+        stored.where("NOT (shard = 0 AND slot = 4 OR shard = 1 AND slot = 9 OR shard = 2)")
+        .union(stored.where("shard = 3 AND slot = 0"))
+        .withColumn("slot", F.expr("if(shard = 4 AND slot < 2, 1 - slot, slot)"))
+        .withColumn("text", F.expr("if(shard = 5 AND slot = 0, 'other', text)"))
+    )
+    found = index_of("damaged", damaged)
+    assert [row in index for row in found] == [False] * 6 + [True]
+    assert [row[1:3] for row in found[:4]] == [(9, False), (9, True), (0, True), (11, False)]
+    assert index_of("empty", stored.limit(0)) == [(shard, 0, True, 0) for shard in range(7)]
+
+
 def test_an_empty_table_gives_empty_shards(spark):
     assert rows(shuffle_into_shards(documents(spark, ["text"]).limit(0))) == []
     with pytest.raises(ValueError, match="a shard at least"):
