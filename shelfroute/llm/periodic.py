@@ -29,6 +29,8 @@ from shelfroute.llm.texts import map_texts, text_of, whole_row, with_text
 from shelfroute.sources.database import Database, DataDir
 
 _SPACED_WORD = re.compile(rb"\s*\S+")
+# Marks become Python objects, several times their size in an array, only so many at a time.
+_BLOCK_MARKS = 1 << 14
 _FOUND = "n_words long, runs array<struct<start long, length long, period long>>, collapsed string"
 
 
@@ -76,7 +78,9 @@ def earlier_occurrences(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         contexts = numbers[positions - size] * n_words + numbers[positions]
         size *= 2
     listed = np.concatenate(marks, axis=1)
-    return zip(*listed[:, listed[0].argsort(kind="stable")].tolist())
+    order = listed[0].argsort(kind="stable")
+    for first in range(0, len(order), _BLOCK_MARKS):
+        yield from zip(*listed[:, order[first : first + _BLOCK_MARKS]].tolist())
 
 
 def follow_diagonals(
