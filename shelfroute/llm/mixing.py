@@ -54,8 +54,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     of one more copy.
 
     The null source is a source like any other. A document without words has size 0 and no copies.
-    Draws depend on the seed, the id and the text alone, so reruns agree, and rows of a source that
-    are equal in both tie and are drawn together.
+    Draws depend on the seed, the id and the text alone, so reruns agree. Rows of a source that are
+    equal in both tie, and a sample that ends among them takes only as many as it has room for.
     """
     sized = materialize(docs.select("doc_id", *_measures(mix)))
     return _with_copies(sized, _strata(sized, weights, mix)).select(
@@ -114,10 +114,23 @@ def _ranked(sized: DataFrame, strata: DataFrame) -> DataFrame:
 
 
 def _with_copies(sized: DataFrame, strata: DataFrame) -> DataFrame:
-    is_drawn = (F.col("n_drawn") == F.col("n_docs")) | (F.col("rank") <= F.col("last_rank"))
-    copies = F.col("whole_copies") + F.when(is_drawn, 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, copies).otherwise(0)
-    return _ranked(sized, strata).withColumn("copies", copies.cast("int"))
+    def drawing(rows: DataFrame, is_drawn: str) -> DataFrame:
+        copies = F.expr(f"int(if(size > 0, whole_copies + if({is_drawn}, 1, 0), 0))")
+        return rows.withColumn("copies", copies)
+
+    ranked = _ranked(sized, strata)
+    by_rank = drawing(ranked, "n_drawn = n_docs OR rank <= last_rank")
+    if strata.dropna(subset="room_for_ties").isEmpty():
+        return by_rank
+    is_tied = F.expr("room_for_ties IS NOT NULL AND rank <=> last_rank")
+    # Only rows that are alike in every column are left to the order in which they come.
+    order = {
+        "content": F.xxhash64(F.struct(*sized.columns).cast("string")),
+        "arrival": F.monotonically_increasing_id(),
+    }
+    tied = with_places(materialize(ranked.where(is_tied).withColumns(order)), _STRATUM, list(order))
+    by_place = drawing(tied, "place <= room_for_ties").select(*by_rank.columns)
+    return by_rank.where(~is_tied).unionByName(by_place)
 
 
 def _strata(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -205,6 +218,7 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
 
     No stratum is sorted. Its ranks are counted in bands of a few hundred documents, and only the
     band in which the sample ends is put in order, with one row for all the documents that tie.
+    If not all of those fit into the sample, ``room_for_ties`` says how many do.
     """
     even_odds = F.col("rank") * _odds(F.col("n_drawn") / F.col("n_docs"))
     band = F.floor(even_odds / (1 + even_odds) * F.ceil(F.col("n_docs") / _BAND_ROWS))
@@ -216,6 +230,7 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
         .where(place.between(1, F.col("count")))
         .select(*_STRATUM, "band", place.alias("place"))
     )
+    room = F.expr("if(reached > place, count - (reached - place), NULL)")
     return (
         lookup(ranked, materialize(last_bands), [*_STRATUM, "band"], "inner")
         .groupBy(*_STRATUM, "place", "rank")
@@ -223,5 +238,5 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
         .withColumn("reached", F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("rank")))
         .where(F.col("reached") >= F.col("place"))
         .groupBy(*_STRATUM)
-        .agg(F.min("rank").alias("last_rank"))
+        .agg(F.min("rank").alias("last_rank"), F.min_by(room, "rank").alias("room_for_ties"))
     )

@@ -76,7 +76,7 @@ def test_each_stratum_takes_a_fixed_number_of_the_lowest_ranks(spark):
     assert Counter(doc_id for doc_id, in rows(mixed, "doc_id")) == copies
 
 
-def test_a_sample_that_ends_among_repeated_rows_takes_all_of_them(spark):
+def test_a_sample_that_ends_among_repeated_rows_keeps_its_size(spark, small_pieces):
     ids = [*range(10), *[10] * 5000]
     docs = documents(spark, ["a b c"] * len(ids), ids)
     with staying_in_the_jvm() as plans:
@@ -84,7 +84,12 @@ def test_a_sample_that_ends_among_repeated_rows_takes_all_of_them(spark):
     assert "collect_list(rank" not in "".join(plans)
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12)
     draws = dict(rows(docs.select("doc_id", bits)))
-    assert plan == [(doc_id, 1 + (draws[doc_id] <= draws[10])) for doc_id in ids]
+    assert plan[:10] == [(doc_id, 1 + (draws[doc_id] < draws[10])) for doc_id in range(10)]
+    assert len(plan) == len(ids) and set(plan[10:]) == {(10, 1), (10, 2)}
+    assert sum(copies for _, copies in plan) == 1.5 * len(ids)
+
+    mixed = mix_documents(with_clashing_columns(docs).repartition(3), cyclic_weights(docs))
+    assert rows(mixed, "doc_id") == [(doc_id,) for doc_id, copies in plan for _ in range(copies)]
 
 
 def test_awkward_tables(spark):
