@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included, and an empty table passes
-through all of them.
+through all of them. The stages that run Python bound the session's Arrow batches, unless it has a
+bound of its own.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, and a key for the pseudonyms.
 """
@@ -23,19 +24,25 @@ from shelfroute.session import build_session
 from shelfroute.sources.database import Database
 from shelfroute.sources.publishing import publishing
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and rejected documents, among them all null and empty texts."""
+    _bound_arrow_batches(spark)
     return clean_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of copies, near copies or repeats."""
+    _bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def protect(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms. Every row stays, and a null text stays null."""
+    _bound_arrow_batches(spark)
     return pseudonymise_documents(docs)
 
 
@@ -50,6 +57,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end-of-text id alone. A document that was mixed in twice is packed
     twice under its id, so each of its ids lies in exactly two pieces.
     """
+    _bound_arrow_batches(spark)
     return with_checksums(pack_documents(docs))
 
 
@@ -86,5 +94,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run(spark, given.data_dir, given.output_dir)
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """A batch is held several times outside the heap, and executors keep that room for later.
+
+    The setting stays on the session, because a stage's result is computed after it has returned.
+    """
+    if not spark.conf.get(BATCH_BYTES_SETTING, None):
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     main()
