@@ -34,7 +34,7 @@ SHARD_BYTES = 4 << 20
 _ID_BYTES = 4
 _PIECE = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,"
-    " offset long"
+    " offset long, copy long"
 )
 
 
@@ -58,7 +58,8 @@ def pack_documents(
 
     A null or empty text is just ``end_id``. Ties go to the lower id, null first. Every row is
     packed, repeated ones too, and a copy of a text joins that text's window only when nothing else
-    is left.
+    is left. Rows with the same id and text are numbered from 0 in ``copy``, which tells their
+    pieces apart.
     """
     spark = docs.sparkSession
     load_encoder = ship_encoder(spark, tokenizer, by_ranks=True)
@@ -72,7 +73,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         statistics = CorpusStatistics(*shipped.value)
-        for shard, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
+        numbered = _with_copy_numbers(batches)
+        for shard, parts in groupby(_by_shard(numbered), lambda part: part["shard"][0].as_py()):
             sequence_id = shard << 32
             # Only identical rows or giant texts can make a shard this large.
             for rows in _regrouped(parts, 2 * shard_bytes):
@@ -119,6 +121,17 @@ def retrieval_packing(
     )
 
 
+def _with_copy_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identical rows share a shard and are sorted next to each other, but may span batches."""
+    previous, number = None, 0
+    for batch in batches:
+        numbers = []
+        for row in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            previous, number = row, number + 1 if row == previous else 0
+            numbers.append(number)
+        yield batch.append_column("copy", pa.array(numbers, pa.int64()))
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1)).tolist()
@@ -186,5 +199,6 @@ def _pieces(
             "doc_tokens": lengths[docs],
             "sequence_id": first_sequence_id + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
+            "copy": rows["copy"].take(docs),
         }
     )
