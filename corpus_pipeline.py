@@ -55,7 +55,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into pieces with their ids and a checksum.
 
     A null or empty text is the end-of-text id alone. A document that was mixed in twice is packed
-    twice under its id, so each of its ids lies in exactly two pieces.
+    twice under its id, as ``copy`` 0 and 1, so each of its ids lies in exactly two pieces.
     """
     _bound_arrow_batches(spark)
     return with_checksums(pack_documents(docs))
