@@ -31,6 +31,7 @@ from shelfroute.plans.reports import (
 from shelfroute.plans.versions import cycle, layout, weekly, writers
 from shelfroute.session import build_session
 from shelfroute.sources.publishing import publishing
+from shelfroute.streaming import commits
 from shelfroute.streaming import desk as streaming_desk
 from shelfroute.streaming import rules as streaming_rules
 
@@ -70,6 +71,7 @@ JOB_MODULES = (
     demand,
     streaming_desk,
     streaming_rules,
+    commits,
 )
 
 _JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "output_dir"])

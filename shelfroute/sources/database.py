@@ -80,8 +80,12 @@ class Database(Folders):
         super().__init__(spark, folders)
 
     def __getitem__(self, name: str) -> DataFrame:
-        has_counter = name == "books" and "read_count" in self.read(name).columns
-        return self.read(name, COUNTED_BOOKS_SCHEMA if has_counter else SCHEMAS[name])
+        return self.read(name, self.schema(name))
+
+    def schema(self, name: str) -> T.StructType:
+        """The columns of a table, present or not, without listing the files of a history."""
+        has_counter = name == "books" and name in self and "read_count" in self.read(name).columns
+        return COUNTED_BOOKS_SCHEMA if has_counter else SCHEMAS[name]
 
     def under(self, folder: str) -> Database:
         """This database as it now stands, with ``folder`` ahead of its own folders."""

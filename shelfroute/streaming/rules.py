@@ -17,6 +17,7 @@ from shelfroute.sources.database import DataDir
 from shelfroute.sources.feeds import CATALOG_FEED
 from shelfroute.sources.publishing import Version
 from shelfroute.sources.scratch import materialize
+from shelfroute.streaming.counters import READ_COUNTS, follow_counters
 from shelfroute.streaming.runner import ALL_AT_ONCE, Pacing, open_stream
 
 
@@ -27,18 +28,25 @@ def stream_read_counts(
     *,
     pacing: Pacing = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Keep every book's counter in ``read_counts`` current as loans rows arrive."""
+    """Keep every book's counter in ``read_counts`` current as loans rows arrive.
+
+    They arrive as delivered files or, where jobs keep ``loans``, with the commits of the first data
+    folder. There a return, a delete or the pickup of a reservation changes no counter, a new book
+    gets one, and a book that is merged into another hands its own on.
+    """
     db, output = open_stream(spark, data_dir, output_dir, pacing)
+    if db.locate("loans").is_manifest:
+        return follow_counters(db, output)
     unread = with_counter(db["books"].select(*BOOK))
 
     def count(loans: DataFrame, version: Version) -> None:
-        counters = output.current("read_counts", unread)
+        counters = output.current(READ_COUNTS, unread)
         reads = materialize(loans_per_book(db["editions"], db["copies"], loans))
         raised = raise_counters(narrow_to(counters, reads, BOOK), reads)
-        version.write_all(output.updated(version, "read_counts", counters, raised, BOOK))
+        version.write_all(output.updated(version, READ_COUNTS, counters, raised, BOOK))
 
     output.run(db.stream("loans", pacing.files_per_batch).select("signature"), count)
-    return output.current("read_counts", unread)
+    return output.current(READ_COUNTS, unread)
 
 
 def stream_gate_posts(
