@@ -47,6 +47,11 @@ def table_or_empty(db: Database, name: str) -> DataFrame:
     return db[name] if name in db else empty_table(db.spark, db.schema(name))
 
 
+def has_followed(output: StreamOutput) -> bool:
+    """Whether :func:`follow` made this output. No other stream labels its versions."""
+    return bool(labelled(output.spark, output.folder))
+
+
 def follow(
     db: Database, output: StreamOutput, product: str, step: Callable[[Commit, Version], object]
 ) -> None:

@@ -17,6 +17,7 @@ from shelfroute.sources.database import DataDir
 from shelfroute.sources.feeds import CATALOG_FEED
 from shelfroute.sources.publishing import Version
 from shelfroute.sources.scratch import materialize
+from shelfroute.streaming.commits import has_followed
 from shelfroute.streaming.counters import READ_COUNTS, follow_counters
 from shelfroute.streaming.runner import ALL_AT_ONCE, Pacing, open_stream
 
@@ -35,7 +36,7 @@ def stream_read_counts(
     gets one, and a book that is merged into another hands its own on.
     """
     db, output = open_stream(spark, data_dir, output_dir, pacing)
-    if db.locate("loans").is_manifest:
+    if db.locate("loans").is_manifest or has_followed(output):
         return follow_counters(db, output)
     unread = with_counter(db["books"].select(*BOOK))
 
