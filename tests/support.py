@@ -232,6 +232,34 @@ def plans_of_writes():
         yield plans
 
 
+@contextmanager
+def shuffles_of_writes():
+    """Collects the row type and the number of rows of every shuffle that leads to a write."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def note(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return note(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return note(plan.plan())
+        if kind == "ShuffleExchangeExec":
+            n_rows = plan.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((plan.schema().catalogString(), n_rows))
+        children = plan.children()
+        for place in range(children.size()):
+            note(children.apply(place))
+
+    def write_and_note(writer, *arguments, **options):
+        execution = writer._df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        note(execution.executedPlan())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_note):
+        yield shuffles
+
+
 @contextmanager
 def failing_write(table):
     """Makes a job stop when it gets to writing ``table``, and expects it to fail."""
