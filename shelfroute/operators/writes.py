@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfroute.functions.choices import all_fitting, any_of, first_fitting
 from shelfroute.model import Table, children_of
 from shelfroute.operators.constraints import BROKEN_RULES, flag_orphans, flag_shared, row_faults
-from shelfroute.operators.joins import flag_matches, lookup, union_all, upsert
+from shelfroute.operators.joins import flag_matches, lookup, sifted, union_all, upsert
 from shelfroute.sources.scratch import materialize
 
 OLD_KEY = "old_key"
@@ -28,25 +28,30 @@ def judge_writes(
     Rows that are sound but claim the same key are all refused; an unsound row claims nothing.
     """
     key, old_key = F.struct(*target.key), F.col(OLD_KEY)
-    parents = [link.parent for link in target.foreign_keys]
-    keys = {table.name: tables[table.name].select(*table.key).distinct() for table in parents}
+    rows, keys = materialize(rows), {}
+    for link in target.foreign_keys:
+        named = rows.select(*link.columns).toDF(*link.parent.key)
+        stored = tables[link.parent.name].select(*link.parent.key)
+        keys[link.parent.name] = sifted(stored, named, link.parent.key).distinct()
     judged, orphaned = flag_orphans(rows, target, keys)
     judged = _breaking(judged, row_faults(target) | orphaned)
 
     taken = []
     for owner, value in {"_key_owner": target.key, "_value_owner": target.unique}.items():
         if value:
-            owners = tables[target.name].groupBy(*value).agg(F.min(key).alias(owner))
+            rivals = sifted(tables[target.name], rows, value)
+            owners = rivals.groupBy(*value).agg(F.min(key).alias(owner))
             judged = lookup(judged, owners, value)
             taken.append(F.col(owner).isNotNull() & ~F.col(owner).eqNullSafe(old_key))
 
     blocked = F.lit(False)
     if may_rekey and children_of(target):
         referred = union_all(
-            tables[child.name].select(*link.columns).toDF(*target.key).select(key.alias(OLD_KEY))
+            tables[child.name].select(*link.columns).toDF(*target.key)
             for child, link in children_of(target)
         )
-        judged = flag_matches(judged, referred.distinct(), "_referred")
+        referred = sifted(referred, rows.select(f"{OLD_KEY}.*"), target.key)
+        judged = flag_matches(judged, referred.select(key.alias(OLD_KEY)).distinct(), "_referred")
         blocked = F.col("_referred") & (old_key != key)
 
     outcome = first_fitting(

@@ -5,12 +5,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfroute.model import LOANS
+from shelfroute.operators.cascades import delete_cascading, judge_deletes
+from shelfroute.operators.joins import sift, without_keys
 from shelfroute.plans.changes.read_counts import book_read_counts
+from shelfroute.plans.maintenance.edits import Update
 from shelfroute.plans.versions.cycle import commit_stages
 from shelfroute.sources.database import Database
 from shelfroute.sources.scratch import materialize
 from tests.support import (
+    at,
+    copy,
+    day,
     edition,
+    loan,
+    post,
     rows,
     settings,
     shuffles_of_writes,
@@ -62,3 +71,36 @@ def test_tables_are_written_with_zstandard_unless_the_session_names_a_codec(spar
     assert codec() == "ZSTD"
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codec() == "SNAPPY"
+
+
+def old_loans():
+    return [loan(f"C{n}", stopdate=day(-30 - n), returned_at=at(-20)) for n in range(MANY)]
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, large_tables, n_words):
+    monkeypatch.setattr("shelfroute.operators.joins.SIEVE_WORDS", n_words)
+    table = spark.range(MANY).selectExpr("id", "nullif(id % 100, 0) AS key")
+    for kind in ("long", "int"):
+        keys = spark.range(80).selectExpr(f"cast(nullif(id % 40, 0) AS {kind}) AS key")
+        doubtful, safe = sift(table, keys, "key")
+        assert rows(doubtful.union(safe)) == rows(table)
+        assert safe.join(keys, "key").isEmpty()
+        assert rows(without_keys(table, keys)) == rows(table.where("key IS NULL OR key >= 40"))
+
+
+def test_deletes_and_rekeys_shuffle_only_the_rows_that_they_reach(spark, library, large_tables):
+    posts = [post(row["signature"], stopdate=row["stopdate"]) for row in old_loans()]
+    copies = [copy(f"C{n}", f"I{n}") for n in range(MANY)] + [copy("X")]
+    data = library(editions=many_editions(), copies=copies, loans=old_loans(), posts=posts)
+    db = Database(spark, data)
+    chosen = db["loans"].where("signature = 'C7'").select(*LOANS.key)
+    rekey = Update("copies", "signature IN ('C7', 'X')", {"signature": "lower(signature)"})
+    with shuffles_of_writes() as shuffles:
+        judged = materialize(judge_deletes(db, LOANS, chosen))
+        left = [materialize(table) for table in delete_cascading(db, LOANS, chosen).values()]
+        report = rekey.apply(db, day()).report
+    assert rows(judged, "n_posts", "blocked") == [(1, False)]
+    assert [table.count() for table in left] == [MANY - 1, MANY - 1]
+    assert rows(report, "outcome") == [("blocked",), ("rekeyed",)]
+    assert max(sizes(shuffles)) < FEW
