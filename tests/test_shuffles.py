@@ -9,6 +9,7 @@ from shelfroute.model import LOANS
 from shelfroute.operators.cascades import delete_cascading, judge_deletes
 from shelfroute.operators.joins import sift, without_keys
 from shelfroute.plans.changes.read_counts import book_read_counts
+from shelfroute.plans.desk.timeline import replay_library_logs
 from shelfroute.plans.maintenance.edits import Update
 from shelfroute.plans.versions.cycle import commit_stages
 from shelfroute.sources.database import Database
@@ -23,6 +24,7 @@ from tests.support import (
     rows,
     settings,
     shuffles_of_writes,
+    user,
 )
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -104,3 +106,13 @@ def test_deletes_and_rekeys_shuffle_only_the_rows_that_they_reach(spark, library
     assert [table.count() for table in left] == [MANY - 1, MANY - 1]
     assert rows(report, "outcome") == [("blocked",), ("rekeyed",)]
     assert max(sizes(shuffles)) < FEW
+
+
+def test_the_logs_are_put_in_order_by_one_shuffle(spark, library, large_tables):
+    sent = [post("C7", stopdate=day(-37), submission_id=n) for n in (1, 2, 2)]
+    data = library(users=[user()], loans=old_loans(), new_posts=sent)
+    with shuffles_of_writes() as shuffles:
+        decided = replay_library_logs(spark, data)
+    assert rows(decided, "entry_id", "outcome") == [(1, "accepted"), (2, "duplicate_key")]
+    assert sizes(shuffles, "change_id", "post_text") == [len(sent)]
+    assert max(sizes(shuffles, *LOANS.key)) < FEW
