@@ -133,10 +133,12 @@ def _tastes(own: DataFrame) -> DataFrame:
     surplus = F.col("count") - F.col("of_book") * (F.col("of_taste") / n_reads)
     # In millionths, because sums of whole numbers do not depend on the order of addition.
     vote = F.round(1e6 * surplus / (F.col("of_book") + PRIOR_READERS)).cast("long")
+    # Every reader has one taste, so these totals are the same in each pass.
+    of_books = materialize(own.groupBy("book").agg(F.count("*").alias("of_book")))
     for _ in range(PASSES):
         readers = _readers(own, tastes)
         votes = (
-            _with_total(_with_total(readers, "taste"), "book")
+            lookup(_with_taste_total(readers), of_books, "book")
             .groupBy("book")
             .agg(F.max(F.struct(vote.alias("vote"), "taste")).alias("best"))
         )
@@ -154,13 +156,15 @@ def _readers(own: DataFrame, tastes: DataFrame) -> DataFrame:
     return materialize(lookup(own, tastes, "user_id").groupBy("taste", "book").count())
 
 
-def _with_total(readers: DataFrame, key: str) -> DataFrame:
-    return lookup(readers, readers.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), key)
+def _with_taste_total(readers: DataFrame) -> DataFrame:
+    """Tastes are normally few. Once Spark knows their size it need not shuffle ``readers``."""
+    totals = materialize(readers.groupBy("taste").agg(F.sum("count").alias("of_taste")))
+    return lookup(readers, totals, "taste")
 
 
 def _links(own: DataFrame, tastes: DataFrame, books: DataFrame) -> DataFrame:
     """A link's ``score`` is the book's share of all that the people of a taste have read."""
-    scored = _with_total(_readers(own, tastes), "taste").select(
+    scored = _with_taste_total(_readers(own, tastes)).select(
         "taste", "book", (F.col("count") / F.col("of_taste")).alias("score")
     )
     popular = books.select("book", F.col("book").alias("place"))

@@ -16,6 +16,7 @@ from shelfroute.plans.desk.requests import ALL_KINDS
 from shelfroute.plans.desk.timeline import replay_library_logs
 from shelfroute.plans.maintenance.edits import Update
 from shelfroute.plans.maintenance.merges import judge_reported_loans, merge_delivery
+from shelfroute.plans.models.recommendations import PASSES, _tastes
 from shelfroute.plans.versions.cycle import commit_stages
 from shelfroute.policy import STANDARD_TERMS
 from shelfroute.sources.database import Database
@@ -192,3 +193,12 @@ def test_rules_are_checked_without_shuffling_whole_rows(spark, library):
     lost = judged.where("isbn = 'lost'")
     assert rows(lost, "broken_rules") == [(["shared_key", "no_parent:editions"],)]
     assert sizes(shuffles, "remarks") == [0]
+
+
+def test_a_pass_over_the_tastes_shuffles_their_readers_only_twice(spark):
+    reads = spark.range(40_000).selectExpr("id % 400 AS user_id", "1 + pmod(hash(id), 9000) book")
+    own = materialize(reads.distinct())
+    with settings(spark, {BROADCAST_LIMIT: "4k"}), shuffles_of_writes() as shuffles:
+        tastes = materialize(_tastes(own))
+    assert rows(tastes, "user_id") == [(n,) for n in range(400)]
+    assert len(sizes(shuffles, "taste", "book", "count")) == 2 * PASSES
