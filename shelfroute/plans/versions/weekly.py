@@ -18,7 +18,7 @@ from shelfroute.plans.versions.layout import with_own_loans
 from shelfroute.policy import STANDARD_TERMS, Terms
 from shelfroute.sources.database import Database, DataDir
 from shelfroute.sources.publishing import appended
-from shelfroute.sources.scratch import new_folder
+from shelfroute.sources.scratch import materialize, new_folder
 
 LOAN_CHANGES = StructType(
     [
@@ -56,7 +56,7 @@ def commit_loan_versions(
 def commit_week(db: Database, output_dir: str, monday: date, terms: Terms) -> None:
     """Decide a week's undecided requests against ``db``, and commit the version that follows it."""
     with db.publishing(output_dir) as version:
-        log = undecided_requests(db).where(_week() == monday)
+        log = materialize(undecided_requests(db).where(_week() == monday))
         changes = changes_by_decisions(write_desk_work(db, version, log, ALL_KINDS, terms))
         listed = changes.differences_from(db.loans().open).select(
             F.lit(monday).alias("week_start"),

@@ -18,6 +18,7 @@ from shelfroute.plans.maintenance.edits import Update
 from shelfroute.plans.maintenance.merges import judge_reported_loans, merge_delivery
 from shelfroute.plans.models.recommendations import PASSES, _tastes
 from shelfroute.plans.versions.cycle import commit_stages
+from shelfroute.plans.versions.weekly import commit_loan_versions
 from shelfroute.policy import STANDARD_TERMS
 from shelfroute.sources.database import Database
 from shelfroute.sources.scratch import materialize
@@ -33,6 +34,7 @@ from tests.support import (
     settings,
     shuffles_of_writes,
     user,
+    visit,
 )
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -202,3 +204,20 @@ def test_a_pass_over_the_tastes_shuffles_their_readers_only_twice(spark):
         tastes = materialize(_tastes(own))
     assert rows(tastes, "user_id") == [(n,) for n in range(400)]
     assert len(sizes(shuffles, "taste", "book", "count")) == 2 * PASSES
+
+
+def test_a_week_shuffles_only_the_copies_posts_and_visits_it_meets(spark, library, large_tables):
+    data = library(
+        users=[user()],
+        copies=[copy(f"C{n}", f"I{n}") for n in range(MANY)],
+        posts=[post(stopdate=day(-1 - n)) for n in range(MANY)],
+        raw_busstops=[visit(day(n)) for n in range(MANY)],
+        desk_requests=[
+            request(1, "checkout", signature="C1"),
+            request(2, "reserve", isbn="I2", pickup_date=day(3)),
+        ],
+    )
+    with shuffles_of_writes() as shuffles:
+        changes = commit_loan_versions(spark, data)
+    assert rows(changes, "signature", "stopdate") == [("C1", day(14)), ("C2", day(3))]
+    assert max(sizes(shuffles)) < FEW
