@@ -12,6 +12,7 @@ from shelfroute.operators.joins import sift, without_keys
 from shelfroute.plans.changes.posts import judge_submissions
 from shelfroute.plans.changes.read_counts import book_read_counts
 from shelfroute.plans.desk.facts import Desk
+from shelfroute.plans.desk.jobs import process_desk_log
 from shelfroute.plans.desk.requests import ALL_KINDS
 from shelfroute.plans.desk.timeline import replay_library_logs
 from shelfroute.plans.maintenance.edits import Update
@@ -24,11 +25,13 @@ from shelfroute.sources.database import Database
 from shelfroute.sources.scratch import materialize
 from tests.support import (
     at,
+    book,
     copy,
     day,
     edition,
     loan,
     post,
+    published,
     request,
     rows,
     settings,
@@ -221,3 +224,21 @@ def test_a_week_shuffles_only_the_copies_posts_and_visits_it_meets(spark, librar
         changes = commit_loan_versions(spark, data)
     assert rows(changes, "signature", "stopdate") == [("C1", day(14)), ("C2", day(3))]
     assert max(sizes(shuffles)) < FEW
+
+
+def test_counters_are_raised_without_shuffling_unread_books(
+    spark, library, output_dir, large_tables
+):
+    data = library(
+        users=[user()],
+        books=[book(f"Book {n}") for n in range(MANY)],
+        editions=many_editions(),
+        copies=[copy(f"C{n}", f"I{n}") for n in range(MANY)],
+        raw_busstops=[visit(day(14))],
+        desk_requests=[request(1, "checkout", signature="C7")],
+    )
+    with shuffles_of_writes() as shuffles:
+        process_desk_log(spark, data, output_dir)
+    counters = dict(rows(published(spark, output_dir, "books"), "title", "read_count"))
+    assert counters == {f"Book {n}": int(n == 7) for n in range(MANY)}
+    assert max(sizes(shuffles, "title")) < FEW
